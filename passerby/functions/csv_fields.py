@@ -1,0 +1,29 @@
+"""SQL for taking typed values out of a CSV line whose layout differs from file to file.
+
+Spark's CSV reader binds columns by position, so it silently misreads a reordered delivery.
+These fragments let one scan serve files of any layout.
+"""
+
+_FIELD = r""",("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)"""
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
+def split_fields(line: str) -> str:
+    """The fields of a line, each still in its quotes if it has any."""
+    return f"regexp_extract_all(concat(',', {line}), r'{_FIELD}', 1)"
+
+
+def unquote(field: str) -> str:
+    """The text of a field: outer quotes removed, inner quotes undoubled, and null if it is empty."""
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%"' THEN {inner} ELSE {field} END"""
+
+
+def as_double(value: str) -> str:
+    """Text as a number. Anything but a decimal number, such as ``NaN`` or ``12f``, is null."""
+    return f"CASE WHEN {value} RLIKE r'{_NUMBER}' THEN CAST({value} AS DOUBLE) END"
+
+
+def as_whole(value: str, kind: str) -> str:
+    """A double as the integer type ``kind``: 3.0 is 3, and a fraction or an overflow is null."""
+    return f"CASE WHEN {value} = rint({value}) THEN try_cast({value} AS {kind}) END"
