@@ -18,7 +18,8 @@ def date_from_parts(year: str, month: str, day: str) -> Column:
 
 def month_of_date(year: str, month: str, day: str) -> Column:
     """``YYYY-MM`` of the date that the parts form; null if they form none."""
-    label = f"concat(lpad({year}, 4, '0'), '-', lpad({month}, 2, '0'))"
+    endings = ", ".join(f"'-{number:02}'" for number in range(1, 13))
+    label = f"IF({year} < 1000, lpad({year}, 4, '0'), string({year})) || element_at(array({endings}), {month})"
     return F.expr(f"CASE WHEN {_is_real(year, month, day)} THEN {label} END")
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 
 def text(value: str) -> str:
-    """``value`` as a string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``value`` as a string literal. ``$`` is escaped too, since Spark SQL expands ``${...}`` in quotes."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def texts(values: Iterable[str]) -> str:
@@ -32,8 +32,14 @@ def without_nan(types: Mapping[str, str]) -> list[str]:
 
 
 def row_sum(names: Iterable[str]) -> str:
-    """The sum of floating-point columns within a row, with null and NaN counting as 0."""
-    return " + ".join(f"nanvl(coalesce({quoted(name)}, 0D), 0D)" for name in names) or "0D"
+    """The sum of floating-point columns within a row, with null and NaN counting as 0.
+
+    Only a row with such a gap is looped over. Guarding each of 68 terms instead would generate a
+    method too long for the JVM to compile.
+    """
+    terms = [quoted(name) for name in names] or ["0D"]
+    with_gaps = f"aggregate(array({', '.join(terms)}), 0D, (total, term) -> total + nanvl(coalesce(term, 0D), 0D))"
+    return f"coalesce(nanvl({' + '.join(terms)}, NULL), {with_gaps})"
 
 
 def rounded(expression: str, decimals: int) -> str:

@@ -21,11 +21,10 @@ def title_case(column: str, common: Iterable[str] = (ALL,)) -> Column:
     ``initcap`` only starts words after spaces, so a space is lent to each non-letter and taken
     back. The usual spellings of the ``common`` results are looked up and skip that work.
     """
-    lookups = " ".join(
-        f"WHEN {column} IN ({texts([title.upper(), title, title.lower()])}) THEN {text(title)}" for title in common
-    )
+    spellings = {spelling: title for title in common for spelling in (title.upper(), title)}
+    lookup = f"try_element_at(map({texts(itertools.chain(*spellings.items()))}), {column})"
     spaced = rf"regexp_replace({column}, r'(\P{{L}})', '$1 ')"
-    return F.expr(rf"CASE {lookups} ELSE regexp_replace(initcap({spaced}), r'(\P{{L}}) ', '$1') END")
+    return F.expr(rf"coalesce({lookup}, regexp_replace(initcap({spaced}), r'(\P{{L}}) ', '$1'))")
 
 
 def both_all(movement: str, visitation: str) -> Column:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from passerby.model import Model
-from passerby.operators import clusters, forecast, pages, saved_selections, viewsheds
-from passerby.operators.sites import with_sites
+from passerby.operators import clusters, forecast, pages, viewsheds
 from passerby.runtime import materialise
 from passerby.sources.feeds import FOOTFALL
 from passerby.sources.warehouse import Warehouse
@@ -37,11 +36,9 @@ def export_viewsheds(sites: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def export_pages(model: Model, selections: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace ``report_pages`` with the ten pages of each selection, in one folder per page."""
-    sites = materialise(model.sites(*pages.SITE_COLUMNS))
-    filterable = sites.select("site_id", *saved_selections.SITE_COLUMNS)
-    footfall, affinity = (with_sites(facts, filterable) for facts in (model.footfall(), model.affinity()))
-    rows = pages.report_pages(selections, sites, footfall, model.age_profiles(), model.demographics(), affinity)
-    return warehouse.replace("report_pages", rows, ["page"])
+    sites = model.sites(*pages.SITE_COLUMNS)
+    facts = model.footfall(), model.age_profiles(), model.demographics(), model.affinity()
+    return warehouse.replace("report_pages", pages.ReportPages(selections, sites, *facts).all_pages(), ["page"])
 
 
 def export_clusters(model: Model, warehouse: Warehouse, count: int = 5) -> DataFrame:

@@ -49,7 +49,7 @@ def whole_audience(folded: DataFrame) -> DataFrame:
 
 def _age_sums(measures: Iterable[str] = AUDIENCE) -> list[Column]:
     return [
-        F.expr(f"sum({each.column} / 100 * {measure}) AS {measure}_{each.column}")
+        F.expr(f"sum({each.column} * {measure}) / 100 AS {measure}_{each.column}")
         for measure in measures
         for each in AGE_SLICES
     ]
@@ -91,7 +91,7 @@ def split_by_class(weights: DataFrame, profiles: DataFrame, by: Sequence[str]) -
     """Per group, the ``audience`` weight split by class segment, with its share of its breakdown."""
     segments = class_columns(profiles.columns)
     percentages = profiles.where(_WHOLE_AUDIENCE).selectExpr(*PROFILE_GRAIN, *map(quoted, segments))
-    sums = ", ".join(f"sum({quoted(name)} / 100 * audience)" for name in segments)
+    sums = ", ".join(f"sum({quoted(name)} * audience) / 100" for name in segments)
     totals = weights.join(percentages, PROFILE_GRAIN).groupBy(*by).agg(F.expr(f"array({sums}) AS people"))
     rows = ((text(family), text(name), f"people[{index}]") for index, (name, family) in enumerate(segments.items()))
     audiences = totals.select(*by, rows_of(("breakdown", "segment_column", "audience"), rows))

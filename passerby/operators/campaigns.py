@@ -13,34 +13,42 @@ from pyspark.sql import functions as F
 
 from passerby.functions.cube import CLOCK_HOUR, DAILY, DATED, DAY_OR_HOUR_ROW, GRAND_TOTAL, KNOWN_SITE, sum_of
 from passerby.functions.dates import days_seen, month_start
+from passerby.functions.filters import IN_DATE_RANGE, is_set
 from passerby.operators.affinity import OVERALL_AUDIENCE, RATED
 from passerby.operators.audience import AUDIENCE, IMPRESSIONS, PROFILE_GRAIN, split_by_age, split_by_class
 from passerby.operators.ranking import with_share
-from passerby.operators.saved_selections import IN_DATE_RANGE, is_set
 from passerby.operators.sites import with_sites
 from passerby.vocabulary import AFFINITY_INDEX, CATEGORY, KPIS, WHOLE_DAY
 
 BY_CAMPAIGN = ["campaign_id"]
 
+# The month of rows without a valid date, which only a booking without date bounds covers.
+_NO_MONTH = "''"
+
 
 def bookings(campaigns: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per campaign and distinct booked ``code``, with its dates, hours and ``known_site``."""
-    booked = campaigns.selectExpr("campaign_id", "explode(array_distinct(site_ids)) AS code", "date_from", "date_to", "hours")
+    booked = campaigns.selectExpr("* EXCEPT (site_ids)", "explode(array_distinct(site_ids)) AS code")
     return with_sites(booked.where("code IS NOT NULL"), sites)
 
 
-def _values_of(cells: DataFrame, column: str, entry: Column) -> Column:
-    """A list with an ``entry`` for each month, or each hour, that has cells."""
-    return cells.select(column).distinct().agg(F.collect_list(entry)).scalar()
+def _listed(values: DataFrame) -> Column:
+    """A short column of distinct months or hours as one array, computed when the plan runs."""
+    return values.distinct().agg(F.collect_list(values.columns[0])).scalar()
+
+
+def _footfall_months(footfall: DataFrame) -> DataFrame:
+    dates = footfall.select("date").distinct()
+    return dates.selectExpr(f"coalesce(date_format(date, 'yyyy-MM'), {_NO_MONTH}) AS year_month")
 
 
-def _booked_cells(booked: DataFrame, cells: DataFrame, all_day: Column) -> DataFrame:
+def _booked_cells(booked: DataFrame, cells: DataFrame, measured: DataFrame, all_day: Column) -> DataFrame:
     """Join known sites' bookings to the cells of their months and hours.
 
-    ``all_day`` lists the hours that stand for a campaign without any. Months are taken from the
-    cells, so an open-ended booking covers just the measured ones.
+    Only the ``measured`` months are tried, so an open-ended booking stays small. ``all_day`` lists
+    the hours that stand for a campaign without any.
     """
-    months = _values_of(cells, "year_month", F.struct("year_month", month_start("year_month").alias("first_day")))
+    months = _listed(measured.select(F.struct("year_month", month_start("year_month").alias("first_day")).alias("month")))
     overlaps = """m -> (date_from IS NULL OR date_from <= last_day(m.first_day))
         AND (date_to IS NULL OR greatest(date_from, m.first_day) < date_to)"""
     hours = f"IF({is_set('hours')}, array_intersect(hours, sequence(0, 23)), _all_day)"
@@ -56,15 +64,14 @@ def _booked_cells(booked: DataFrame, cells: DataFrame, all_day: Column) -> DataF
 
 
 def _footfall_cells(footfall: DataFrame, measures: Mapping[str, str]) -> DataFrame:
-    """Undated rows get the empty month, which only a booking without date bounds covers."""
-    month = F.expr("coalesce(year_month, '') AS year_month")
-    return footfall.groupBy("code", month, "date", "hour").agg(*(sum_of(column, name) for name, column in measures.items()))
+    cells = footfall.groupBy("code", F.expr(f"coalesce(year_month, {_NO_MONTH}) AS year_month"), "date", "hour")
+    return cells.agg(*(sum_of(column, name) for name, column in measures.items()))
 
 
 def _delivered(booked: DataFrame, footfall: DataFrame) -> DataFrame:
     """Day totals for the bookings without hours, and the listed hours' exposures for the others."""
     cells = _footfall_cells(footfall.where(f"{GRAND_TOTAL} AND ({DAILY} OR {CLOCK_HOUR})"), KPIS)
-    return _booked_cells(booked, cells, F.array(F.lit(WHOLE_DAY))).where(IN_DATE_RANGE)
+    return _booked_cells(booked, cells, _footfall_months(footfall), F.array(F.lit(WHOLE_DAY))).where(IN_DATE_RANGE)
 
 
 def _figures(where: str | None = None) -> list[Column]:
@@ -121,14 +128,10 @@ def daily_delivery(campaigns: DataFrame, footfall: DataFrame, sites: DataFrame)
 
 
 def _profile_weights(booked: DataFrame, footfall: DataFrame, measures: Mapping[str, str]) -> DataFrame:
-    """Per campaign, the footfall behind each monthly profile, on the days that it ran."""
+    """Per campaign, the footfall of each site, day and hour that it ran, keyed like the monthly profiles."""
     cells = _footfall_cells(footfall.where(f"{DAY_OR_HOUR_ROW} AND {DATED}"), measures)
-    return (
-        _booked_cells(booked, cells, _values_of(cells, "hour", F.col("hour")))
-        .where(IN_DATE_RANGE)
-        .groupBy(*PROFILE_GRAIN, "campaign_id")
-        .agg(*(sum_of(name, name) for name in measures))
-    )
+    every_hour = _listed(footfall.select("hour"))
+    return _booked_cells(booked, cells, _footfall_months(footfall), every_hour).where(IN_DATE_RANGE)
 
 
 def age_profile(campaigns: DataFrame, footfall: DataFrame, folded: DataFrame, sites: DataFrame) -> DataFrame:
@@ -146,15 +149,15 @@ def class_profile(campaigns: DataFrame, footfall: DataFrame, profiles: DataFrame
 def category_affinity(campaigns: DataFrame, affinity: DataFrame, sites: DataFrame) -> DataFrame:
     """Per campaign, its overall audience's mean index by category, each month counting once."""
     hour_and_day = F.expr(f"explode(IF({CLOCK_HOUR}, array(hour, {WHOLE_DAY}), array({WHOLE_DAY})))")
+    rated = affinity.where(f"{OVERALL_AUDIENCE} AND {RATED}")
     cells = (
-        affinity.where(f"{OVERALL_AUDIENCE} AND {RATED}")
-        .where(month_start("year_month").isNotNull())
-        .withColumn("hour", hour_and_day)
+        rated.withColumn("hour", hour_and_day)
         .groupBy(*PROFILE_GRAIN, CATEGORY)
         .agg(F.expr("count(*) AS row_count"), sum_of(AFFINITY_INDEX, "index_sum"))
     )
+    real_months = rated.select("year_month").distinct().where(month_start("year_month").isNotNull())
     return (
-        _booked_cells(bookings(campaigns, sites), cells, F.array(F.lit(WHOLE_DAY)))
+        _booked_cells(bookings(campaigns, sites), cells, real_months, F.array(F.lit(WHOLE_DAY)))
         .groupBy("campaign_id", CATEGORY)
         .agg(sum_of("row_count", "row_count"), F.expr("sum(index_sum) / sum(row_count) AS avg_index"))
     )

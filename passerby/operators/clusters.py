@@ -3,6 +3,8 @@
 import math
 from functools import partial
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +42,12 @@ def cluster_sites(vectors: DataFrame, clusters: int = 5) -> DataFrame:
     No cluster is empty; there are fewer than asked for only if there are fewer distinct vectors.
     """
     vectors = materialise(vectors)
-    sites = vectors.count()
-    if sites == 0:
+    distinct = sorted(row.shares for row in vectors.select("shares").distinct().take(clusters + 1))
+    if not distinct:
         return vectors.selectExpr("*", "0 AS cluster", "0D AS distance")
-    return _assign(vectors, _settle(vectors, _best_start(vectors, sites, clusters), clusters))
+    if len(distinct) <= clusters:
+        return _assign(vectors, distinct)
+    return _assign(vectors, _settle(vectors, _best_start(vectors, clusters), clusters))
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
@@ -53,12 +57,10 @@ def cluster_profiles(clustered: DataFrame) -> DataFrame:
     return means.select("cluster", "sites", rows_of(("age_bracket", "gender", "share"), slices))
 
 
-def _best_start(vectors: DataFrame, sites: int, clusters: int) -> Centres:
+def _best_start(vectors: DataFrame, clusters: int) -> Centres:
     """The centres of the best of several k-means runs, on a layout that depends on the data alone."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    laid_out = vectors.repartition(math.ceil(sites / SITES_PER_TASK), "site_id").sortWithinPartitions("site_id")
+    tasks = math.ceil(vectors.count() / SITES_PER_TASK)
+    laid_out = vectors.repartition(tasks, "site_id").sortWithinPartitions("site_id")
     features = laid_out.select(array_to_vector("shares").alias("features"))
     runs = (KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-9) for seed in SEEDS)
     models = run_concurrently(vectors.sparkSession, (partial(run.fit, features) for run in runs))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passerby.functions.sql import rows_of, text, texts
-from passerby.operators.csv_rows import pick_fields
 from passerby.sources.feeds import FEEDS, Feed, header_name
 from passerby.sources.inbox import BYTE_ORDER_MARK
 
@@ -49,13 +48,6 @@ def schema_drift(register: DataFrame) -> DataFrame:
     )
 
 
-def waiting_periods(register: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``year``, ``month`` and ``source_file`` of every waiting line."""
-    positions = f"transform(array('YEAR', 'MONTH'), name -> CAST(array_position({_HEADER_NAMES}, name) AS INT) - 1)"
-    layouts = register.selectExpr("source_file", f"{positions} AS _positions")
-    return pick_fields(lines, layouts, {"year": "int", "month": "int"}, ["source_file"])
-
-
 def delivery_periods(tables: Iterable[DataFrame]) -> DataFrame:
     """Per file, the most frequent year and the most frequent month of its rows, ties to the smaller."""
     rows = reduce(DataFrame.union, (table.select("source_file", "year", "month") for table in tables))

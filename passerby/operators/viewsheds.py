@@ -77,8 +77,8 @@ def overlap_groups(sites: DataFrame) -> DataFrame:
     return join_lookup(viewsheds, materialise(described), _CIRCLE, "left", ["site_id"]).selectExpr(
         "site_id",
         "coalesce(neighbours, 0) AS neighbours",
-        "coalesce(group_id, site_id) AS group_id",
-        "coalesce(group_size, 1) AS group_size",
+        "IF(neighbours > 0, group_id, site_id) AS group_id",
+        "IF(neighbours > 0, group_size, 1) AS group_size",
     )
 
 

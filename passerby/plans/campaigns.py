@@ -1,94 +1,102 @@
-"""Reports for clients: what each saved selection would reach, and what each campaign delivered."""
+"""Reports for clients: what each saved selection would reach, and what each campaign delivered.
+
+The tables ``selections`` and ``campaigns`` change daily and the model monthly, so they may be kept
+in a ``filters_dir`` of their own. By default they are read from ``data_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from passerby.jobs.exports import export_pages
 from passerby.model import Model
 from passerby.operators import campaigns, saved_selections
-from passerby.operators.saved_selections import SITE_COLUMNS
+from passerby.operators.saved_selections import SavedSelections
 from passerby.sources.warehouse import Warehouse
 
 
-def _with_table(spark: SparkSession, data_dir: str, table: str) -> tuple[Model, DataFrame]:
-    model = Model(spark, data_dir)
-    return model, model.tables.read(table)
+def _open(spark: SparkSession, data_dir: str, filters_dir: str | None, table: str) -> tuple[Model, DataFrame]:
+    return Model(spark, data_dir), Warehouse(spark, filters_dir or data_dir).read(table)
+
+
+def _open_selections(spark: SparkSession, data_dir: str, filters_dir: str | None) -> tuple[Model, SavedSelections]:
+    model, selections = _open(spark, data_dir, filters_dir, "selections")
+    return model, SavedSelections(selections, model.sites(*saved_selections.SITE_COLUMNS))
 
 
-def pre_campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def pre_campaign_report(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Every saved selection's headline audience and report header."""
-    model, selections = _with_table(spark, data_dir, "selections")
-    return saved_selections.headlines(model.site_footfall(*SITE_COLUMNS), model.sites(*SITE_COLUMNS), selections)
+    model, saved = _open_selections(spark, data_dir, filters_dir)
+    return saved.headlines(model.footfall())
 
 
-def top_sites_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_sites_by_audience(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """For every saved selection, the twenty screens that best reach its target group."""
-    model, selections = _with_table(spark, data_dir, "selections")
-    weights = saved_selections.audience_weights(model.site_footfall(*SITE_COLUMNS), selections)
-    return saved_selections.best_sites(weights, model.age_profiles(), selections)
+    model, saved = _open_selections(spark, data_dir, filters_dir)
+    return saved.best_sites(saved.audience_weights(model.footfall()), model.age_profiles())
 
 
-def selection_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def selection_age_profile(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Every saved selection's audience by age bracket and gender, on its own sites, days and hours."""
-    model, selections = _with_table(spark, data_dir, "selections")
-    weights = saved_selections.audience_weights(model.site_footfall(*SITE_COLUMNS), selections)
-    return saved_selections.age_profile(weights, model.age_profiles())
+    model, saved = _open_selections(spark, data_dir, filters_dir)
+    return saved_selections.age_profile(saved.audience_weights(model.footfall()), model.age_profiles())
 
 
-def selection_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def selection_class_profile(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Every saved selection's audience by social grade, occupation and industry."""
-    model, selections = _with_table(spark, data_dir, "selections")
-    weights = saved_selections.audience_weights(model.site_footfall(*SITE_COLUMNS), selections)
-    return saved_selections.class_profile(weights, model.demographics())
+    model, saved = _open_selections(spark, data_dir, filters_dir)
+    return saved_selections.class_profile(saved.audience_weights(model.footfall()), model.demographics())
 
 
-def selection_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def selection_segment_mix(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Every saved selection's travel mix and visitor mix."""
-    model, selections = _with_table(spark, data_dir, "selections")
-    return saved_selections.segment_mix(model.site_footfall(*SITE_COLUMNS), selections)
+    model, saved = _open_selections(spark, data_dir, filters_dir)
+    return saved.segment_mix(model.footfall())
 
 
-def selection_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def selection_affinity(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Every saved selection's brand affinity by category."""
-    model, selections = _with_table(spark, data_dir, "selections")
-    return saved_selections.category_affinity(model.site_affinity(*SITE_COLUMNS), selections)
+    model, saved = _open_selections(spark, data_dir, filters_dir)
+    return saved.category_affinity(model.affinity())
 
 
-def report_page_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_page_export(
+    spark: SparkSession, data_dir: str, filters_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Publish the data behind all ten report pages for every saved selection."""
-    return export_pages(*_with_table(spark, data_dir, "selections"), Warehouse.at_or_scratch(spark, output_dir))
+    model, selections = _open(spark, data_dir, filters_dir, "selections")
+    return export_pages(model, selections, Warehouse.at_or_scratch(spark, output_dir))
 
 
-def post_campaign_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_campaign_report(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """The audience and impressions that every campaign delivered on its screens, dates and hours."""
-    model, booked = _with_table(spark, data_dir, "campaigns")
+    model, booked = _open(spark, data_dir, filters_dir, "campaigns")
     return campaigns.delivery(booked, model.footfall(), model.sites())
 
 
-def campaign_site_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_site_delivery(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Every campaign's delivery by booked screen, including the screens that delivered nothing."""
-    model, booked = _with_table(spark, data_dir, "campaigns")
+    model, booked = _open(spark, data_dir, filters_dir, "campaigns")
     return campaigns.site_delivery(booked, model.footfall(), model.sites())
 
 
-def campaign_daily_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_daily_delivery(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Every campaign's delivery day by day, for the trend chart of its report."""
-    model, booked = _with_table(spark, data_dir, "campaigns")
+    model, booked = _open(spark, data_dir, filters_dir, "campaigns")
     return campaigns.daily_delivery(booked, model.footfall(), model.sites())
 
 
-def campaign_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_demographics(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Whom every campaign reached, by age bracket and gender."""
-    model, booked = _with_table(spark, data_dir, "campaigns")
+    model, booked = _open(spark, data_dir, filters_dir, "campaigns")
     return campaigns.age_profile(booked, model.footfall(), model.age_profiles(), model.sites())
 
 
-def campaign_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_class_profile(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Whom every campaign reached, by social grade, occupation and industry."""
-    model, booked = _with_table(spark, data_dir, "campaigns")
+    model, booked = _open(spark, data_dir, filters_dir, "campaigns")
     return campaigns.class_profile(booked, model.footfall(), model.demographics(), model.sites())
 
 
-def campaign_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_affinity(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """The brand affinity of every campaign's audience, in the months and hours that it ran."""
-    model, booked = _with_table(spark, data_dir, "campaigns")
+    model, booked = _open(spark, data_dir, filters_dir, "campaigns")
     return campaigns.category_affinity(booked, model.affinity(), model.sites())

@@ -12,7 +12,7 @@ FROM (
     UNION ALL
     SELECT 'brand_affinity', * FROM (
         SELECT source_file, COLUMNS('^(code|time_interval|month|year|.*_modality|.*_category_name)$') IS NULL AS "\0",
-            nullif(brand_affinity_index, 'NaN') IS NULL AS brand_affinity_index
+            if(isnan(brand_affinity_index), NULL, brand_affinity_index) IS NULL AS brand_affinity_index
         FROM affinity_raw
     ) UNPIVOT (is_null FOR column_name IN (COLUMNS(* EXCLUDE source_file)))
 )

@@ -4,9 +4,9 @@ affinity AS (
         m.title AS movement_modality, v.title AS visitation_modality,
         CASE WHEN m.title = 'All' AND v.title = 'All' THEN 1 ELSE 0 END AS is_default,
         brand_affinity_category_name,
-        nullif(a.brand_affinity_index, 'NaN') AS brand_affinity_index,
-        nullif(a.brand_affinity_dwell_time, 'NaN') AS brand_affinity_dwell_time,
-        nullif(a.proportion_of_target_users, 'NaN') AS proportion_of_target_users,
+        if(isnan(a.brand_affinity_index), NULL, a.brand_affinity_index) AS brand_affinity_index,
+        if(isnan(a.brand_affinity_dwell_time), NULL, a.brand_affinity_dwell_time) AS brand_affinity_dwell_time,
+        if(isnan(a.proportion_of_target_users), NULL, a.proportion_of_target_users) AS proportion_of_target_users,
         source_file
     FROM affinity_raw a
     LEFT JOIN titles m ON m.spelling = a.movement_modality

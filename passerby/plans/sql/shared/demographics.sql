@@ -1,6 +1,6 @@
 -- The clean profiles, their two long forms, and those of the whole audience with their footfall.
 percentages AS (
-    SELECT row_no, name, nullif(value, 'NaN') AS value
+    SELECT row_no, name, if(isnan(value), NULL, value) AS value
     FROM (SELECT row_no, COLUMNS('_reach$') FROM demographics_raw)
     UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS('_reach$')))
 ),

@@ -17,7 +17,8 @@ footfall_rows AS (
         all_values = '' AND coalesce(movement_modality, visitation_modality) IS NULL AS placeholder
     FROM (
         SELECT COLUMNS('^(code|radius|hour|day|month|year|.*_modality|number_of_.*|source_file)$'),
-            nullif(COLUMNS('^(dwell_time|reach|extrapolated_.*)$'), 'NaN') AS "\0"
+            if(isnan(COLUMNS('^(dwell_time|reach|extrapolated_.*)$')), NULL,
+                COLUMNS('^(dwell_time|reach|extrapolated_.*)$')) AS "\0"
         FROM footfall_raw
     )
 ),

@@ -42,8 +42,10 @@ first_listed AS (
 sites AS (
     SELECT s.site_id, s.new_site_id, g.player_id AS player_id_geo, s.display_name, s.address, s.county, s.postcode,
         g.city AS city_geo, g.postal_code AS postal_code_geo,
-        nullif(g.latitude, 'NaN') AS latitude_geo, nullif(g.longitude, 'NaN') AS longitude_geo,
-        nullif(g.azimuth, 'NaN') AS azimuth_geo, s.network, g.display_type AS display_type_geo, s.display_facing,
+        if(isnan(g.latitude), NULL, g.latitude) AS latitude_geo,
+        if(isnan(g.longitude), NULL, g.longitude) AS longitude_geo,
+        if(isnan(g.azimuth), NULL, g.azimuth) AS azimuth_geo,
+        s.network, g.display_type AS display_type_geo, s.display_facing,
         g.orientation AS orientation_geo, g.screen_size AS screen_size_geo, g.resolution AS resolution_geo,
         g.slot_w AS slot_w_geo, g.slot_h AS slot_h_geo, g.viewing_angle_from AS viewing_angle_from_geo,
         g.viewing_angle_to AS viewing_angle_to_geo, g.viewing_radius AS viewing_radius_geo,

@@ -1,5 +1,6 @@
 """The layouts of the three monthly feeds."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -55,6 +56,11 @@ def header_name(column: str) -> str:
     return "DISPLAY NAME" if column == "display_name" else column.upper()
 
 
+def column_name(heading: str) -> str:
+    """A heading as a column name: ``' Viewing.Radius '`` is ``viewing_radius``."""
+    return re.sub(r"\W+", "_", heading.lower()).strip("_")
+
+
 FOOTFALL_METRICS = {
     "number_of_users": "int",
     "number_of_signals": "int",

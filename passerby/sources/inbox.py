@@ -8,15 +8,13 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from passerby.functions.sql import texts
-from passerby.sources.feeds import FEEDS, Feed, header_name
+from passerby.sources.feeds import FEEDS, Feed, column_name, header_name
 from passerby.sources.files import Entry, Files, literal_path
 from passerby.sources.tables import TABLES, small_frame
 from passerby.sources.warehouse import Warehouse
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 class Delivery(NamedTuple):
@@ -43,6 +41,15 @@ class Delivery(NamedTuple):
         """The file's names that are not standard for its feed."""
         return sorted(set(self.names) - set(map(header_name, FEEDS[self.feed].columns)))
 
+    @property
+    def new_columns(self) -> dict[str, str]:
+        """The columns that the file adds to an open-ended feed, each with its name in the header."""
+        feed = FEEDS.get(self.feed)
+        if not (feed and feed.open_ended):
+            return {}
+        taken = {*TABLES[feed.raw_table].columns, *TABLES[feed.table].columns, ""}
+        return {column_name(name): name for name in self.extra if column_name(name) not in taken}
+
 
 class Inbox(ABC):
     """A register of delivered files and their unparsed lines."""
@@ -52,12 +59,12 @@ class Inbox(ABC):
         """Every delivered file: ``source_file``, ``feed``, ``received_at`` and ``header``."""
 
     @abstractmethod
-    def deliveries(self, feed: Feed) -> list[Delivery]:
-        """The files that a feed's job must process, in processing order."""
+    def deliveries(self, feed: Feed | None = None) -> list[Delivery]:
+        """The files that a feed's job must process, in processing order; without a feed, all CSV files."""
 
     @abstractmethod
-    def lines(self, deliveries: Collection[Delivery] | None = None) -> DataFrame:
-        """The data lines of some files, or of all CSV files: ``row_no``, ``source_file``, ``line``."""
+    def lines(self, deliveries: Collection[Delivery]) -> DataFrame:
+        """The data lines of some files: ``row_no``, ``source_file`` and ``line``."""
 
 
 class TableInbox(Inbox):
@@ -69,15 +76,12 @@ class TableInbox(Inbox):
     def register(self) -> DataFrame:
         return self._warehouse.read("deliveries")
 
-    def deliveries(self, feed: Feed) -> list[Delivery]:
-        picked = self.register().where((F.col("feed") == feed.name) & F.col("source_file").rlike(feed.file_pattern))
-        return sorted(Delivery(*row) for row in picked.collect())
+    def deliveries(self, feed: Feed | None = None) -> list[Delivery]:
+        listing = (Delivery(*row) for row in self.register().collect())
+        return sorted(each for each in listing if _is_wanted(feed, each.feed, each.source_file))
 
-    def lines(self, deliveries: Collection[Delivery] | None = None) -> DataFrame:
-        lines = self._warehouse.read("inbox_lines")
-        if deliveries is None:
-            return lines
-        return lines.where(f"source_file IN ({texts(each.source_file for each in deliveries) or 'NULL'})")
+    def lines(self, deliveries: Collection[Delivery]) -> DataFrame:
+        return self._warehouse.read("inbox_lines", [each.source_file for each in deliveries])
 
 
 class FolderInbox(Inbox):
@@ -89,20 +93,24 @@ class FolderInbox(Inbox):
         self._only = only
         self._files = Files(spark)
 
+    @classmethod
+    def of_feed(cls, spark: SparkSession, feed: Feed, folder: str) -> "FolderInbox":
+        """The inbox of one feed's folder. Raises if it holds none of the feed's files."""
+        inbox = cls(spark, {feed.name: folder})
+        if not any(_is_wanted(feed, feed.name, entry.name) for entry in inbox._entries(feed.name)):
+            raise FileNotFoundError(f"{folder} holds no {feed.name} CSV file.")
+        return inbox
+
     def register(self) -> DataFrame:
         found = [self._describe(feed, entry) for feed in self._folders for entry in self._entries(feed)]
         return small_frame(self._spark, found, TABLES["deliveries"].columns)
 
-    def deliveries(self, feed: Feed) -> list[Delivery]:
-        picked = (entry for entry in self._entries(feed.name) if re.search(feed.file_pattern, entry.name))
-        return [self._describe(feed.name, entry) for entry in picked]
+    def deliveries(self, feed: Feed | None = None) -> list[Delivery]:
+        listing = ((folder, entry) for folder in self._folders for entry in self._entries(folder))
+        return [self._describe(folder, entry) for folder, entry in listing if _is_wanted(feed, folder, entry.name)]
 
-    def lines(self, deliveries: Collection[Delivery] | None = None) -> DataFrame:
-        if deliveries is None:
-            entries = (entry for feed in self._folders for entry in self._entries(feed))
-            paths = [entry.path for entry in entries if entry.name.lower().endswith(".csv")]
-        else:
-            paths = [f"{self._folders[each.feed]}/{each.source_file}" for each in deliveries]
+    def lines(self, deliveries: Collection[Delivery]) -> DataFrame:
+        paths = [f"{self._folders[each.feed]}/{each.source_file}" for each in deliveries]
         if not paths:
             return small_frame(self._spark, [], TABLES["inbox_lines"].columns)
 
@@ -116,18 +124,26 @@ class FolderInbox(Inbox):
         )
 
     def _entries(self, feed: str) -> list[Entry]:
-        entries = self._files.entries(self._folders[feed]) if feed in self._folders else []
+        entries = self._files.entries(self._folders[feed])
         return [entry for entry in entries if not entry.is_folder and (self._only is None or entry.name in self._only)]
 
     def _describe(self, feed: str, entry: Entry) -> Delivery:
         try:
-            header = self._files.first_line(entry.path) if entry.name.lower().endswith(".csv") else None
+            header = self._files.first_line(entry.path) if _is_csv(entry.name) else None
         except Py4JJavaError:
             # Without a header the file is recorded as rejected, and the others still load.
             header = None
         return Delivery(entry.name, feed, entry.modified_at, header and header.replace('"', ""))
 
 
+def _is_csv(name: str) -> bool:
+    return name.lower().endswith(".csv")
+
+
+def _is_wanted(feed: Feed | None, folder: str, name: str) -> bool:
+    return _is_csv(name) if feed is None else folder == feed.name and re.search(feed.file_pattern, name) is not None
+
+
 def open_inbox(spark: SparkSession, root: str) -> Inbox:
     """The inbox at ``root``: its ``deliveries`` table if it has one, else its folders named after the feeds."""
     tables = Warehouse(spark, root)

@@ -1,21 +1,15 @@
 """Reading the four hand-kept site sheets, exported as Parquet or CSV."""
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passerby.functions.csv_fields import as_double, as_whole
+from passerby.functions.numbers import parse_number
+from passerby.sources.feeds import column_name
 from passerby.sources.files import literal_path
 from passerby.sources.tables import SITE_SHEETS, require_columns
 from passerby.sources.warehouse import Warehouse
 
 
-def column_name(heading: str) -> str:
-    """A sheet heading as a column name: ``' Viewing.Radius '`` is ``viewing_radius``."""
-    return re.sub(r"[^0-9a-z]+", "_", heading.lower()).strip("_")
-
-
 def read_sheet(source: Warehouse, name: str, separator: str = ",") -> DataFrame:
     """One sheet with fixed types, its columns found by name in any order.
 
@@ -41,6 +35,6 @@ def read_sheet(source: Warehouse, name: str, separator: str = ",") -> DataFrame:
 def _convert(column: str, stored: str, wanted: str) -> str:
     if stored != "string" or wanted == "string":
         return f"try_cast({column} AS {wanted})"
-    if wanted == "double":
-        return as_double(column)
-    return f"coalesce(try_cast({column} AS {wanted}), {as_whole(as_double(column), wanted)})"
+    number = parse_number(column, wanted)
+    # Ids of 16 digits and more would lose some on the way through a double.
+    return number if wanted == "double" else f"coalesce(try_cast({column} AS {wanted}), {number})"

@@ -65,9 +65,9 @@ class Warehouse:
             return self.spark.read.parquet(literal_path(self.path(name)))
         return _only(self._scan(name, TABLES[name].columns, [self.path(name)]), source_files)
 
-    def read_or_empty(self, name: str) -> DataFrame:
-        """A table, or no rows if it has not been written yet."""
-        return self.read(name) if self.has(name) else small_frame(self.spark, [], TABLES[name].columns)
+    def read_or_empty(self, name: str, source_files: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, but a table that has not been written yet has no rows."""
+        return self.read(name, source_files) if self.has(name) else small_frame(self.spark, [], TABLES[name].columns)
 
     def read_checked(
         self, name: str, required: Iterable[str] = (), source_files: Collection[str] | None = None

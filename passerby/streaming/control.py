@@ -2,14 +2,24 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from passerby.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1_000
 
 
+def new_files(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of the files under a folder that the stream has not seen yet.
+
+    By default Spark ignores a file dated a week before the newest one. Deliveries are monthly and
+    often copied with their old dates, so that limit is lifted.
+    """
+    reader = spark.readStream.schema(schema)
+    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def start(
     stream: DataFrame, name: str, warehouse: Warehouse, store: Callable[[DataFrame], None], poll_every: str | None
 ) -> StreamingQuery:

@@ -15,7 +15,7 @@ from passerby.sources.feeds import FEEDS, Feed
 from passerby.sources.files import literal_path
 from passerby.sources.inbox import FolderInbox
 from passerby.sources.warehouse import Warehouse, partition_value
-from passerby.streaming.control import FILES_PER_BATCH, start
+from passerby.streaming.control import FILES_PER_BATCH, new_files, start
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -38,12 +38,7 @@ def start_ingest(
             folder, store = landing.path(feed.raw_table), partial(_clean_parquet_deliveries, landing, feed, warehouse)
         else:
             continue
-        arrivals = (
-            landing.spark.readStream.format("binaryFile")
-            .schema(_FILE_LISTING)
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-            .load(literal_path(folder))
-        )
+        arrivals = new_files(landing.spark, _FILE_LISTING, files_per_batch).load(literal_path(folder), "binaryFile")
         queries.append(start(arrivals.select("path"), f"ingest_{feed.name}", warehouse, store, poll_every))
     if not queries:
         raise FileNotFoundError(f"{landing.root} has no folder for any of the feeds {', '.join(FEEDS)}.")

@@ -13,7 +13,7 @@ from passerby.sources.feeds import FOOTFALL
 from passerby.sources.files import literal_path
 from passerby.sources.tables import TABLES, ddl
 from passerby.sources.warehouse import Warehouse
-from passerby.streaming.control import FILES_PER_BATCH, start
+from passerby.streaming.control import FILES_PER_BATCH, new_files, start
 
 TABLE = "site_month_kpis"
 
@@ -28,11 +28,7 @@ def start_site_months(
     """
     # Braces make the name a pattern, which matches the table as a folder or as a single file.
     arrivals = f"{literal_path(landing.root)}/{{{FOOTFALL.raw_table}.parquet}}"
-    raw = (
-        landing.spark.readStream.schema(ddl(TABLES[FOOTFALL.raw_table].columns))
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        .parquet(arrivals)
-    )
+    raw = new_files(landing.spark, ddl(TABLES[FOOTFALL.raw_table].columns), files_per_batch).parquet(arrivals)
     return start(site_months(standardise_footfall(raw)), TABLE, warehouse, partial(_upsert, warehouse), poll_every)
 
 

@@ -54,3 +54,8 @@ def assert_matches_sql(frame: DataFrame, database: duckdb.DuckDBPyConnection, st
     columns = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind in zip(result.columns, result.types)]
     assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
     assert_same_rows(frame, result.fetchall())
+
+
+def plan_of(frame: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
