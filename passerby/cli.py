@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_list)
 
     report = command(_report, "name", "data")
-    report.add_argument("--save", metavar="PATH", help="write the result as Parquet to a new folder instead of showing it")
+    report.add_argument("--save", metavar="PATH", help="write the result as Parquet to this new folder")
     report.add_argument("--rows", type=int, default=100, help="rows to show")
     report.add_argument("--output-dir", help="where a job writes its tables")
     report.add_argument("--filters-dir", help="where the selections and campaigns tables are, if not with the data")

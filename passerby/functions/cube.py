@@ -34,3 +34,8 @@ def sum_of(column: str, name: str, where: str | None = None) -> Column:
 def kpi_sums(where: str | None = None, names: str = "{}") -> list[Column]:
     """The sums of the three published figures, named by the pattern ``names``."""
     return [sum_of(column, names.format(kpi), where) for kpi, column in KPIS.items()]
+
+
+def kpi_totals(where: str | None = None) -> list[Column]:
+    """The further sums of figures that ``kpi_sums`` has already named."""
+    return [sum_of(kpi, kpi, where) for kpi in KPIS]

@@ -19,7 +19,8 @@ PREVIEW_ROWS = 15
 def load_audit_table(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace ``footfall_audit`` with the 24 raw columns, and report its size and a few of its rows."""
     loaded = Observation()
-    table = warehouse.replace("footfall_audit", raw.select(*FOOTFALL.columns).observe(loaded, F.count("*").alias("rows")))
+    counted = raw.selectExpr(*FOOTFALL.columns).observe(loaded, F.count("*").alias("rows"))
+    table = warehouse.replace("footfall_audit", counted)
     preview = warehouse.replace("footfall_audit_preview", table.limit(PREVIEW_ROWS))
     logger.info("footfall_audit: %d rows loaded", loaded.get["rows"])
     if logger.isEnabledFor(logging.INFO):

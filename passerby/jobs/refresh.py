@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passerby.functions.sql import texts
-from passerby.jobs.clean import clean_feed, clean_folder
+from passerby.jobs.clean import clean_input
 from passerby.jobs.log import Outcome
 from passerby.jobs.reexports import reapply_reexports
 from passerby.jobs.sites import publish_sites
 from passerby.operators.dimensions import calendar, lookup_tables
 from passerby.operators.sites import with_sites
 from passerby.runtime import run_concurrently
-from passerby.sources.feeds import AFFINITY, DEMOGRAPHICS, FOOTFALL, Feed
+from passerby.sources.feeds import AFFINITY, DEMOGRAPHICS, FOOTFALL
 from passerby.sources.tables import small_frame
 from passerby.sources.warehouse import CLEAN_TABLES, Warehouse
 
@@ -49,25 +49,18 @@ def refresh(spark: SparkSession, input_folder: str, output_folder: str) -> DataF
     publish_sites(source, warehouse)
     jobs = {
         FOOTFALL.name: partial(_refresh_footfall, source, warehouse),
-        DEMOGRAPHICS.name: partial(_refresh_feed, source, DEMOGRAPHICS, warehouse),
-        AFFINITY.name: partial(_refresh_feed, source, AFFINITY, warehouse),
+        DEMOGRAPHICS.name: partial(clean_input, source, DEMOGRAPHICS, warehouse),
+        AFFINITY.name: partial(clean_input, source, AFFINITY, warehouse),
         "dimensions": partial(_write_lookups, warehouse),
     }
     outcomes = dict(zip(jobs, run_concurrently(spark, jobs.values()), strict=True))
     return _report(warehouse, outcomes)
 
 
-def _refresh_feed(source: Warehouse, feed: Feed, warehouse: Warehouse) -> Outcome:
-    folder = f"{source.root}/{feed.name}"
-    if source.has(feed.raw_table) and not source.files.exists(folder):
-        return clean_feed(source, feed, warehouse)
-    return clean_folder(folder, feed, warehouse)
-
-
 def _refresh_footfall(source: Warehouse, warehouse: Warehouse) -> Outcome:
     """Cleaning a file again brings back the rows that re-exports replaced, so those are merged anew."""
     warehouse.finish_rewrites("footfall")
-    outcome = _refresh_feed(source, FOOTFALL, warehouse)
+    outcome = clean_input(source, FOOTFALL, warehouse)
     reapply_reexports(warehouse)
     warehouse.replace("calendar", calendar(warehouse.read_or_empty("footfall")))
     return outcome

@@ -4,7 +4,7 @@ A profile covers a site, month and hour, so footfall is summed to that grain bef
 However many rings and days a busy site has, it is then one row per profile. Percentages stay
 columns until they are summed and only become rows in the small result.
 
-``by`` may name ``code``, ``year_month``, ``hour`` and any column that only footfall has.
+``folded`` are profiles with one column per age slice. ``by`` may name any column of the footfall.
 """
 
 import re
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from passerby.functions.cube import DATED, GRAND_TOTAL, HOURLY, KNOWN_SITE, sum_of
 from passerby.functions.sql import quoted, rows_of, text
-from passerby.operators.demographics import AGE_SLICES, FULLY_IDENTIFIED, AgeSlice, class_columns
+from passerby.operators.demographics import AGE_SLICES, FULLY_IDENTIFIED, class_columns
 from passerby.operators.kpis import map_points
 from passerby.operators.ranking import with_share
 from passerby.vocabulary import AGE_BRACKETS, ALL, GENDERS, POPULATION, WEIGHTED_IMPRESSIONS
@@ -24,30 +24,30 @@ PROFILE_GRAIN = ["code", "year_month", "hour"]
 AUDIENCE = {"audience": POPULATION}
 IMPRESSIONS = {"impressions": WEIGHTED_IMPRESSIONS}
 
-_WHOLE_AUDIENCE = f"movement_modality = '{ALL}'"
 
-
-def _slices(bracket: str | None = None, gender: str | None = None) -> list[AgeSlice]:
-    return [each for each in AGE_SLICES if bracket in (None, each.bracket) and gender in (None, each.gender)]
+def profile_weights(footfall: DataFrame, by: Sequence[str] = (), measures: Mapping[str, str] = AUDIENCE) -> DataFrame:
+    """The grand totals summed per site, month and hour; ``measures`` names the columns to sum."""
+    sums = (sum_of(column, name) for name, column in measures.items())
+    return footfall.where(GRAND_TOTAL).groupBy(*dict.fromkeys([*PROFILE_GRAIN, *by])).agg(*sums)
 
 
-def _people(slices: Iterable[AgeSlice]) -> str:
-    return " + ".join(f"audience_{each.column}" for each in slices)
+def audience_weights(footfall: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The known sites' population per site, month and hour, where there is any, as ``audience``."""
+    return profile_weights(footfall.where(f"{DATED} AND {KNOWN_SITE}"), by).where("audience IS NOT NULL")
 
 
-def profile_weights(footfall: DataFrame, by: Sequence[str] = (), measures: Mapping[str, str] = AUDIENCE) -> DataFrame:
-    """The grand totals summed per site, month and hour; ``measures`` names the columns to sum."""
-    keys = dict.fromkeys([*PROFILE_GRAIN, *by])
-    return footfall.where(GRAND_TOTAL).groupBy(*keys).agg(*(sum_of(column, name) for name, column in measures.items()))
+def with_ages(weights: DataFrame, folded: DataFrame, how: str = "inner") -> DataFrame:
+    """Add to each weight the 14 age percentages of everyone passing, and the number of ``profiles``."""
+    return _with_percentages(weights, folded.where(FULLY_IDENTIFIED), [each.column for each in AGE_SLICES], how)
 
 
-def whole_audience(folded: DataFrame) -> DataFrame:
-    """The folded profiles that describe everyone passing, rather than one travel mode."""
-    usable = folded.where(f"{_WHOLE_AUDIENCE} AND {FULLY_IDENTIFIED}")
-    return usable.drop("radius", "movement_modality", "source_file")
+def with_classes(weights: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add to each weight the class percentages of everyone passing. Weights without a profile go."""
+    return _with_percentages(weights, profiles, map(quoted, class_columns(profiles.columns)), "inner")
 
 
-def _age_sums(measures: Iterable[str] = AUDIENCE) -> list[Column]:
+def age_sums(measures: Iterable[str] = AUDIENCE) -> list[Column]:
+    """Aggregates over ``with_ages`` rows: each weight split into columns named ``<measure>_<slice>``."""
     return [
         F.expr(f"sum({each.column} * {measure}) / 100 AS {measure}_{each.column}")
         for measure in measures
@@ -55,63 +55,44 @@ def _age_sums(measures: Iterable[str] = AUDIENCE) -> list[Column]:
     ]
 
 
-def age_totals(weights: DataFrame, folded: DataFrame, by: Sequence[str], measures: Iterable[str] = AUDIENCE) -> DataFrame:
-    """Per group, each weight split into 14 columns named ``<measure>_<slice column>``."""
-    return weights.join(whole_audience(folded), PROFILE_GRAIN).groupBy(*by).agg(*_age_sums(measures))
-
-
-def split_by_age(
-    weights: DataFrame, folded: DataFrame, by: Sequence[str], measures: Iterable[str] = AUDIENCE
-) -> DataFrame:
-    """Per group, each weight split into 14 rows of ``age_bracket`` and ``gender``."""
+def split_by_age(profiled: DataFrame, by: Sequence[str], measures: Iterable[str] = AUDIENCE) -> DataFrame:
+    """Per group of ``with_ages`` rows, each weight split into 14 rows of ``age_bracket`` and ``gender``."""
     slices = (
         (text(each.bracket), text(each.gender), *(f"{measure}_{each.column}" for measure in measures))
         for each in AGE_SLICES
     )
-    return age_totals(weights, folded, by, measures).select(*by, rows_of(("age_bracket", "gender", *measures), slices))
+    totals = profiled.groupBy(*by).agg(*age_sums(measures))
+    return totals.select(*by, rows_of(("age_bracket", "gender", *measures), slices))
 
 
-def audience_weights(footfall: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The known sites' population per site, month and hour, where there is any, as ``audience``."""
-    return profile_weights(footfall.where(f"{DATED} AND {KNOWN_SITE}"), by).where("audience IS NOT NULL")
+def split_by_class(profiled: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of ``with_classes`` rows, the audience of each segment and its share of its breakdown."""
+    segments = class_columns(profiled.columns)
+    sums = ", ".join(f"sum({quoted(name)} * audience) / 100" for name in segments)
+    rows = ((text(family), text(name), f"people[{index}]") for index, (name, family) in enumerate(segments.items()))
+    audiences = (
+        profiled.groupBy(*by)
+        .agg(F.expr(f"array({sums}) AS people"))
+        .select(*by, rows_of(("breakdown", "segment_column", "audience"), rows))
+        .where("audience IS NOT NULL")
+    )
+    return with_share(audiences, "audience", [*by, "breakdown"])
 
 
 def age_audience(footfall: DataFrame, folded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The known sites' audience by age bracket and gender, with each slice's share of its group."""
-    return with_share(split_by_age(audience_weights(footfall, by), folded, by), "audience", by)
+    return with_share(split_by_age(with_ages(audience_weights(footfall, by), folded), by), "audience", by)
 
 
 def age_impressions(footfall: DataFrame, folded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Weighted impressions by age bracket and gender, for known and unknown codes alike."""
     weights = profile_weights(footfall, by, IMPRESSIONS).where("impressions IS NOT NULL")
-    return split_by_age(weights, folded, by, IMPRESSIONS)
-
-
-def split_by_class(weights: DataFrame, profiles: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the ``audience`` weight split by class segment, with its share of its breakdown."""
-    segments = class_columns(profiles.columns)
-    percentages = profiles.where(_WHOLE_AUDIENCE).selectExpr(*PROFILE_GRAIN, *map(quoted, segments))
-    sums = ", ".join(f"sum({quoted(name)} * audience) / 100" for name in segments)
-    totals = weights.join(percentages, PROFILE_GRAIN).groupBy(*by).agg(F.expr(f"array({sums}) AS people"))
-    rows = ((text(family), text(name), f"people[{index}]") for index, (name, family) in enumerate(segments.items()))
-    audiences = totals.select(*by, rows_of(("breakdown", "segment_column", "audience"), rows))
-    return with_share(audiences.where("audience IS NOT NULL"), "audience", [*by, "breakdown"])
+    return split_by_age(with_ages(weights, folded), by, IMPRESSIONS)
 
 
 def class_audience(footfall: DataFrame, profiles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The known sites' audience by social grade, occupation and industry."""
-    return split_by_class(audience_weights(footfall, by), profiles, by)
-
-
-def bracket_column(bracket: str) -> str:
-    """The matrix column of an age bracket, such as ``age_65_plus``."""
-    return "age_" + re.sub(r"\W", "_", bracket.lower().replace("+", " plus"))
-
-
-def _population_once(weights: DataFrame, folded: DataFrame) -> DataFrame:
-    """Every weight once, with its profile if any. Profiles sent in several files are added first."""
-    sums = (sum_of(each.column, each.column) for each in AGE_SLICES)
-    return weights.join(whole_audience(folded).groupBy(*PROFILE_GRAIN).agg(*sums), PROFILE_GRAIN, "left")
+    return split_by_class(with_classes(audience_weights(footfall, by), profiles), by)
 
 
 def age_gender_matrix(footfall: DataFrame, folded: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -120,13 +101,13 @@ def age_gender_matrix(footfall: DataFrame, folded: DataFrame, by: Sequence[str])
     The gender shares are of the whole population, so they fall short of 1 where profiles are missing.
     """
     weights = profile_weights(footfall.where(f"{HOURLY} AND {DATED} AND {KNOWN_SITE}"), by)
-    totals = _population_once(weights, folded).groupBy(*by).agg(sum_of("audience", "population"), *_age_sums())
-    genders = {label.lower(): _people(_slices(gender=gender)) for gender, label in GENDERS.items()}
+    totals = with_ages(weights, folded, "left").groupBy(*by).agg(sum_of("audience", "population"), *age_sums())
+    genders = {label.lower(): _people(gender=gender) for gender, label in GENDERS.items()}
     return totals.selectExpr(
         *by,
         "population",
         *(f"{people} AS {name}" for name, people in genders.items()),
-        *(f"{_people(_slices(bracket))} AS {bracket_column(bracket)}" for bracket in AGE_BRACKETS),
+        *(f"{_people(bracket)} AS {_bracket_column(bracket)}" for bracket in AGE_BRACKETS),
         *(f"try_divide({people}, population) AS {name}_share" for name, people in genders.items()),
     )
 
@@ -139,24 +120,47 @@ def site_profile_cards(footfall: DataFrame, folded: DataFrame, sites: DataFrame,
         F.expr("min(display_name) AS display_name"),
         F.expr("IF(count(*) = 1, min(concat(display_name, ' - ID ', code)), NULL) AS only_site"),
     )
-    screens = (
-        _population_once(profile_weights(footfall, by), folded)
+    figures = ["population", *(f"audience_{each.column}" for each in AGE_SLICES)]
+    totals = (
+        with_ages(profile_weights(footfall, by), folded, "left")
         .groupBy(*by, "code")
-        .agg(sum_of("audience", "population", HOURLY), *_age_sums())
+        .agg(sum_of("audience", "population", HOURLY), *age_sums())
+        .join(points, "code")
+        .groupBy(*by, *point)
+        .agg(*(sum_of(name, name) for name in figures))
+        .selectExpr("*", f"{_people()} AS everyone")
+        .where("everyone IS NOT NULL")
     )
-    figures = ["population", *(f"audience_{each.column}" for each in AGE_SLICES)]
-    totals = screens.join(points, "code").groupBy(*by, *point).agg(*(sum_of(name, name) for name in figures))
     slices = [
-        *(("'age'", text(bracket), _people(_slices(bracket))) for bracket in AGE_BRACKETS),
-        *(("'gender'", text(label), _people(_slices(gender=gender))) for gender, label in GENDERS.items()),
+        *(("age", bracket, _people(bracket)) for bracket in AGE_BRACKETS),
+        *(("gender", label, _people(gender=gender)) for gender, label in GENDERS.items()),
     ]
-    cards = totals.join(names, point).select(
+    rows = ((text(kind), text(label), people, f"try_divide({people}, everyone)") for kind, label, people in slices)
+    return totals.join(names, point).select(
         *by,
         *point,
         "display_name",
         F.expr("coalesce(only_site, 'Multiple sites') AS header"),
         "population",
-        rows_of(("breakdown", "slice", "audience"), slices),
-        F.expr(f"{_people(AGE_SLICES)} AS everyone"),
+        rows_of(("breakdown", "slice", "audience", "share"), rows),
     )
-    return cards.where("everyone IS NOT NULL").withColumn("share", F.try_divide("audience", "everyone")).drop("everyone")
+
+
+def _with_percentages(weights: DataFrame, profiles: DataFrame, columns: Iterable[str], how: str) -> DataFrame:
+    """A profile delivered in two files counts twice. Adding the copies first keeps each weight one row."""
+    summed = (
+        profiles.where(f"movement_modality = '{ALL}'")
+        .groupBy(*PROFILE_GRAIN)
+        .agg(F.expr("count(*) AS profiles"), *(sum_of(name, name) for name in columns))
+    )
+    return weights.join(summed, PROFILE_GRAIN, how)
+
+
+def _people(bracket: str | None = None, gender: str | None = None) -> str:
+    """SQL adding up the ``age_sums`` of one bracket, one gender or everyone."""
+    slices = (each for each in AGE_SLICES if bracket in (None, each.bracket) and gender in (None, each.gender))
+    return " + ".join(f"audience_{each.column}" for each in slices)
+
+
+def _bracket_column(bracket: str) -> str:
+    return "age_" + re.sub(r"\W", "_", bracket.lower().replace("+", " plus"))

@@ -1,9 +1,8 @@
 """Post-campaign reporting: what each campaign delivered on its own screens, days and hours.
 
-Campaigns and measurements both grow, so neither is broadcast. A feed is first summed into cells,
-at most one per site, day and hour, and each booking is cut into the months and hours that it
-covers. They meet on site, month and hour: the bookings of a site that is in every campaign spread
-over many keys, and each looks at no more than a month of cells.
+A feed is first summed into cells, at most one per site, day and hour, and each booking is cut into
+the months and hours that it covers. They meet on site, month and hour, so a booking looks at no more
+than a month of cells at a time, and the bookings of a site that is in every campaign are salted.
 """
 
 from collections.abc import Mapping
@@ -11,86 +10,46 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passerby.functions.cube import CLOCK_HOUR, DAILY, DATED, DAY_OR_HOUR_ROW, GRAND_TOTAL, KNOWN_SITE, sum_of
+from passerby.functions.cube import CLOCK_HOUR, DAILY, DATED, GRAND_TOTAL, KNOWN_SITE, kpi_totals, sum_of
 from passerby.functions.dates import days_seen, month_start
 from passerby.functions.filters import IN_DATE_RANGE, is_set
+from passerby.operators import audience
 from passerby.operators.affinity import OVERALL_AUDIENCE, RATED
-from passerby.operators.audience import AUDIENCE, IMPRESSIONS, PROFILE_GRAIN, split_by_age, split_by_class
+from passerby.operators.joins import join_lookup
 from passerby.operators.ranking import with_share
 from passerby.operators.sites import with_sites
+from passerby.runtime import shuffle_tasks
 from passerby.vocabulary import AFFINITY_INDEX, CATEGORY, KPIS, WHOLE_DAY
 
 BY_CAMPAIGN = ["campaign_id"]
 
+_CELL = ["code", "year_month", "hour"]
+
 # The month of rows without a valid date, which only a booking without date bounds covers.
 _NO_MONTH = "''"
 
 
 def bookings(campaigns: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per campaign and distinct booked ``code``, with its dates, hours and ``known_site``."""
-    booked = campaigns.selectExpr("* EXCEPT (site_ids)", "explode(array_distinct(site_ids)) AS code")
+    # A campaign turns into hundreds of rows, far more than the size of its input split suggests.
+    spread = campaigns.repartition(shuffle_tasks(campaigns.sparkSession), "campaign_id")
+    booked = spread.selectExpr("* EXCEPT (site_ids)", "explode(array_distinct(site_ids)) AS code")
     return with_sites(booked.where("code IS NOT NULL"), sites)
 
 
-def _listed(values: DataFrame) -> Column:
-    """A short column of distinct months or hours as one array, computed when the plan runs."""
-    return values.distinct().agg(F.collect_list(values.columns[0])).scalar()
-
-
-def _footfall_months(footfall: DataFrame) -> DataFrame:
-    dates = footfall.select("date").distinct()
-    return dates.selectExpr(f"coalesce(date_format(date, 'yyyy-MM'), {_NO_MONTH}) AS year_month")
-
-
-def _booked_cells(booked: DataFrame, cells: DataFrame, measured: DataFrame, all_day: Column) -> DataFrame:
-    """Join known sites' bookings to the cells of their months and hours.
-
-    Only the ``measured`` months are tried, so an open-ended booking stays small. ``all_day`` lists
-    the hours that stand for a campaign without any.
-    """
-    months = _listed(measured.select(F.struct("year_month", month_start("year_month").alias("first_day")).alias("month")))
-    overlaps = """m -> (date_from IS NULL OR date_from <= last_day(m.first_day))
-        AND (date_to IS NULL OR greatest(date_from, m.first_day) < date_to)"""
-    hours = f"IF({is_set('hours')}, array_intersect(hours, sequence(0, 23)), _all_day)"
-    booking = ("campaign_id", "code", "date_from", "date_to")
-    slots = (
-        booked.where(KNOWN_SITE)
-        .withColumns({"_months": months, "_all_day": all_day})
-        .selectExpr(*booking, f"{hours} AS hours", f"explode(filter(_months, {overlaps}).year_month) AS year_month")
-        .selectExpr(*booking, "year_month", "explode(hours) AS hour")
-    )
-    # Spark takes the slots to be as small as the campaign table and would broadcast them.
-    return slots.hint("merge").join(cells, PROFILE_GRAIN)
-
-
-def _footfall_cells(footfall: DataFrame, measures: Mapping[str, str]) -> DataFrame:
-    cells = footfall.groupBy("code", F.expr(f"coalesce(year_month, {_NO_MONTH}) AS year_month"), "date", "hour")
-    return cells.agg(*(sum_of(column, name) for name, column in measures.items()))
-
-
-def _delivered(booked: DataFrame, footfall: DataFrame) -> DataFrame:
-    """Day totals for the bookings without hours, and the listed hours' exposures for the others."""
-    cells = _footfall_cells(footfall.where(f"{GRAND_TOTAL} AND ({DAILY} OR {CLOCK_HOUR})"), KPIS)
-    return _booked_cells(booked, cells, _footfall_months(footfall), F.array(F.lit(WHOLE_DAY))).where(IN_DATE_RANGE)
-
-
-def _figures(where: str | None = None) -> list[Column]:
-    return [sum_of(kpi, kpi, where) for kpi in KPIS]
-
-
 def delivery(campaigns: DataFrame, footfall: DataFrame, sites: DataFrame) -> DataFrame:
     """Per campaign, the sites booked, the sites and days measured and the three figures delivered."""
     booked = bookings(campaigns, sites)
-    levels = [["campaign_id", "code"], ["campaign_id", "year_month"]]
+    per_site_and_per_month = [["campaign_id", "code"], ["campaign_id", "year_month"]]
     measured = (
         _delivered(booked, footfall)
-        .groupingSets(levels, "campaign_id", "code", "year_month")
-        .agg(*_figures(), days_seen("date").alias("days"))
+        .groupingSets(per_site_and_per_month, "campaign_id", "code", "year_month")
+        .agg(*kpi_totals(), days_seen("date").alias("days"))
         .groupBy("campaign_id")
         .agg(
             F.expr("count(code) AS measured_sites"),
             sum_of("bit_count(days)", "measured_days", "code IS NULL"),
-            *_figures("code IS NULL"),
+            *kpi_totals("code IS NULL"),
         )
     )
     site_counts = booked.where(KNOWN_SITE).groupBy("campaign_id").agg(F.expr("count(*) AS booked_sites"))
@@ -108,9 +67,9 @@ def site_delivery(campaigns: DataFrame, footfall: DataFrame, sites: DataFrame) -
     measured = (
         _delivered(booked, footfall)
         .groupBy("campaign_id", "code", "year_month")
-        .agg(*_figures(), days_seen("date").alias("days"))
+        .agg(*kpi_totals(), days_seen("date").alias("days"))
         .groupBy("campaign_id", "code")
-        .agg(sum_of("bit_count(days)", "measured_days"), *_figures())
+        .agg(sum_of("bit_count(days)", "measured_days"), *kpi_totals())
     )
     screens = booked.join(measured, ["campaign_id", "code"], "left").selectExpr(
         "campaign_id", "code AS site_id", KNOWN_SITE, "coalesce(measured_days, 0) AS measured_days", *KPIS
@@ -123,41 +82,84 @@ def daily_delivery(campaigns: DataFrame, footfall: DataFrame, sites: DataFrame)
     return (
         _delivered(bookings(campaigns, sites), footfall.where(DATED))
         .groupBy("campaign_id", "date")
-        .agg(F.expr("count(DISTINCT code) AS measured_sites"), *_figures())
+        .agg(F.expr("count(DISTINCT code) AS measured_sites"), *kpi_totals())
     )
 
 
-def _profile_weights(booked: DataFrame, footfall: DataFrame, measures: Mapping[str, str]) -> DataFrame:
-    """Per campaign, the footfall of each site, day and hour that it ran, keyed like the monthly profiles."""
-    cells = _footfall_cells(footfall.where(f"{DAY_OR_HOUR_ROW} AND {DATED}"), measures)
-    every_hour = _listed(footfall.select("hour"))
-    return _booked_cells(booked, cells, _footfall_months(footfall), every_hour).where(IN_DATE_RANGE)
-
-
 def age_profile(campaigns: DataFrame, footfall: DataFrame, folded: DataFrame, sites: DataFrame) -> DataFrame:
     """Per campaign, its audience and weighted impressions by age bracket and gender."""
-    measures = {**AUDIENCE, **IMPRESSIONS}
-    weights = _profile_weights(bookings(campaigns, sites), footfall, measures)
-    return with_share(split_by_age(weights, folded, BY_CAMPAIGN, measures), "audience", BY_CAMPAIGN)
+    measures = {**audience.AUDIENCE, **audience.IMPRESSIONS}
+    cells = audience.with_ages(_footfall_cells(footfall.where(DATED), measures), folded)
+    reached = audience.split_by_age(_every_hour(bookings(campaigns, sites), cells, footfall), BY_CAMPAIGN, measures)
+    return with_share(reached, "audience", BY_CAMPAIGN)
 
 
 def class_profile(campaigns: DataFrame, footfall: DataFrame, profiles: DataFrame, sites: DataFrame) -> DataFrame:
     """Per campaign, its audience by social grade, occupation and industry."""
-    return split_by_class(_profile_weights(bookings(campaigns, sites), footfall, AUDIENCE), profiles, BY_CAMPAIGN)
+    cells = audience.with_classes(_footfall_cells(footfall.where(DATED), audience.AUDIENCE), profiles)
+    return audience.split_by_class(_every_hour(bookings(campaigns, sites), cells, footfall), BY_CAMPAIGN)
 
 
 def category_affinity(campaigns: DataFrame, affinity: DataFrame, sites: DataFrame) -> DataFrame:
     """Per campaign, its overall audience's mean index by category, each month counting once."""
-    hour_and_day = F.expr(f"explode(IF({CLOCK_HOUR}, array(hour, {WHOLE_DAY}), array({WHOLE_DAY})))")
     rated = affinity.where(f"{OVERALL_AUDIENCE} AND {RATED}")
+    hour_and_day = F.expr(f"explode(IF({CLOCK_HOUR}, array(hour, {WHOLE_DAY}), array({WHOLE_DAY})))")
     cells = (
         rated.withColumn("hour", hour_and_day)
-        .groupBy(*PROFILE_GRAIN, CATEGORY)
+        .groupBy(*_CELL, CATEGORY)
         .agg(F.expr("count(*) AS row_count"), sum_of(AFFINITY_INDEX, "index_sum"))
     )
     real_months = rated.select("year_month").distinct().where(month_start("year_month").isNotNull())
     return (
-        _booked_cells(bookings(campaigns, sites), cells, real_months, F.array(F.lit(WHOLE_DAY)))
+        _booked_cells(bookings(campaigns, sites), cells, real_months, F.lit([WHOLE_DAY]))
         .groupBy("campaign_id", CATEGORY)
         .agg(sum_of("row_count", "row_count"), F.expr("sum(index_sum) / sum(row_count) AS avg_index"))
     )
+
+
+def _footfall_cells(footfall: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    month = F.expr(f"coalesce(year_month, {_NO_MONTH}) AS year_month")
+    sums = (sum_of(column, name) for name, column in measures.items())
+    return footfall.where(GRAND_TOTAL).groupBy("code", month, "date", "hour").agg(*sums)
+
+
+def _footfall_months(footfall: DataFrame) -> DataFrame:
+    dates = footfall.select("date").distinct()
+    return dates.selectExpr(f"coalesce(date_format(date, 'yyyy-MM'), {_NO_MONTH}) AS year_month")
+
+
+def _delivered(booked: DataFrame, footfall: DataFrame) -> DataFrame:
+    """Day totals for the bookings without hours, and the listed hours' exposures for the others."""
+    cells = _footfall_cells(footfall.where(f"{DAILY} OR {CLOCK_HOUR}"), KPIS)
+    return _booked_cells(booked, cells, _footfall_months(footfall), F.lit([WHOLE_DAY])).where(IN_DATE_RANGE)
+
+
+def _every_hour(booked: DataFrame, cells: DataFrame, footfall: DataFrame) -> DataFrame:
+    """The cells of each booking's days, hour by hour, since profiles have no day total."""
+    all_day = _listed(footfall.select("hour"))
+    return _booked_cells(booked, cells, _footfall_months(footfall), all_day).where(IN_DATE_RANGE)
+
+
+def _booked_cells(booked: DataFrame, cells: DataFrame, measured: DataFrame, all_day: Column) -> DataFrame:
+    """Join known sites' bookings to the cells of their months and hours.
+
+    Only the ``measured`` months are tried, so an open-ended booking stays small. ``all_day`` lists
+    the hours that stand for a campaign without any.
+    """
+    month = F.struct("year_month", month_start("year_month").alias("first_day")).alias("month")
+    overlaps = """m -> (date_from IS NULL OR date_from <= last_day(m.first_day))
+        AND (date_to IS NULL OR greatest(date_from, m.first_day) < date_to)"""
+    hours = f"IF({is_set('hours')}, array_intersect(hours, sequence(0, 23)), _all_day)"
+    booking = ("campaign_id", "code", "date_from", "date_to")
+    slots = (
+        booked.where(KNOWN_SITE)
+        .withColumns({"_months": _listed(measured.select(month)), "_all_day": all_day})
+        .selectExpr(*booking, f"{hours} AS hours", f"explode(filter(_months, {overlaps}).year_month) AS year_month")
+        .selectExpr(*booking, "year_month", "explode(hours) AS hour")
+    )
+    return join_lookup(slots, cells, _CELL, "inner", BY_CAMPAIGN)
+
+
+def _listed(values: DataFrame) -> Column:
+    """The distinct months or hours of a column as one array, computed when the plan runs."""
+    return values.distinct().agg(F.collect_list(values.columns[0])).scalar()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passerby.functions.sql import rows_of, text
-from passerby.operators.audience import age_totals, audience_weights
+from passerby.operators.audience import age_sums, audience_weights, with_ages
 from passerby.operators.demographics import AGE_SLICES
 from passerby.runtime import materialise, run_concurrently
 
@@ -29,7 +29,9 @@ def site_vectors(footfall: DataFrame, folded: DataFrame) -> DataFrame:
     people = [f"audience_{each.column}" for each in AGE_SLICES]
     shares = ", ".join(f"round({name} / audience, {SHARE_DECIMALS})" for name in people)
     return (
-        age_totals(audience_weights(footfall), folded, ["code"])
+        with_ages(audience_weights(footfall), folded)
+        .groupBy("code")
+        .agg(*age_sums())
         .selectExpr("*", f"{' + '.join(people)} AS audience")
         .where("audience > 0")
         .selectExpr("code AS site_id", "audience", f"array({shares}) AS shares")

@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,23 +17,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shape, so a chain of any length takes a logarithmic number of steps.
     """
     both_ways = edges.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
-    links = materialise(both_ways.where("node <> other").distinct())
+    links = _without_loops(both_ways)
+    nodes = links.select("node", F.col("node").alias("other")).distinct()
     steps: list[DataFrame] = []
     while not links.isEmpty():
-        ranked = f"struct(xxhash64({{0}}, {len(steps)}) AS priority, {{0}} AS target)"
-        lowest = F.expr(f"least(min({ranked.format('other')}), {ranked.format('node')}).target AS component")
-        moves = materialise(links.groupBy("node").agg(lowest))
-        merged = _follow(_follow(links, "node", "other", moves), "other", "node", moves)
-        links = materialise(merged.where("node <> other").distinct())
+        moves = _moves(links, seed=len(steps))
+        links = _without_loops(_follow(_follow(links, moves).toDF("other", "node"), moves))
         steps.append(moves)
+    return materialise(reduce(_follow, steps, nodes).toDF("node", "component"))
+
+
+def _without_loops(links: DataFrame) -> DataFrame:
+    return materialise(links.where("node <> other").distinct())
+
 
-    labels = steps.pop() if steps else links.toDF("node", "component")
-    for moves in reversed(steps):
-        labels = materialise(_follow(moves, "component", "node", labels))
-    return labels
+def _moves(links: DataFrame, seed: int) -> DataFrame:
+    own, neighbour = (f"struct(xxhash64({end}, {seed}) AS priority, {end} AS target)" for end in ("node", "other"))
+    return links.groupBy("node").agg(F.expr(f"least({own}, min({neighbour})).target AS target"))
 
 
-def _follow(rows: DataFrame, column: str, kept: str, moves: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by where ``moves`` takes it, if anywhere."""
-    joined = join_lookup(rows, moves.selectExpr(f"node AS {column}", "component AS _moved"), [column], "left", [kept])
-    return joined.selectExpr(kept, f"coalesce(_moved, {column}) AS {column}")
+def _follow(pairs: DataFrame, moves: DataFrame) -> DataFrame:
+    """``pairs`` with each ``other`` replaced by where ``moves`` takes it, if anywhere."""
+    moved = join_lookup(pairs, moves.toDF("other", "target"), ["other"], "left", ["node"])
+    return moved.selectExpr("node", "coalesce(target, other) AS other")

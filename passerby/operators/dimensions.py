@@ -16,6 +16,7 @@ def calendar(footfall: DataFrame) -> DataFrame:
     span = footfall.agg(F.expr("sequence(year(min(date)), year(max(date))) AS years"))
     years = span.selectExpr("explode(years) AS year")
     days = years.selectExpr("explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS date", "year")
+    weeks = {"day_type": day_type("date"), "week_of_year": week_of_year("date"), "week_start": week_start("date")}
     return days.selectExpr(
         "date",
         "year",
@@ -27,7 +28,7 @@ def calendar(footfall: DataFrame) -> DataFrame:
         "day(date) AS day",
         "weekday(date) + 1 AS weekday_number",
         "date_format(date, 'EEEE') AS weekday_name",
-    ).withColumns({"day_type": day_type("date"), "week_of_year": week_of_year("date"), "week_start": week_start("date")})
+    ).withColumns(weeks)
 
 
 def lookup_tables(spark: SparkSession) -> dict[str, DataFrame]:

@@ -73,7 +73,7 @@ def _season(history: DataFrame) -> str:
         relative = f"coalesce(sum(actual / mean) FILTER (WHERE {seen}), 0)"
         return f"({relative} + {ESTATE_PRIOR_DAYS}) / (count_if({seen}) + {ESTATE_PRIOR_DAYS})"
 
-    lists = (F.expr(f"array({', '.join(factor(part, value) for value in values)})") for part, values in _SEASONS.items())
+    lists = (F.array(*(F.expr(factor(part, value)) for value in values)) for part, values in _SEASONS.items())
     fitted = history.join(means, _SERIES).agg(*lists).first()
     return " * ".join(
         f"array({', '.join(f'{each!r}D' for each in factors)})[{part}(date) - {values.start}]"

@@ -1,25 +1,44 @@
-"""Joining facts to small tables when one key may hold a large part of the facts."""
+"""Joining facts to a lookup table when one key may hold a large part of the facts."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passerby.runtime import estimated_bytes
+from passerby.runtime import estimated_bytes, shuffle_tasks
 
-BROADCAST_BYTES = 16 << 20
-SALTS = 32
+BROADCAST_BYTES = 10 << 20
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread: Sequence[str]) -> DataFrame:
-    """An inner, left, semi or anti join that never sends all facts of one key to one task.
+    """An inner, left, semi or anti join that never sends all facts of a hot key to one task.
 
     A lookup whose size is known to be small is broadcast, and the facts stay where they are.
-    Any other is copied once per salt, and each key's facts are dealt over the copies by a hash of
-    the ``spread`` columns. A hash, unlike a random salt, sends a row to the same task on a retry.
+    Otherwise both are shuffled, and a key with more than one task's share of the facts is salted:
+    its facts are dealt over as many tasks as they fill, and its lookup rows are copied to each.
+    The salt is a hash of the ``spread`` columns, so a retried task sends each row the same way.
     """
     if estimated_bytes(lookup) <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(on), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+    salts = _salts_per_key(facts, on)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Without the hint Spark may broadcast facts that it takes to be small, such as exploded lists.
+    return salted.hint("merge").join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _salts_per_key(facts: DataFrame, on: Sequence[str]) -> Column:
+    """How many salts a row's key gets: 1, or the next power of two above the tasks that it fills.
+
+    Finding out takes one pass over the key columns. Only the hot keys are collected, and there
+    can't be more of them than tasks.
+    """
+    key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
+    counts = facts.groupBy(key.alias("key")).count()
+    tasks = F.ceil(F.col("count") * shuffle_tasks(facts.sparkSession) / counts.agg(F.sum("count")).scalar())
+    hot_keys = defaultdict(list)
+    for hot_key, filled in counts.select("key", tasks.alias("tasks")).where("tasks > 1").collect():
+        hot_keys[1 << filled.bit_length()].append(hot_key)
+    return F.coalesce(*(F.when(key.isin(keys), salts) for salts, keys in hot_keys.items()), F.lit(1))

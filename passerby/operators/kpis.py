@@ -5,7 +5,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passerby.functions.cube import (
@@ -19,27 +19,26 @@ from passerby.functions.cube import (
     HOURLY,
     KNOWN_SITE,
     kpi_sums,
+    kpi_totals,
     sum_of,
 )
 from passerby.functions.dates import day_type, hour_label, week_start
 from passerby.functions.sql import rounded
 from passerby.functions.text import site_label
-from passerby.operators.ranking import top_per_group, with_position, with_share
+from passerby.operators.joins import join_lookup
+from passerby.operators.ranking import top_per_group, with_position
+from passerby.runtime import materialise
 from passerby.vocabulary import KPIS, OTS, POPULATION
 
 MORNING_HOURS = (7, 8, 9)
 
 
-def _totals() -> list:
-    return [sum_of(kpi, kpi) for kpi in KPIS]
-
-
-def daily_kpis(footfall: DataFrame, by: Sequence = ()) -> DataFrame:
+def daily_kpis(footfall: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
     """The published figures: sums of the known sites' day totals."""
     return footfall.where(f"{DAY_ROW} AND {KNOWN_SITE}").groupBy(*by).agg(*kpi_sums())
 
 
-def hourly_kpis(footfall: DataFrame, by: Sequence = ()) -> DataFrame:
+def hourly_kpis(footfall: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
     """Sums of the known sites' hour rows. They are exposures: a person counts once in every hour."""
     return footfall.where(f"{HOUR_ROW} AND {KNOWN_SITE}").groupBy(*by).agg(*kpi_sums())
 
@@ -124,8 +123,9 @@ def site_ranking(footfall: DataFrame, sites: DataFrame) -> DataFrame:
     totals = footfall.where(DAY_ROW).groupBy(F.col("code").alias("site_id")).agg(*kpi_sums())
     order = [F.round("ots", 2).desc_nulls_last(), "site_id"]
     ranked, _ = with_position(totals.join(sites.select("site_id", "display_name"), "site_id"), order)
-    rows = ranked.select(site_label("site_id", "display_name").alias("site_label"), F.col("position").cast("int"), *KPIS)
-    return rows.unionByName(ranked.agg(F.lit("Total").alias("site_label"), *_totals()), allowMissingColumns=True)
+    label = site_label("site_id", "display_name").alias("site_label")
+    total = ranked.agg(F.lit("Total").alias("site_label"), *kpi_totals())
+    return ranked.select(label, F.col("position").cast("int"), *KPIS).unionByName(total, allowMissingColumns=True)
 
 
 def by_network_and_city(footfall: DataFrame, sites: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def by_network_and_city(footfall: DataFrame, sites: DataFrame) -> DataFrame:
     level = "CASE WHEN grouping(network) = 1 THEN 'all' WHEN grouping(city) = 1 THEN 'network' ELSE 'city' END"
     return (
         site_weeks.groupingSets([keys, keys[:2], keys[:1]], *keys)
-        .agg(F.expr(f"{level} AS level"), F.expr("count(*) AS screens"), *_totals())
+        .agg(F.expr(f"{level} AS level"), F.expr("count(*) AS screens"), *kpi_totals())
         .select("week_start", "level", "network", "city", "screens", *KPIS)
     )
 
@@ -163,14 +163,15 @@ def weekday_hour_profile(footfall: DataFrame) -> DataFrame:
 
 
 def ring_comparison(footfall: DataFrame) -> DataFrame:
-    """The figures of each catchment ring, for the site-months measured at more than one radius."""
+    """The figures of each catchment ring, for the site-months measured at more than one radius.
+
+    One site can have any number of rings, so its total is joined back rather than taken over a window.
+    """
     site_month = ["code", "year_month"]
-    rings = daily_kpis(footfall.where(f"{DATED} AND radius IS NOT NULL"), [*site_month, "radius"])
-    return (
-        with_share(rings, "population", site_month, "population_share")
-        .withColumn("_rings", F.count("*").over(Window.partitionBy(*site_month)))
-        .where("_rings > 1")
-        .drop("_rings")
+    rings = materialise(daily_kpis(footfall.where(f"{DATED} AND radius IS NOT NULL"), [*site_month, "radius"]))
+    totals = rings.groupBy(*site_month).agg(F.expr("count(*) AS rings"), sum_of("population", "everyone"))
+    return join_lookup(rings, totals.where("rings > 1"), site_month, "inner", ["radius"]).selectExpr(
+        *site_month, "radius", *KPIS, "try_divide(population, everyone) AS population_share"
     )
 
 

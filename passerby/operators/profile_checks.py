@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passerby.functions.cube import DATED, HOURLY, KNOWN_SITE, sum_of
+from passerby.functions.cube import DATED, HOURLY, KNOWN_SITE
 from passerby.functions.sql import number, quoted, rows_of, text
-from passerby.operators.audience import PROFILE_GRAIN, profile_weights, whole_audience
+from passerby.operators.audience import PROFILE_GRAIN, profile_weights, with_ages
 from passerby.operators.demographics import AGE_SLICES, PROFILE_KEY, measured_profiles, percentage_columns
+from passerby.operators.joins import join_lookup
+from passerby.runtime import materialise
 from passerby.sources.feeds import AGE_TOTALS
 from passerby.vocabulary import POPULATION
 
@@ -17,11 +19,6 @@ TOLERANCE = 0.005
 def reconcile(footfall: DataFrame, folded: DataFrame) -> DataFrame:
     """Per known site, month and hour: whether one profile, summing to 100, covers its population."""
     hours = footfall.where(f"{HOURLY} AND {DATED} AND {KNOWN_SITE}")
-    profiles = (
-        whole_audience(folded)
-        .groupBy(*PROFILE_GRAIN)
-        .agg(F.expr("count(*) AS profiles"), sum_of(" + ".join(each.column for each in AGE_SLICES), "pct_sum"))
-    )
     status = f"""CASE
         WHEN profiles IS NULL THEN 'no_profile'
         WHEN profiles > 1 THEN 'doubled'
@@ -29,8 +26,8 @@ def reconcile(footfall: DataFrame, folded: DataFrame) -> DataFrame:
         ELSE 'bad_sum'
     END"""
     return (
-        profile_weights(hours, measures={"population": POPULATION})
-        .join(profiles, PROFILE_GRAIN, "left")
+        with_ages(profile_weights(hours, measures={"population": POPULATION}), folded, "left")
+        .selectExpr("*", f"{' + '.join(each.column for each in AGE_SLICES)} AS pct_sum")
         .selectExpr(
             *PROFILE_GRAIN,
             "population",
@@ -49,7 +46,7 @@ def radius_differences(raw: DataFrame) -> DataFrame:
     profiles = measured_profiles(raw).withColumn("_profile", F.struct(*PROFILE_KEY))
     repeated = profiles.groupBy("_profile").agg(F.expr("count(DISTINCT radius) AS radii")).where("radii > 1")
     return (
-        profiles.join(repeated, "_profile")
+        join_lookup(profiles, materialise(repeated), ["_profile"], "inner", ["row_no"])
         .groupBy(*PROFILE_KEY, "radii")
         .agg(F.expr("count(*) AS row_count"), F.expr(f"array({spreads}) AS spreads"))
         .selectExpr(

@@ -48,7 +48,8 @@ def _null_counts(feed: Feed, keys: Iterable[str], among: str = "true") -> list[s
 
 def with_feed_names(frames: Mapping[Feed, DataFrame]) -> DataFrame:
     """The same check of several feeds in one table, led by a ``feed`` column."""
-    return reduce(DataFrame.unionByName, (rows.selectExpr(f"'{feed.name}' AS feed", "*") for feed, rows in frames.items()))
+    named = (rows.selectExpr(f"'{feed.name}' AS feed", "*") for feed, rows in frames.items())
+    return reduce(DataFrame.unionByName, named)
 
 
 def footfall_tally(raw: DataFrame) -> DataFrame:

@@ -73,4 +73,5 @@ def with_share(rows: DataFrame, value: str, by: Sequence[str], name: str = "shar
 
     For aggregated rows only, where a group is a short list such as the 14 age and gender slices.
     """
-    return rows.withColumn(name, F.try_divide(value, F.sum(value).over(Window.partitionBy(*by))))
+    total = F.sum(value).over(Window.partitionBy(*by)) if by else rows.agg(F.sum(value)).scalar()
+    return rows.withColumn(name, F.try_divide(value, total))

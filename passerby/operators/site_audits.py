@@ -72,8 +72,9 @@ def join_stats(ids: DataFrame) -> DataFrame:
 
 def label_audit(sites: DataFrame, labels: DataFrame) -> DataFrame:
     """Sites without a label row (``missing_label``) and labels of no site (``orphan_label``)."""
-    labelled = first_per_site(keyed(labels, "display_id"), ["display", LABEL_COLUMN]).selectExpr("*", "true AS labelled")
-    both = sites.selectExpr("site_id", "display_name", "true AS listed").join(labelled, "site_id", "full")
+    first_labels = first_per_site(keyed(labels, "display_id"), ["display", LABEL_COLUMN])
+    listed = sites.selectExpr("site_id", "display_name", "true AS listed")
+    both = listed.join(first_labels.selectExpr("*", "true AS labelled"), "site_id", "full")
     return both.where("listed IS NULL OR labelled IS NULL").selectExpr(
         "IF(listed, 'missing_label', 'orphan_label') AS issue",
         "site_id",

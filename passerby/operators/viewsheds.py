@@ -36,7 +36,7 @@ def features(sites: DataFrame) -> DataFrame:
         'properties', struct(site_id, radius_m, radius_source, color)
     ))"""
     # A ring is a hundred times the size of its site row, so even a small table is worth all cores.
-    circles = _viewsheds(sites).repartition(sites.sparkSession.sparkContext.defaultParallelism, "site_id")
+    circles = _viewsheds(sites).repartition(sites.sparkSession.sparkContext.defaultParallelism)
     return circles.select(
         "site_id",
         F.col("radius").alias("radius_m"),
@@ -115,7 +115,8 @@ def _blocks_nearby(circles: DataFrame) -> DataFrame:
     blocks = circles.groupBy(*_CELL, F.col("block").alias("other_block")).agg(*bounds, sum_of("sites", "block_sites"))
     classes = circles.select("size_class").distinct().agg(F.collect_list("size_class")).scalar()
     probes = (
-        circles.select(*_CIRCLE, "circle", "sites", "block", F.col("size_class").alias("own_class"), classes.alias("classes"))
+        circles.selectExpr(*_CIRCLE, "circle", "sites", "block", "size_class AS own_class")
+        .withColumn("classes", classes)
         .selectExpr("*", "explode(classes) AS size_class")
         .where("size_class >= own_class")
         .selectExpr("*", "explode(sequence(0, 8)) AS step")
@@ -137,7 +138,8 @@ def _hits(circles: DataFrame) -> DataFrame:
         .where(f"{nearest} < double(radius) + max_radius")
         .selectExpr("*", f"IF({farthest} < double(radius) + min_radius, NULL, other_block) AS edge_block")
     )
-    members = circles.selectExpr("block AS edge_block", *(f"{name} AS other_{name}" for name in (*_CIRCLE, "circle", "sites")))
+    others = (f"{name} AS other_{name}" for name in (*_CIRCLE, "circle", "sites"))
+    members = circles.selectExpr("block AS edge_block", *others)
     distance = ground_distance("lat - other_lat", "lon - other_lon", "cos(radians((lat + other_lat) / 2))")
     return (
         join_lookup(in_reach, members, ["edge_block"], "left", ["circle"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from passerby.jobs.exports import export_pages
 from passerby.model import Model
-from passerby.operators import campaigns, saved_selections
+from passerby.operators import audience, campaigns, saved_selections
 from passerby.operators.saved_selections import SavedSelections
 from passerby.sources.warehouse import Warehouse
 
@@ -31,19 +31,19 @@ def pre_campaign_report(spark: SparkSession, data_dir: str, filters_dir: str | N
 def top_sites_by_audience(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """For every saved selection, the twenty screens that best reach its target group."""
     model, saved = _open_selections(spark, data_dir, filters_dir)
-    return saved.best_sites(saved.audience_weights(model.footfall()), model.age_profiles())
+    return saved.best_sites(saved.footfall(model.footfall()), model.age_profiles())
 
 
 def selection_age_profile(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Every saved selection's audience by age bracket and gender, on its own sites, days and hours."""
     model, saved = _open_selections(spark, data_dir, filters_dir)
-    return saved_selections.age_profile(saved.audience_weights(model.footfall()), model.age_profiles())
+    return audience.age_audience(saved.footfall(model.footfall()), model.age_profiles(), ["selection_id"])
 
 
 def selection_class_profile(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Every saved selection's audience by social grade, occupation and industry."""
     model, saved = _open_selections(spark, data_dir, filters_dir)
-    return saved_selections.class_profile(saved.audience_weights(model.footfall()), model.demographics())
+    return saved_selections.class_profile(saved.footfall(model.footfall()), model.demographics())
 
 
 def selection_segment_mix(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from passerby.jobs import load, reexports
-from passerby.jobs.clean import clean_feed
+from passerby.jobs.clean import clean_feed, clean_input
 from passerby.jobs.refresh import refresh
 from passerby.model import Model
 from passerby.operators import csv_rows, deliveries, demographics, dimensions, footfall
@@ -58,7 +58,7 @@ def load_affinity_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _clean(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None) -> DataFrame:
     warehouse = Warehouse.at_or_scratch(spark, output_dir)
-    clean_feed(Warehouse(spark, data_dir), feed, warehouse)
+    clean_input(Warehouse(spark, data_dir), feed, warehouse)
     return warehouse.read_or_empty(feed.table)
 
 

@@ -7,7 +7,11 @@ from passerby.operators import profile_checks, quality
 from passerby.sources.feeds import AFFINITY, DEMOGRAPHICS, FEEDS, FOOTFALL, Feed
 from passerby.sources.warehouse import Warehouse
 
-_TALLIES = {FOOTFALL: quality.footfall_tally, DEMOGRAPHICS: quality.demographics_tally, AFFINITY: quality.affinity_tally}
+_TALLIES = {
+    FOOTFALL: quality.footfall_tally,
+    DEMOGRAPHICS: quality.demographics_tally,
+    AFFINITY: quality.affinity_tally,
+}
 
 
 def _raw(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

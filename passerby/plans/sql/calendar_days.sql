@@ -1,7 +1,9 @@
 WITH days AS (
-    SELECT unnest(generate_series(make_date(year(min(date)), 1, 1), make_date(year(max(date)), 12, 31), INTERVAL 1 DAY))::DATE
-        AS date
-    FROM footfall
+    SELECT unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS date
+    FROM (
+        SELECT make_date(year(min(date)), 1, 1) AS first_day, make_date(year(max(date)), 12, 31) AS last_day
+        FROM footfall
+    )
 )
 SELECT date, year(date)::INT AS year, 'Qtr ' || quarter(date) AS quarter, month(date)::INT AS month_number,
     monthname(date) AS month_name, strftime(date, '%Y-%m') AS year_month, strftime(date, '%m - %Y') AS month_year,

@@ -10,11 +10,11 @@ WITH delivered AS (
     )
     GROUP BY source_file
 ),
-kept AS (SELECT source_file, count(*) AS profiles, count(DISTINCT code) AS codes FROM demographics GROUP BY source_file),
+kept AS (SELECT source_file, count(*) AS profiles, count(DISTINCT code) AS codes FROM demographics GROUP BY ALL),
 folded AS (
     SELECT source_file, count(*) AS slices,
-        14 * count(DISTINCT code) * count(DISTINCT hour) * count(DISTINCT year_month) * count(DISTINCT movement_modality)
-            AS bound
+        14 * count(DISTINCT code) * count(DISTINCT hour) * count(DISTINCT year_month)
+            * count(DISTINCT movement_modality) AS bound
     FROM age_long
     GROUP BY source_file
 )

@@ -1,7 +1,7 @@
 WITH corrections AS (
     SELECT code, CASE WHEN year BETWEEN 1 AND 9999 THEN try(make_date(year, month, day)) END AS date, source_file,
-        if(upper(movement_modality) = 'ALL' AND upper(visitation_modality) = 'ALL' AND hour = 25, extrapolated_users_2, NULL)
-            AS day_population
+        if(upper(movement_modality) = 'ALL' AND upper(visitation_modality) = 'ALL' AND hour = 25,
+            extrapolated_users_2, NULL) AS day_population
     FROM loaded_footfall JOIN deliveries USING (source_file)
     WHERE code IS NOT NULL AND date IS NOT NULL
     QUALIFY rank() OVER (PARTITION BY code, date ORDER BY received_at DESC, source_file DESC) = 1

@@ -1,7 +1,8 @@
 SELECT feed, source_file, column_name, count(*) FILTER (is_null) AS null_rows
 FROM (
     SELECT 'footfall' AS feed, * FROM (
-        SELECT source_file, (COLUMNS('^(code|hour|.*_modality|day|month|year|date)$') IS NULL AND NOT placeholder) AS "\0"
+        SELECT source_file,
+            (COLUMNS('^(code|hour|.*_modality|day|month|year|date)$') IS NULL AND NOT placeholder) AS "\0"
         FROM footfall_rows
     ) UNPIVOT (is_null FOR column_name IN (COLUMNS(* EXCLUDE source_file)))
     UNION ALL

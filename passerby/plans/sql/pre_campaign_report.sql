@@ -17,6 +17,8 @@ SELECT *, site_count || if(site_count = 1, ' site · ', ' sites · ') || CASE
     ELSE strftime(first_date, '%-d %b %Y – ') || strftime(last_date, '%-d %b %Y')
 END AS header
 FROM (
-    SELECT selection_id, count(code) AS site_count FROM selections LEFT JOIN selection_sites USING (selection_id) GROUP BY ALL
+    SELECT selection_id, count(code) AS site_count
+    FROM selections LEFT JOIN selection_sites USING (selection_id)
+    GROUP BY ALL
 )
 LEFT JOIN figures USING (selection_id)

@@ -9,7 +9,8 @@ profile_rows AS (
         year || '-' || printf('%02d', month) AS year_month, hour, radius, title AS movement_modality,
         coalesce(male, 0) < 0.01 AS is_empty
     FROM demographics_raw
-    JOIN (SELECT row_no, sum(value) AS male FROM percentages WHERE name GLOB 't1_1age*m_reach' GROUP BY ALL) USING (row_no)
+    JOIN (SELECT row_no, sum(value) AS male FROM percentages WHERE name GLOB 't1_1age*m_reach' GROUP BY ALL)
+        USING (row_no)
     LEFT JOIN titles ON spelling = movement_modality
 ),
 demographics AS (

@@ -1,6 +1,7 @@
 -- The picked files, and every field of every waiting line under its header name.
 headers AS (
-    SELECT *, coalesce(string_split(nullif(regexp_replace(header, '^\x{FEFF}', ''), ''), ','), []) AS names FROM deliveries
+    SELECT *, coalesce(string_split(nullif(regexp_replace(header, '^\x{FEFF}', ''), ''), ','), []) AS names
+    FROM deliveries
 ),
 picked_files AS (
     SELECT * FROM headers

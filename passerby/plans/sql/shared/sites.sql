@@ -32,8 +32,10 @@ first_labels AS (
 first_listed AS (
     SELECT * EXCLUDE (programmatic, on_trade, alcohol_approved, brand_approved),
         CASE lower(regexp_replace(COLUMNS('^(programmatic|on_trade|.*_approved)$'), '^\s+|\s+$', '', 'g'))
-            WHEN 'true' THEN 1 WHEN '1' THEN 1 WHEN '1.0' THEN 1 WHEN 'yes' THEN 1 WHEN 'y' THEN 1 WHEN 'active' THEN 1
-            WHEN 'false' THEN 0 WHEN '0' THEN 0 WHEN '0.0' THEN 0 WHEN 'no' THEN 0 WHEN 'n' THEN 0 WHEN 'inactive' THEN 0
+            WHEN 'true' THEN 1 WHEN '1' THEN 1 WHEN '1.0' THEN 1
+            WHEN 'yes' THEN 1 WHEN 'y' THEN 1 WHEN 'active' THEN 1
+            WHEN 'false' THEN 0 WHEN '0' THEN 0 WHEN '0.0' THEN 0
+            WHEN 'no' THEN 0 WHEN 'n' THEN 0 WHEN 'inactive' THEN 0
         END AS "\0"
     FROM list_rows
     WHERE site_id IS NOT NULL

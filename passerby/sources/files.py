@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -42,17 +43,20 @@ class Files:
 
     def entries(self, folder: str) -> list[Entry]:
         """What a folder holds, by name, without the hidden entries that Spark skips too."""
+        return sorted(self._visible(folder), key=lambda entry: entry.name)
+
+    def any_entry(self, folder: str) -> Entry | None:
+        """One of ``entries``, without the cost of describing them all."""
+        return next(self._visible(folder), None)
+
+    def _visible(self, folder: str) -> Iterator[Entry]:
         system, location = self._locate(folder)
-        if not system.exists(location):
-            return []
-        found = []
-        for status in system.listStatus(location):
+        for status in system.listStatus(location) if system.exists(location) else ():
             path = status.getPath().toString()
             name = path.rpartition("/")[2]
             if not name.startswith((".", "_")):
                 modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
-                found.append(Entry(name, path, status.isDirectory(), modified_at))
-        return sorted(found, key=lambda entry: entry.name)
+                yield Entry(name, path, status.isDirectory(), modified_at)
 
     def first_line(self, path: str) -> str | None:
         """The first line of a UTF-8 text file, or None if the file is empty."""

@@ -1,5 +1,6 @@
 """A folder of tables, each a plain Parquet or CSV dataset that any tool can open."""
 
+import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import cached_property
 from urllib.parse import unquote
@@ -12,10 +13,12 @@ from passerby.runtime import estimated_bytes, scratch_folder
 from passerby.sources.files import Files, literal_path
 from passerby.sources.tables import TABLES, ddl, require_columns, small_frame
 
+logger = logging.getLogger(__name__)
+
 CLEAN_TABLES = ("footfall", "demographics", "age_long", "class_long", "affinity")
 
 # Up to this size an input has too few splits to keep the cores busy, and shuffling it costs nothing.
-SMALL_INPUT_BYTES = 64 << 20
+SMALL_INPUT_BYTES = 16 << 20
 
 # CSV that reads back unchanged: spaces and line breaks are kept, and empty text differs from null.
 _CSV = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
@@ -85,6 +88,8 @@ class Warehouse:
         stored = dict(self.spark.read.option("mergeSchema", True).parquet(*map(literal_path, paths)).dtypes)
         require_columns(name, stored, required)
         further = {column: kind for column, kind in stored.items() if column not in columns and kind == "double"}
+        if new := sorted(stored.keys() - columns.keys()):
+            logger.warning("%s has columns that are not standard: %s", name, ", ".join(new))
         return _only(self._scan(name, {**columns, **further}, paths), source_files)
 
     def source_files(self, name: str) -> list[str]:
@@ -115,13 +120,13 @@ class Warehouse:
         """
         partitions = TABLES[name].partitions
         replaced = (path for path, partition in self._partitions(name).items() if partition[column] in values)
-        before = {path: self.files.entries(path) for path in replaced}
+        old_files = {path: self.files.any_entry(path) for path in replaced}
         self._writer(name, frame, partitions).mode("overwrite").save(self.path(name), partitionOverwriteMode="dynamic")
 
         # Dynamic overwrite passes over a partition that has no rows any more, such as the late
         # rows of a month that a corrected file no longer holds.
-        for path, entries in before.items():
-            if self.files.entries(path) == entries:
+        for path, old_file in old_files.items():
+            if old_file and self.files.exists(old_file.path):
                 self._writer(name, frame.drop(*partitions).limit(0)).mode("overwrite").save(path)
 
     def rewrite_months(self, name: str, frame: DataFrame) -> None:
@@ -155,7 +160,8 @@ class Warehouse:
 
     def _holds_loose_files(self, name: str) -> bool:
         """Whether a table was put here by another tool, as files without partition folders."""
-        return any(not entry.is_folder for entry in self.files.entries(self.path(name)))
+        entry = self.files.any_entry(self.path(name))
+        return entry is not None and not entry.is_folder
 
     def _partitions(self, name: str) -> dict[str, dict[str, str | None]]:
         """A table's innermost partition folders, each with its values of the partition columns."""

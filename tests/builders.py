@@ -59,7 +59,9 @@ def profile(male: float | None = 40.0, female: float | None = 60.0, code: str =
     """A raw demographics row for 8:00 in March 2025: men aged 20 to 24 and women aged 65 to 69."""
     percentages = {name: 0.0 for name in DEMOGRAPHICS.columns if name.endswith("_reach")}
     percentages.update(t1_1age20_24m_reach=male, t1_1agetm_reach=male, t1_1age65_69f_reach=female, t9_2_pa_reach=100.0)
-    return _row({**percentages, "display_name": f"{code} - Screen", "hour": 8, "source_file": "demographics.csv"}, values)
+    return _row(
+        {**percentages, "display_name": f"{code} - Screen", "hour": 8, "source_file": "demographics.csv"}, values
+    )
 
 
 def affinity(**values) -> dict:
@@ -72,7 +74,9 @@ def write_parquet(path: Path, table: str, rows: list[dict]) -> None:
     """Write rows with a table's columns. Those not given are null, and ``row_no`` counts from 1."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in TABLES[table].columns.items()])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([{"row_no": number, **row} for number, row in enumerate(rows, 1)], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([{"row_no": number, **row} for number, row in enumerate(rows, 1)], schema), path
+    )
 
 
 def write_csv(path: Path, feed: Feed, rows: list[dict], columns: list[str] | None = None, received: int = 0) -> None:

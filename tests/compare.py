@@ -51,7 +51,9 @@ def assert_same_rows(frame: DataFrame, expected: list[tuple]) -> None:
 def assert_matches_sql(frame: DataFrame, database: duckdb.DuckDBPyConnection, statement: str) -> None:
     """The frame has the statement's column names, types and rows."""
     result = database.sql(statement)
-    columns = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind in zip(result.columns, result.types)]
+    columns = [
+        (name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind in zip(result.columns, result.types)
+    ]
     assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
     assert_same_rows(frame, result.fetchall())
 

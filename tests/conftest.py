@@ -44,7 +44,9 @@ def tiny_dir() -> str:
 def folder(tmp_path: Path) -> Folder:
     """An input folder with all tables empty but for two listed sites, 10001 and 10002."""
     made = Folder(tmp_path / "input")
-    made.put("sites_active", [{"site_id": "10001", "display_name": "Arcade"}, {"site_id": "10002", "display_name": "Bridge"}])
+    made.put(
+        "sites_active", [{"site_id": "10001", "display_name": "Arcade"}, {"site_id": "10002", "display_name": "Bridge"}]
+    )
     return made
 
 

@@ -14,16 +14,21 @@ def run(*arguments) -> None:
 
 def test_from_deliveries_to_a_filtered_report(spark, folder, tmp_path, capsys):
     model = tmp_path / "model"
-    write_csv(tmp_path / "march" / "footfall.csv", FOOTFALL, [footfall(population=10.0), footfall(population=5.0, day=20)])
+    write_csv(
+        tmp_path / "march" / "footfall.csv", FOOTFALL, [footfall(population=10.0), footfall(population=5.0, day=20)]
+    )
     write_csv(tmp_path / "fixes" / "footfall_fix.csv", FOOTFALL, [footfall(population=12.0)])
 
     run("sites", folder.path, model)
     run("clean", "footfall", tmp_path / "march", model)
     run("merge", tmp_path / "fixes", model)
-    run("report", "headline_kpis", model, "--site-names", "Arcade", "--date-to", "2025-03-10", "--save", tmp_path / "result")
+    filters = ["--site-names", "Arcade", "--date-to", "2025-03-10"]
+    run("report", "headline_kpis", model, *filters, "--save", tmp_path / "result")
 
     assert "1 files cleaned, 0 skipped" in capsys.readouterr().out
-    assert_same_rows(spark.read.parquet(str(tmp_path / "result")).select("year_month", "population"), [("2025-03", 12.0)])
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "result")).select("year_month", "population"), [("2025-03", 12.0)]
+    )
 
 
 def test_reports_are_listed_with_their_purpose(capsys):

@@ -24,7 +24,9 @@ def test_headline_takes_day_totals_and_adds_only_rings(spark, folder):
 
 def test_each_wrong_filter_inflates_the_population(spark, folder, tmp_path):
     hours = [footfall(population=75.0, hour=hour) for hour in (8, 9)]
-    data = folder.put("footfall_raw", [footfall(population=100.0), *hours, footfall(population=550.0, visitation="WORKERS")])
+    data = folder.put(
+        "footfall_raw", [footfall(population=100.0), *hours, footfall(population=550.0, visitation="WORKERS")]
+    )
     for _ in range(2):
         audit = validation.methodology_audit(spark, data, str(tmp_path))
     assert_same_rows(audit.select("scenario", "factor"), [("A", 8.0), ("B", 2.5), ("C", 1.5), ("D", 1.0)])
@@ -48,7 +50,9 @@ def test_a_second_ring_is_not_mistaken_for_overlap(spark, folder):
 
 
 def test_a_given_site_day_can_be_opened(spark, folder):
-    data = folder.put("footfall_raw", [footfall(pas=2.5, population=-0.5, users=1), footfall(day=4), footfall(code="10002")])
+    data = folder.put(
+        "footfall_raw", [footfall(pas=2.5, population=-0.5, users=1), footfall(day=4), footfall(code="10002")]
+    )
     rows = validation.cell_drilldown(spark, data, code="10001", date=march(3))
     assert_same_rows(rows, [("10001", march(3), 25, 50, "All", "All", 1, 3, -1)])
     with pytest.raises(ValueError, match="both"):
@@ -88,7 +92,9 @@ def test_the_smallest_radius_with_a_profile_is_kept(spark, folder):
 
 def test_affinity_drops_zeros_but_keeps_nulls_and_the_limit_itself(spark, folder):
     indexes = {1: 0.0, 2: 0.0005, 3: 0.001, 24: None}
-    data = folder.put("affinity_raw", [affinity(time_interval=interval, index=index) for interval, index in indexes.items()])
+    data = folder.put(
+        "affinity_raw", [affinity(time_interval=interval, index=index) for interval, index in indexes.items()]
+    )
     assert_same_rows(feeds.clean_affinity(spark, data).select("hour", "brand_affinity_index"), [(2, 0.001), (23, None)])
 
 

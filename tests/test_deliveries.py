@@ -32,7 +32,13 @@ def delivered(sample_dir, tmp_path_factory) -> Path:
 
 @pytest.mark.parametrize(
     "report",
-    [feeds.feed_files, feeds.schema_drift, feeds.load_footfall_csv, feeds.load_demographics_csv, feeds.load_affinity_csv],
+    [
+        feeds.feed_files,
+        feeds.schema_drift,
+        feeds.load_footfall_csv,
+        feeds.load_demographics_csv,
+        feeds.load_affinity_csv,
+    ],
 )
 def test_folders_give_what_the_tables_give(spark, sample_dir, delivered, report):
     expected = rows_of(report(spark, sample_dir))
@@ -45,11 +51,15 @@ def test_fields_are_bound_by_name_and_problems_are_logged(spark, tmp_path):
     # The junk in these rows is made up for the test.
     rows = [footfall(users="3.0", population=" 12.5 ", pas="#VALUE!", display_name='A, "B"'), {"code": "10002"}]
     write_csv(tmp_path / "footfall" / "Footfall [1] +100%.csv", FOOTFALL, rows, columns)
-    write_csv(tmp_path / "footfall" / "footfall_short.csv", FOOTFALL, rows, [each for each in columns if each != "hour"])
+    write_csv(
+        tmp_path / "footfall" / "footfall_short.csv", FOOTFALL, rows, [each for each in columns if each != "hour"]
+    )
 
     loaded = feeds.load_footfall_csv(spark, str(tmp_path), str(tmp_path / "output"))
 
-    shown = loaded.select("code", "number_of_users", "extrapolated_users_2", "extrapolated_number_of_users", "source_file")
+    shown = loaded.select(
+        "code", "number_of_users", "extrapolated_users_2", "extrapolated_number_of_users", "source_file"
+    )
     assert_same_rows(shown, [("10001", 3, 12.5, None, "Footfall [1] +100%.csv")])
     events = [
         ("Footfall [1] +100%.csv", "extra_columns", "PANEL", None),

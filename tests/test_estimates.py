@@ -31,7 +31,8 @@ def assert_within_rank_error(values: np.ndarray, estimates: dict[float, float],
 def test_ratio_cuts_are_within_their_rank_error(spark, sample_dir):
     ratios = exact_values(
         sample_dir,
-        "SELECT year_month, list(ots / pas) FROM day_rows WHERE known_site AND date IS NOT NULL AND ots > 0 AND pas > 0 GROUP BY 1",
+        """SELECT year_month, list(ots / pas) FROM day_rows
+        WHERE known_site AND date IS NOT NULL AND ots > 0 AND pas > 0 GROUP BY 1""",
     )
     cuts = validation.ratio_band_cuts_approx(spark, sample_dir).collect()
     assert {row.year_month: row.ratios for row in cuts} == {month: len(values) for month, values in ratios.items()}
@@ -60,7 +61,9 @@ def test_every_site_is_nearest_to_its_own_clusters_mean(spark, sample_dir, tmp_p
     )
     found = audience.site_audience_clusters(spark, sample_dir, str(tmp_path)).collect()
 
-    assert {row.site_id: row.audience for row in found} == pytest.approx({code: each.sum() for code, each in people.items()})
+    assert {row.site_id: row.audience for row in found} == pytest.approx(
+        {code: each.sum() for code, each in people.items()}
+    )
     vectors = np.array([people[row.site_id] / row.audience for row in found])
     labels = np.array([row.cluster for row in found])
     assert set(labels) == set(range(5))
@@ -76,13 +79,17 @@ def test_every_site_is_nearest_to_its_own_clusters_mean(spark, sample_dir, tmp_p
 def test_clusters_do_not_depend_on_how_the_input_is_split(spark, sample_dir):
     model = Model(spark, sample_dir)
     vectors = small_frame(spark, rows_of(clusters.site_vectors(model.site_footfall(), model.age_profiles())), VECTORS)
-    assert_same_rows(clusters.cluster_sites(vectors.repartition(7)), rows_of(clusters.cluster_sites(vectors.coalesce(1))))
+    assert_same_rows(
+        clusters.cluster_sites(vectors.repartition(7)), rows_of(clusters.cluster_sites(vectors.coalesce(1)))
+    )
 
 
 @pytest.mark.parametrize("copies", [[], [3], [400, 1, 1], [500, 1, 1, 1, 1], [90, 1, 1, 1, 1, 1]])
 def test_no_cluster_is_empty_and_equal_vectors_stay_together(spark, copies):
     shares = [[0.1 + 0.1 ** (kind + 1)] * 14 for kind, count in enumerate(copies) for _ in range(count)]
-    found = clusters.cluster_sites(small_frame(spark, [(str(site), 1.0, each) for site, each in enumerate(shares)], VECTORS))
+    found = clusters.cluster_sites(
+        small_frame(spark, [(str(site), 1.0, each) for site, each in enumerate(shares)], VECTORS)
+    )
     pairs = found.select("shares", "cluster").distinct().collect()
     assert len(pairs) == len(copies)
     assert {row.cluster for row in pairs} == set(range(min(len(copies), 5)))

@@ -41,7 +41,9 @@ def test_site_key_accepts_only_whole_numbers(evaluate):
 
 
 def test_flags_read_free_text(evaluate):
-    expected = {" Yes ": 1, "1.0": 1, "ACTIVE\t": 1, "inactive": 0, "n": 0, "maybe": None, "100": None, "": None, None: None}
+    expected = {
+        " Yes ": 1, "1.0": 1, "ACTIVE\t": 1, "inactive": 0, "n": 0, "maybe": None, "100": None, "": None, None: None
+    }
     assert evaluate(text.yes_no_flag("flag"), expected, flag="string") == expected
 
 
@@ -52,7 +54,9 @@ def test_dates_from_parts_agree_with_the_calendar(evaluate):
         except (TypeError, ValueError):
             return None
 
-    parts = list(itertools.product([None, 0, 99, 1900, 2000, 2024, 2025, 10000], range(14), [None, 0, 1, *range(28, 33)]))
+    parts = list(
+        itertools.product([None, 0, 99, 1900, 2000, 2024, 2025, 10000], range(14), [None, 0, 1, *range(28, 33)])
+    )
     columns = {"y": "int", "m": "int", "d": "int"}
     assert evaluate(dates.date_from_parts(*columns), parts, **columns) == {each: real(*each) for each in parts}
     months = {each: real(*each) and real(*each).isoformat()[:7] for each in parts}
@@ -60,7 +64,9 @@ def test_dates_from_parts_agree_with_the_calendar(evaluate):
 
 
 def test_month_start_needs_a_real_month(evaluate):
-    expected = {"2025-03": datetime.date(2025, 3, 1), "2025-13": None, "0-01": None, "2025--1": None, "": None, None: None}
+    expected = {
+        "2025-03": datetime.date(2025, 3, 1), "2025-13": None, "0-01": None, "2025--1": None, "": None, None: None
+    }
     assert evaluate(dates.month_start("key"), expected, key="string") == expected
 
 

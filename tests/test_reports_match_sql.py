@@ -18,7 +18,9 @@ def comparisons(request, spark, sample_dir, tiny_dir, tmp_path_factory) -> Itera
     """The selected comparisons, started a few at a time: one small query leaves most cores idle."""
     damaged = tmp_path_factory.mktemp("damaged")
     write_damaged_copy(tiny_dir, damaged)
-    folders = {"sample": sample_dir, "damaged": str(damaged), "empty": str(Folder(tmp_path_factory.mktemp("empty")).path)}
+    folders = {
+        "sample": sample_dir, "damaged": str(damaged), "empty": str(Folder(tmp_path_factory.mktemp("empty")).path)
+    }
 
     def compare(tables: str, name: str) -> None:
         assert_matches_sql(catalog.by_name()[name](spark, folders[tables]), connect(folders[tables]), STATEMENTS[name])

@@ -29,9 +29,12 @@ def no_broadcasts(spark, monkeypatch):
 
 @pytest.fixture
 def scores(spark):
-    """Made-up values, a third of them tied and some null, in three groups of which one has a null name."""
+    """Made-up values, a quarter of them tied and a quarter null, in three groups of which one has a null name."""
     chance = random.Random(1)
-    rows = [(key, chance.choice(["a", "b", None]), chance.choice([0.0, None, chance.random(), chance.random()])) for key in range(501)]
+    rows = [
+        (key, chance.choice(["a", "b", None]), chance.choice([0.0, None, chance.random(), chance.random()]))
+        for key in range(501)
+    ]
     return small_frame(spark, rows, {"key": "int", "part": "string", "value": "double"})
 
 
@@ -39,7 +42,9 @@ def test_no_report_runs_python_or_compares_all_pairs(spark, tiny_dir):
     def plan(report) -> str:
         return plan_of(report(spark, tiny_dir))
 
-    reports = {name: each for name, each in catalog.by_name().items() if "output_dir" not in inspect.signature(each).parameters}
+    reports = {
+        name: each for name, each in catalog.by_name().items() if "output_dir" not in inspect.signature(each).parameters
+    }
     plans = runtime.run_concurrently(spark, (partial(plan, report) for report in reports.values()))
     slow = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
     assert [name for name, text in zip(reports, plans) if slow.search(text)] == []
@@ -53,7 +58,15 @@ def test_a_daily_figure_filters_and_prunes_at_the_scan(spark, tiny_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["headline_kpis", "pre_campaign_report", "top_sites_by_audience", "campaign_site_delivery", "merge_footfall_reexports"]
+    "name",
+    [
+        "headline_kpis",
+        "pre_campaign_report",
+        "top_sites_by_audience",
+        "campaign_site_delivery",
+        "merge_footfall_reexports",
+        "radius_profile_diff",
+    ],
 )
 def test_results_stand_when_nothing_can_be_broadcast(spark, tiny_dir, no_broadcasts, many_partitions, name):
     result = catalog.by_name()[name](spark, tiny_dir)
@@ -63,7 +76,9 @@ def test_results_stand_when_nothing_can_be_broadcast(spark, tiny_dir, no_broadca
 
 def test_a_hot_key_is_spread_over_tasks(spark, no_broadcasts, many_partitions):
     facts = spark.range(4000).selectExpr("'hot' AS key", "id")
-    joined = joins.join_lookup(facts, small_frame(spark, [("hot", 1)], {"key": "string", "value": "int"}), ["key"], "left", ["id"])
+    joined = joins.join_lookup(
+        facts, small_frame(spark, [("hot", 1)], {"key": "string", "value": "int"}), ["key"], "left", ["id"]
+    )
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000 and max(sizes) < 1500
 

@@ -33,7 +33,9 @@ def saved(sample_dir) -> dict[int, Selection]:
 
 @pytest.fixture(scope="module")
 def answers(spark, sample_dir):
-    return campaigns.pre_campaign_report(spark, sample_dir).collect(), rows_of(campaigns.selection_affinity(spark, sample_dir))
+    return campaigns.pre_campaign_report(spark, sample_dir).collect(), rows_of(
+        campaigns.selection_affinity(spark, sample_dir)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -48,13 +50,19 @@ def test_a_selection_value_filters_like_its_saved_row(spark, sample_dir, saved,
     headline = next(row for row in headlines if row.selection_id == selection_id)
     assert model.sites().count() == headline.site_count
     assert_same_rows(kpis.daily_kpis(model.site_footfall()), [(headline.population, headline.pas, headline.ots)])
-    assert_same_rows(affinity.summarise(model.affinity(), [CATEGORY]), [row[1:] for row in categories if row[0] == selection_id])
+    assert_same_rows(
+        affinity.summarise(model.affinity(), [CATEGORY]), [row[1:] for row in categories if row[0] == selection_id]
+    )
 
 
 def test_a_target_group_keeps_its_share_of_everyone(spark, tiny_dir):
-    target = audience.age_audience(spark, tiny_dir, Selection(genders=["F"], age_brackets=["18-24"], months=["2026-05"]))
+    target = audience.age_audience(
+        spark, tiny_dir, Selection(genders=["F"], age_brackets=["18-24"], months=["2026-05"])
+    )
     everyone = audience.age_audience(spark, tiny_dir)
-    assert_same_rows(target, rows_of(everyone.where("gender = 'F' AND age_bracket = '18-24' AND year_month = '2026-05'")))
+    assert_same_rows(
+        target, rows_of(everyone.where("gender = 'F' AND age_bracket = '18-24' AND year_month = '2026-05'"))
+    )
     assert 0 < target.agg(F.sum("share")).first()[0] < 1
 
 
@@ -85,6 +93,8 @@ def test_the_pages_agree_on_the_daily_figures(pages, answers):
 def test_the_pages_agree_on_the_hourly_figures(pages):
     assert total(pages, "age_gender_matrix", "population") == pytest.approx(total(pages, "daily_trend", "population"))
     hourly = total(pages, "headline", "hourly_population")
-    assert all(mapped <= hourly[selection] * (1 + 1e-9) for selection, mapped in total(pages, "map", "population").items())
+    assert all(
+        mapped <= hourly[selection] * (1 + 1e-9) for selection, mapped in total(pages, "map", "population").items()
+    )
     shares = total(pages, "class_profile", "share", item="Audience by occupation")
     assert shares == pytest.approx(dict.fromkeys(shares, 1.0))

@@ -36,7 +36,9 @@ def test_new_files_are_cleaned_once_and_bad_ones_recorded(tmp_path, landing, out
     write_csv(tmp_path / "demographics" / "demographics.csv", DEMOGRAPHICS, [profile(), profile(radius=183)])
     write_csv(tmp_path / "brand_affinity" / "brand_affinity.csv", AFFINITY, [affinity(), affinity(index=0.0)])
     wait_for(ingest.start_ingest(landing, output))
-    write_csv(tmp_path / "footfall" / "04_footfall.csv", FOOTFALL, [footfall(users=2, month=4), footfall(users=3, day=31)])
+    write_csv(
+        tmp_path / "footfall" / "04_footfall.csv", FOOTFALL, [footfall(users=2, month=4), footfall(users=3, day=31)]
+    )
 
     wait_for(ingest.start_ingest(landing, output))
 
@@ -72,7 +74,9 @@ def test_late_rows_count_once_in_their_own_month(spark, tmp_path, folder, landin
     def deliver(name, *rows):
         write_parquet(tmp_path / "footfall_raw.parquet" / name / "rows.parquet", "footfall_raw", list(rows))
 
-    deliver("source_file=march", footfall(population=10.0), footfall(population=1.0, code="10002"), footfall(code="99999"))
+    deliver(
+        "source_file=march", footfall(population=10.0), footfall(population=1.0, code="10002"), footfall(code="99999")
+    )
     wait_for([site_months.start_site_months(landing, output)])
     deliver("source_file=december", footfall(population=7.0, month=12), footfall(population=5.0, day=20))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

@@ -43,10 +43,8 @@ def awkward_sites() -> list[tuple]:
     chance = random.Random(3)
 
     def around(latitude, longitude, spread, count, radii, stretch=1):
-        return [
-            (latitude + chance.uniform(-spread, spread), longitude + stretch * chance.uniform(-spread, spread), chance.choice(radii))
-            for _ in range(count)
-        ]
+        steps = ((chance.uniform(-spread, spread), chance.uniform(-spread, spread)) for _ in range(count))
+        return [(latitude + north, longitude + stretch * east, chance.choice(radii)) for north, east in steps]
 
     circles = [
         *around(50, -30, 0.002, 700, [33, 50, 64, 183]),
@@ -84,7 +82,10 @@ def test_a_long_chain_and_a_star_are_one_component_each(spark, monkeypatch):
 
 
 def test_features_are_closed_rings_in_true_metres(spark, folder, tmp_path):
-    geo = [{"custom_id": "10001", "latitude": 60.1234565, "longitude": -6.25, "viewing_radius": 183}, {"custom_id": "10002"}]
+    geo = [
+        {"custom_id": "10001", "latitude": 60.1234565, "longitude": -6.25, "viewing_radius": 183},
+        {"custom_id": "10002"},
+    ]
     (row,) = plans.viewshed_features(spark, folder.put("site_geo", geo), str(tmp_path)).collect()
 
     assert len(row.ring) == 65 and row.ring[0] == row.ring[-1]
