@@ -3,13 +3,13 @@
 _DECIMAL = r"^\s*+[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+\s*+\z"
 
 
-def parse_number(value: str, kind: str) -> str:
-    """Text as a ``double``, ``int`` or ``bigint``.
+def parse_number(value: str) -> str:
+    """Text as a double. Anything but a decimal number, such as ``NaN``, ``#VALUE!`` or ``12f``, is null."""
+    return f"CASE WHEN {value} RLIKE r'{_DECIMAL}' THEN double({value}) END"
 
-    Anything but a decimal number, such as ``NaN``, ``#VALUE!`` or ``12f``, is null. The integer
-    types accept ``3.0``; a fraction or an overflow is null.
-    """
-    number = f"CASE WHEN {value} RLIKE r'{_DECIMAL}' THEN double({value}) END"
+
+def as_type(number: str, kind: str) -> str:
+    """A double as a ``double``, ``int`` or ``bigint``. In the integer types a fraction or an overflow is null."""
     if kind == "double":
         return number
     return f"CASE WHEN {number} = rint({number}) THEN try_cast({number} AS {kind}) END"

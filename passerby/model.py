@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from passerby.functions.text import site_key
 from passerby.operators import sites as site_table
 from passerby.operators.affinity import clean_affinity
 from passerby.operators.demographics import age_profiles, clean_demographics, fold_age_bands
@@ -40,6 +41,14 @@ class Model:
                 sites = site_table.with_bookings(sites, self.tables.read("site_labels"))
         return self.selection.narrow_sites(sites).selectExpr("site_id", *columns)
 
+    def with_sites(self, facts: DataFrame, *columns: str) -> DataFrame:
+        """Any feed's rows with ``known_site`` and the given columns of the site table."""
+        if columns:
+            return site_table.with_sites(facts, self.sites(*columns))
+        if self.selection.site_filters or self.tables.has("sites"):
+            return site_table.with_known_site(facts, self.sites())
+        return site_table.with_known_site(facts, self.site_lists().select(site_key("site_id").alias("site_id")))
+
     def footfall(self) -> DataFrame:
         """Footfall for figures that pick a level of the cube.
 
@@ -50,7 +59,7 @@ class Model:
 
     def site_footfall(self, *site_columns: str) -> DataFrame:
         """``footfall`` with ``known_site`` and the given columns of the site table."""
-        return site_table.with_sites(self.footfall(), self.sites(*site_columns))
+        return self.with_sites(self.footfall(), *site_columns)
 
     def clean_footfall(self) -> DataFrame:
         """Exactly the rows of the clean footfall table, for anything that counts or lists rows."""
@@ -76,10 +85,6 @@ class Model:
         """The clean brand affinity rows."""
         return self._selected(self.selection.narrow_affinity(self._clean("affinity", clean_affinity)))
 
-    def site_affinity(self, *site_columns: str) -> DataFrame:
-        """``affinity`` with ``known_site`` and the given columns of the site table."""
-        return site_table.with_sites(self.affinity(), self.sites(*site_columns))
-
     def _clean(self, table: str, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return self.tables.read(table) if self.tables.has(table) else clean(self.tables.read(f"{table}_raw"))
 
@@ -87,4 +92,4 @@ class Model:
         """Without a site filter every code stays, unknown ones too."""
         if not self.selection.site_filters:
             return facts
-        return site_table.with_sites(facts, self.sites()).where("known_site").drop("known_site")
+        return self.with_sites(facts).where("known_site").drop("known_site")

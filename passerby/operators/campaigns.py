@@ -18,7 +18,7 @@ from passerby.operators.affinity import OVERALL_AUDIENCE, RATED
 from passerby.operators.joins import join_lookup
 from passerby.operators.ranking import with_share
 from passerby.operators.sites import with_sites
-from passerby.runtime import shuffle_tasks
+from passerby.runtime import materialise, shuffle_tasks
 from passerby.vocabulary import AFFINITY_INDEX, CATEGORY, KPIS, WHOLE_DAY
 
 BY_CAMPAIGN = ["campaign_id"]
@@ -102,14 +102,14 @@ def class_profile(campaigns: DataFrame, footfall: DataFrame, profiles: DataFrame
 
 def category_affinity(campaigns: DataFrame, affinity: DataFrame, sites: DataFrame) -> DataFrame:
     """Per campaign, its overall audience's mean index by category, each month counting once."""
-    rated = affinity.where(f"{OVERALL_AUDIENCE} AND {RATED}")
     hour_and_day = F.expr(f"explode(IF({CLOCK_HOUR}, array(hour, {WHOLE_DAY}), array({WHOLE_DAY})))")
-    cells = (
-        rated.withColumn("hour", hour_and_day)
+    cells = materialise(
+        affinity.where(f"{OVERALL_AUDIENCE} AND {RATED}")
+        .withColumn("hour", hour_and_day)
         .groupBy(*_CELL, CATEGORY)
         .agg(F.expr("count(*) AS row_count"), sum_of(AFFINITY_INDEX, "index_sum"))
     )
-    real_months = rated.select("year_month").distinct().where(month_start("year_month").isNotNull())
+    real_months = cells.select("year_month").distinct().where(month_start("year_month").isNotNull())
     return (
         _booked_cells(bookings(campaigns, sites), cells, real_months, F.lit([WHOLE_DAY]))
         .groupBy("campaign_id", CATEGORY)

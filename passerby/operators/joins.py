@@ -11,6 +11,11 @@ from passerby.runtime import estimated_bytes, shuffle_tasks
 BROADCAST_BYTES = 10 << 20
 
 
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether the files behind a table show it to be small enough to send to every executor."""
+    return estimated_bytes(table) <= BROADCAST_BYTES
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread: Sequence[str]) -> DataFrame:
     """An inner, left, semi or anti join that never sends all facts of a hot key to one task.
 
@@ -19,7 +24,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     its facts are dealt over as many tasks as they fill, and its lookup rows are copied to each.
     The salt is a hash of the ``spread`` columns, so a retried task sends each row the same way.
     """
-    if estimated_bytes(lookup) <= BROADCAST_BYTES:
+    if can_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
 
     salts = _salts_per_key(facts, on)

@@ -7,7 +7,7 @@ from passerby.functions.cube import sum_of
 from passerby.functions.geometry import METRES_PER_DEGREE, circle_ring, ground_distance
 from passerby.operators.components import connected_components
 from passerby.operators.joins import join_lookup
-from passerby.runtime import materialise
+from passerby.runtime import materialise, use_all_cores
 
 SITE_COLUMNS = ("latitude_geo", "longitude_geo", "viewing_radius_geo")
 RING_SEGMENTS = 64
@@ -35,9 +35,7 @@ def features(sites: DataFrame) -> DataFrame:
         'geometry', named_struct('type', 'Polygon', 'coordinates', array(ring)),
         'properties', struct(site_id, radius_m, radius_source, color)
     ))"""
-    # A ring is a hundred times the size of its site row, so even a small table is worth all cores.
-    circles = _viewsheds(sites).repartition(sites.sparkSession.sparkContext.defaultParallelism)
-    return circles.select(
+    return use_all_cores(_viewsheds(sites)).select(
         "site_id",
         F.col("radius").alias("radius_m"),
         F.lit("viewing_radius").alias("radius_source"),

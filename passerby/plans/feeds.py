@@ -10,7 +10,6 @@ from passerby.jobs.refresh import refresh
 from passerby.model import Model
 from passerby.operators import csv_rows, deliveries, demographics, dimensions, footfall
 from passerby.operators.reexports import site_day_sources
-from passerby.operators.sites import with_sites
 from passerby.runtime import run_concurrently
 from passerby.selection import EVERYTHING, Selection
 from passerby.sources.feeds import AFFINITY, DEMOGRAPHICS, FOOTFALL, Feed
@@ -95,7 +94,7 @@ def calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def footfall_model_table(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The clean footfall of all months with site validity, movement labels and exposure bands."""
     model = Model(spark, data_dir, selection)
-    return footfall.model_table(with_sites(model.clean_footfall(), model.sites()))
+    return footfall.model_table(model.with_sites(model.clean_footfall()))
 
 
 def merge_footfall_reexports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from passerby.jobs.exports import export_viewsheds
 from passerby.jobs.sites import publish_sites
 from passerby.model import Model
 from passerby.operators import dimensions, site_audits, viewsheds
-from passerby.operators.sites import TYPED_FLAGS, with_sites
+from passerby.operators.sites import TYPED_FLAGS
 from passerby.selection import EVERYTHING, Selection
 from passerby.sources.warehouse import Warehouse
 
@@ -55,7 +55,7 @@ def selection_options(spark: SparkSession, data_dir: str, selection: Selection =
 def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Footfall codes that are missing from the site table, and so from client reports."""
     model = Model(spark, data_dir)
-    return site_audits.orphan_codes(with_sites(model.clean_footfall(), model.sites()))
+    return site_audits.orphan_codes(model.with_sites(model.clean_footfall()))
 
 
 def radius_mismatch(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:

@@ -13,6 +13,9 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
+# Up to this size an input has too few splits to keep the cores busy, and shuffling it costs nothing.
+SMALL_INPUT_BYTES = 16 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``.
@@ -52,6 +55,13 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def use_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small input out to all cores, by ``keys`` if any. A large one is processed where it is read."""
+    if estimated_bytes(frame) > SMALL_INPUT_BYTES:
+        return frame
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passerby.functions.numbers import parse_number
+from passerby.functions.numbers import as_type, parse_number
 from passerby.sources.feeds import column_name
 from passerby.sources.files import literal_path
 from passerby.sources.tables import SITE_SHEETS, require_columns
@@ -35,6 +35,6 @@ def read_sheet(source: Warehouse, name: str, separator: str = ",") -> DataFrame:
 def _convert(column: str, stored: str, wanted: str) -> str:
     if stored != "string" or wanted == "string":
         return f"try_cast({column} AS {wanted})"
-    number = parse_number(column, wanted)
+    number = as_type(parse_number(column), wanted)
     # Ids of 16 digits and more would lose some on the way through a double.
     return number if wanted == "double" else f"coalesce(try_cast({column} AS {wanted}), {number})"

@@ -1,15 +1,15 @@
 """A folder of tables, each a plain Parquet or CSV dataset that any tool can open."""
 
 import logging
+import threading
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
 from passerby.functions.sql import quoted, texts
-from passerby.runtime import estimated_bytes, scratch_folder
+from passerby.runtime import scratch_folder, use_all_cores
 from passerby.sources.files import Files, literal_path
 from passerby.sources.tables import TABLES, ddl, require_columns, small_frame
 
@@ -17,9 +17,6 @@ logger = logging.getLogger(__name__)
 
 CLEAN_TABLES = ("footfall", "demographics", "age_long", "class_long", "affinity")
 
-# Up to this size an input has too few splits to keep the cores busy, and shuffling it costs nothing.
-SMALL_INPUT_BYTES = 16 << 20
-
 # CSV that reads back unchanged: spaces and line breaks are kept, and empty text differs from null.
 _CSV = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 _CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -41,6 +38,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.clean_format = clean_format
+        self._appending = threading.Lock()
 
     @classmethod
     def at_or_scratch(cls, spark: SparkSession, root: str | None) -> "Warehouse":
@@ -110,8 +108,9 @@ class Warehouse:
         return self._scan(name, dict(frame.dtypes), [self.path(name)])
 
     def append(self, name: str, frame: DataFrame) -> None:
-        """Add rows to a table."""
-        self._writer(name, frame).mode("append").save(self.path(name))
+        """Add rows to a table. Appends take turns, since two to one folder would share its temporary files."""
+        with self._appending:
+            self._writer(name, frame).mode("append").save(self.path(name))
 
     def replace_partitions(self, name: str, frame: DataFrame, column: str, values: Collection[str]) -> None:
         """Make ``frame`` the table's rows for some values of a partition column; the rest stays.
@@ -136,7 +135,7 @@ class Warehouse:
         complete the change after a stop at any point.
         """
         staging = self.files.new_folder(self._pending(name))
-        self._spread(frame, TABLES[name].partitions).write.partitionBy("year_month").parquet(f"{staging}/rows")
+        use_all_cores(frame, *TABLES[name].partitions).write.partitionBy("year_month").parquet(f"{staging}/rows")
         self.files.touch(f"{staging}/ready")
         self._publish(name, staging)
         self.files.remove_own(f"{staging}/ready")
@@ -185,15 +184,10 @@ class Warehouse:
         return rows if rows.columns == list(columns) else rows.selectExpr(*map(quoted, columns))
 
     def _writer(self, name: str, frame: DataFrame, partitions: Sequence[str] = ()) -> DataFrameWriter:
-        writer = self._spread(frame, partitions).write.format(self.format_of(name)).partitionBy(*partitions)
+        rows = use_all_cores(frame, *partitions) if partitions else frame
+        writer = rows.write.format(self.format_of(name)).partitionBy(*partitions)
         return writer.options(**_CSV_WRITE) if self.format_of(name) == "csv" else writer
 
-    def _spread(self, frame: DataFrame, partitions: Sequence[str]) -> DataFrame:
-        """Deal a small input's partitions out to all cores. A large one is written where it is read."""
-        if partitions and estimated_bytes(frame) <= SMALL_INPUT_BYTES:
-            return frame.repartition(self.spark.sparkContext.defaultParallelism, *map(F.col, partitions))
-        return frame
-
 
 def _only(rows: DataFrame, source_files: Collection[str] | None) -> DataFrame:
     return rows if source_files is None else rows.where(f"source_file IN ({texts(source_files) or 'NULL'})")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from passerby.functions import bands, dates, sql, text
-from passerby.functions.numbers import parse_number
+from passerby.functions.numbers import as_type, parse_number
 from passerby.sources.tables import small_frame
 from passerby.vocabulary import MOVEMENTS, OTS, PAS
 
@@ -105,9 +105,9 @@ def test_inflation_status_limits(evaluate):
 def test_numbers_survive_padding_but_not_junk(evaluate):
     junk = dict.fromkeys(["n/a", "NaN", "#VALUE!", "-", "12f", "1,5", "", " ", None])
     doubles = {" 3 ": 3.0, "-.5": -0.5, "1e2": 100.0, "2.": 2.0, **junk}
-    assert evaluate(parse_number("field", "double"), doubles, field="string") == doubles
+    assert evaluate(parse_number("field"), doubles, field="string") == doubles
     integers = {"3.0": 3, " -7 ": -7, "3.5": None, "2147483647": 2147483647, "2147483648": None, **junk}
-    assert evaluate(parse_number("field", "int"), integers, field="string") == integers
+    assert evaluate(as_type(parse_number("field"), "int"), integers, field="string") == integers
 
 
 def test_row_sum_counts_gaps_as_zero(evaluate):
