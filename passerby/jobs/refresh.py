@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from passerby.functions.sql import texts
 from passerby.jobs.clean import clean_input
 from passerby.jobs.log import Outcome
-from passerby.jobs.reexports import reapply_reexports
 from passerby.jobs.sites import publish_sites
 from passerby.operators.dimensions import calendar, lookup_tables
 from passerby.operators.sites import with_sites
@@ -48,7 +47,7 @@ def refresh(spark: SparkSession, input_folder: str, output_folder: str) -> DataF
     source, warehouse = Warehouse(spark, input_folder), Warehouse(spark, output_folder)
     publish_sites(source, warehouse)
     jobs = {
-        FOOTFALL.name: partial(_refresh_footfall, source, warehouse),
+        FOOTFALL.name: partial(_footfall_and_calendar, source, warehouse),
         DEMOGRAPHICS.name: partial(clean_input, source, DEMOGRAPHICS, warehouse),
         AFFINITY.name: partial(clean_input, source, AFFINITY, warehouse),
         "dimensions": partial(_write_lookups, warehouse),
@@ -57,11 +56,8 @@ def refresh(spark: SparkSession, input_folder: str, output_folder: str) -> DataF
     return _report(warehouse, outcomes)
 
 
-def _refresh_footfall(source: Warehouse, warehouse: Warehouse) -> Outcome:
-    """Cleaning a file again brings back the rows that re-exports replaced, so those are merged anew."""
-    warehouse.finish_rewrites("footfall")
+def _footfall_and_calendar(source: Warehouse, warehouse: Warehouse) -> Outcome:
     outcome = clean_input(source, FOOTFALL, warehouse)
-    reapply_reexports(warehouse)
     warehouse.replace("calendar", calendar(warehouse.read_or_empty("footfall")))
     return outcome
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from passerby.functions.sql import rows_of, text, texts
 from passerby.sources.feeds import FEEDS, Feed, header_name
-from passerby.sources.inbox import BYTE_ORDER_MARK
+from passerby.sources.inbox import ANY_CSV_FILE, BYTE_ORDER_MARK
 
 _HEADER_NAMES = f"coalesce(split(nullif(regexp_replace(header, '^{BYTE_ORDER_MARK}', ''), ''), ','), array())"
-_IS_CSV = r"source_file RLIKE r'(?i)\.csv\z'"
+_IS_CSV = f"source_file RLIKE {text(ANY_CSV_FILE)}"
 _HAS_STANDARD_NAME = "source_file RLIKE '^[0-9]{4}_[0-9]{2}_[A-Za-z]{3}_'"
 
 

@@ -6,7 +6,7 @@ which add up, and well above 1 for people, who are counted again in every hour.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passerby.functions.bands import inflation_status
@@ -23,8 +23,8 @@ def _level(metric: str, where: str) -> str:
     return f"CAST({aggregate('avg' if metric == 'dwell_time' else 'sum', metric, where)} AS DOUBLE)"
 
 
-def _inflation(metric: str, scope: str = "true") -> str:
-    return f"try_divide({_level(metric, f'{HOURLY} AND {scope}')}, {_level(metric, f'{DAILY} AND {scope}')})"
+def _inflation(metric: str) -> str:
+    return f"try_divide({_level(metric, HOURLY)}, {_level(metric, DAILY)})"
 
 
 def _known_totals(footfall: DataFrame) -> DataFrame:
@@ -37,20 +37,33 @@ def kpi_inflation(footfall: DataFrame, by: Sequence[str]) -> DataFrame:
     return _known_totals(footfall).groupBy(*by).agg(*ratios)
 
 
-def qa_matrix(footfall: DataFrame, by: Sequence[str], metrics: Iterable[str] = QA_METRICS) -> DataFrame:
-    """Per group of known sites and metric: ``daily``, ``hourly``, ``inflation`` and its ``status``."""
-    levels = (F.expr(f"array({_level(metric, DAILY)}, {_level(metric, HOURLY)}) AS {metric}") for metric in metrics)
+def metric_totals(footfall: DataFrame, by: Sequence[str], metrics: Iterable[str] = QA_METRICS) -> DataFrame:
+    """Per group and metric: ``daily``, ``hourly``, ``inflation`` and its ``status``.
+
+    The published figures keep to known sites, as they do in reports. The others count every code.
+    """
+
+    def levels(metric: str) -> Column:
+        scope = KNOWN_SITE if metric in KPIS.values() else "true"
+        daily, hourly = (_level(metric, f"{level} AND {scope}") for level in (DAILY, HOURLY))
+        return F.expr(f"array({daily}, {hourly}) AS {metric}")
+
     rows = rows_of(("metric", "daily", "hourly"), ((text(each), f"{each}[0]", f"{each}[1]") for each in metrics))
     return (
-        _known_totals(footfall)
+        footfall.where(DAY_OR_HOUR_ROW)
         .groupBy(*by)
-        .agg(*levels)
+        .agg(*map(levels, metrics))
         .select(*by, rows)
         .selectExpr("*", "try_divide(hourly, daily) AS inflation")
         .withColumn("status", inflation_status("inflation"))
     )
 
 
+def qa_matrix(footfall: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``metric_totals`` of the known sites alone."""
+    return metric_totals(footfall.where(KNOWN_SITE), by)
+
+
 def site_comparison(footfall: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per known site with each metric's inflation as a column, to lay sites side by side."""
     ratios = (F.expr(f"{_inflation(metric)} AS {metric}") for metric in QA_METRICS)
@@ -58,14 +71,9 @@ def site_comparison(footfall: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def inflation_trend(footfall: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Inflation per month and metric. The published figures keep to known sites, as they do in reports."""
-    scopes = {metric: KNOWN_SITE if metric in KPIS.values() else "true" for metric in TREND_METRICS}
-    return (
-        footfall.where(f"{DAY_OR_HOUR_ROW} AND {DATED}")
-        .groupBy(*by, "year_month")
-        .agg(*(F.expr(f"{_inflation(metric, scope)} AS {metric}") for metric, scope in scopes.items()))
-        .unpivot([*by, "year_month"], list(TREND_METRICS), "metric", "inflation")
-    )
+    """Inflation per month and metric, without the signal metrics, which stay at 1."""
+    months = metric_totals(footfall.where(DATED), [*by, "year_month"], TREND_METRICS)
+    return months.select(*by, "year_month", "metric", "inflation")
 
 
 def band_alerts(trend: DataFrame, tolerance: float = 0.10) -> DataFrame:

@@ -1,7 +1,5 @@
 """Getting deliveries into the model: listing, loading, cleaning, merging and refreshing."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from passerby.jobs import load, reexports
@@ -10,7 +8,6 @@ from passerby.jobs.refresh import refresh
 from passerby.model import Model
 from passerby.operators import csv_rows, deliveries, demographics, dimensions, footfall
 from passerby.operators.reexports import site_day_sources
-from passerby.runtime import run_concurrently
 from passerby.selection import EVERYTHING, Selection
 from passerby.sources.feeds import AFFINITY, DEMOGRAPHICS, FOOTFALL, Feed
 from passerby.sources.inbox import open_inbox
@@ -83,7 +80,7 @@ def age_long(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHI
 
 def class_long(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each profile's social grade, occupation and industry percentages as labelled rows."""
-    return demographics.class_long(Model(spark, data_dir, selection).demographics())
+    return selection.narrow_classes(demographics.class_long(Model(spark, data_dir, selection).demographics()))
 
 
 def calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,11 +97,8 @@ def footfall_model_table(spark: SparkSession, data_dir: str, selection: Selectio
 def merge_footfall_reexports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the clean footfall, merge the waiting re-exports into it, and show each site-day's source."""
     warehouse = Warehouse.at_or_scratch(spark, output_dir)
-    store_clean = partial(clean_feed, Warehouse(spark, data_dir), FOOTFALL, warehouse)
-    store_corrections = partial(reexports.store_reexports, open_inbox(spark, data_dir), warehouse)
-    run_concurrently(spark, [store_clean, store_corrections])
-    reexports.reapply_reexports(warehouse)
-    return site_day_sources(warehouse.read_or_empty("footfall"))
+    clean_feed(Warehouse(spark, data_dir), FOOTFALL, warehouse)
+    return site_day_sources(reexports.merge_reexports(open_inbox(spark, data_dir), warehouse))
 
 
 def monthly_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from passerby.functions.cube import KNOWN_SITE
 from passerby.jobs.exports import export_viewsheds
 from passerby.jobs.sites import publish_sites
 from passerby.model import Model
-from passerby.operators import dimensions, site_audits, viewsheds
+from passerby.operators import dimensions, overlaps, site_audits, viewsheds
 from passerby.operators.sites import TYPED_FLAGS
 from passerby.selection import EVERYTHING, Selection
 from passerby.sources.warehouse import Warehouse
@@ -58,6 +59,11 @@ def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_audits.orphan_codes(model.with_sites(model.clean_footfall()))
 
 
+def site_radius(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """The widest ring that each site was measured at, and its number of rings."""
+    return site_audits.site_radius(Model(spark, data_dir, selection).site_footfall().where(KNOWN_SITE))
+
+
 def radius_mismatch(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Sites whose listed viewing radius differs from the radius that they were measured at."""
     model = Model(spark, data_dir, selection)
@@ -78,4 +84,4 @@ def viewshed_features(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def viewshed_overlap_groups(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Groups of screens whose viewing circles overlap, and whose audiences count the same people."""
-    return viewsheds.overlap_groups(Model(spark, data_dir, selection).sites(*viewsheds.SITE_COLUMNS))
+    return overlaps.overlap_groups(Model(spark, data_dir, selection).sites(*viewsheds.SITE_COLUMNS))

@@ -62,10 +62,9 @@ metric_values AS (
 ),
 monthly_inflation AS (
     SELECT year_month, metric,
-        CASE WHEN metric = 'dwell_time'
-            THEN avg(counted) FILTER (hour <> 25) / nullif(avg(counted) FILTER (hour = 25), 0)
-            ELSE sum(counted) FILTER (hour <> 25) / nullif(sum(counted) FILTER (hour = 25), 0)
-        END AS inflation
+        if(metric = 'dwell_time', avg(counted) FILTER (hour = 25), sum(counted) FILTER (hour = 25)) AS daily,
+        if(metric = 'dwell_time', avg(counted) FILTER (hour <> 25), sum(counted) FILTER (hour <> 25)) AS hourly,
+        hourly / nullif(daily, 0) AS inflation
     FROM (
         SELECT *, CASE WHEN known_site OR metric NOT IN (
             'extrapolated_users_2', 'extrapolated_number_of_users', 'extrapolated_number_of_eye_contacts'

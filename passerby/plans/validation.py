@@ -23,6 +23,11 @@ def qa_matrix(spark: SparkSession, data_dir: str, selection: Selection = EVERYTH
     return inflation.qa_matrix(Model(spark, data_dir, selection).site_footfall().where(DATED), ["code", "year_month"])
 
 
+def qa_metric_totals(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """The whole estate's day totals against its hour rows for twelve metrics, per month."""
+    return inflation.metric_totals(Model(spark, data_dir, selection).site_footfall().where(DATED), ["year_month"])
+
+
 def qa_site_comparison(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """One row per screen with the inflation of all twelve metrics, to compare screens at a glance."""
     return inflation.site_comparison(Model(spark, data_dir, selection).site_footfall())

@@ -28,6 +28,7 @@ class Selection:
     hours: Sequence[int] = ()
     genders: Sequence[str] = ()
     age_brackets: Sequence[str] = ()
+    breakdowns: Sequence[str] = ()
     movement_groups: Sequence[str] = ()
     visitations: Sequence[str] = ()
 
@@ -67,6 +68,10 @@ class Selection:
         """The target group among rows by age bracket and gender. Shares stay those of everyone."""
         return _keep(slices, gender=self.genders, age_bracket=self.age_brackets)
 
+    def narrow_classes(self, segments: DataFrame) -> DataFrame:
+        """The chosen breakdowns, such as ``Occupation``, among rows by class segment."""
+        return _keep(segments, breakdown=self.breakdowns)
+
 
 EVERYTHING = Selection()
 

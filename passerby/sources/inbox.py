@@ -8,12 +8,14 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from passerby.sources.feeds import FEEDS, Feed, column_name, header_name
 from passerby.sources.files import Entry, Files, literal_path
 from passerby.sources.tables import TABLES, small_frame
 from passerby.sources.warehouse import Warehouse
 
+ANY_CSV_FILE = r"(?is)\.csv(?!.)"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -60,7 +62,10 @@ class Inbox(ABC):
 
     @abstractmethod
     def deliveries(self, feed: Feed | None = None) -> list[Delivery]:
-        """The files that a feed's job must process, in processing order; without a feed, all CSV files."""
+        """The files that a feed's job must process, in processing order; without a feed, all CSV files.
+
+        This is a listing, with one name and header per file. The files' lines stay in Spark.
+        """
 
     @abstractmethod
     def lines(self, deliveries: Collection[Delivery]) -> DataFrame:
@@ -77,8 +82,10 @@ class TableInbox(Inbox):
         return self._warehouse.read("deliveries")
 
     def deliveries(self, feed: Feed | None = None) -> list[Delivery]:
-        listing = (Delivery(*row) for row in self.register().collect())
-        return sorted(each for each in listing if _is_wanted(feed, each.feed, each.source_file))
+        files = self.register().where(F.col("source_file").rlike(feed.file_pattern if feed else ANY_CSV_FILE))
+        if feed:
+            files = files.where(F.col("feed") == feed.name)
+        return sorted(Delivery(*row) for row in files.collect())
 
     def lines(self, deliveries: Collection[Delivery]) -> DataFrame:
         return self._warehouse.read("inbox_lines", [each.source_file for each in deliveries])
@@ -129,19 +136,17 @@ class FolderInbox(Inbox):
 
     def _describe(self, feed: str, entry: Entry) -> Delivery:
         try:
-            header = self._files.first_line(entry.path) if _is_csv(entry.name) else None
+            header = self._files.first_line(entry.path) if re.search(ANY_CSV_FILE, entry.name) else None
         except Py4JJavaError:
             # Without a header the file is recorded as rejected, and the others still load.
             header = None
         return Delivery(entry.name, feed, entry.modified_at, header and header.replace('"', ""))
 
 
-def _is_csv(name: str) -> bool:
-    return name.lower().endswith(".csv")
-
-
 def _is_wanted(feed: Feed | None, folder: str, name: str) -> bool:
-    return _is_csv(name) if feed is None else folder == feed.name and re.search(feed.file_pattern, name) is not None
+    if feed is None:
+        return re.search(ANY_CSV_FILE, name) is not None
+    return folder == feed.name and re.search(feed.file_pattern, name) is not None
 
 
 def open_inbox(spark: SparkSession, root: str) -> Inbox:

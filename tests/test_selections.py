@@ -66,6 +66,11 @@ def test_a_target_group_keeps_its_share_of_everyone(spark, tiny_dir):
     assert 0 < target.agg(F.sum("share")).first()[0] < 1
 
 
+def test_one_breakdown_can_be_chosen(spark, tiny_dir):
+    segments = audience.class_audience(spark, tiny_dir, Selection(breakdowns=["Industry"], months=["2026-05"]))
+    assert_same_rows(segments.groupBy("breakdown").agg(F.count("*"), F.sum("share")), [("Industry", 8, 1.0)])
+
+
 def total(pages, visual: str, measure: str, **labels: str) -> dict[int, float]:
     rows = pages[(pages.visual == visual) & (pages.measure == measure) & pages.value.notna()]
     for column, value in labels.items():

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from passerby.model import Model
-from passerby.operators import joins, viewsheds
+from passerby.operators import joins, overlaps, viewsheds
 from passerby.operators.components import connected_components
 from passerby.plans import sites as plans
 from passerby.sources.tables import small_frame
@@ -62,7 +62,7 @@ def awkward_sites() -> list[tuple]:
 
 def test_overlaps_of_awkward_sites(spark, many_partitions):
     sites = awkward_sites()
-    assert_same_rows(viewsheds.overlap_groups(small_frame(spark, sites, COLUMNS)), compare_all_pairs(sites))
+    assert_same_rows(overlaps.overlap_groups(small_frame(spark, sites, COLUMNS)), compare_all_pairs(sites))
 
 
 def test_overlaps_of_the_sample_sites(spark, tiny_dir):
@@ -71,7 +71,7 @@ def test_overlaps_of_the_sample_sites(spark, tiny_dir):
 
 
 def test_no_sites_give_no_groups(spark):
-    assert viewsheds.overlap_groups(small_frame(spark, [], COLUMNS)).count() == 0
+    assert overlaps.overlap_groups(small_frame(spark, [], COLUMNS)).count() == 0
 
 
 def test_a_long_chain_and_a_star_are_one_component_each(spark, monkeypatch):
