@@ -120,14 +120,12 @@ class FolderInbox(Inbox):
         paths = [f"{self._folders[each.feed]}/{each.source_file}" for each in deliveries]
         if not paths:
             return small_frame(self._spark, [], TABLES["inbox_lines"].columns)
-
-        # With a separator that no line can hold, the reader splits large files over tasks and
-        # skips their headers, but leaves each line whole.
-        reader = self._spark.read.schema("line string").options(header=True, sep="\n", quote="")
-        return reader.csv([literal_path(path) for path in paths]).selectExpr(
+        headers = sorted({(self._first_line(path) or "").removeprefix(BYTE_ORDER_MARK) for path in paths})
+        lines = self._spark.read.text([literal_path(path) for path in paths]).where(f"value NOT IN ({texts(headers)})")
+        return lines.selectExpr(
             "monotonically_increasing_id() AS row_no",
             "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
-            "line",
+            "value AS line",
         )
 
     def _entries(self, feed: str) -> list[Entry]:
@@ -135,12 +133,15 @@ class FolderInbox(Inbox):
         return [entry for entry in entries if not entry.is_folder and (self._only is None or entry.name in self._only)]
 
     def _describe(self, feed: str, entry: Entry) -> Delivery:
+        header = self._first_line(entry.path) if re.search(ANY_CSV_FILE, entry.name) else None
+        return Delivery(entry.name, feed, entry.modified_at, header and header.replace('"', ""))
+
+    def _first_line(self, path: str) -> str | None:
+        """None for a file that can't be opened, so that it is recorded as rejected and the others load."""
         try:
-            header = self._files.first_line(entry.path) if re.search(ANY_CSV_FILE, entry.name) else None
+            return self._files.first_line(path)
         except Py4JJavaError:
-            # Without a header the file is recorded as rejected, and the others still load.
-            header = None
-        return Delivery(entry.name, feed, entry.modified_at, header and header.replace('"', ""))
+            return None
 
 
 def _is_wanted(feed: Feed | None, folder: str, name: str) -> bool:

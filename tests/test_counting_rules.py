@@ -90,6 +90,11 @@ def test_the_smallest_radius_with_a_profile_is_kept(spark, folder):
     assert_same_rows(men.select("hour", "radius", "reach_pct"), [(8, 183, 30.0)])
 
 
+def test_the_male_total_counts_towards_a_profile_not_being_empty(spark, folder):
+    data = folder.put("demographics_raw", [profile(male=0.006), profile(male=0.004, hour=9)])
+    assert_same_rows(feeds.age_long(spark, data).select("hour").distinct(), [(8,)])
+
+
 def test_affinity_drops_zeros_but_keeps_nulls_and_the_limit_itself(spark, folder):
     indexes = {1: 0.0, 2: 0.0005, 3: 0.001, 24: None}
     data = folder.put(
