@@ -1 +1,4 @@
-"""Functions from DataFrames to DataFrames. None of them reads or writes a table of its own."""
+"""Functions from DataFrames to DataFrames.
+
+They know no paths. Most are lazy; those that need a step twice store it in the session's shared folder.
+"""

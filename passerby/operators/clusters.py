@@ -15,7 +15,7 @@ from passerby.runtime import materialise, run_concurrently
 
 SEEDS = (1, 2, 3, 4)
 MAX_ITERATIONS = 100
-SITES_PER_TASK = 100_000
+SITES_PER_TASK = 2_000
 
 # Shares are compared at this precision, so that the order in which sums were added can't tell
 # two equal profiles apart.

@@ -16,7 +16,9 @@ def can_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= BROADCAST_BYTES
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread: Sequence[str]) -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread: Sequence[Column | str]
+) -> DataFrame:
     """An inner, left, semi or anti join that never sends all facts of a hot key to one task.
 
     A lookup whose size is known to be small is broadcast, and the facts stay where they are.

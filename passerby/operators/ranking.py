@@ -54,7 +54,9 @@ def exact_quantiles(
     ``percentile`` would hold a group's values in one task. Here they are ranked across tasks and
     each quantile is read from the two values around its position.
     """
-    ranked, _ = with_position(rows, [*by, F.asc_nulls_last(value)])
+    # Stored first, since a sum recomputed after a lost executor may differ in its last bit and sort
+    # into another task. The hash lets a run of equal values span several tasks.
+    ranked, _ = with_position(materialise(rows), [*by, F.asc_nulls_last(value), F.xxhash64(*rows.columns)])
     # As a struct the key matches itself even if it holds nulls, or no columns at all.
     ranked = ranked.withColumn("_group", F.struct(F.lit(0), *by))
     groups = ranked.groupBy("_group").agg(F.min("position").alias("_first"), F.count(value).alias("_values"))

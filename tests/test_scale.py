@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from passerby import runtime
 from passerby.operators import joins, ranking
+from passerby.operators.reexports import apply_reexports
 from passerby.plans import catalog, kpis, sql
 from passerby.sources.tables import small_frame
 from tests.compare import assert_matches_sql, assert_same_rows, connect, plan_of, rows_of
@@ -83,6 +84,14 @@ def test_a_hot_key_is_spread_over_tasks(spark, no_broadcasts, many_partitions):
     assert sum(sizes) == 4000 and max(sizes) < 1500
 
 
+def test_copies_of_one_row_are_spread_in_a_merge(spark, no_broadcasts, many_partitions):
+    row = ["'10001' AS code", "DATE '2025-03-03' AS date", "25 AS hour", "50 AS radius", "'a' AS source_file"]
+    correction = spark.range(1).selectExpr("'10002' AS code", *row[1:], "TIMESTAMP '2025-04-01' AS received_at")
+    merged = apply_reexports(spark.range(4000, numPartitions=40).selectExpr(*row), correction)
+    sizes = [row["count"] for row in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4001 and max(sizes) < 1500
+
+
 def test_positions_and_tiles_match_a_single_window(scores, many_partitions):
     order = [F.desc_nulls_last("value"), "key"]
     ranked, count = ranking.with_position(scores, order)
