@@ -16,6 +16,11 @@ def texts(values: Iterable[str]) -> str:
     return ", ".join(map(text, values))
 
 
+def doubles(values: Iterable[float]) -> str:
+    """``values`` as an array literal, without any loss of precision."""
+    return "array(" + ", ".join(f"{value!r}D" for value in values) + ")"
+
+
 def quoted(name: str) -> str:
     """``name`` as an identifier, whatever characters a supplier put in it."""
     return "`" + name.replace("`", "``") + "`"

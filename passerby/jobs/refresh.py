@@ -1,6 +1,7 @@
 """The monthly refresh: every table of the reporting model, from one input folder."""
 
 import logging
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,15 +46,24 @@ def refresh(spark: SparkSession, input_folder: str, output_folder: str) -> DataF
     its own earlier output, so a stopped run is simply started again.
     """
     source, warehouse = Warehouse(spark, input_folder), Warehouse(spark, output_folder)
-    publish_sites(source, warehouse)
+    _run("sites", partial(publish_sites, source, warehouse))
     jobs = {
         FOOTFALL.name: partial(_footfall_and_calendar, source, warehouse),
         DEMOGRAPHICS.name: partial(clean_input, source, DEMOGRAPHICS, warehouse),
         AFFINITY.name: partial(clean_input, source, AFFINITY, warehouse),
         "dimensions": partial(_write_lookups, warehouse),
     }
-    outcomes = dict(zip(jobs, run_concurrently(spark, jobs.values()), strict=True))
-    return _report(warehouse, outcomes)
+    outcomes = run_concurrently(spark, (partial(_run, *job) for job in jobs.items()))
+    return _report(warehouse, dict(zip(jobs, outcomes, strict=True)))
+
+
+def _run[T](name: str, job: Callable[[], T]) -> T:
+    """Say at once which job failed; the error itself is raised when the other jobs have ended."""
+    try:
+        return job()
+    except Exception:
+        logger.error("%s: failed", name)
+        raise
 
 
 def _footfall_and_calendar(source: Warehouse, warehouse: Warehouse) -> Outcome:

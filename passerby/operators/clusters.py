@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passerby.functions.sql import rows_of, text
+from passerby.functions.sql import doubles, rows_of, text
 from passerby.operators.audience import age_sums, audience_weights, with_ages
 from passerby.operators.demographics import AGE_SLICES
 from passerby.runtime import materialise, run_concurrently
@@ -94,7 +94,7 @@ def _mean() -> Column:
 
 
 def _assign(vectors: DataFrame, centres: Centres) -> DataFrame:
-    points = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
+    points = ", ".join(map(doubles, centres))
     squared = "aggregate(zip_with(shares, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term)"
     nearest = f"array_min(transform(array({points}), (centre, i) -> struct(sqrt({squared}) AS distance, i AS cluster)))"
     assigned = vectors.selectExpr("*", f"{nearest} AS nearest")

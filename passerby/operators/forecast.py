@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from passerby.functions.cube import DATED, DAY_ROW, KNOWN_SITE, sum_of
+from passerby.functions.sql import doubles
 from passerby.runtime import materialise
 from passerby.vocabulary import POPULATION
 
@@ -19,7 +20,6 @@ SCREEN_PRIOR_DAYS = 1
 ESTATE_PRIOR_DAYS = 100
 
 _SERIES = ["code", "radius"]
-_SEASONS = {"weekday": range(7), "month": range(1, 13)}
 
 
 def daily_actuals(footfall: DataFrame) -> DataFrame:
@@ -65,17 +65,20 @@ def error_measures() -> list[Column]:
 
 
 def _season(history: DataFrame) -> str:
-    """SQL for a date's estate-wide factor. Its 19 parameters are all that is collected."""
+    """SQL for a date's estate-wide factor. Only a row per weekday and month of the year is collected."""
     means = history.groupBy(*_SERIES).agg(F.expr("avg(actual) AS mean")).where("mean > 0")
+    cells = (
+        history.join(means, _SERIES)
+        .groupBy(F.expr("weekday(date) AS weekday"), F.expr("month(date) - 1 AS month"))
+        .agg(sum_of("actual / mean", "relative"), F.expr("count(*) AS days"))
+        .collect()
+    )
 
-    def factor(part: str, value: int) -> str:
-        seen = f"{part}(date) = {value}"
-        relative = f"coalesce(sum(actual / mean) FILTER (WHERE {seen}), 0)"
-        return f"({relative} + {ESTATE_PRIOR_DAYS}) / (count_if({seen}) + {ESTATE_PRIOR_DAYS})"
+    def factors(part: str, count: int) -> str:
+        relative, days = [ESTATE_PRIOR_DAYS] * count, [ESTATE_PRIOR_DAYS] * count
+        for cell in sorted(cells):
+            relative[cell[part]] += cell.relative
+            days[cell[part]] += cell.days
+        return doubles(total / seen for total, seen in zip(relative, days, strict=True))
 
-    lists = (F.array(*(F.expr(factor(part, value)) for value in values)) for part, values in _SEASONS.items())
-    fitted = history.join(means, _SERIES).agg(*lists).first()
-    return " * ".join(
-        f"array({', '.join(f'{each!r}D' for each in factors)})[{part}(date) - {values.start}]"
-        for (part, values), factors in zip(_SEASONS.items(), fitted, strict=True)
-    )
+    return f"{factors('weekday', 7)}[weekday(date)] * {factors('month', 12)}[month(date) - 1]"

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.builders import Folder
+from tests.damage import write_damaged_copy
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +41,14 @@ def tiny_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def damaged_dir(tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The smallest sample with repeated rows, nulls, NaN and values out of range."""
+    target = tmp_path_factory.mktemp("damaged")
+    write_damaged_copy(tiny_dir, target)
+    return str(target)
+
+
 @pytest.fixture
 def folder(tmp_path: Path) -> Folder:
     """An input folder with all tables empty but for two listed sites, 10001 and 10002."""

@@ -41,6 +41,7 @@ def test_reports_are_listed_with_their_purpose(capsys):
     [
         (["report", "nonsense", "."], "no report nonsense"),
         (["report", "lost_screens", ".", "--hours", "8"], "takes no selection"),
+        (["watch", "nowhere", "elsewhere"], "no folder for any of the feeds"),
         (["sites", "nowhere", "elsewhere"], "neither sites_active.parquet"),
     ],
 )

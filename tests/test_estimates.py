@@ -12,6 +12,7 @@ from passerby.plans import audience, kpis, validation
 from passerby.plans.sql import with_shared_tables
 from passerby.sources.tables import small_frame
 from passerby.sources.warehouse import Warehouse
+from tests.builders import affinity, footfall
 from tests.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 
 VECTORS = {"site_id": "string", "audience": "double", "shares": "array<double>"}
@@ -28,38 +29,54 @@ def assert_within_rank_error(values: np.ndarray, estimates: dict[float, float],
         assert (values <= estimate).sum() >= (share - error) * len(values) - 1
 
 
-def test_ratio_cuts_are_within_their_rank_error(spark, sample_dir):
+@pytest.fixture
+def heavy_tailed_dir(folder) -> str:
+    """Made-up rows, enough of them for the quantile sketches to start compressing, a third of them tied."""
+    values = [*np.random.default_rng(5).lognormal(0, 2, 40_000).tolist(), *[1.0] * 20_000, 0.0, -1.0, None, np.nan]
+    folder.put("footfall_raw", [footfall(pas=2.0, ots=value) for value in values])
+    return folder.put("affinity_raw", [affinity(index=value) for value in values])
+
+
+@pytest.fixture
+def data_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.mark.parametrize("data_dir", ["sample", "damaged", "heavy_tailed"], indirect=True)
+def test_ratio_cuts_are_within_their_rank_error(spark, data_dir):
     ratios = exact_values(
-        sample_dir,
+        data_dir,
         """SELECT year_month, list(ots / pas) FROM day_rows
         WHERE known_site AND date IS NOT NULL AND ots > 0 AND pas > 0 GROUP BY 1""",
     )
-    cuts = validation.ratio_band_cuts_approx(spark, sample_dir).collect()
+    cuts = validation.ratio_band_cuts_approx(spark, data_dir).collect()
     assert {row.year_month: row.ratios for row in cuts} == {month: len(values) for month, values in ratios.items()}
     for row in cuts:
         assert_within_rank_error(ratios[row.year_month], {0.25: row.p25, 0.5: row.p50, 0.75: row.p75}, 0.01)
 
 
-def test_affinity_caps_are_within_their_rank_error(spark, sample_dir):
+@pytest.mark.parametrize("data_dir", ["sample", "damaged", "heavy_tailed"], indirect=True)
+def test_affinity_caps_are_within_their_rank_error(spark, data_dir):
     indexes = exact_values(
-        sample_dir,
+        data_dir,
         """SELECT brand_affinity_category_name AS name, list(brand_affinity_index) FROM affinity
         WHERE is_default = 1 AND brand_affinity_index IS NOT NULL AND name IS NOT NULL GROUP BY 1""",
     )
-    caps = audience.affinity_caps_approx(spark, sample_dir).collect()
+    caps = audience.affinity_caps_approx(spark, data_dir).collect()
     assert {row[0]: row[1:3] for row in caps} == {name: (len(values), values.max()) for name, values in indexes.items()}
     for row in caps:
         assert_within_rank_error(indexes[row[0]], {0.5: row.p50, 0.95: row.p95, 0.99: row.p99}, 0.001)
 
 
-def test_every_site_is_nearest_to_its_own_clusters_mean(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize("data_dir", ["sample", "damaged"], indirect=True)
+def test_every_site_is_nearest_to_its_own_clusters_mean(spark, data_dir, tmp_path):
     people = exact_values(
-        sample_dir,
+        data_dir,
         """SELECT code, list(people ORDER BY age_bracket, gender)
         FROM (SELECT code, age_bracket, gender, sum(people) AS people FROM age_footfall WHERE known_site GROUP BY ALL)
         GROUP BY code HAVING sum(people) > 0""",
     )
-    found = audience.site_audience_clusters(spark, sample_dir, str(tmp_path)).collect()
+    found = audience.site_audience_clusters(spark, data_dir, str(tmp_path)).collect()
 
     assert {row.site_id: row.audience for row in found} == pytest.approx(
         {code: each.sum() for code, each in people.items()}
@@ -76,6 +93,12 @@ def test_every_site_is_nearest_to_its_own_clusters_mean(spark, sample_dir, tmp_p
     assert [row.sites for row in written[::14]] == list(np.bincount(labels))
 
 
+def test_a_cluster_left_empty_is_refilled(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "_best_start", lambda *_: [[0.0] * 14, [99.0] * 14])
+    vectors = small_frame(spark, [(str(site), 1.0, [site % 7 / 10] * 14) for site in range(21)], VECTORS)
+    assert {row.cluster for row in clusters.cluster_sites(vectors).collect()} == set(range(5))
+
+
 def test_clusters_do_not_depend_on_how_the_input_is_split(spark, sample_dir):
     model = Model(spark, sample_dir)
     vectors = small_frame(spark, rows_of(clusters.site_vectors(model.site_footfall(), model.age_profiles())), VECTORS)
@@ -131,3 +154,11 @@ def test_the_forecast_learns_each_sites_week_and_never_sees_the_answers(spark):
 
 def test_nothing_is_forecast_from_nothing(spark, folder):
     assert kpis.footfall_forecast(spark, str(folder.path)).count() == 0
+
+
+def test_odd_rows_neither_teach_nor_get_a_forecast(spark, folder):
+    odd = [{"population": -5.0}, {"population": np.nan}, {"radius": None}, {"day": 32}, {"code": "99999"}, {"hour": 8}]
+    rows = [footfall(**{"month": month, "population": 1e6, **each}) for month in (2, 3, 4) for each in odd]
+    rows += [footfall(month=2, population=5.0)] * 2 + [footfall(population=12.0)]
+    result = kpis.footfall_forecast(spark, folder.put("footfall_raw", rows))
+    assert_same_rows(result, [("10001", 50, datetime.date(2025, 3, 3), 12.0, 10.0, 10.0)])

@@ -8,19 +8,15 @@ import pytest
 from passerby.plans import catalog, sql
 from tests.builders import Folder
 from tests.compare import assert_matches_sql, connect
-from tests.damage import write_damaged_copy
 
 STATEMENTS = sql.statements()
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, tiny_dir, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
+def comparisons(request, spark, sample_dir, damaged_dir, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected comparisons, started a few at a time: one small query leaves most cores idle."""
-    damaged = tmp_path_factory.mktemp("damaged")
-    write_damaged_copy(tiny_dir, damaged)
-    folders = {
-        "sample": sample_dir, "damaged": str(damaged), "empty": str(Folder(tmp_path_factory.mktemp("empty")).path)
-    }
+    empty = Folder(tmp_path_factory.mktemp("empty"))
+    folders = {"sample": sample_dir, "damaged": damaged_dir, "empty": str(empty.path)}
 
     def compare(tables: str, name: str) -> None:
         assert_matches_sql(catalog.by_name()[name](spark, folders[tables]), connect(folders[tables]), STATEMENTS[name])

@@ -9,6 +9,7 @@ from passerby.operators import affinity, kpis
 from passerby.plans import audience, campaigns
 from passerby.selection import Selection
 from passerby.vocabulary import CATEGORY
+from tests import builders
 from tests.compare import assert_same_rows, rows_of
 
 PAGES = {
@@ -103,3 +104,34 @@ def test_the_pages_agree_on_the_hourly_figures(pages):
     )
     shares = total(pages, "class_profile", "share", item="Audience by occupation")
     assert shares == pytest.approx(dict.fromkeys(shares, 1.0))
+
+
+def test_the_pages_of_a_small_estate_worked_out_by_hand(spark, folder):
+    row = builders.footfall
+    repeated = row(population=100.0, pas=40.0, ots=10.0)
+    days = [repeated, repeated, row(population=7.0, day=32), row(population=9.0, code=None)]
+    hours = [row(hour=8, population=50.0), row(hour=8, population=30.0, movement="CYCLISTS", code="99999")]
+    folder.put("footfall_raw", [*days, *hours, {"code": "10002", "source_file": "footfall.csv"}])
+    folder.put("demographics_raw", [builders.profile(), builders.profile(radius=183)])
+    folder.put("affinity_raw", [builders.affinity(index=120.0), builders.affinity(index=0.0)])
+    folder.put("site_geo", [{"custom_id": "10001", "latitude": 50.5, "longitude": -30.0}])
+    data = folder.put("selections", [{"selection_id": 1}, {"selection_id": 2, "networks": [None]}])
+
+    exported = {tuple(each[:-1]): each.value for each in campaigns.report_page_export(spark, data).collect()}
+
+    expected = {
+        (1, "home", "headline", "2 sites · 3 Mar 2025", None, "population"): 207.0,
+        (2, "home", "headline", "0 sites · No period", None, "population"): None,
+        (1, "overview", "average_day", None, None, "avg_daily_population"): 200.0,
+        (1, "overview", "site_ranking", "10001 - Arcade", None, "population"): 207.0,
+        (1, "demographics", "age_gender_matrix", "8", None, "male"): 20.0,
+        (1, "site_map", "map", "50.5, -30.0", None, "population"): 50.0,
+        (1, "site_profile_card", "card", "50.5, -30.0, Arcade - ID 10001", "Female", "share"): 0.6,
+        (1, "audience_segments", "segment_mix", "movement", "Cyclists", "population"): 30.0,
+        (1, "audience_segments", "brand_affinity", "Banks", None, "avg_index"): 120.0,
+        (1, "qa_daily_vs_hourly", "matrix", "10001", "extrapolated_users_2", "daily"): 207.0,
+        (1, "qa_inflation_trend", "trend", "2025-03", "extrapolated_users_2", "inflation"): 0.25,
+        (1, "qa_exposure", "quartiles", None, None, "median"): 0.25,
+    }
+    assert {key: exported[key] for key in expected} == expected
+    assert {key[1] for key in exported if key[0] == 2} == {"home"}

@@ -70,6 +70,19 @@ def test_a_file_dated_long_ago_is_still_picked_up(tmp_path, landing, output):
     assert output.read("footfall").count() == 2
 
 
+def test_a_polling_stream_keeps_running(tmp_path, landing, output):
+    (tmp_path / "footfall").mkdir()
+    write_csv(tmp_path / "upload.csv", FOOTFALL, [footfall()])
+    (query,) = ingest.start_ingest(landing, output, poll_every="1 second")
+    try:
+        query.processAllAvailable()
+        (tmp_path / "upload.csv").rename(tmp_path / "footfall" / "footfall.csv")
+        query.processAllAvailable()
+        assert query.isActive and output.read("footfall").count() == 1
+    finally:
+        query.stop()
+
+
 def test_late_rows_count_once_in_their_own_month(spark, tmp_path, folder, landing, output, monkeypatch):
     def deliver(name, *rows):
         write_parquet(tmp_path / "footfall_raw.parquet" / name / "rows.parquet", "footfall_raw", list(rows))
