@@ -14,7 +14,7 @@ GRAND_TOTAL = "is_grand_total = 1"
 DAILY = f"hour = {WHOLE_DAY}"
 HOURLY = f"hour <> {WHOLE_DAY}"
 CLOCK_HOUR = "(hour >= 0 AND hour <= 23)"
-DAY_ROW = f"({GRAND_TOTAL} AND {DAILY})"
+DAY_ROW = f"({DAILY} AND {GRAND_TOTAL})"
 HOUR_ROW = f"({GRAND_TOTAL} AND {HOURLY})"
 DAY_OR_HOUR_ROW = f"({GRAND_TOTAL} AND hour IS NOT NULL)"
 DATED = "date IS NOT NULL"

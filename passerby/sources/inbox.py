@@ -123,6 +123,7 @@ class FolderInbox(Inbox):
             return small_frame(self._spark, [], TABLES["inbox_lines"].columns)
         headers = sorted({(self._first_line(path) or "").removeprefix(BYTE_ORDER_MARK) for path in paths})
         lines = self._spark.read.text([literal_path(path) for path in paths]).where(f"value NOT IN ({texts(headers)})")
+        # Spark keeps a file's splits in order, so the ids rise from its first line to its last.
         return lines.selectExpr(
             "monotonically_increasing_id() AS row_no",
             "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",

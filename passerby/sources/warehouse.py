@@ -79,7 +79,7 @@ class Warehouse:
         """
         columns = TABLES[name].columns
         paths = [self.path(name)]
-        if source_files is not None and not self._holds_loose_files(name):
+        if source_files is not None and not self._has_foreign_layout(name):
             paths = [path for path, values in self._partitions(name).items() if values["source_file"] in source_files]
         if not paths:
             return small_frame(self.spark, [], columns)
@@ -92,7 +92,7 @@ class Warehouse:
 
     def source_files(self, name: str) -> list[str]:
         """The names of the delivered files that a table has rows of."""
-        if self._holds_loose_files(name):
+        if self._has_foreign_layout(name):
             return sorted(row.source_file for row in self.read(name).select("source_file").distinct().collect())
         return sorted({values["source_file"] for values in self._partitions(name).values()})
 
@@ -157,10 +157,10 @@ class Warehouse:
         rows = self.spark.read.schema(ddl(TABLES[name].columns)).parquet(literal_path(f"{staging}/rows"))
         self.replace_partitions(name, rows, "year_month", months)
 
-    def _holds_loose_files(self, name: str) -> bool:
-        """Whether a table was put here by another tool, as files without partition folders."""
+    def _has_foreign_layout(self, name: str) -> bool:
+        """Whether another tool put a table here, as loose files or in partition folders of its own choosing."""
         entry = self.files.any_entry(self.path(name))
-        return entry is not None and not entry.is_folder
+        return entry is not None and not entry.name.startswith(f"{TABLES[name].partitions[0]}=")
 
     def _partitions(self, name: str) -> dict[str, dict[str, str | None]]:
         """A table's innermost partition folders, each with its values of the partition columns."""

@@ -86,6 +86,12 @@ def test_an_unreadable_file_is_recorded_and_the_rest_go_on(spark, tmp_path, outp
     assert_same_rows(output.read("footfall").select("source_file"), [("a",), ("c",)])
 
 
+def test_a_raw_table_may_be_partitioned_by_anything(spark, tmp_path, output):
+    write_parquet(tmp_path / "footfall_raw.parquet" / "batch=1" / "rows.parquet", "footfall_raw", [footfall()])
+    assert clean_feed(Warehouse(spark, tmp_path), FOOTFALL, output).done == ["footfall.csv"]
+    assert output.read("footfall").count() == 1
+
+
 def test_a_fault_outside_the_files_is_not_blamed_on_one(spark, output):
     with pytest.raises(Exception, match="disk full"):
         skip_bad_files(output, FOOTFALL, ["a", "b"], lambda _: spark.sql("SELECT raise_error('disk full')").collect())

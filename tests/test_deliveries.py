@@ -10,6 +10,7 @@ import pytest
 
 from passerby.plans import feeds
 from passerby.sources.feeds import AFFINITY, FOOTFALL
+from passerby.sources.inbox import FolderInbox
 from passerby.sources.warehouse import Warehouse
 from tests.builders import affinity, footfall, write_csv
 from tests.compare import assert_same_rows, rows_of
@@ -69,6 +70,21 @@ def test_fields_are_bound_by_name_and_problems_are_logged(spark, tmp_path):
     assert_same_rows(Warehouse(spark, tmp_path / "output").read("footfall_log").drop("logged_at"), events)
 
 
+def test_a_large_file_is_split_over_tasks_and_keeps_its_line_order(spark, tmp_path):
+    for name, count in {"footfall_a.csv": 900, "footfall_b.csv": 500}.items():
+        write_csv(tmp_path / name, FOOTFALL, [footfall(code=f"{number:05}") for number in range(count)])
+    inbox = FolderInbox.of_feed(spark, FOOTFALL, str(tmp_path))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        lines = inbox.lines(inbox.deliveries(FOOTFALL)).selectExpr("*", "spark_partition_id() AS task").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    assert len({line.task for line in lines}) > 10
+    in_order = sorted(lines, key=lambda line: (line.source_file, line.row_no))
+    assert [int(line.line[:5]) for line in in_order] == [*range(900), *range(500)]
+
+
 def test_a_feed_without_files_is_an_error(spark, tmp_path, caplog):
     write_csv(tmp_path / "brand_affinity" / "Brand _Affinity.csv", AFFINITY, [affinity()])
     write_csv(tmp_path / "demographics" / "footfall.csv", FOOTFALL, [])
