@@ -53,10 +53,14 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def use_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores, by ``keys`` if any. A large one is processed where it is read."""
+    """Deal a small input out to all cores. A large one is processed where it is read.
+
+    Rows of the same ``keys`` stay together unless they turn out to be too many for one task.
+    """
     if estimated_bytes(frame) > SMALL_INPUT_BYTES:
         return frame
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.hint("rebalance", cores, *keys) if keys else frame.repartition(cores)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
