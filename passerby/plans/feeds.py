@@ -42,14 +42,14 @@ def load_demographics_csv(spark: SparkSession, data_dir: str, output_dir: str |
     """Read the waiting demographics files as one row per percentage, new columns included."""
     inbox = open_inbox(spark, data_dir)
     accepted, _ = load.check_headers(inbox, DEMOGRAPHICS, Warehouse.at_or_scratch(spark, output_dir))
-    return csv_rows.percentage_rows(inbox.lines(accepted), accepted)
+    return csv_rows.percentage_rows(inbox, accepted)
 
 
 def load_affinity_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the waiting brand affinity files by column name, logging rejected files and ignored columns."""
     inbox = open_inbox(spark, data_dir)
     accepted, _ = load.check_headers(inbox, AFFINITY, Warehouse.at_or_scratch(spark, output_dir))
-    return csv_rows.raw_rows(inbox.lines(accepted), accepted, AFFINITY)
+    return csv_rows.raw_rows(inbox, accepted, AFFINITY)
 
 
 def _clean(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import datetime
 from typing import NamedTuple
 
@@ -53,6 +53,12 @@ class Delivery(NamedTuple):
         taken = {*TABLES[feed.raw_table].columns, *TABLES[feed.table].columns, ""}
         return {column_name(name): name for name in self.extra if column_name(name) not in taken}
 
+    def positions(self, columns: Iterable[str]) -> dict[str, int]:
+        """Where the file keeps those of ``columns`` that it has, counted from 0."""
+        names, new = self.names, self.new_columns
+        wanted = {column: new.get(column) or header_name(column) for column in columns}
+        return {column: names.index(name) for column, name in wanted.items() if name in names}
+
 
 class Inbox(ABC):
     """A register of delivered files and their unparsed lines."""

@@ -70,6 +70,19 @@ def test_fields_are_bound_by_name_and_problems_are_logged(spark, tmp_path):
     assert_same_rows(Warehouse(spark, tmp_path / "output").read("footfall_log").drop("logged_at"), events)
 
 
+def test_junk_is_null_in_a_number_and_stays_in_a_text(spark, tmp_path):
+    # Made-up junk, including the spellings that Java would accept as numbers.
+    junk = ["12f", "3D", "2.d", "0x1p3", "NaN", "Inf", "-Infinity", "1,5", "-", " ", "n/a"]
+    numbers = {" 3 ": (3, 3.0), "3.0": (3, 3.0), "-.5": (None, -0.5), "1e2": (100, 100.0), "3e9": (None, 3e9)}
+    values = {**dict.fromkeys(junk, (None, None)), **numbers}
+    rows = [affinity(display_name=value, radius=value, index=value) for value in values]
+    write_csv(tmp_path / "brand_affinity" / "brand_affinity.csv", AFFINITY, rows)
+
+    loaded = feeds.load_affinity_csv(spark, str(tmp_path)).select("display_name", "radius", "brand_affinity_index")
+
+    assert_same_rows(loaded, [(value, *expected) for value, expected in values.items()])
+
+
 def test_a_large_file_is_split_over_tasks_and_keeps_its_line_order(spark, tmp_path):
     for name, count in {"footfall_a.csv": 900, "footfall_b.csv": 500}.items():
         write_csv(tmp_path / name, FOOTFALL, [footfall(code=f"{number:05}") for number in range(count)])
