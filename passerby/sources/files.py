@@ -74,6 +74,12 @@ class Files:
         if system.createNewFile(location):
             self._made.add(path)
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file another name on the same file system."""
+        system, location = self._locate(path)
+        if not system.rename(location, self._path(new_path)):
+            raise OSError(f"Could not rename {path} to {new_path}.")
+
     def new_folder(self, parent: str) -> str:
         """Create a folder of a unique name under ``parent``."""
         path = f"{parent}/{uuid.uuid4().hex}"
