@@ -61,7 +61,7 @@ def write_records(records: DataFrame, folder: str, extension: str) -> None:
         members = (zlib.compress(record.as_buffer(), wbits=31) for record in batch)
         return pa.array([(each + _EMPTY_MEMBER if each[-1] else each)[:-1] for each in members], pa.binary())
 
-    members = records.select(member_but_last_byte(records[0]).cast("string"))
+    members = records.toDF("record").select(member_but_last_byte("record").cast("string"))
     members.write.text(folder, compression="none", lineSep="\0")
     files = Files(records.sparkSession)
     for entry in files.entries(folder):

@@ -106,8 +106,8 @@ def _part_digests(lines: Column) -> Column:
 
 def _respelt(words: Column) -> Column:
     def replaced(padded: Column) -> Column:
-        swaps = [(F.lit(f" {variant} "), F.lit(f" {standard} ")) for variant, standard in EQUIVALENT_SPELLINGS.items()]
-        standard = reduce(lambda text, swap: F.replace(text, *swap), swaps, padded)
+        swaps = [(f" {variant}(?= )", f" {standard}") for variant, standard in EQUIVALENT_SPELLINGS.items()]
+        standard = reduce(lambda text, swap: F.regexp_replace(text, *swap), swaps, padded)
         return F.trim(F.when(padded.rlike(f" (?:{'|'.join(EQUIVALENT_SPELLINGS)}) "), standard).otherwise(padded))
 
     return bind(F.concat(F.lit(" "), words, F.lit(" ")), replaced)
