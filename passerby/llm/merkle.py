@@ -87,7 +87,9 @@ def _digest(level: str, children: Column) -> Column:
 def _paragraph(line: Column) -> Column:
     sentences = F.transform(F.regexp_extract_all(line, F.lit(_SENTENCE), 0), lambda each: _digest("s", each))
     marks = ((F.btrim(line, F.lit(" \t\r")) == "").alias("is_blank"), line.startswith("#").alias("is_heading"))
-    return bind(sentences, lambda leaves: F.struct(_digest("p", leaves).alias("digest"), leaves.alias("leaves"), *marks))
+    return bind(
+        sentences, lambda leaves: F.struct(_digest("p", leaves).alias("digest"), leaves.alias("leaves"), *marks)
+    )
 
 
 def _tree_over(paragraphs: Column) -> Column:

@@ -10,7 +10,6 @@ Messages have an integer ``message_id``, a ``sent`` of any ordered type, an ``au
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash

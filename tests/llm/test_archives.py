@@ -44,24 +44,36 @@ def test_header_lines_follow_the_version_and_content_the_declared_length():
         (1, "http://example.org/a b 7", "1997-02-03T04:05:00Z", "text/html; charset=utf-8", lookalike),
         (2, "dns:example.org", "1997-02-03T04:05:06Z", "text/html", b""),
     ]
-    assert (rows[0]["offset"], rows[1]["result_code"], rows[1]["location"]) == (len(first[0]), "302", "http://example.org/new")
+    assert (
+        rows[0]["offset"],
+        rows[1]["result_code"],
+        rows[1]["location"],
+    ) == (len(first[0]), "302", "http://example.org/new")
 
 
 def test_damage_is_named_and_the_rest_is_read():
     good = record("http://example.org/", HTTP + b"fine")
-    damaged = archive(1, b"junk\n\xff more\n", good, record("http://example.org/", b"x", date="19971301000000"), good[:-3])
+    damaged = archive(
+        1, b"junk\n\xff more\n", good, record("http://example.org/", b"x", date="19971301000000"), good[:-3]
+    )
     problems = [row.get("problem") for row in parse_arc(io.BytesIO(b"".join(damaged)))]
     assert problems == ["malformed header", None, "invalid date", "truncated"]
     cut = b"".join(map(gzip.compress, archive(1, good, good)))[:-30]
     assert [row.get("problem") for row in parse_arc(gzip.GzipFile(fileobj=io.BytesIO(cut)))] == [None, "unreadable"]
-    assert [row["problem"] for row in parse_warc(io.BytesIO(b"WARC/1.0\r\nContent-Length: 9\r\n\r\nab"))] == ["truncated"]
+    assert [
+        row["problem"] for row in parse_warc(io.BytesIO(b"WARC/1.0\r\nContent-Length: 9\r\n\r\nab"))
+    ] == ["truncated"]
 
 
 def test_a_record_gets_a_standard_identifier_date_type_and_digests(spark, tmp_path):
-    (tmp_path / "old.arc").write_bytes(b"".join(parts := archive(1, record("http://example.org/a b", HTTP + b"\xff\0hi"))))
+    (tmp_path / "old.arc").write_bytes(
+        b"".join(parts := archive(1, record("http://example.org/a b", HTTP + b"\xff\0hi")))
+    )
     convert_to_warc(read_arc(spark, str(tmp_path)), str(tmp_path / "new"))
     name = f"old.arc {len(parts[0])} 1997-02-03T04:05:06Z http://example.org/a b"
-    payload, block = (base64.b32encode(hashlib.sha1(each).digest()).decode() for each in (b"\xff\0hi", HTTP + b"\xff\0hi"))
+    payload, block = (
+        base64.b32encode(hashlib.sha1(each).digest()).decode() for each in (b"\xff\0hi", HTTP + b"\xff\0hi")
+    )
     lines = [
         "WARC/1.1",
         "WARC-Type: response",
@@ -78,8 +90,16 @@ def test_a_record_gets_a_standard_identifier_date_type_and_digests(spark, tmp_pa
 
 
 def test_round_trip_with_revisits_and_odd_captures(spark, tmp_path):
-    payloads = {"late": b"p" * 1000, "small": b"s" * 999, "also-small": b"s" * 999, "empty": b"", "huge": b"h" * (17 << 20)}
-    plain = archive(1, *(record(f"http://example.org/{name}", HTTP + each) for name, each in payloads.items()), b"junk\n")
+    payloads = {
+        "late": b"p" * 1000,
+        "small": b"s" * 999,
+        "also-small": b"s" * 999,
+        "empty": b"",
+        "huge": b"h" * (17 << 20),
+    }
+    plain = archive(
+        1, *(record(f"http://example.org/{name}", HTTP + each) for name, each in payloads.items()), b"junk\n"
+    )
     early = record("http://example.org/early", HTTP + payloads["late"], VERSION_2, "19960101000000")
     undated = record("ftp://example.org/undated", payloads["late"], VERSION_2, "00000000000000")
     (tmp_path / "one.arc").write_bytes(b"".join(plain))
@@ -95,7 +115,10 @@ def test_round_trip_with_revisits_and_odd_captures(spark, tmp_path):
         "late": ("revisit", b""),
         "undated": ("resource", payloads["late"]),
     }
-    assert (found["late"].refers_to, found["late"].payload_digest) == (found["early"].record_id, found["early"].payload_digest)
+    assert (found["late"].refers_to, found["late"].payload_digest) == (
+        found["early"].record_id,
+        found["early"].payload_digest,
+    )
     assert len(rows) == len(members(tmp_path / "new")) == 8 and found["undated"].date.startswith("1970")
 
 

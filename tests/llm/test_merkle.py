@@ -34,7 +34,21 @@ def compare(spark, pairs: list[tuple[str, str]]) -> list:
 
 def test_roots_of_ordinary_and_odd_rows(spark):
     long_text = "\n".join(f"{prose(6, n)}. {prose(5, -n)}?" for n in range(20_000))
-    texts = [None, "", "\n", "a", "A", "a ", "a\n", "a.b", "a.\nb", "...", "# T\nx. y!\n\nz\n# U", long_text, "x" * 10**6]
+    texts = [
+        None,
+        "",
+        "\n",
+        "a",
+        "A",
+        "a ",
+        "a\n",
+        "a.b",
+        "a.\nb",
+        "...",
+        "# T\nx. y!\n\nz\n# U",
+        long_text,
+        "x" * 10**6,
+    ]
     table = with_clashing(documents(spark, [*enumerate(texts), (3, "a"), (None, "a")]), "tree")
     roots = fingerprints(table).select("doc_id", "tree.root")
     assert sorted(roots.collect()) == list(enumerate(map(root_by_hand, texts)))
@@ -46,7 +60,9 @@ def test_likeness_falls_as_more_is_edited(spark):
     def text(edited: int) -> str:
         return "".join(f"{prose(8, n + 100 * (n < edited))}." + " \n"[n % 4 == 3] for n in range(39))
 
-    found = [row[0] for row in compare(spark, [(text(0).strip(), text(edited).strip()) for edited in (0, 1, 13, 30, 39)])]
+    found = [
+        row[0] for row in compare(spark, [(text(0).strip(), text(edited).strip()) for edited in (0, 1, 13, 30, 39)])
+    ]
     assert found == sorted(set(found), reverse=True) and (found[0], found[-1]) == (1, 0)
 
 
@@ -54,7 +70,9 @@ def test_the_first_edit_is_the_first_line_that_differs(spark):
     chance, pairs = random.Random(0), []
     for _ in range(300):
         lines = chance.choices(["", "a", "b.", "# c", "d", "e"], k=chance.randint(1, 12))
-        pairs.append((lines, lines[: chance.randint(0, 12)] + chance.choices(["", "a", "# z"], k=chance.randint(0, 2)) or [""]))
+        pairs.append(
+            (lines, lines[: chance.randint(0, 12)] + chance.choices(["", "a", "# z"], k=chance.randint(0, 2)) or [""])
+        )
     pairs += [pair[::-1] for pair in pairs]
     expected = [next((n for n, (a, b) in enumerate(zip_longest(*pair)) if a != b), None) for pair in pairs]
     assert [row[1] for row in compare(spark, [tuple(map("\n".join, pair)) for pair in pairs])] == expected

@@ -1,7 +1,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from passerby.llm import queries
 from passerby.llm.mixing import Level, leaf_budgets, mix

@@ -38,7 +38,9 @@ def test_two_probes_of_twelve_find_the_neighbours_of_clustered_vectors(spark):
     vectors = dict(enumerate(clustered(1500).tolist()))
     table = small_frame(spark, list(vectors.items()), COLUMNS)
     index, asked = neighbours.build_index(table, partitions=12, sample_rows=600), table.where("vec_id % 50 = 0")
-    found = recall(neighbours.search(index, asked, 10, 2).collect(), nearest_by_brute_force(vectors, range(0, 1500, 50), 10))
+    found = recall(
+        neighbours.search(index, asked, 10, 2).collect(), nearest_by_brute_force(vectors, range(0, 1500, 50), 10)
+    )
     assert sum(index.sizes.values()) == 1500 and found >= 0.9
     assert neighbours.recall_by_probes(index, asked, 10)[1] == pytest.approx(found)
 

@@ -47,7 +47,9 @@ def test_whole_texts_are_scored_and_odd_ones_get_the_prior(spark, model):
 
 def test_training_keeps_to_its_bounds_and_skips_unusable_labels(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "fit", lambda texts, toxic, seed: (texts, toxic.tolist()))
-    table = with_clashing(documents(spark, [(n, "x" * 100) for n in [*range(60), 1, 1]] + [(None, "?")]), "toxic", "turn")
+    table = with_clashing(
+        documents(spark, [(n, "x" * 100) for n in [*range(60), 1, 1]] + [(None, "?")]), "toxic", "turn"
+    )
     labels = small_frame(spark, [(n, n % 2) for n in range(4, 200)] + [(0, None), (None, 1), (5, 1)], LABELS)
     assert toxicity.train(table, labels, rows_per_class=5)[1] == [0] * 5 + [1] * 5
     assert toxicity.train(table, labels, bytes_per_class=250)[1] == [0] * 3 + [1] * 3
