@@ -14,10 +14,11 @@ from passerby.jobs.reexports import merge_reexports
 from passerby.jobs.refresh import refresh
 from passerby.jobs.sites import publish_sites
 from passerby.plans import catalog
-from passerby.selection import Selection
+from passerby.selection import Selection, SelectionError
 from passerby.sources.feeds import FEEDS, FOOTFALL, LayoutError
 from passerby.sources.inbox import FolderInbox
-from passerby.sources.warehouse import Warehouse
+from passerby.sources.model_files import read_model_files, retyping_report
+from passerby.sources.warehouse import CLEAN_TABLES, Warehouse
 from passerby.streaming.control import wait_for
 from passerby.streaming.ingest import start_ingest
 
@@ -30,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("passerby").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (LayoutError, FileNotFoundError) as error:
+    except (LayoutError, SelectionError, FileNotFoundError) as error:
         raise SystemExit(f"passerby: {error}") from error
 
 
@@ -42,14 +43,15 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         added.set_defaults(command=run)
         for name in positionals:
-            added.add_argument(name, choices=FEEDS if name == "feed" else None)
+            added.add_argument(name, choices={"feed": FEEDS, "table": CLEAN_TABLES}.get(name))
         return added
 
     command(_refresh, "input", "output")
     command(_sites, "input", "output").add_argument("--separator", default=",", help="of sheets given as CSV")
-    command(_clean, "feed", "folder", "output").add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    command(_clean, "feed", "folder", "output").add_argument("--format", choices=("parquet", "csv"))
     command(_merge, "folder", "output")
     command(_watch, "input", "output").add_argument("--poll-every", help="keep running, e.g. '10 minutes'")
+    command(_retype, "table", "folder").add_argument("--save", metavar="PATH", help="write the typed table there")
     command(_list)
 
     report = command(_report, "name", "data")
@@ -104,6 +106,16 @@ def _watch(options: argparse.Namespace) -> None:
     wait_for(start_ingest(Warehouse(spark, options.input), Warehouse(spark, options.output), options.poll_every))
 
 
+def _retype(options: argparse.Namespace) -> None:
+    """Load a folder of monthly Parquet files whose column types disagree, and show the values that don't fit."""
+    spark = _session()
+    if options.save:
+        read_model_files(spark, options.folder, options.table).write.parquet(options.save)
+    unfit = retyping_report(spark, options.folder, options.table).where("unfit_values > 0")
+    for row in unfit.orderBy("source_file", "metric").toLocalIterator():
+        print(f"{row.source_file}: {row.metric}: {row.unfit_values} of {row.row_count} values unfit")
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the reports."""
     for name, report in catalog.by_name().items():

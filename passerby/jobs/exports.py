@@ -1,27 +1,32 @@
 """Jobs that publish one analysis as a table or a map layer."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from passerby.model import Model
 from passerby.operators import clusters, forecast, pages, viewsheds
-from passerby.runtime import materialise
+from passerby.operators.campaigns import PROFILE_WEIGHTS, Campaigns, footfall_cells
+from passerby.runtime import materialise, run_concurrently
 from passerby.sources.feeds import FOOTFALL
 from passerby.sources.warehouse import Warehouse
+from passerby.vocabulary import KPIS
 
 logger = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 15
+_ROW_KEY = ("code", "year", "month", "day", "hour", "radius", "movement_modality", "visitation_modality")
 
 
 def load_audit_table(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace ``footfall_audit`` with the 24 raw columns, and report its size and a few of its rows."""
+    """Replace ``footfall_audit`` with the 24 raw columns, and report its size and its first rows by key."""
     loaded = Observation()
     counted = raw.selectExpr(*FOOTFALL.columns).observe(loaded, F.count("*").alias("rows"))
     table = warehouse.replace("footfall_audit", counted)
-    preview = warehouse.replace("footfall_audit_preview", table.limit(PREVIEW_ROWS))
+    first_rows = table.orderBy(*map(F.asc_nulls_last, _ROW_KEY)).limit(PREVIEW_ROWS)
+    preview = warehouse.replace("footfall_audit_preview", first_rows)
     logger.info("footfall_audit: %d rows loaded", loaded.get["rows"])
     if logger.isEnabledFor(logging.INFO):
         logger.info("Preview:\n%s", "\n".join(str(tuple(row)) for row in preview.collect()))
@@ -39,7 +44,35 @@ def export_pages(model: Model, selections: DataFrame, warehouse: Warehouse) -> D
     """Replace ``report_pages`` with the ten pages of each selection, in one folder per page."""
     sites = model.sites(*pages.SITE_COLUMNS)
     facts = model.footfall(), model.age_profiles(), model.demographics(), model.affinity()
-    return warehouse.replace("report_pages", pages.ReportPages(selections, sites, *facts).all_pages(), ["page"])
+    report = pages.ReportPages(selections, sites, *facts)
+
+    def publish(name: str) -> None:
+        warehouse.replace_folder("report_pages", f"page={name}", report.page(name))
+
+    run_concurrently(warehouse.spark, (partial(publish, name) for name in pages.PAGES))
+    return warehouse.read("report_pages")
+
+
+def export_campaigns(model: Model, campaigns: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Replace the six tables of the post-campaign report, and return them as read back, by section.
+
+    The bookings are resolved once and the footfall is summed once, so the sections agree.
+    """
+    booked = Campaigns(campaigns, model.sites(), reused=True)
+    cells = footfall_cells(model.footfall(), {**KPIS, **PROFILE_WEIGHTS})
+    sections = {
+        "ages": lambda: booked.age_profile(cells, model.age_profiles()),
+        "classes": lambda: booked.class_profile(cells, model.demographics()),
+        "affinity": lambda: booked.category_affinity(model.affinity()),
+        "summary": lambda: booked.delivery(cells),
+        "sites": lambda: booked.site_delivery(cells),
+        "days": lambda: booked.daily_delivery(cells),
+    }
+
+    def publish(section: str) -> DataFrame:
+        return warehouse.replace(f"campaign_{section}", sections[section]())
+
+    return dict(zip(sections, run_concurrently(warehouse.spark, (partial(publish, each) for each in sections))))
 
 
 def export_clusters(model: Model, warehouse: Warehouse, count: int = 5) -> DataFrame:

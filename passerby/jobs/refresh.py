@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passerby.functions.sql import texts
-from passerby.jobs.clean import clean_input
+from passerby.jobs.clean import CLEANED_TABLES, clean_input
 from passerby.jobs.log import Outcome
 from passerby.jobs.sites import publish_sites
 from passerby.operators.dimensions import calendar, lookup_tables
@@ -22,9 +22,7 @@ logger = logging.getLogger(__name__)
 
 JOB_TABLES = {
     "sites": ("sites",),
-    FOOTFALL.name: ("footfall",),
-    DEMOGRAPHICS.name: ("demographics", "age_long", "class_long"),
-    AFFINITY.name: ("affinity",),
+    **CLEANED_TABLES,
     "dimensions": ("calendar", "hours", "movement_groups", "visitations", "metrics"),
 }
 REPORT_COLUMNS = {
@@ -42,8 +40,8 @@ def refresh(spark: SparkSession, input_folder: str, output_folder: str) -> DataF
 
     ``input_folder`` holds the four site sheets and, for each feed, either a folder of CSV files named
     after the feed or its raw table. The sites come first, so that a broken sheet stops the run before
-    any long job; the feeds don't depend on each other and run side by side. Every write replaces
-    its own earlier output, so a stopped run is simply started again.
+    any long job; the feeds don't depend on each other and run side by side. Only new and changed
+    deliveries are cleaned. Every write replaces its own earlier output, so a stopped run is simply started again.
     """
     source, warehouse = Warehouse(spark, input_folder), Warehouse(spark, output_folder)
     _run("sites", partial(publish_sites, source, warehouse))

@@ -11,6 +11,8 @@ from passerby.sources.sheets import read_sheet
 from passerby.sources.tables import SITE_SHEETS
 from passerby.sources.warehouse import Warehouse
 
+PREVIEW_SITES = 100
+
 
 class SiteTableError(RuntimeError):
     """The site table failed a check, and the last published one was left in place."""
@@ -19,8 +21,8 @@ class SiteTableError(RuntimeError):
 def publish_sites(source: Warehouse, warehouse: Warehouse, separator: str = ",") -> DataFrame:
     """Build the site table from the four sheets in ``source``, check it and replace the published CSV.
 
-    Also writes ``invalid_site_ids``, ``sites_missing_labels`` and ``orphan_labels`` for whoever
-    keeps the sheets. Returns the table as read back.
+    Also writes ``invalid_site_ids``, ``sites_missing_labels``, ``orphan_labels`` and a ``sites_preview`` of
+    the first ids for whoever keeps the sheets. Returns the table as read back.
     """
     spark = warehouse.spark
     active, inactive, geo, labels = run_concurrently(
@@ -33,6 +35,7 @@ def publish_sites(source: Warehouse, warehouse: Warehouse, separator: str = ",")
     audit = site_audits.label_audit(table, labels)
     outputs = {
         "sites": table,
+        "sites_preview": table.orderBy("site_id").limit(PREVIEW_SITES),
         "invalid_site_ids": site_audits.invalid_ids(site_audits.sheet_ids(lists, geo, labels)),
         "sites_missing_labels": audit.where("issue = 'missing_label'").select("site_id", "name"),
         "orphan_labels": audit.where("issue = 'orphan_label'").drop("issue"),

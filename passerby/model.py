@@ -55,7 +55,7 @@ class Model:
         No level holds placeholder rows, so they are left in a raw table: finding them would take
         a scan of all 20 data columns, where a report needs about eight.
         """
-        return self._selected(self.selection.narrow_footfall(self._clean("footfall", standardise_footfall)))
+        return self.select_footfall(self._clean("footfall", standardise_footfall))
 
     def site_footfall(self, *site_columns: str) -> DataFrame:
         """``footfall`` with ``known_site`` and the given columns of the site table."""
@@ -63,12 +63,16 @@ class Model:
 
     def clean_footfall(self) -> DataFrame:
         """Exactly the rows of the clean footfall table, for anything that counts or lists rows."""
-        return self._selected(self.selection.narrow_footfall(self._clean("footfall", clean_footfall)))
+        return self.select_footfall(self._clean("footfall", clean_footfall))
+
+    def select_footfall(self, footfall: DataFrame) -> DataFrame:
+        """The selected part of any clean footfall rows."""
+        return self._selected(self.selection.narrow_footfall(footfall))
 
     def demographics(self) -> DataFrame:
         """The clean profiles, with any class columns that stored deliveries have added."""
         if self.tables.has("demographics"):
-            profiles = self.tables.read_checked("demographics")
+            profiles = self.tables.read_retyped("demographics")
         else:
             profiles = clean_demographics(self.tables.read("demographics_raw"))
         return self._selected(self.selection.narrow_monthly(profiles))

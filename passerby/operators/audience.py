@@ -9,13 +9,15 @@ columns until they are summed and only become rows in the small result.
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passerby.functions.cube import DATED, GRAND_TOTAL, HOURLY, KNOWN_SITE, sum_of
-from passerby.functions.sql import quoted, rows_of, text
-from passerby.operators.demographics import AGE_SLICES, FULLY_IDENTIFIED, class_columns
+from passerby.functions.filters import passes
+from passerby.functions.sql import quoted, rows_of, text, texts
+from passerby.operators.demographics import AGE_SLICES, FULLY_IDENTIFIED, AgeSlice, class_columns
 from passerby.operators.kpis import map_points
 from passerby.operators.ranking import with_share
 from passerby.vocabulary import AGE_BRACKETS, ALL, GENDERS, POPULATION, WEIGHTED_IMPRESSIONS
@@ -25,6 +27,32 @@ AUDIENCE = {"audience": POPULATION}
 IMPRESSIONS = {"impressions": WEIGHTED_IMPRESSIONS}
 
 
+class Target(NamedTuple):
+    """A target group: SQL for its arrays of genders and of age brackets. None, null and empty pass everyone."""
+
+    genders: str | None = None
+    age_brackets: str | None = None
+
+    @classmethod
+    def of(cls, genders: Sequence[str], age_brackets: Sequence[str]) -> "Target":
+        return cls(*(f"array({texts(values)})" if values else None for values in (genders, age_brackets)))
+
+    def people(self, bracket: str | None = None, gender: str | None = None) -> str:
+        """SQL adding up the target's ``age_sums``, or those of one bracket or gender; null if it has none of them."""
+        slices = [each for each in AGE_SLICES if bracket in (None, each.bracket) and gender in (None, each.gender)]
+        if not any(self):
+            return " + ".join(f"audience_{each.column}" for each in slices)
+        total = " + ".join(f"IF({self._holds(each)}, audience_{each.column}, 0D)" for each in slices)
+        return f"IF({' OR '.join(map(self._holds, slices))}, {total}, NULL)"
+
+    def _holds(self, part: AgeSlice) -> str:
+        filters = zip(self, (part.gender, part.bracket))
+        return "(" + " AND ".join(passes(values, text(value)) for values, value in filters if values) + ")"
+
+
+EVERYONE = Target()
+
+
 def profile_weights(footfall: DataFrame, by: Sequence[str] = (), measures: Mapping[str, str] = AUDIENCE) -> DataFrame:
     """The grand totals summed per site, month and hour; ``measures`` names the columns to sum."""
     sums = (sum_of(column, name) for name, column in measures.items())
@@ -36,14 +64,24 @@ def audience_weights(footfall: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return profile_weights(footfall.where(f"{DATED} AND {KNOWN_SITE}"), by).where("audience IS NOT NULL")
 
 
+def age_percentages(folded: DataFrame) -> DataFrame:
+    """Per site, month and hour, the 14 age percentages of everyone passing, and the number of ``profiles``."""
+    return _percentages(folded.where(FULLY_IDENTIFIED), [each.column for each in AGE_SLICES])
+
+
+def class_percentages(profiles: DataFrame) -> DataFrame:
+    """Per site, month and hour, the class percentages of everyone passing."""
+    return _percentages(profiles, map(quoted, class_columns(profiles.columns)))
+
+
 def with_ages(weights: DataFrame, folded: DataFrame, how: str = "inner") -> DataFrame:
-    """Add to each weight the 14 age percentages of everyone passing, and the number of ``profiles``."""
-    return _with_percentages(weights, folded.where(FULLY_IDENTIFIED), [each.column for each in AGE_SLICES], how)
+    """Add its ``age_percentages`` to each weight."""
+    return weights.join(age_percentages(folded), PROFILE_GRAIN, how)
 
 
 def with_classes(weights: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add to each weight the class percentages of everyone passing. Weights without a profile go."""
-    return _with_percentages(weights, profiles, map(quoted, class_columns(profiles.columns)), "inner")
+    """Add its ``class_percentages`` to each weight. Weights without a profile go."""
+    return weights.join(class_percentages(profiles), PROFILE_GRAIN)
 
 
 def age_sums(measures: Iterable[str] = AUDIENCE) -> list[Column]:
@@ -55,28 +93,40 @@ def age_sums(measures: Iterable[str] = AUDIENCE) -> list[Column]:
     ]
 
 
-def split_by_age(profiled: DataFrame, by: Sequence[str], measures: Iterable[str] = AUDIENCE) -> DataFrame:
-    """Per group of ``with_ages`` rows, each weight split into 14 rows of ``age_bracket`` and ``gender``."""
+def age_totals() -> list[Column]:
+    """The further sums of columns that ``age_sums`` has already made of the audience."""
+    return [sum_of(f"audience_{each.column}", f"audience_{each.column}") for each in AGE_SLICES]
+
+
+def class_sums(profiled: DataFrame) -> list[Column]:
+    """Aggregates over ``with_classes`` rows: the audience of each segment, under the name of its percentage."""
+    return [F.expr(f"sum({name} * audience) / 100 AS {name}") for name in map(quoted, class_columns(profiled.columns))]
+
+
+def age_rows(totals: DataFrame, by: Sequence[str], measures: Iterable[str] = AUDIENCE) -> DataFrame:
+    """Each row of ``age_sums`` as 14 rows of ``age_bracket`` and ``gender``."""
     slices = (
         (text(each.bracket), text(each.gender), *(f"{measure}_{each.column}" for measure in measures))
         for each in AGE_SLICES
     )
-    totals = profiled.groupBy(*by).agg(*age_sums(measures))
     return totals.select(*by, rows_of(("age_bracket", "gender", *measures), slices))
 
 
+def class_rows(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each row of ``class_sums`` as a row per segment, with its share of its breakdown."""
+    rows = ((text(family), text(name), quoted(name)) for name, family in class_columns(totals.columns).items())
+    audiences = totals.select(*by, rows_of(("breakdown", "segment_column", "audience"), rows))
+    return with_share(audiences.where("audience IS NOT NULL"), "audience", [*by, "breakdown"])
+
+
+def split_by_age(profiled: DataFrame, by: Sequence[str], measures: Iterable[str] = AUDIENCE) -> DataFrame:
+    """Per group of ``with_ages`` rows, each weight split into 14 rows of ``age_bracket`` and ``gender``."""
+    return age_rows(profiled.groupBy(*by).agg(*age_sums(measures)), by, measures)
+
+
 def split_by_class(profiled: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of ``with_classes`` rows, the audience of each segment and its share of its breakdown."""
-    segments = class_columns(profiled.columns)
-    sums = ", ".join(f"sum({quoted(name)} * audience) / 100" for name in segments)
-    rows = ((text(family), text(name), f"people[{index}]") for index, (name, family) in enumerate(segments.items()))
-    audiences = (
-        profiled.groupBy(*by)
-        .agg(F.expr(f"array({sums}) AS people"))
-        .select(*by, rows_of(("breakdown", "segment_column", "audience"), rows))
-        .where("audience IS NOT NULL")
-    )
-    return with_share(audiences, "audience", [*by, "breakdown"])
+    return class_rows(profiled.groupBy(*by).agg(*class_sums(profiled)), by)
 
 
 def age_audience(footfall: DataFrame, folded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -95,48 +145,66 @@ def class_audience(footfall: DataFrame, profiles: DataFrame, by: Sequence[str] =
     return split_by_class(with_classes(audience_weights(footfall, by), profiles), by)
 
 
-def age_gender_matrix(footfall: DataFrame, folded: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The known sites' hourly population beside its split by gender and by age bracket.
-
-    The gender shares are of the whole population, so they fall short of 1 where profiles are missing.
-    """
+def age_gender_matrix(
+    footfall: DataFrame, folded: DataFrame, by: Sequence[str], target: Target = EVERYONE
+) -> DataFrame:
+    """The known sites' hourly population beside its split by gender and by age bracket; see ``matrix_columns``."""
     weights = profile_weights(footfall.where(f"{HOURLY} AND {DATED} AND {KNOWN_SITE}"), by)
     totals = with_ages(weights, folded, "left").groupBy(*by).agg(sum_of("audience", "population"), *age_sums())
-    genders = {label.lower(): _people(gender=gender) for gender, label in GENDERS.items()}
+    return matrix_columns(totals, by, target)
+
+
+def matrix_columns(totals: DataFrame, by: Sequence[str], target: Target) -> DataFrame:
+    """Rows of ``population`` and ``age_sums`` with a column per gender and per age bracket.
+
+    The gender columns obey both of the target's filters. A bracket's column names its own age, so it obeys
+    only the genders. The shares are of the whole population, and fall short of 1 where profiles are missing.
+    """
+    genders = {label.lower(): target.people(gender=gender) for gender, label in GENDERS.items()}
+    any_age = Target(target.genders)
     return totals.selectExpr(
         *by,
         "population",
         *(f"{people} AS {name}" for name, people in genders.items()),
-        *(f"{_people(bracket)} AS {_bracket_column(bracket)}" for bracket in AGE_BRACKETS),
+        *(f"{any_age.people(bracket)} AS {_bracket_column(bracket)}" for bracket in AGE_BRACKETS),
         *(f"try_divide({people}, population) AS {name}_share" for name, people in genders.items()),
     )
 
 
-def site_profile_cards(footfall: DataFrame, folded: DataFrame, sites: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Nine rows per map point with a profile: its name, hourly population, ages and genders."""
+def site_ages(footfall: DataFrame, folded: DataFrame) -> DataFrame:
+    """Per code, its hourly ``population`` and its ``age_sums``."""
+    profiled = with_ages(profile_weights(footfall), folded, "left")
+    return profiled.groupBy("code").agg(sum_of("audience", "population", HOURLY), *age_sums())
+
+
+def site_profile_cards(
+    screens: DataFrame, sites: DataFrame, by: Sequence[str] = (), target: Target = EVERYONE
+) -> DataFrame:
+    """From ``site_ages``, the card of each map point with a profile: its name, hourly population, ages and genders.
+
+    A card has nine rows, less the slices outside the target. Its shares are of the people that it shows.
+    """
     point = ["latitude", "longitude"]
     points = map_points(sites)
     names = points.groupBy(*point).agg(
         F.expr("min(display_name) AS display_name"),
         F.expr("IF(count(*) = 1, min(concat(display_name, ' - ID ', code)), NULL) AS only_site"),
     )
-    figures = ["population", *(f"audience_{each.column}" for each in AGE_SLICES)]
+    slices = {
+        **{("age", bracket): target.people(bracket) for bracket in AGE_BRACKETS},
+        **{("gender", label): target.people(gender=gender) for gender, label in GENDERS.items()},
+    }
+    figures = (sum_of(people, f"slice_{index}") for index, people in enumerate(slices.values()))
     totals = (
-        with_ages(profile_weights(footfall, by), folded, "left")
-        .groupBy(*by, "code")
-        .agg(sum_of("audience", "population", HOURLY), *age_sums())
-        .join(points, "code")
+        screens.join(points, "code")
         .groupBy(*by, *point)
-        .agg(*(sum_of(name, name) for name in figures))
-        .selectExpr("*", f"{_people()} AS everyone")
-        .where("everyone IS NOT NULL")
+        .agg(sum_of("population", "population"), sum_of(target.people(), "everyone"), *figures)
     )
-    slices = [
-        *(("age", bracket, _people(bracket)) for bracket in AGE_BRACKETS),
-        *(("gender", label, _people(gender=gender)) for gender, label in GENDERS.items()),
-    ]
-    rows = ((text(kind), text(label), people, f"try_divide({people}, everyone)") for kind, label, people in slices)
-    return totals.join(names, point).select(
+    rows = (
+        (text(kind), text(label), f"slice_{index}", f"try_divide(slice_{index}, everyone)")
+        for index, (kind, label) in enumerate(slices)
+    )
+    cards = totals.join(names, point).select(
         *by,
         *point,
         "display_name",
@@ -144,22 +212,16 @@ def site_profile_cards(footfall: DataFrame, folded: DataFrame, sites: DataFrame,
         "population",
         rows_of(("breakdown", "slice", "audience", "share"), rows),
     )
+    return cards.where("audience IS NOT NULL")
 
 
-def _with_percentages(weights: DataFrame, profiles: DataFrame, columns: Iterable[str], how: str) -> DataFrame:
+def _percentages(profiles: DataFrame, columns: Iterable[str]) -> DataFrame:
     """A profile delivered in two files counts twice. Adding the copies first keeps each weight one row."""
-    summed = (
+    return (
         profiles.where(f"movement_modality = '{ALL}'")
         .groupBy(*PROFILE_GRAIN)
         .agg(F.expr("count(*) AS profiles"), *(sum_of(name, name) for name in columns))
     )
-    return weights.join(summed, PROFILE_GRAIN, how)
-
-
-def _people(bracket: str | None = None, gender: str | None = None) -> str:
-    """SQL adding up the ``age_sums`` of one bracket, one gender or everyone."""
-    slices = (each for each in AGE_SLICES if bracket in (None, each.bracket) and gender in (None, each.gender))
-    return " + ".join(f"audience_{each.column}" for each in slices)
 
 
 def _bracket_column(bracket: str) -> str:

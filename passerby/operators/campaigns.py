@@ -1,165 +1,224 @@
 """Post-campaign reporting: what each campaign delivered on its own screens, days and hours.
 
-A feed is first summed into cells, at most one per site, day and hour, and each booking is cut into
-the months and hours that it covers. They meet on site, month and hour, so a booking looks at no more
-than a month of cells at a time, and the bookings of a site that is in every campaign are salted.
+Footfall is first summed into cells, one per site, day and hour and one per site, month and hour, and each
+booking is cut into the months and hours that it covers. A month that is booked whole meets its one month cell, and
+only a part month looks at days. Profiles are joined last, to a booking's monthly sums. The bookings of a site that
+is in many campaigns are salted.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passerby.functions.cube import CLOCK_HOUR, DAILY, DATED, GRAND_TOTAL, KNOWN_SITE, kpi_totals, sum_of
+from passerby.functions.cube import CLOCK_HOUR, DATED, DAY_OR_HOUR_ROW, KNOWN_SITE, kpi_totals, sum_of
 from passerby.functions.dates import days_seen, month_start
 from passerby.functions.filters import IN_DATE_RANGE, is_set
 from passerby.operators import audience
 from passerby.operators.affinity import OVERALL_AUDIENCE, RATED
-from passerby.operators.joins import join_lookup
+from passerby.operators.joins import HotKeys, join_lookup
 from passerby.operators.ranking import with_share
+from passerby.operators.reexports import apply_reexports, corrected_site_days
 from passerby.operators.sites import with_sites
-from passerby.runtime import materialise, shuffle_tasks
+from passerby.runtime import deal_out, materialise, run_concurrently
 from passerby.vocabulary import AFFINITY_INDEX, CATEGORY, KPIS, WHOLE_DAY
 
 BY_CAMPAIGN = ["campaign_id"]
+PROFILE_WEIGHTS = {**audience.AUDIENCE, **audience.IMPRESSIONS}
 
 _CELL = ["code", "year_month", "hour"]
+_DAYS = "bit_or(days) AS days"
 
 # The month of rows without a valid date, which only a booking without date bounds covers.
 _NO_MONTH = "''"
 
+# The sections of the report, each with what tells its rows apart, and the figures that they may have.
+_SECTION_ITEMS = {
+    "summary": "basis",
+    "sites": "site_id",
+    "days": "string(date)",
+    "ages": "concat(gender, ' ', age_bracket)",
+    "classes": "segment_column",
+    "affinity": CATEGORY,
+}
+_SECTION_FIGURES = (*KPIS, *PROFILE_WEIGHTS, "share", "avg_index")
 
-def bookings(campaigns: DataFrame, sites: DataFrame) -> DataFrame:
-    """One row per campaign and distinct booked ``code``, with its dates, hours and ``known_site``."""
-    # A campaign turns into hundreds of rows, far more than the size of its input split suggests.
-    spread = campaigns.repartition(shuffle_tasks(campaigns.sparkSession), "campaign_id")
-    booked = spread.selectExpr("* EXCEPT (site_ids)", "explode(array_distinct(site_ids)) AS code")
-    return with_sites(booked.where("code IS NOT NULL"), sites)
-
-
-def delivery(campaigns: DataFrame, footfall: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per campaign, the sites booked, the sites and days measured and the three figures delivered."""
-    booked = bookings(campaigns, sites)
-    per_site_and_per_month = [["campaign_id", "code"], ["campaign_id", "year_month"]]
-    measured = (
-        _delivered(booked, footfall)
-        .groupingSets(per_site_and_per_month, "campaign_id", "code", "year_month")
-        .agg(*kpi_totals(), days_seen("date").alias("days"))
-        .groupBy("campaign_id")
-        .agg(
-            F.expr("count(code) AS measured_sites"),
-            sum_of("bit_count(days)", "measured_days", "code IS NULL"),
-            *kpi_totals("code IS NULL"),
-        )
-    )
-    site_counts = booked.where(KNOWN_SITE).groupBy("campaign_id").agg(F.expr("count(*) AS booked_sites"))
-    return (
-        campaigns.selectExpr("campaign_id", f"IF({is_set('hours')}, 'exposures', 'daily') AS basis")
-        .join(site_counts, "campaign_id", "left")
-        .join(measured, "campaign_id", "left")
-        .fillna(0, ["booked_sites", "measured_sites", "measured_days"])
-    )
-
-
-def site_delivery(campaigns: DataFrame, footfall: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per campaign and booked screen, what it delivered, including the screens that delivered nothing."""
-    booked = bookings(campaigns, sites)
-    measured = (
-        _delivered(booked, footfall)
-        .groupBy("campaign_id", "code", "year_month")
-        .agg(*kpi_totals(), days_seen("date").alias("days"))
-        .groupBy("campaign_id", "code")
-        .agg(sum_of("bit_count(days)", "measured_days"), *kpi_totals())
-    )
-    screens = booked.join(measured, ["campaign_id", "code"], "left").selectExpr(
-        "campaign_id", "code AS site_id", KNOWN_SITE, "coalesce(measured_days, 0) AS measured_days", *KPIS
-    )
-    return with_share(screens, "ots", BY_CAMPAIGN, "ots_share")
 
+def footfall_cells(footfall: DataFrame, measures: Mapping[str, str] = KPIS) -> DataFrame:
+    """The grand totals of ``measures`` per site, hour and day or ``whole_month``, stored after a single scan.
 
-def daily_delivery(campaigns: DataFrame, footfall: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per campaign and measured date, the screens that reported and the three figures delivered."""
-    return (
-        _delivered(bookings(campaigns, sites), footfall.where(DATED))
-        .groupBy("campaign_id", "date")
-        .agg(F.expr("count(DISTINCT code) AS measured_sites"), *kpi_totals())
+    ``days`` has a bit for each day of the month that a cell has rows of.
+    """
+    month = F.expr(f"coalesce(year_month, {_NO_MONTH})")
+    totals = footfall.where(DAY_OR_HOUR_ROW).withColumn("year_month", month)
+    cells = totals.groupingSets([[*_CELL, "date"], _CELL], *_CELL, "date").agg(
+        F.expr("grouping(date) = 1 AS whole_month"),
+        days_seen("date").alias("days"),
+        *(sum_of(column, name) for name, column in measures.items()),
     )
+    return materialise(cells)
+
+
+class Campaigns:
+    """A table of campaigns, resolved into one booking per campaign and distinct code. ``reused`` stores those."""
+
+    def __init__(self, campaigns: DataFrame, sites: DataFrame, reused: bool = False):
+        codes = ("* EXCEPT (site_ids)", "explode(array_distinct(array_compact(site_ids))) AS code")
+        bookings = with_sites(deal_out(campaigns, "campaign_id").selectExpr(*codes), sites)
+        self._campaigns = campaigns
+        self._bookings = materialise(bookings) if reused else bookings
+        self._busy_sites = HotKeys(self._bookings, ["code"])
+
+    def delivery(self, cells: DataFrame) -> DataFrame:
+        """Per campaign, the sites booked, the sites and days measured and the three figures delivered."""
+        per_site_and_per_month = [["campaign_id", "code"], ["campaign_id", "year_month"]]
+        measured = (
+            self._delivered(cells)
+            .groupingSets(per_site_and_per_month, "campaign_id", "code", "year_month")
+            .agg(*kpi_totals(), F.expr(_DAYS))
+            .groupBy("campaign_id")
+            .agg(
+                F.expr("count(code) AS measured_sites"),
+                sum_of("bit_count(days)", "measured_days", "code IS NULL"),
+                *kpi_totals("code IS NULL"),
+            )
+        )
+        site_counts = self._bookings.where(KNOWN_SITE).groupBy("campaign_id").agg(F.expr("count(*) AS booked_sites"))
+        return (
+            self._campaigns.selectExpr("campaign_id", f"IF({is_set('hours')}, 'exposures', 'daily') AS basis")
+            .join(site_counts, "campaign_id", "left")
+            .join(measured, "campaign_id", "left")
+            .fillna(0, ["booked_sites", "measured_sites", "measured_days"])
+        )
 
+    def site_delivery(self, cells: DataFrame) -> DataFrame:
+        """Per campaign and booked screen, what it delivered, including the screens that delivered nothing."""
+        measured = (
+            self._delivered(cells)
+            .groupBy("campaign_id", "code", "year_month")
+            .agg(*kpi_totals(), F.expr(_DAYS))
+            .groupBy("campaign_id", "code")
+            .agg(sum_of("bit_count(days)", "measured_days"), *kpi_totals())
+        )
+        screens = self._bookings.join(measured, ["campaign_id", "code"], "left").selectExpr(
+            "campaign_id", "code AS site_id", KNOWN_SITE, "coalesce(measured_days, 0) AS measured_days", *KPIS
+        )
+        return with_share(screens, "ots", BY_CAMPAIGN, "ots_share")
+
+    def daily_delivery(self, cells: DataFrame) -> DataFrame:
+        """Per campaign and measured date, the screens that reported and the three figures delivered."""
+        slots = self._slots(cells, F.lit([WHOLE_DAY])).drop("whole_month")
+        return (
+            self._join(slots, cells.where(DATED), _CELL)
+            .where(IN_DATE_RANGE)
+            .groupBy("campaign_id", "date")
+            .agg(F.expr("count(DISTINCT code) AS measured_sites"), *kpi_totals())
+        )
 
-def age_profile(campaigns: DataFrame, footfall: DataFrame, folded: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per campaign, its audience and weighted impressions by age bracket and gender."""
-    measures = {**audience.AUDIENCE, **audience.IMPRESSIONS}
-    cells = audience.with_ages(_footfall_cells(footfall.where(DATED), measures), folded)
-    reached = audience.split_by_age(_every_hour(bookings(campaigns, sites), cells, footfall), BY_CAMPAIGN, measures)
-    return with_share(reached, "audience", BY_CAMPAIGN)
-
-
-def class_profile(campaigns: DataFrame, footfall: DataFrame, profiles: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per campaign, its audience by social grade, occupation and industry."""
-    cells = audience.with_classes(_footfall_cells(footfall.where(DATED), audience.AUDIENCE), profiles)
-    return audience.split_by_class(_every_hour(bookings(campaigns, sites), cells, footfall), BY_CAMPAIGN)
-
-
-def category_affinity(campaigns: DataFrame, affinity: DataFrame, sites: DataFrame) -> DataFrame:
-    """Per campaign, its overall audience's mean index by category, each month counting once."""
-    hour_and_day = F.expr(f"explode(IF({CLOCK_HOUR}, array(hour, {WHOLE_DAY}), array({WHOLE_DAY})))")
-    cells = materialise(
-        affinity.where(f"{OVERALL_AUDIENCE} AND {RATED}")
-        .withColumn("hour", hour_and_day)
-        .groupBy(*_CELL, CATEGORY)
-        .agg(F.expr("count(*) AS row_count"), sum_of(AFFINITY_INDEX, "index_sum"))
-    )
-    real_months = cells.select("year_month").distinct().where(month_start("year_month").isNotNull())
-    return (
-        _booked_cells(bookings(campaigns, sites), cells, real_months, F.lit([WHOLE_DAY]))
-        .groupBy("campaign_id", CATEGORY)
-        .agg(sum_of("row_count", "row_count"), F.expr("sum(index_sum) / sum(row_count) AS avg_index"))
-    )
-
+    def age_profile(self, cells: DataFrame, folded: DataFrame) -> DataFrame:
+        """Per campaign, its audience and weighted impressions by age bracket and gender."""
+        profiled = self._join(self._weights(cells, PROFILE_WEIGHTS), audience.age_percentages(folded), _CELL)
+        return with_share(audience.split_by_age(profiled, BY_CAMPAIGN, PROFILE_WEIGHTS), "audience", BY_CAMPAIGN)
+
+    def class_profile(self, cells: DataFrame, profiles: DataFrame) -> DataFrame:
+        """Per campaign, its audience by social grade, occupation and industry."""
+        profiled = self._join(self._weights(cells, audience.AUDIENCE), audience.class_percentages(profiles), _CELL)
+        return audience.split_by_class(profiled, BY_CAMPAIGN)
+
+    def category_affinity(self, affinity: DataFrame) -> DataFrame:
+        """Per campaign, its overall audience's mean index by category, each month counting once."""
+        hour_and_day = F.expr(f"explode(IF({CLOCK_HOUR}, array(hour, {WHOLE_DAY}), array({WHOLE_DAY})))")
+        cells = materialise(
+            affinity.where(f"{OVERALL_AUDIENCE} AND {RATED}")
+            .withColumn("hour", hour_and_day)
+            .groupBy(*_CELL, CATEGORY)
+            .agg(F.expr("count(*) AS row_count"), sum_of(AFFINITY_INDEX, "index_sum"))
+        )
+        slots = self._slots(cells.where(month_start("year_month").isNotNull()), F.lit([WHOLE_DAY]))
+        return (
+            self._join(slots, cells, _CELL)
+            .groupBy("campaign_id", CATEGORY)
+            .agg(sum_of("row_count", "row_count"), F.expr("sum(index_sum) / sum(row_count) AS avg_index"))
+        )
 
-def _footfall_cells(footfall: DataFrame, measures: Mapping[str, str]) -> DataFrame:
-    month = F.expr(f"coalesce(year_month, {_NO_MONTH}) AS year_month")
-    sums = (sum_of(column, name) for name, column in measures.items())
-    return footfall.where(GRAND_TOTAL).groupBy("code", month, "date", "hour").agg(*sums)
+    def touched_by(self, site_days: DataFrame) -> DataFrame:
+        """Per campaign that has booked any of the ``corrected_site_days``, how many are replaced and how many added."""
+        booked = self._join(self._months(site_days), site_days, ["code", "year_month"]).where(IN_DATE_RANGE)
+        return booked.groupBy("campaign_id").agg(
+            F.expr("count_if(replaces) AS replaced_site_days"), F.expr("count_if(NOT replaces) AS added_site_days")
+        )
 
+    def _delivered(self, cells: DataFrame) -> DataFrame:
+        """Day totals for the bookings without hours, and the listed hours' exposures for the others."""
+        return self._booked_cells(cells, F.lit([WHOLE_DAY]))
+
+    def _weights(self, cells: DataFrame, measures: Iterable[str]) -> DataFrame:
+        """Each booking's sums per month and hour. Profiles have no day total, so all day means every hour."""
+        booked = self._booked_cells(cells, _listed(cells.where("whole_month").select("hour")))
+        return booked.groupBy(*BY_CAMPAIGN, *_CELL).agg(*(sum_of(name, name) for name in measures))
+
+    def _booked_cells(self, cells: DataFrame, all_day: Column) -> DataFrame:
+        slots = self._slots(cells.where("whole_month"), all_day)
+        return self._join(slots, cells, [*_CELL, "whole_month"]).where(f"whole_month OR {IN_DATE_RANGE}")
+
+    def _months(self, measured: DataFrame) -> DataFrame:
+        """Known sites' bookings by month. Only ``measured`` months are tried, so an open-ended booking stays small."""
+        month = F.struct("year_month", month_start("year_month").alias("first_day")).alias("month")
+        overlaps = """m -> (date_from IS NULL OR date_from <= last_day(m.first_day))
+            AND (date_to IS NULL OR greatest(date_from, m.first_day) < date_to)"""
+        whole = "(date_from IS NULL OR date_from <= first_day) AND (date_to IS NULL OR last_day(first_day) < date_to)"
+        return (
+            self._bookings.where(KNOWN_SITE)
+            .withColumn("_months", _listed(measured.select("year_month").distinct().select(month)))
+            .selectExpr("campaign_id", "code", "date_from", "date_to", "hours", f"inline(filter(_months, {overlaps}))")
+            .withColumn("whole_month", F.expr(whole))
+        )
 
-def _footfall_months(footfall: DataFrame) -> DataFrame:
-    dates = footfall.select("date").distinct()
-    return dates.selectExpr(f"coalesce(date_format(date, 'yyyy-MM'), {_NO_MONTH}) AS year_month")
+    def _slots(self, measured: DataFrame, all_day: Column) -> DataFrame:
+        """The booked months by ``hour``. ``all_day`` lists the hours that stand for a campaign without any."""
+        hours = f"explode(IF({is_set('hours')}, array_intersect(hours, sequence(0, 23)), _all_day)) AS hour"
+        return self._months(measured).withColumn("_all_day", all_day).selectExpr("* EXCEPT (hours, _all_day)", hours)
 
+    def _join(self, booked: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
+        return join_lookup(booked, lookup, on, "inner", BY_CAMPAIGN, self._busy_sites)
 
-def _delivered(booked: DataFrame, footfall: DataFrame) -> DataFrame:
-    """Day totals for the bookings without hours, and the listed hours' exposures for the others."""
-    cells = _footfall_cells(footfall.where(f"{DAILY} OR {CLOCK_HOUR}"), KPIS)
-    return _booked_cells(booked, cells, _footfall_months(footfall), F.lit([WHOLE_DAY])).where(IN_DATE_RANGE)
 
+def section_rows(sections: Mapping[str, DataFrame]) -> DataFrame:
+    """The tables of the report in one shape: ``section``, ``item`` and every figure, null where a table has none."""
 
-def _every_hour(booked: DataFrame, cells: DataFrame, footfall: DataFrame) -> DataFrame:
-    """The cells of each booking's days, hour by hour, since profiles have no day total."""
-    all_day = _listed(footfall.select("hour"))
-    return _booked_cells(booked, cells, _footfall_months(footfall), all_day).where(IN_DATE_RANGE)
+    def rows(section: str, table: DataFrame) -> DataFrame:
+        table = table.withColumnRenamed("ots_share", "share")
+        figures = (name if name in table.columns else f"double(NULL) AS {name}" for name in _SECTION_FIGURES)
+        return table.selectExpr(
+            "campaign_id", f"'{section}' AS section", f"{_SECTION_ITEMS[section]} AS item", *figures
+        )
 
+    return reduce(DataFrame.union, (rows(*section) for section in sections.items()))
 
-def _booked_cells(booked: DataFrame, cells: DataFrame, measured: DataFrame, all_day: Column) -> DataFrame:
-    """Join known sites' bookings to the cells of their months and hours.
 
-    Only the ``measured`` months are tried, so an open-ended booking stays small. ``all_day`` lists
-    the hours that stand for a campaign without any.
-    """
-    month = F.struct("year_month", month_start("year_month").alias("first_day")).alias("month")
-    overlaps = """m -> (date_from IS NULL OR date_from <= last_day(m.first_day))
-        AND (date_to IS NULL OR greatest(date_from, m.first_day) < date_to)"""
-    hours = f"IF({is_set('hours')}, array_intersect(hours, sequence(0, 23)), _all_day)"
-    booking = ("campaign_id", "code", "date_from", "date_to")
-    slots = (
-        booked.where(KNOWN_SITE)
-        .withColumns({"_months": _listed(measured.select(month)), "_all_day": all_day})
-        .selectExpr(*booking, f"{hours} AS hours", f"explode(filter(_months, {overlaps}).year_month) AS year_month")
-        .selectExpr(*booking, "year_month", "explode(hours) AS hour")
+def restatement(campaigns: DataFrame, sites: DataFrame, stored: DataFrame, reexports: DataFrame) -> DataFrame:
+    """Per campaign that has booked a re-exported site-day, its delivery before and after the re-exports are applied."""
+    touched, before, after = run_concurrently(
+        campaigns.sparkSession,
+        (
+            lambda: Campaigns(campaigns, sites).touched_by(materialise(corrected_site_days(stored, reexports))),
+            partial(footfall_cells, stored),
+            lambda: footfall_cells(apply_reexports(stored, reexports)),
+        ),
+    )
+    affected = materialise(campaigns.join(touched, "campaign_id"))
+    booked = Campaigns(affected, sites)
+    restated = booked.delivery(before).alias("before").join(booked.delivery(after).alias("after"), "campaign_id")
+    return restated.join(affected, "campaign_id").selectExpr(
+        "campaign_id",
+        "before.basis",
+        "replaced_site_days",
+        "added_site_days",
+        *(f"{side}.{kpi} AS {kpi}_{side}" for kpi in KPIS for side in ("before", "after")),
     )
-    return join_lookup(slots, cells, _CELL, "inner", BY_CAMPAIGN)
 
 
 def _listed(values: DataFrame) -> Column:
     """The distinct months or hours of a column as one array, computed when the plan runs."""
-    return values.distinct().agg(F.collect_list(values.columns[0])).scalar()
+    return values.agg(F.collect_set(values.columns[0])).scalar()

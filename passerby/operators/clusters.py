@@ -42,6 +42,7 @@ def cluster_sites(vectors: DataFrame, clusters: int = 5) -> DataFrame:
     """``site_vectors`` with each site's k-means ``cluster`` and its ``distance`` from that cluster's mean.
 
     No cluster is empty; there are fewer than asked for only if there are fewer distinct vectors.
+    Centres that don't settle raise an error, since the distances would not be to the clusters' means.
     """
     vectors = materialise(vectors)
     distinct = sorted(row.shares for row in vectors.select("shares").distinct().take(clusters + 1))
@@ -86,7 +87,7 @@ def _settle(vectors: DataFrame, centres: Centres, clusters: int) -> Centres:
         elif len(moved) == len(centres) and max(map(math.dist, moved, centres)) < 10**-SHARE_DECIMALS:
             return centres
         centres = moved
-    return centres
+    raise RuntimeError(f"The audience clusters did not settle within {MAX_ITERATIONS} further iterations.")
 
 
 def _mean() -> Column:

@@ -5,7 +5,7 @@ An unusual ratio points to a screen that is badly placed, or whose angle or size
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passerby.functions.bands import RATIO_CUTS, ratio_band
@@ -36,8 +36,17 @@ def exposure_scatter(
     footfall: DataFrame, by: Sequence[str] = (), cuts: tuple[float, float, float] = RATIO_CUTS
 ) -> DataFrame:
     """People at screen against impressions per known site and band. Each day is banded on its own."""
-    days = footfall.where(f"{PAS} <> 0 AND {OTS} <> 0")
-    points = daily_kpis(days, [*by, "code", ratio_band(cuts).alias("ratio_band")])
+    return scatter_points(footfall.withColumn("ratio_band", scatter_band(cuts)), by)
+
+
+def scatter_band(cuts: tuple[float, float, float] = RATIO_CUTS) -> Column:
+    """The band of a day row that the scatter chart shows, which takes people and impressions; else null."""
+    return F.when(F.expr(f"{DAY_ROW} AND {PAS} <> 0 AND {OTS} <> 0"), ratio_band(cuts))
+
+
+def scatter_points(banded: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The chart's points from rows, or sums of rows, that have their ``scatter_band`` as ``ratio_band``."""
+    points = daily_kpis(banded.where("ratio_band IS NOT NULL"), [*by, "code", "ratio_band"])
     return points.where("pas > 0 AND ots > 0").drop("population")
 
 

@@ -35,8 +35,8 @@ def standardise_footfall(raw: DataFrame) -> DataFrame:
         "visitation_modality": title_case("visitation_modality", VISITATIONS),
         "is_grand_total": both_all("movement_modality", "visitation_modality"),
     }
-    present = {*derived, *raw.columns}
-    columns = {name: kind for name, kind in TABLES["footfall"].columns.items() if name in present}
+    types = dict(raw.dtypes)
+    columns = {name: types.get(name) for name in TABLES["footfall"].columns if name in types or name in derived}
     return raw.withColumns(derived).selectExpr(*without_nan(columns))
 
 

@@ -18,6 +18,11 @@ from passerby.vocabulary import KPIS, POPULATION, QA_METRICS
 TREND_METRICS = tuple(metric for metric in QA_METRICS if "signals" not in metric)
 
 
+def with_mean_dwell(sums: DataFrame) -> DataFrame:
+    """Rows that hold a group's summed ``dwell_time`` and ``dwell_rows``, with the mean that the QA figures expect."""
+    return sums.withColumn("dwell_time", F.try_divide("dwell_time", "dwell_rows"))
+
+
 def _level(metric: str, where: str) -> str:
     """Dwell time is a duration, so it is averaged. Every other metric is summed."""
     return f"CAST({aggregate('avg' if metric == 'dwell_time' else 'sum', metric, where)} AS DOUBLE)"

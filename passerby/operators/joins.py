@@ -2,11 +2,12 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passerby.runtime import estimated_bytes, shuffle_tasks
+from passerby.runtime import estimated_bytes, is_computed, materialise, shuffle_tasks
 
 BROADCAST_BYTES = 10 << 20
 
@@ -16,8 +17,35 @@ def can_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= BROADCAST_BYTES
 
 
+class HotKeys:
+    """The keys that hold more than one task's share of ``rows``, measured once and only if a join asks."""
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        self._rows, self._on = rows, on
+
+    @cached_property
+    def salts(self) -> Column:
+        """How many salts a row's key gets: 1, or the next power of two above the tasks that it fills.
+
+        Finding out takes one pass over the key columns. Only the hot keys are collected, and there
+        can't be more of them than tasks.
+        """
+        key = F.xxhash64(*(F.col(name).try_cast(self._rows.schema[name].dataType) for name in self._on))
+        counts = self._rows.groupBy(key.alias("key")).count()
+        tasks = F.ceil(F.col("count") * shuffle_tasks(self._rows.sparkSession) / counts.agg(F.sum("count")).scalar())
+        hot_keys = defaultdict(list)
+        for hot_key, filled in counts.select("key", tasks.alias("tasks")).where("tasks > 1").collect():
+            hot_keys[1 << filled.bit_length()].append(hot_key)
+        return F.coalesce(*(F.when(key.isin(keys), salts) for salts, keys in hot_keys.items()), F.lit(1))
+
+
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread: Sequence[Column | str]
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread: Sequence[Column | str],
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that never sends all facts of a hot key to one task.
 
@@ -25,27 +53,21 @@ def join_lookup(
     Otherwise both are shuffled, and a key with more than one task's share of the facts is salted:
     its facts are dealt over as many tasks as they fill, and its lookup rows are copied to each.
     The salt is a hash of the ``spread`` columns, so a retried task sends each row the same way.
+
+    Nothing is computed twice. A computed lookup that seems large is stored, which shows its true size.
+    The ``hot`` keys, on all or some of the join's columns, may come from a table that the facts grow
+    out of; otherwise they are counted in the facts, which are stored first if they are computed.
     """
+    if not can_broadcast(lookup) and is_computed(lookup):
+        lookup = materialise(lookup)
     if can_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
 
-    salts = _salts_per_key(facts, on)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread), salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    # Without the hint Spark may broadcast facts that it takes to be small, such as exploded lists.
+    if hot is None:
+        facts = materialise(facts) if is_computed(facts) else facts
+        hot = HotKeys(facts, on)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread), hot.salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts - 1)))
+    # The lookup is known to be large. Without the hint Spark may broadcast facts that it takes to be
+    # small, such as exploded lists.
     return salted.hint("merge").join(copies, [*on, "_salt"], how).drop("_salt")
-
-
-def _salts_per_key(facts: DataFrame, on: Sequence[str]) -> Column:
-    """How many salts a row's key gets: 1, or the next power of two above the tasks that it fills.
-
-    Finding out takes one pass over the key columns. Only the hot keys are collected, and there
-    can't be more of them than tasks.
-    """
-    key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
-    counts = facts.groupBy(key.alias("key")).count()
-    tasks = F.ceil(F.col("count") * shuffle_tasks(facts.sparkSession) / counts.agg(F.sum("count")).scalar())
-    hot_keys = defaultdict(list)
-    for hot_key, filled in counts.select("key", tasks.alias("tasks")).where("tasks > 1").collect():
-        hot_keys[1 << filled.bit_length()].append(hot_key)
-    return F.coalesce(*(F.when(key.isin(keys), salts) for salts, keys in hot_keys.items()), F.lit(1))

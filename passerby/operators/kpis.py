@@ -49,10 +49,10 @@ def headline(footfall: DataFrame) -> DataFrame:
     return days.groupBy("year_month").agg(*kpi_sums(KNOWN_SITE), *kpi_sums(names="{}_all"))
 
 
-def site_months(footfall: DataFrame) -> DataFrame:
-    """Per code and month, the figures with the number and last date of their day rows. Also runs on a stream."""
+def site_months(footfall: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per code and month, the figures with the number and last date of their day rows."""
     days = footfall.where(f"{DAY_ROW} AND {DATED} AND code IS NOT NULL")
-    return days.groupBy("code", "year_month").agg(
+    return days.groupBy("code", "year_month", *by).agg(
         *kpi_sums(), F.expr("count(*) AS day_rows"), F.expr("max(date) AS last_date")
     )
 

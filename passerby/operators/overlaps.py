@@ -1,14 +1,19 @@
 """Screens whose viewing circles overlap, and whose audiences therefore count the same people."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from passerby.functions.cube import sum_of
 from passerby.functions.geometry import METRES_PER_DEGREE, ground_distance
+from passerby.functions.sql import rows_of
 from passerby.operators.components import connected_components
 from passerby.operators.joins import join_lookup
 from passerby.operators.viewsheds import CIRCLE, site_circles
-from passerby.runtime import materialise, use_all_cores
+from passerby.runtime import deal_out, materialise
+
+logger = logging.getLogger(__name__)
 
 _CELL = ["size_class", "cell_row", "cell_column"]
 
@@ -17,7 +22,7 @@ _CELL = ["size_class", "cell_row", "cell_column"]
 _CELL_DEGREES = f"(2.02D * pow(2, size_class) / {METRES_PER_DEGREE})"
 
 # Larger coordinates, such as infinite ones, have no grid cell.
-_MAX_DEGREES = 1e9
+_ON_THE_GRID = "greatest(abs(lat), abs(lon)) < 1e9"
 
 
 def overlap_groups(sites: DataFrame) -> DataFrame:
@@ -25,18 +30,25 @@ def overlap_groups(sites: DataFrame) -> DataFrame:
 
     Sites with the same circle are handled as one. Circles are only compared with blocks of nearby
     circles, and a block that lies wholly within reach is counted without looking at its members,
-    so a crowded square does not produce all its pairs.
+    so a crowded square does not produce all its pairs. A site whose coordinates are no position at all,
+    at a billion degrees or more, overlaps nothing and is warned about.
     """
-    viewsheds = materialise(site_circles(sites))
+    junk = Observation()
+    unplaced = (
+        F.expr(f"{figure}(site_id) FILTER (WHERE NOT {_ON_THE_GRID}) AS {figure}") for figure in ("count", "min")
+    )
+    viewsheds = materialise(site_circles(sites).observe(junk, *unplaced))
+    if junk.get["count"]:
+        logger.warning("%(count)d sites, the first being %(min)s, have coordinates that are no position.", junk.get)
     circles = materialise(_circles_in_blocks(viewsheds))
-    hits = materialise(_hits(circles))
+    tallies = materialise(_tallies(_hits(circles)))
 
-    groups = connected_components(hits.selectExpr("block AS node", "other_block AS other"))
+    groups = connected_components(tallies.where("other IS NOT NULL").select("node", "other"))
     members = circles.join(groups.withColumnRenamed("node", "block"), "block", "left")
     members = members.withColumn("component", F.coalesce("component", "block"))
     sizes = members.groupBy("component").agg(F.expr("min(circle) AS group_id"), sum_of("sites", "group_size"))
 
-    reach = _reach(hits)
+    reach = tallies.where("other IS NULL").select("node", "reach")
     described = (
         join_lookup(members, materialise(sizes), ["component"], "inner", ["circle"])
         .join(reach.toDF("circle", "own_reach"), "circle", "left")
@@ -70,7 +82,7 @@ def _circles_in_blocks(viewsheds: DataFrame) -> DataFrame:
     radius overlaps none of its own kind and is a block to itself.
     """
     circles = (
-        viewsheds.where(f"greatest(abs(lat), abs(lon)) < {_MAX_DEGREES}")
+        viewsheds.where(_ON_THE_GRID)
         .groupBy(*CIRCLE)
         .agg(F.expr("min(site_id) AS circle"), F.expr("count(*) AS sites"))
         .selectExpr("*", "ceil(log2(greatest(radius, 1))) AS size_class")
@@ -89,7 +101,7 @@ def _blocks_nearby(circles: DataFrame) -> DataFrame:
     blocks = circles.groupBy(*_CELL, F.col("block").alias("other_block")).agg(*bounds, sum_of("sites", "block_sites"))
     classes = circles.select("size_class").distinct().agg(F.collect_list("size_class")).scalar()
     probes = (
-        use_all_cores(circles)
+        deal_out(circles, "circle")
         .selectExpr(*CIRCLE, "circle", "sites", "block", "size_class AS own_class")
         .withColumn("classes", classes)
         .selectExpr("*", "explode(classes) AS size_class")
@@ -131,7 +143,16 @@ def _hits(circles: DataFrame) -> DataFrame:
     )
 
 
-def _reach(hits: DataFrame) -> DataFrame:
-    """Per circle or block, the sites that overlap it. A larger class learns of a hit from the smaller."""
-    seen = hits.select("circle", "target_sites").union(hits.where("one_sided").select("target", "sites"))
-    return seen.groupBy("circle").agg(F.sum("target_sites"))
+def _tallies(hits: DataFrame) -> DataFrame:
+    """All that is kept of the hits, summed in the tasks that find them.
+
+    A row with an ``other`` links two blocks. A row without gives the sites that overlap a circle or block as
+    its ``reach``; a larger class learns of a hit from the smaller.
+    """
+    rows = (
+        ("block", "other_block", "0L"),
+        ("circle", "NULL", "target_sites"),
+        ("IF(one_sided, target, NULL)", "NULL", "sites"),
+    )
+    tallied = hits.select(rows_of(("node", "other", "reach"), rows)).where("node IS NOT NULL")
+    return tallied.groupBy("node", "other").agg(sum_of("reach", "reach"))

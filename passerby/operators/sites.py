@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from passerby.functions.sql import number
 from passerby.functions.text import site_key, yes_no_flag
 from passerby.operators.joins import can_broadcast, join_lookup
+from passerby.runtime import has_step
 from passerby.sources.tables import GEO_COLUMNS, SITE_COLUMNS
 
 TYPED_FLAGS = ("programmatic", "on_trade", "alcohol_approved", "brand_approved")
@@ -81,7 +82,8 @@ def with_sites(facts: DataFrame, sites: DataFrame) -> DataFrame:
 
 def with_known_site(facts: DataFrame, site_ids: DataFrame) -> DataFrame:
     """Add just ``known_site``. The ids may repeat, which spares a small list the shuffle to make them unique."""
-    if not can_broadcast(site_ids):
+    # Spark fails to plan a correlated EXISTS over a union.
+    if not can_broadcast(site_ids) or has_step(facts, "Union"):
         return with_sites(facts, site_ids.distinct())
     listed = F.broadcast(site_ids).where(F.col("site_id") == F.col("code").outer())
     return facts.withColumn("known_site", listed.exists())

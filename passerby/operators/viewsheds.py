@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passerby.functions.geometry import circle_ring
-from passerby.runtime import use_all_cores
+from passerby.runtime import deal_out
 
 SITE_COLUMNS = ("latitude_geo", "longitude_geo", "viewing_radius_geo")
 CIRCLE = ["lat", "lon", "radius"]
@@ -25,7 +25,7 @@ def site_circles(sites: DataFrame) -> DataFrame:
 
 def features(sites: DataFrame) -> DataFrame:
     """Each located site's viewing circle, as a ring of points and as the text of a GeoJSON feature."""
-    rings = use_all_cores(site_circles(sites)).select(
+    rings = deal_out(site_circles(sites), "site_id").select(
         "site_id",
         F.col("radius").alias("radius_m"),
         F.lit("viewing_radius").alias("radius_source"),

@@ -6,10 +6,16 @@ in a ``filters_dir`` of their own. By default they are read from ``data_dir``.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from passerby.jobs.exports import export_pages
+from passerby.functions.cube import DATED
+from passerby.jobs.exports import export_campaigns, export_pages
+from passerby.jobs.reexports import reexport_rows
 from passerby.model import Model
-from passerby.operators import audience, campaigns, saved_selections
+from passerby.operators import campaigns, saved_selections
+from passerby.operators.audience import AUDIENCE
+from passerby.operators.campaigns import PROFILE_WEIGHTS, Campaigns, footfall_cells
 from passerby.operators.saved_selections import SavedSelections
+from passerby.sources.feeds import FOOTFALL
+from passerby.sources.inbox import open_inbox
 from passerby.sources.warehouse import Warehouse
 
 
@@ -22,6 +28,11 @@ def _open_selections(spark: SparkSession, data_dir: str, filters_dir: str | None
     return model, SavedSelections(selections, model.sites(*saved_selections.SITE_COLUMNS))
 
 
+def _open_campaigns(spark: SparkSession, data_dir: str, filters_dir: str | None) -> tuple[Model, Campaigns]:
+    model, table = _open(spark, data_dir, filters_dir, "campaigns")
+    return model, Campaigns(table, model.sites())
+
+
 def pre_campaign_report(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Every saved selection's headline audience and report header."""
     model, saved = _open_selections(spark, data_dir, filters_dir)
@@ -31,19 +42,25 @@ def pre_campaign_report(spark: SparkSession, data_dir: str, filters_dir: str | N
 def top_sites_by_audience(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """For every saved selection, the twenty screens that best reach its target group."""
     model, saved = _open_selections(spark, data_dir, filters_dir)
-    return saved.best_sites(saved.footfall(model.footfall()), model.age_profiles())
+    return saved_selections.best_sites(saved.ages(model.footfall(), model.age_profiles(), ["code"]))
 
 
 def selection_age_profile(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
-    """Every saved selection's audience by age bracket and gender, on its own sites, days and hours."""
+    """Every saved selection's target group by age bracket and gender, on its own sites, days and hours."""
+    model, saved = _open_selections(spark, data_dir, filters_dir)
+    return saved.age_profile(model.footfall(), model.age_profiles())
+
+
+def selection_demographics_matrix(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
+    """For every saved selection and hour: the population, its target's genders and the seven age brackets."""
     model, saved = _open_selections(spark, data_dir, filters_dir)
-    return audience.age_audience(saved.footfall(model.footfall()), model.age_profiles(), ["selection_id"])
+    return saved.demographics_matrix(model.footfall(), model.age_profiles())
 
 
 def selection_class_profile(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Every saved selection's audience by social grade, occupation and industry."""
     model, saved = _open_selections(spark, data_dir, filters_dir)
-    return saved_selections.class_profile(saved.footfall(model.footfall()), model.demographics())
+    return saved.class_profile(model.footfall(), model.demographics())
 
 
 def selection_segment_mix(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
@@ -68,35 +85,51 @@ def report_page_export(
 
 def post_campaign_report(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """The audience and impressions that every campaign delivered on its screens, dates and hours."""
-    model, booked = _open(spark, data_dir, filters_dir, "campaigns")
-    return campaigns.delivery(booked, model.footfall(), model.sites())
+    model, booked = _open_campaigns(spark, data_dir, filters_dir)
+    return booked.delivery(footfall_cells(model.footfall()))
 
 
 def campaign_site_delivery(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Every campaign's delivery by booked screen, including the screens that delivered nothing."""
-    model, booked = _open(spark, data_dir, filters_dir, "campaigns")
-    return campaigns.site_delivery(booked, model.footfall(), model.sites())
+    model, booked = _open_campaigns(spark, data_dir, filters_dir)
+    return booked.site_delivery(footfall_cells(model.footfall()))
 
 
 def campaign_daily_delivery(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Every campaign's delivery day by day, for the trend chart of its report."""
-    model, booked = _open(spark, data_dir, filters_dir, "campaigns")
-    return campaigns.daily_delivery(booked, model.footfall(), model.sites())
+    model, booked = _open_campaigns(spark, data_dir, filters_dir)
+    return booked.daily_delivery(footfall_cells(model.footfall()))
 
 
 def campaign_demographics(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Whom every campaign reached, by age bracket and gender."""
-    model, booked = _open(spark, data_dir, filters_dir, "campaigns")
-    return campaigns.age_profile(booked, model.footfall(), model.age_profiles(), model.sites())
+    model, booked = _open_campaigns(spark, data_dir, filters_dir)
+    return booked.age_profile(footfall_cells(model.footfall().where(DATED), PROFILE_WEIGHTS), model.age_profiles())
 
 
 def campaign_class_profile(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Whom every campaign reached, by social grade, occupation and industry."""
-    model, booked = _open(spark, data_dir, filters_dir, "campaigns")
-    return campaigns.class_profile(booked, model.footfall(), model.demographics(), model.sites())
+    model, booked = _open_campaigns(spark, data_dir, filters_dir)
+    return booked.class_profile(footfall_cells(model.footfall().where(DATED), AUDIENCE), model.demographics())
 
 
 def campaign_affinity(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """The brand affinity of every campaign's audience, in the months and hours that it ran."""
-    model, booked = _open(spark, data_dir, filters_dir, "campaigns")
-    return campaigns.category_affinity(booked, model.affinity(), model.sites())
+    model, booked = _open_campaigns(spark, data_dir, filters_dir)
+    return booked.category_affinity(model.affinity())
+
+
+def post_campaign_export(
+    spark: SparkSession, data_dir: str, filters_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Publish all six sections of every campaign's report, and list the rows that were written."""
+    model, table = _open(spark, data_dir, filters_dir, "campaigns")
+    return campaigns.section_rows(export_campaigns(model, table, Warehouse.at_or_scratch(spark, output_dir)))
+
+
+def campaign_restatement(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
+    """The campaigns that the waiting footfall re-exports touch, with their figures before and after a merge."""
+    model, table = _open(spark, data_dir, filters_dir, "campaigns")
+    inbox = open_inbox(spark, data_dir)
+    reexports = reexport_rows(inbox, [each for each in inbox.deliveries(FOOTFALL) if not each.missing])
+    return campaigns.restatement(table, model.sites(), model.footfall(), reexports)

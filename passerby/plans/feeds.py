@@ -8,9 +8,10 @@ from passerby.jobs.refresh import refresh
 from passerby.model import Model
 from passerby.operators import csv_rows, deliveries, demographics, dimensions, footfall
 from passerby.operators.reexports import site_day_sources
-from passerby.selection import EVERYTHING, Selection
+from passerby.selection import EVERYTHING, ON_AGES, ON_CLASSES, ON_FOOTFALL, ON_PROFILES, Selection
 from passerby.sources.feeds import AFFINITY, DEMOGRAPHICS, FOOTFALL, Feed
 from passerby.sources.inbox import open_inbox
+from passerby.sources.tables import TABLES
 from passerby.sources.warehouse import Warehouse
 from passerby.streaming.control import wait_for
 from passerby.streaming.site_months import read_site_months, start_site_months
@@ -75,12 +76,14 @@ def clean_affinity(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def age_long(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each profile's 68 age percentages folded into seven marketing brackets by gender."""
-    return selection.narrow_ages(demographics.age_long(Model(spark, data_dir, selection).age_profiles()))
+    model = Model(spark, data_dir, selection.within(ON_PROFILES, ON_AGES))
+    return selection.narrow_ages(demographics.age_long(model.age_profiles()))
 
 
 def class_long(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each profile's social grade, occupation and industry percentages as labelled rows."""
-    return selection.narrow_classes(demographics.class_long(Model(spark, data_dir, selection).demographics()))
+    model = Model(spark, data_dir, selection.within(ON_PROFILES, ON_CLASSES))
+    return selection.narrow_classes(demographics.class_long(model.demographics()))
 
 
 def calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +91,16 @@ def calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.calendar(Model(spark, data_dir).footfall())
 
 
-def footfall_model_table(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
-    """The clean footfall of all months with site validity, movement labels and exposure bands."""
-    model = Model(spark, data_dir, selection)
-    return footfall.model_table(model.with_sites(model.clean_footfall()))
+def footfall_model_table(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, output_dir: str | None = None
+) -> DataFrame:
+    """Load the clean footfall folder, written first if absent, with site validity, labels and exposure bands."""
+    model = Model(spark, data_dir, selection.within(ON_FOOTFALL))
+    stored = model.tables
+    if not stored.has("footfall"):
+        stored = Warehouse.at_or_scratch(spark, output_dir)
+        stored.replace("footfall", Model(spark, data_dir).clean_footfall(), TABLES["footfall"].partitions)
+    return footfall.model_table(model.with_sites(model.select_footfall(stored.read_retyped("footfall"))))
 
 
 def merge_footfall_reexports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

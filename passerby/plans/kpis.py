@@ -7,88 +7,92 @@ from pyspark.sql import DataFrame, SparkSession
 from passerby.jobs.exports import export_forecast
 from passerby.model import Model
 from passerby.operators import kpis, segments
-from passerby.selection import EVERYTHING, Selection
+from passerby.selection import EVERYTHING, ON_FOOTFALL, Selection
 from passerby.sources.warehouse import Warehouse
 
 
+def _model(spark: SparkSession, data_dir: str, selection: Selection) -> Model:
+    return Model(spark, data_dir, selection.within(ON_FOOTFALL))
+
+
 def headline_kpis(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The three published figures per month, for known sites and for everything delivered."""
-    return kpis.headline(Model(spark, data_dir, selection).site_footfall())
+    return kpis.headline(_model(spark, data_dir, selection).site_footfall())
 
 
 def screen_counts(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Per month, the screens that sent any footfall and those that sent day totals."""
-    return kpis.screen_counts(Model(spark, data_dir, selection).site_footfall())
+    return kpis.screen_counts(_model(spark, data_dir, selection).site_footfall())
 
 
 def hourly_kpis(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """How exposures spread over the hours of the day in each month."""
-    return kpis.by_hour_of_day(Model(spark, data_dir, selection).site_footfall())
+    return kpis.by_hour_of_day(_model(spark, data_dir, selection).site_footfall())
 
 
 def kpis_by_segment(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The three daily figures per month for each travel mode and visitor type."""
-    return segments.segment_kpis(Model(spark, data_dir, selection).footfall())
+    return segments.segment_kpis(_model(spark, data_dir, selection).footfall())
 
 
 def movement_mix(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each travel mode's share of the hourly population."""
-    return segments.movement_mix(Model(spark, data_dir, selection).footfall())
+    return segments.movement_mix(_model(spark, data_dir, selection).footfall())
 
 
 def visitation_mix(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each screen's mix of residents, workers and transient visitors."""
-    return segments.visitation_mix(Model(spark, data_dir, selection).footfall().where("code IS NOT NULL"), ["code"])
+    return segments.visitation_mix(_model(spark, data_dir, selection).footfall().where("code IS NOT NULL"), ["code"])
 
 
 def average_daily_kpis(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each network's audience on an average day, from the day totals and from the summed hours."""
-    return kpis.average_day(Model(spark, data_dir, selection).site_footfall("network"), ["network"])
+    return kpis.average_day(_model(spark, data_dir, selection).site_footfall("network"), ["network"])
 
 
 def daily_trend(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The audience per date, as audited from day totals and as charted from hours."""
-    return kpis.daily_trend(Model(spark, data_dir, selection).site_footfall())
+    return kpis.daily_trend(_model(spark, data_dir, selection).site_footfall())
 
 
 def daypart_exposures(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, hours: Sequence[int] = ()
 ) -> DataFrame:
     """Each screen's monthly exposures in the given or selected hours, by default 7:00 to 9:59."""
-    footfall = Model(spark, data_dir, selection).footfall()
+    footfall = _model(spark, data_dir, selection).footfall()
     return kpis.daypart_exposures(footfall, hours or selection.hours or kpis.MORNING_HOURS)
 
 
 def top_sites_by_ots(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The ten screens that delivered the most impressions in each month."""
-    return kpis.top_sites_by_ots(Model(spark, data_dir, selection).footfall())
+    return kpis.top_sites_by_ots(_model(spark, data_dir, selection).footfall())
 
 
 def site_ranking(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """All known screens ranked by impressions, with a total row."""
-    model = Model(spark, data_dir, selection)
+    model = _model(spark, data_dir, selection)
     return kpis.site_ranking(model.footfall(), model.sites("display_name"))
 
 
 def network_city_kpis(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Weekly figures per network and city, with network and overall subtotals."""
-    model = Model(spark, data_dir, selection)
+    model = _model(spark, data_dir, selection)
     return kpis.by_network_and_city(model.footfall(), model.sites("network", "city_geo"))
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each screen's typical exposures by hour on weekdays and weekends."""
-    return kpis.weekday_hour_profile(Model(spark, data_dir, selection).site_footfall())
+    return kpis.weekday_hour_profile(_model(spark, data_dir, selection).site_footfall())
 
 
 def ring_comparison(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The audiences of a site's catchment rings, in the months measured at more than one radius."""
-    return kpis.ring_comparison(Model(spark, data_dir, selection).site_footfall())
+    return kpis.ring_comparison(_model(spark, data_dir, selection).site_footfall())
 
 
 def map_audience(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The hourly population at each map point, merging screens that stand at the same place."""
-    model = Model(spark, data_dir, selection)
+    model = _model(spark, data_dir, selection)
     return kpis.map_audience(model.footfall(), model.sites("latitude_geo", "longitude_geo"))
 
 

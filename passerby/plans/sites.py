@@ -8,7 +8,7 @@ from passerby.jobs.sites import publish_sites
 from passerby.model import Model
 from passerby.operators import dimensions, overlaps, site_audits, viewsheds
 from passerby.operators.sites import TYPED_FLAGS
-from passerby.selection import EVERYTHING, Selection
+from passerby.selection import EVERYTHING, ON_FOOTFALL, ON_PROFILES, ON_SITES, Selection
 from passerby.sources.warehouse import Warehouse
 
 
@@ -45,12 +45,14 @@ def site_join_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_flag_distribution(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The number of sites on which each flag is yes, no and unknown."""
-    return site_audits.flag_distribution(Model(spark, data_dir, selection).sites("is_active", *TYPED_FLAGS))
+    model = Model(spark, data_dir, selection.within(ON_SITES))
+    return site_audits.flag_distribution(model.sites("is_active", *TYPED_FLAGS))
 
 
 def selection_options(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The values that each report filter offers, given the sites already selected."""
-    return dimensions.selection_options(Model(spark, data_dir, selection).sites("display_name", "network", "city_geo"))
+    model = Model(spark, data_dir, selection.within(ON_SITES))
+    return dimensions.selection_options(model.sites("display_name", "network", "city_geo"))
 
 
 def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,18 +63,19 @@ def orphan_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_radius(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The widest ring that each site was measured at, and its number of rings."""
-    return site_audits.site_radius(Model(spark, data_dir, selection).site_footfall().where(KNOWN_SITE))
+    model = Model(spark, data_dir, selection.within(ON_FOOTFALL))
+    return site_audits.site_radius(model.site_footfall().where(KNOWN_SITE))
 
 
 def radius_mismatch(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Sites whose listed viewing radius differs from the radius that they were measured at."""
-    model = Model(spark, data_dir, selection)
+    model = Model(spark, data_dir, selection.within(ON_FOOTFALL))
     return site_audits.radius_mismatch(model.footfall(), model.sites("viewing_radius_geo"))
 
 
 def feed_coverage(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Which codes and months have footfall, profiles and brand affinity."""
-    model = Model(spark, data_dir, selection)
+    model = Model(spark, data_dir, selection.within(ON_PROFILES))
     return site_audits.feed_coverage(model.footfall(), model.demographics(), model.affinity(), model.sites())
 
 
@@ -84,4 +87,4 @@ def viewshed_features(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def viewshed_overlap_groups(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Groups of screens whose viewing circles overlap, and whose audiences count the same people."""
-    return overlaps.overlap_groups(Model(spark, data_dir, selection).sites(*viewsheds.SITE_COLUMNS))
+    return overlaps.overlap_groups(Model(spark, data_dir, selection.within(ON_SITES)).sites(*viewsheds.SITE_COLUMNS))

@@ -1,9 +1,10 @@
 """What each report returns, stated in plain SQL (DuckDB's dialect) over the raw tables.
 
 The statements favour clarity over speed and share no code with the Spark plans, so the tests use
-them as a second opinion. They may use the tables defined in ``shared/``.
+them as a second opinion. They may use the tables defined in ``shared/``, and another report as ``{its_name}``.
 """
 
+import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
@@ -18,4 +19,9 @@ def with_shared_tables(query: str) -> str:
 
 def statements() -> dict[str, str]:
     """The complete statement of every report that has one, by the report's name."""
-    return {path.stem: with_shared_tables(path.read_text(encoding="utf-8")) for path in sorted(_FOLDER.glob("*.sql"))}
+    return {path.stem: with_shared_tables(_query(path.stem)) for path in sorted(_FOLDER.glob("*.sql"))}
+
+
+def _query(name: str) -> str:
+    query = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z_]+)\}", lambda report: _query(report[1]), query)

@@ -9,33 +9,37 @@ from passerby.jobs.exports import load_audit_table
 from passerby.model import Model
 from passerby.operators import exposure, inflation, methodology, profile_checks
 from passerby.operators.footfall import standardise_footfall
-from passerby.selection import EVERYTHING, Selection
+from passerby.selection import EVERYTHING, ON_FOOTFALL, Selection
 from passerby.sources.warehouse import Warehouse
 
 
+def _model(spark: SparkSession, data_dir: str, selection: Selection) -> Model:
+    return Model(spark, data_dir, selection.within(ON_FOOTFALL))
+
+
 def kpi_inflation(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Per screen, how much summing the hours overstates or understates the three published figures."""
-    return inflation.kpi_inflation(Model(spark, data_dir, selection).site_footfall(), ["code"])
+    return inflation.kpi_inflation(_model(spark, data_dir, selection).site_footfall(), ["code"])
 
 
 def qa_matrix(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The day totals against the hour rows for twelve metrics, per screen and month."""
-    return inflation.qa_matrix(Model(spark, data_dir, selection).site_footfall().where(DATED), ["code", "year_month"])
+    return inflation.qa_matrix(_model(spark, data_dir, selection).site_footfall().where(DATED), ["code", "year_month"])
 
 
 def qa_metric_totals(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The whole estate's day totals against its hour rows for twelve metrics, per month."""
-    return inflation.metric_totals(Model(spark, data_dir, selection).site_footfall().where(DATED), ["year_month"])
+    return inflation.metric_totals(_model(spark, data_dir, selection).site_footfall().where(DATED), ["year_month"])
 
 
 def qa_site_comparison(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """One row per screen with the inflation of all twelve metrics, to compare screens at a glance."""
-    return inflation.site_comparison(Model(spark, data_dir, selection).site_footfall())
+    return inflation.site_comparison(_model(spark, data_dir, selection).site_footfall())
 
 
 def inflation_trend(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each metric's inflation month by month, to see whether the feed stays stable."""
-    return inflation.inflation_trend(Model(spark, data_dir, selection).site_footfall())
+    return inflation.inflation_trend(_model(spark, data_dir, selection).site_footfall())
 
 
 def inflation_band_alerts(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
@@ -45,22 +49,22 @@ def inflation_band_alerts(spark: SparkSession, data_dir: str, selection: Selecti
 
 def inflation_by_site_size(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Whether busier screens overcount more when their hours are summed, by quartile of audience."""
-    return inflation.by_site_size(Model(spark, data_dir, selection).site_footfall())
+    return inflation.by_site_size(_model(spark, data_dir, selection).site_footfall())
 
 
 def exposure_ratio(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each screen's share of passers-by who look at it."""
-    return exposure.exposure_ratio(Model(spark, data_dir, selection).site_footfall(), ["code"])
+    return exposure.exposure_ratio(_model(spark, data_dir, selection).site_footfall(), ["code"])
 
 
 def exposure_quartiles(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each month's overall exposure ratio and the quartiles of the screens' own ratios."""
-    return exposure.exposure_quartiles(Model(spark, data_dir, selection).site_footfall().where(DATED), ["year_month"])
+    return exposure.exposure_quartiles(_model(spark, data_dir, selection).site_footfall().where(DATED), ["year_month"])
 
 
 def exposure_scatter(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The points of the screen validation chart, per screen and exposure band."""
-    return exposure.exposure_scatter(Model(spark, data_dir, selection).site_footfall())
+    return exposure.exposure_scatter(_model(spark, data_dir, selection).site_footfall())
 
 
 def exposure_trend_fit(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
@@ -70,7 +74,7 @@ def exposure_trend_fit(spark: SparkSession, data_dir: str, selection: Selection
 
 def ratio_band_cuts_approx(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each month's estimated quartiles of the daily exposure ratio, to recalibrate the band cuts."""
-    return exposure.band_cuts(Model(spark, data_dir, selection).site_footfall())
+    return exposure.band_cuts(_model(spark, data_dir, selection).site_footfall())
 
 
 def methodology_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -82,17 +86,17 @@ def methodology_audit(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def hours_vs_day(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Every site-day's summed hours beside its deduplicated day total."""
-    return methodology.hours_vs_day(Model(spark, data_dir, selection).footfall())
+    return methodology.hours_vs_day(_model(spark, data_dir, selection).footfall())
 
 
 def total_vs_segments(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The cells where adding travel modes or visitor types counts more people than the total."""
-    return methodology.overcounted_cells(Model(spark, data_dir, selection).footfall())
+    return methodology.overcounted_cells(_model(spark, data_dir, selection).footfall())
 
 
 def segment_overlap(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Per month, how widely travel modes and visitor types overlap within hourly cells."""
-    return methodology.segment_overlap(Model(spark, data_dir, selection).footfall())
+    return methodology.segment_overlap(_model(spark, data_dir, selection).footfall())
 
 
 def cell_drilldown(
@@ -107,5 +111,5 @@ def cell_drilldown(
 
 def profile_reconciliation(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Per site, month and hour, whether one age profile summing to 100 covers the population."""
-    model = Model(spark, data_dir, selection)
+    model = _model(spark, data_dir, selection)
     return profile_checks.reconcile(model.site_footfall(), model.age_profiles())

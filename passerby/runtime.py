@@ -1,17 +1,21 @@
 """What jobs need from the Spark session: shared scratch space, sizes and side-by-side runs."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from passerby.sources.files import Files
+
 MAX_CONCURRENT_JOBS = 8
 
-# Up to this size an input has too few splits to keep the cores busy, and shuffling it costs nothing.
-SMALL_INPUT_BYTES = 16 << 20
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +37,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_temporary_folder.get() or shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's intermediate tables in a folder of their own, and remove that when the block ends."""
+    files = Files(spark)
+    folder = files.new_folder(shared_folder(spark).rstrip("/"))
+    outer = _temporary_folder.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        files.remove_own(folder)
 
 
 def materialise(frame: DataFrame) -> DataFrame:
@@ -52,15 +69,20 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def use_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores. A large one is processed where it is read.
+def has_step(frame: DataFrame, *operators: str) -> bool:
+    """Whether the logical plan of ``frame`` holds an operator of one of these names."""
+    plan = frame._jdf.queryExecution().analyzed().toString()
+    return re.search(rf"(?m)^[ :+-]*({'|'.join(operators)}) ", plan) is not None
 
-    Rows of the same ``keys`` stay together unless they turn out to be too many for one task.
-    """
-    if estimated_bytes(frame) > SMALL_INPUT_BYTES:
-        return frame
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.hint("rebalance", cores, *keys) if keys else frame.repartition(cores)
+
+def is_computed(frame: DataFrame) -> bool:
+    """Whether reading ``frame`` again would repeat more than a scan."""
+    return has_step(frame, "Aggregate", "Deduplicate", "Join", "Window", "Generate")
+
+
+def deal_out(frame: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over all tasks by unique ``keys``, before a step that costs far more than their size suggests."""
+    return frame.repartition(shuffle_tasks(frame.sparkSession), *keys)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -74,5 +96,5 @@ def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]])
     Results come back in order. A failure is raised once every action has ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

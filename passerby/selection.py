@@ -2,11 +2,23 @@
 
 import datetime
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The filters that reach the site table and each feed, and those that pick among a profile's slices.
+ON_SITES = ("site_ids", "site_names", "networks", "cities")
+ON_PROFILES = (*ON_SITES, "months", "hours")
+ON_FOOTFALL = (*ON_PROFILES, "date_from", "date_to")
+ON_AFFINITY = (*ON_PROFILES, "movement_groups", "visitations")
+ON_AGES = ("genders", "age_brackets")
+ON_CLASSES = ("breakdowns",)
+
+
+class SelectionError(ValueError):
+    """A report was given a filter that it can't apply."""
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -43,6 +55,13 @@ class Selection:
         }
         return {column: values for column, values in filters.items() if values}
 
+    def within(self, *honoured: Sequence[str]) -> "Selection":
+        """This selection, if it sets only filters of the ``honoured`` groups. Ignoring another would mislead."""
+        unused = (each.name for each in fields(self) if not any(each.name in group for group in honoured))
+        if ignored := [name for name in unused if getattr(self, name)]:
+            raise SelectionError(f"This report can't be filtered by {' or '.join(ignored)}.")
+        return self
+
     def narrow_sites(self, sites: DataFrame) -> DataFrame:
         return _keep(sites, **self.site_filters)
 

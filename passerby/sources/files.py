@@ -1,5 +1,6 @@
-"""Listing folders and marking progress on whichever file system Spark is configured for."""
+"""Listing folders and noting progress on whichever file system Spark is configured for."""
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -17,6 +18,20 @@ class Entry:
     path: str
     is_folder: bool
     modified_at: datetime
+    size: int
+
+    @property
+    def version(self) -> str:
+        return _digest(self.path, self.modified_at.isoformat(), str(self.size))
+
+
+def _digest(*parts: str) -> str:
+    return hashlib.sha256("\0".join(parts).encode()).hexdigest()[:32]
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith((".", "_"))
 
 
 def literal_path(path: str) -> str:
@@ -28,7 +43,7 @@ class Files:
     """The session's Hadoop file systems: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._made: set[str] = set()
@@ -41,38 +56,81 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def entries(self, folder: str) -> list[Entry]:
-        """What a folder holds, by name, without the hidden entries that Spark skips too."""
-        return sorted(self._visible(folder), key=lambda entry: entry.name)
+    def is_folder(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.isDirectory(location)
+
+    def entries(self, folder: str, hidden: bool = False) -> list[Entry]:
+        """What a folder holds, by name. The entries that Spark skips are listed only if ``hidden`` is set."""
+        return sorted(self._listed(folder, hidden), key=lambda entry: entry.name)
 
     def any_entry(self, folder: str) -> Entry | None:
         """One of ``entries``, without the cost of describing them all."""
-        return next(self._visible(folder), None)
+        return next(self._listed(folder, hidden=False), None)
 
-    def _visible(self, folder: str) -> Iterator[Entry]:
+    def _listed(self, folder: str, hidden: bool) -> Iterator[Entry]:
         system, location = self._locate(folder)
         for status in system.listStatus(location) if system.exists(location) else ():
             path = status.getPath().toString()
             name = path.rpartition("/")[2]
-            if not name.startswith((".", "_")):
+            if hidden or not is_hidden(name):
                 modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
-                yield Entry(name, path, status.isDirectory(), modified_at)
+                yield Entry(name, path, status.isDirectory(), modified_at, status.getLen())
+
+    def version(self, path: str) -> str:
+        """A digest of the paths, sizes and times of a file, or of all files below a folder."""
+        return _digest(*(entry.version for entry in self.walk(path)))
+
+    def walk(self, path: str) -> Iterator[Entry]:
+        """The files at or below ``path`` that Spark would read."""
+        for entry in self.entries(path):
+            yield from self.walk(entry.path) if entry.is_folder else [entry]
+
+    def parquet_layout(self, path: str) -> str:
+        """The columns and types in a Parquet file's footer, as text."""
+        source = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        opened = source.fromPath(self._path(path), self._settings)
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(opened)
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
 
     def first_line(self, path: str) -> str | None:
         """The first line of a UTF-8 text file, or None if the file is empty."""
-        system, location = self._locate(path)
         io = self._jvm.java.io
-        reader = io.BufferedReader(io.InputStreamReader(system.open(location), "UTF-8"))
+        reader = io.BufferedReader(io.InputStreamReader(self._open(path), "UTF-8"))
         try:
             return reader.readLine()
         finally:
             reader.close()
 
-    def touch(self, path: str) -> None:
-        """Create an empty marker file."""
+    def write_line(self, path: str, line: str) -> None:
+        """Make ``line`` a file's content in one step, so that a reader sees either the old or the new."""
+        system, draft = self._locate(f"{path}.{uuid.uuid4().hex}")
+        stream = system.create(draft)
+        try:
+            stream.write(line.encode())
+        finally:
+            stream.close()
+        rename = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = self._gateway.new_array(rename, 1)
+        overwrite[0] = rename.OVERWRITE
+        context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(system.getUri(), self._settings)
+        context.rename(system.makeQualified(draft), system.makeQualified(self._path(path)), overwrite)
+
+    def copy(self, path: str, new_path: str) -> None:
+        """Stream a file's bytes into a new file."""
+        system, location = self._locate(new_path)
+        copier = getattr(self._jvm, "org.apache.hadoop.io.IOUtils")
+        copier.copyBytes(self._open(path), system.create(location, False), self._settings, True)
+
+    def _open(self, path: str):
+        """The local file system can't name the checksum of a file with a colon, so that is opened without."""
         system, location = self._locate(path)
-        if system.createNewFile(location):
-            self._made.add(path)
+        if ":" in path.rpartition("/")[2] and system.getScheme() == "file":
+            system = system.getRawFileSystem()
+        return system.open(location)
 
     def rename(self, path: str, new_path: str) -> None:
         """Give a file another name on the same file system."""
@@ -89,7 +147,7 @@ class Files:
         return path
 
     def remove_own(self, path: str) -> None:
-        """Remove a marker or folder that this object created, and refuse anything else."""
+        """Remove a folder that this object created, and refuse anything else."""
         if path not in self._made:
             raise PermissionError(f"{path} was not created by this run.")
         system, location = self._locate(path)

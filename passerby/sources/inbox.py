@@ -2,23 +2,33 @@
 
 import re
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from passerby.functions.sql import texts
+from passerby.functions.sql import text
+from passerby.runtime import scratch_folder
 from passerby.sources.feeds import FEEDS, Feed, column_name, header_name
-from passerby.sources.files import Entry, Files, literal_path
+from passerby.sources.files import Entry, Files, is_hidden, literal_path
 from passerby.sources.tables import TABLES, small_frame
 from passerby.sources.warehouse import Warehouse
 
 ANY_CSV_FILE = r"(?is)\.csv(?!.)"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# The CSV reader is the one that skips exactly a file's first line. Unicode reserves these two characters
+# for a program's own use, so with them as separator and quote it takes every other line whole.
+_WHOLE_LINES = {"header": True, "sep": "\ufdd1", "quote": "\ufdd2", "inputBufferSize": 1024}
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+
 
 class Delivery(NamedTuple):
     """One delivered file, with its first line."""
@@ -78,6 +88,10 @@ class Inbox(ABC):
     def lines(self, deliveries: Collection[Delivery]) -> DataFrame:
         """The data lines of some files: ``row_no``, ``source_file`` and ``line``."""
 
+    def fault(self, delivery: Delivery) -> str | None:
+        """Why a listed file's header could not be read, if that is why it has none."""
+        return None
+
 
 class TableInbox(Inbox):
     """Deliveries held in the tables ``deliveries`` and ``inbox_lines``."""
@@ -106,6 +120,8 @@ class FolderInbox(Inbox):
         self._folders = {feed: str(folder).rstrip("/") for feed, folder in folders.items()}
         self._only = only
         self._files = Files(spark)
+        self._first_lines: dict[tuple[str, str], str] = {}
+        self._faults: dict[tuple[str, str], str] = {}
 
     @classmethod
     def of_feed(cls, spark: SparkSession, feed: Feed, folder: str) -> "FolderInbox":
@@ -124,32 +140,50 @@ class FolderInbox(Inbox):
         return [self._describe(folder, entry) for folder, entry in listing if _is_wanted(feed, folder, entry.name)]
 
     def lines(self, deliveries: Collection[Delivery]) -> DataFrame:
-        paths = [f"{self._folders[each.feed]}/{each.source_file}" for each in deliveries]
-        if not paths:
+        groups = defaultdict(list)
+        for each in deliveries:
+            path, name = f"{self._folders[each.feed]}/{each.source_file}", _FILE_NAME
+            if header := self._first_lines.get((each.feed, each.source_file)):
+                if is_hidden(each.source_file) or ":" in each.source_file:
+                    path, name = self._plainly_named_copy(path), text(each.source_file)
+                groups[header, name].append(literal_path(path))
+        if not groups:
             return small_frame(self._spark, [], TABLES["inbox_lines"].columns)
-        headers = sorted({(self._first_line(path) or "").removeprefix(BYTE_ORDER_MARK) for path in paths})
-        lines = self._spark.read.text([literal_path(path) for path in paths]).where(f"value NOT IN ({texts(headers)})")
+        lines = reduce(DataFrame.union, (self._read(paths, *group) for group, paths in groups.items()))
         # Spark keeps a file's splits in order, so the ids rise from its first line to its last.
-        return lines.selectExpr(
-            "monotonically_increasing_id() AS row_no",
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS source_file",
-            "value AS line",
-        )
+        return lines.selectExpr("monotonically_increasing_id() AS row_no", "*")
+
+    def fault(self, delivery: Delivery) -> str | None:
+        return self._faults.get((delivery.feed, delivery.source_file))
+
+    def versions(self, feed: Feed) -> dict[str, str]:
+        """Per file of a feed, a digest of its path, size and time. No file is opened."""
+        return {each.name: each.version for each in self._entries(feed.name) if _is_wanted(feed, feed.name, each.name)}
+
+    def _read(self, paths: list[str], header: str, name: str) -> DataFrame:
+        """Naming the one column after the header spares a warning per file that the two differ."""
+        reader = self._spark.read.schema(StructType().add(header, "string")).options(**_WHOLE_LINES)
+        return reader.csv(paths).selectExpr(name, "*").toDF("source_file", "line")
+
+    def _plainly_named_copy(self, path: str) -> str:
+        """Spark's readers skip a hidden name and fail on a colon, so such a file is read from a copy."""
+        copy = f"{scratch_folder(self._spark, 'delivery')}/lines.csv"
+        self._files.copy(path, copy)
+        return copy
 
     def _entries(self, feed: str) -> list[Entry]:
-        entries = self._files.entries(self._folders[feed])
+        entries = self._files.entries(self._folders[feed], hidden=True)
         return [entry for entry in entries if not entry.is_folder and (self._only is None or entry.name in self._only)]
 
     def _describe(self, feed: str, entry: Entry) -> Delivery:
-        header = self._first_line(entry.path) if re.search(ANY_CSV_FILE, entry.name) else None
-        return Delivery(entry.name, feed, entry.modified_at, header and header.replace('"', ""))
-
-    def _first_line(self, path: str) -> str | None:
-        """None for a file that can't be opened, so that it is recorded as rejected and the others load."""
-        try:
-            return self._files.first_line(path)
-        except Py4JJavaError:
-            return None
+        """Each file is opened once, so that all of a job's steps agree on its header or its fault."""
+        file = feed, entry.name
+        if re.search(ANY_CSV_FILE, entry.name) and file not in self._first_lines and file not in self._faults:
+            try:
+                self._first_lines[file] = (self._files.first_line(entry.path) or "").removeprefix(BYTE_ORDER_MARK)
+            except (Py4JJavaError, PySparkException, OSError) as error:
+                self._faults[file] = str(getattr(error, "java_exception", error)).partition("\n")[0] or repr(error)
+        return Delivery(entry.name, feed, entry.modified_at, self._first_lines.get(file, "").replace('"', "") or None)
 
 
 def _is_wanted(feed: Feed | None, folder: str, name: str) -> bool:

@@ -22,10 +22,14 @@ from passerby.vocabulary import CATEGORY, CLASS_SEGMENTS, KPIS
 
 @dataclass(frozen=True)
 class Table:
-    """A table's column types, and the columns whose values become its sub-folders."""
+    """A table's column types, the columns whose values become its sub-folders, and the order within a file.
+
+    The order leads with what reports filter on, so that a scan can skip most row groups.
+    """
 
     columns: Mapping[str, str]
     partitions: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -53,6 +57,7 @@ def _all(kind: str, *names: str) -> dict[str, str]:
 # Reports prune by month, and a re-run replaces exactly what one delivered file contributed.
 _BY_MONTH_AND_FILE = ("year_month", "source_file")
 _BY_FILE = ("source_file",)
+_PROFILE_ORDER = ("movement_modality", "hour", "code")
 
 _ROW_NO = {"row_no": "bigint"}
 _SOURCE_FILE = {"source_file": "string"}
@@ -133,9 +138,12 @@ TABLES = {
             **_SOURCE_FILE,
         },
         _BY_MONTH_AND_FILE,
+        ("is_grand_total", "hour", "code"),
     ),
     "demographics": Table(
-        {**_PROFILE_KEY, **_all("double", *AGE_COLUMNS, *CLASS_SEGMENTS), **_SOURCE_FILE}, _BY_MONTH_AND_FILE
+        {**_PROFILE_KEY, **_all("double", *AGE_COLUMNS, *CLASS_SEGMENTS), **_SOURCE_FILE},
+        _BY_MONTH_AND_FILE,
+        _PROFILE_ORDER,
     ),
     "age_long": Table(
         {
@@ -147,6 +155,7 @@ TABLES = {
             **_SOURCE_FILE,
         },
         _BY_MONTH_AND_FILE,
+        _PROFILE_ORDER,
     ),
     "class_long": Table(
         {
@@ -158,6 +167,7 @@ TABLES = {
             **_SOURCE_FILE,
         },
         _BY_MONTH_AND_FILE,
+        _PROFILE_ORDER,
     ),
     "affinity": Table(
         {
@@ -169,12 +179,24 @@ TABLES = {
             **_SOURCE_FILE,
         },
         _BY_MONTH_AND_FILE,
+        ("is_default", "hour", "code"),
     ),
     "site_month_kpis": Table(
         {**_all("string", "code", "year_month"), **_all("double", *KPIS), "day_rows": "bigint", "last_date": "date"},
         ("year_month",),
     ),
+    "report_pages": Table(
+        {
+            "selection_id": "bigint",
+            **_all("string", "page", "visual", "item", "series", "measure"),
+            "value": "double",
+            "text": "string",
+        },
+        ("page",),
+    ),
     **{feed.log_table: Table({**EVENT_COLUMNS, "logged_at": "timestamp"}) for feed in FEEDS.values()},
 }
 TABLES["footfall_reexports"] = Table({**TABLES["footfall"].columns, "received_at": "timestamp"}, _BY_MONTH_AND_FILE)
 TABLES["footfall_quarantine"] = Table(TABLES["footfall"].columns, _BY_FILE)
+TABLES["footfall_originals"] = Table(TABLES["footfall"].columns, _BY_MONTH_AND_FILE)
+TABLES["site_month_shares"] = Table({**TABLES["site_month_kpis"].columns, **_SOURCE_FILE}, _BY_MONTH_AND_FILE)

@@ -1,5 +1,6 @@
 """A folder of tables, each a plain Parquet or CSV dataset that any tool can open."""
 
+import json
 import logging
 import threading
 from collections.abc import Collection, Iterable, Mapping, Sequence
@@ -9,8 +10,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from passerby.functions.sql import quoted, texts
-from passerby.runtime import scratch_folder, use_all_cores
+from passerby.runtime import scratch_folder
+from passerby.sources.feeds import LayoutError
 from passerby.sources.files import Files, literal_path
+from passerby.sources.model_files import read_model_files
 from passerby.sources.tables import TABLES, ddl, require_columns, small_frame
 
 logger = logging.getLogger(__name__)
@@ -28,16 +31,17 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class Warehouse:
     """The tables under ``root``, each named ``<table>.parquet`` or ``<table>.csv``.
 
-    The site table is always CSV, since people open it by hand. ``clean_format`` chooses the
-    format of the clean feed tables; everything else is Parquet.
+    The site table is always CSV, since people open it by hand. A clean feed table keeps the format that it
+    is stored in, and a new one gets ``clean_format``, by default Parquet like everything else.
     """
 
-    def __init__(self, spark: SparkSession, root: str, clean_format: str = "parquet"):
-        if clean_format not in ("parquet", "csv"):
+    def __init__(self, spark: SparkSession, root: str, clean_format: str | None = None):
+        if clean_format not in (None, "parquet", "csv"):
             raise ValueError(f"Clean tables are written as parquet or csv, not {clean_format}.")
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.clean_format = clean_format
+        self._stored_formats: dict[str, str] = {}
         self._appending = threading.Lock()
 
     @classmethod
@@ -50,9 +54,17 @@ class Warehouse:
         return Files(self.spark)
 
     def format_of(self, name: str) -> str:
-        if name == "sites":
-            return "csv"
-        return self.clean_format if name in CLEAN_TABLES else "parquet"
+        """Raises if ``clean_format`` would put a second version of a table beside the stored one."""
+        if name not in CLEAN_TABLES:
+            return "csv" if name == "sites" else "parquet"
+        if name not in self._stored_formats:
+            stored = [kind for kind in ("parquet", "csv") if self._holds(name, kind)]
+            if not stored:
+                return self.clean_format or "parquet"
+            if len({*stored, self.clean_format} - {None}) > 1:
+                raise LayoutError(f"{self.root} holds {name} as {' and '.join(stored)}; a table has one format only.")
+            self._stored_formats[name] = stored[0]
+        return self._stored_formats[name]
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.{self.format_of(name)}"
@@ -70,6 +82,12 @@ class Warehouse:
         """Like ``read``, but a table that has not been written yet has no rows."""
         return self.read(name, source_files) if self.has(name) else small_frame(self.spark, [], TABLES[name].columns)
 
+    def read_retyped(self, name: str) -> DataFrame:
+        """A clean table, also if other tools have stored some of its files with other column types."""
+        if self.format_of(name) == "csv":
+            return self.read(name)
+        return read_model_files(self.spark, self.path(name), name)
+
     def read_checked(
         self, name: str, required: Iterable[str] = (), source_files: Collection[str] | None = None
     ) -> DataFrame:
@@ -96,6 +114,20 @@ class Warehouse:
             return sorted(row.source_file for row in self.read(name).select("source_file").distinct().collect())
         return sorted({values["source_file"] for values in self._partitions(name).values()})
 
+    def versions(self, name: str) -> dict[str, str]:
+        """Per delivered file of a raw table, a digest that changes whenever its rows may have."""
+        if self._has_foreign_layout(name):
+            return dict.fromkeys(self.source_files(name), self.files.version(self.path(name)))
+        return {values["source_file"]: self.files.version(path) for path, values in self._partitions(name).items()}
+
+    def note(self, name: str, subject: str) -> dict:
+        """What a job last noted about a table. Notes lie hidden in the table's folder, and go when it goes."""
+        path = f"{self.path(name)}/_{subject}.json"
+        return json.loads(self.files.first_line(path)) if self.files.exists(path) else {}
+
+    def write_note(self, name: str, subject: str, note: Mapping) -> None:
+        self.files.write_line(f"{self.path(name)}/_{subject}.json", json.dumps(note, sort_keys=True))
+
     def months(self, name: str, source_files: Collection[str] | None = None) -> list[str]:
         """The months that a table, or some delivered files' part of it, has partitions for."""
         partitions = self._partitions(name).values()
@@ -112,14 +144,23 @@ class Warehouse:
         with self._appending:
             self._writer(name, frame).mode("append").save(self.path(name))
 
-    def replace_partitions(self, name: str, frame: DataFrame, column: str, values: Collection[str]) -> None:
-        """Make ``frame`` the table's rows for some values of a partition column; the rest stays.
+    def replace_folder(self, name: str, partition: str, frame: DataFrame) -> None:
+        """Replace one partition folder, such as ``page=home``. Different ones may be written side by side."""
+        self._writer(name, frame).mode("overwrite").save(f"{self.path(name)}/{partition}")
+
+    def replace_partitions(
+        self, name: str, frame: DataFrame, column: str, values: Collection[str], spared_months: Collection[str] = ()
+    ) -> None:
+        """Make ``frame`` the table's rows for some values of a partition column; the rest stays, as do spared months.
 
         Repeating the call, also after a stop, gives the same table.
         """
         partitions = TABLES[name].partitions
-        replaced = (path for path, partition in self._partitions(name).items() if partition[column] in values)
-        old_files = {path: self.files.any_entry(path) for path in replaced}
+        old_files = {
+            path: self.files.any_entry(path)
+            for path, partition in self._partitions(name, **{column: values}).items()
+            if partition.get("year_month") not in spared_months
+        }
         self._writer(name, frame, partitions).mode("overwrite").save(self.path(name), partitionOverwriteMode="dynamic")
 
         # Dynamic overwrite passes over a partition that has no rows any more, such as the late
@@ -128,42 +169,18 @@ class Warehouse:
             if old_file and self.files.exists(old_file.path):
                 self._writer(name, frame.drop(*partitions).limit(0)).mode("overwrite").save(path)
 
-    def rewrite_months(self, name: str, frame: DataFrame) -> None:
-        """Replace the months in ``frame``, which may be computed from the table itself.
-
-        The new months are staged in full before the old ones go, so that ``finish_rewrites`` can
-        complete the change after a stop at any point.
-        """
-        staging = self.files.new_folder(self._pending(name))
-        use_all_cores(frame, *TABLES[name].partitions).write.partitionBy("year_month").parquet(f"{staging}/rows")
-        self.files.touch(f"{staging}/ready")
-        self._publish(name, staging)
-        self.files.remove_own(f"{staging}/ready")
-        self.files.remove_own(staging)
-
-    def finish_rewrites(self, name: str) -> None:
-        """Complete a ``rewrite_months`` that was stopped. Call it before reading the table to change it."""
-        for staging in self.files.entries(self._pending(name)):
-            marks = {entry.name for entry in self.files.entries(staging.path)}
-            if "ready" in marks and "finished" not in marks:
-                self._publish(name, staging.path)
-                self.files.touch(f"{staging.path}/finished")
-
-    def _pending(self, name: str) -> str:
-        return f"{self.root}/_pending/{name}"
-
-    def _publish(self, name: str, staging: str) -> None:
-        months = {partition_value(entry.name) for entry in self.files.entries(f"{staging}/rows")}
-        rows = self.spark.read.schema(ddl(TABLES[name].columns)).parquet(literal_path(f"{staging}/rows"))
-        self.replace_partitions(name, rows, "year_month", months)
+    def _holds(self, name: str, kind: str) -> bool:
+        """A single file called ``footfall.csv`` is a delivery, not a table."""
+        path = f"{self.root}/{name}.{kind}"
+        return self.files.is_folder(path) if kind == "csv" else self.files.exists(path)
 
     def _has_foreign_layout(self, name: str) -> bool:
         """Whether another tool put a table here, as loose files or in partition folders of its own choosing."""
         entry = self.files.any_entry(self.path(name))
         return entry is not None and not entry.name.startswith(f"{TABLES[name].partitions[0]}=")
 
-    def _partitions(self, name: str) -> dict[str, dict[str, str | None]]:
-        """A table's innermost partition folders, each with its values of the partition columns."""
+    def _partitions(self, name: str, **wanted: Collection[str]) -> dict[str, dict[str, str | None]]:
+        """A table's innermost partition folders with their values. Folders of unwanted values aren't entered."""
         folders: dict[str, dict[str, str | None]] = {self.path(name): {}}
         for column in TABLES[name].partitions:
             folders = {
@@ -171,6 +188,7 @@ class Warehouse:
                 for folder, values in folders.items()
                 for entry in self.files.entries(folder)
                 if entry.is_folder and entry.name.startswith(f"{column}=")
+                if column not in wanted or partition_value(entry.name) in wanted[column]
             }
         return folders
 
@@ -184,8 +202,11 @@ class Warehouse:
         return rows if rows.columns == list(columns) else rows.selectExpr(*map(quoted, columns))
 
     def _writer(self, name: str, frame: DataFrame, partitions: Sequence[str] = ()) -> DataFrameWriter:
-        rows = use_all_cores(frame, *partitions) if partitions else frame
-        writer = rows.write.format(self.format_of(name)).partitionBy(*partitions)
+        """A partition's rows meet in one task, unless Spark finds them too many and splits them over several."""
+        if partitions:
+            order = TABLES[name].order if name in TABLES else ()
+            frame = frame.hint("rebalance", *partitions).sortWithinPartitions(*partitions, *order)
+        writer = frame.write.format(self.format_of(name)).partitionBy(*partitions)
         return writer.options(**_CSV_WRITE) if self.format_of(name) == "csv" else writer
 
 

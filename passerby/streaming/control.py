@@ -3,36 +3,45 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from passerby.runtime import temporary_scratch
 from passerby.sources.warehouse import Warehouse
 
 FILES_PER_BATCH = 1_000
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
-def new_files(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
-    """A reader of the files under a folder that the stream has not seen yet.
+
+def new_files(spark: SparkSession, pattern: str, files_per_batch: int) -> DataFrame:
+    """A stream of the ``path`` of each file under a folder, once.
 
     By default Spark ignores a file dated a week before the newest one. Deliveries are monthly and
     often copied with their old dates, so that limit is lifted.
     """
-    reader = spark.readStream.schema(schema)
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.schema(_FILE_LISTING)
+    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.load(pattern, "binaryFile").select("path")
 
 
 def start(
-    stream: DataFrame, name: str, warehouse: Warehouse, store: Callable[[DataFrame], None], poll_every: str | None
+    arrivals: DataFrame, name: str, warehouse: Warehouse, store: Callable[[list[str]], None], poll_every: str | None
 ) -> StreamingQuery:
-    """Pass each batch of new or changed rows to ``store``, which must be safe to repeat.
+    """Pass the paths of each batch of ``new_files`` to ``store``, which must be safe to repeat.
 
     Progress is kept beside the tables, so the next start on the same warehouse resumes. Without
-    ``poll_every``, such as ``"10 minutes"``, the stream ends when it has caught up.
+    ``poll_every``, such as ``"10 minutes"``, the stream ends when it has caught up. A batch leaves no
+    intermediate tables behind.
     """
+
+    def run(batch: DataFrame, _: int) -> None:
+        with temporary_scratch(warehouse.spark):
+            store([row.path for row in batch.collect()])
+
     trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_progress/{name}")
-        .foreachBatch(lambda batch, _: store(batch))
+        arrivals.writeStream.option("checkpointLocation", f"{warehouse.root}/_progress/{name}")
+        .foreachBatch(run)
         .trigger(**trigger)
         .start()
     )

@@ -5,19 +5,22 @@ repeated radius, and a bad file must not stop the others, so each batch of paths
 batch cleaning job. That job replaces a file's output, which makes a batch safe to repeat after a stop.
 """
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from passerby.jobs.clean import clean_feed, clean_inbox
+from passerby.jobs.clean import clean_input
+from passerby.jobs.log import failed_files
+from passerby.runtime import temporary_scratch
 from passerby.sources.feeds import FEEDS, Feed
-from passerby.sources.files import literal_path
+from passerby.sources.files import is_hidden, literal_path
 from passerby.sources.inbox import FolderInbox
 from passerby.sources.warehouse import Warehouse, partition_value
 from passerby.streaming.control import FILES_PER_BATCH, new_files, start
 
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+# Cleans those of a feed's deliveries whose names pass a test.
+type _Cleaner = Callable[[Callable[[str], bool]], object]
 
 
 def start_ingest(
@@ -26,36 +29,47 @@ def start_ingest(
     """Start a stream for each feed that has a folder in ``landing``.
 
     A folder named after the feed receives CSV files. Failing that, the feed's raw table receives
-    Parquet deliveries, each moved in whole as a folder ``source_file=<name>``. A file that is
-    corrected in place is not seen again; clean it with the batch job.
+    Parquet deliveries, each moved in whole as a folder ``source_file=<name>``. A file that failed is
+    tried again at the next start. One that is corrected in place is left to the next refresh.
     """
     queries = []
     for feed in FEEDS.values():
         folder = f"{landing.root}/{feed.name}"
         if landing.files.exists(folder):
-            store = partial(_clean_csv_files, folder, feed, warehouse)
+            clean, name_of = partial(_clean_csv_files, landing, feed, warehouse), _file_name
         elif landing.has(feed.raw_table):
-            folder, store = landing.path(feed.raw_table), partial(_clean_parquet_deliveries, landing, feed, warehouse)
+            folder = landing.path(feed.raw_table)
+            clean, name_of = partial(clean_input, landing, feed, warehouse), _delivery_name
         else:
             continue
-        arrivals = new_files(landing.spark, _FILE_LISTING, files_per_batch).load(literal_path(folder), "binaryFile")
-        queries.append(start(arrivals.select("path"), f"ingest_{feed.name}", warehouse, store, poll_every))
+        with temporary_scratch(warehouse.spark):
+            _catch_up(clean, failed_files(warehouse, feed))
+        arrivals = new_files(landing.spark, literal_path(folder), files_per_batch)
+        store = partial(_clean_arrivals, clean, name_of)
+        queries.append(start(arrivals, f"ingest_{feed.name}", warehouse, store, poll_every))
     if not queries:
         raise FileNotFoundError(f"{landing.root} has no folder for any of the feeds {', '.join(FEEDS)}.")
     return queries
 
 
-def _path_parts(arrivals: DataFrame, index: int) -> set[str]:
-    """One component of each new path. A batch has at most ``files_per_batch`` of them."""
-    return {row.path.split("/")[index] for row in arrivals.collect()}
+def _clean_arrivals(clean: _Cleaner, name_of: Callable[[str], str], paths: list[str]) -> None:
+    _catch_up(clean, set(map(name_of, paths)))
 
 
-def _clean_csv_files(folder: str, feed: Feed, warehouse: Warehouse, arrivals: DataFrame) -> None:
-    inbox = FolderInbox(warehouse.spark, {feed.name: folder}, only=_path_parts(arrivals, -1))
-    if inbox.deliveries(feed):
-        clean_inbox(inbox, feed, warehouse)
+def _catch_up(clean: _Cleaner, names: set[str]) -> None:
+    """Spark's listing never shows a hidden name, so such files are looked for at every turn."""
+    clean(lambda name: name in names or is_hidden(name))
 
 
-def _clean_parquet_deliveries(landing: Warehouse, feed: Feed, warehouse: Warehouse, arrivals: DataFrame) -> None:
-    source_files = sorted(partition_value(folder) for folder in _path_parts(arrivals, -2))
-    clean_feed(landing, feed, warehouse, source_files)
+def _clean_csv_files(landing: Warehouse, feed: Feed, warehouse: Warehouse, wanted: Callable[[str], bool]) -> None:
+    """A watched folder may still be empty."""
+    if FolderInbox(landing.spark, {feed.name: f"{landing.root}/{feed.name}"}).versions(feed):
+        clean_input(landing, feed, warehouse, wanted)
+
+
+def _file_name(path: str) -> str:
+    return path.split("/")[-1]
+
+
+def _delivery_name(path: str) -> str:
+    return partition_value(path.split("/")[-2])

@@ -1,4 +1,9 @@
-"""Keeping each site's monthly figures up to date as footfall arrives."""
+"""Keeping each site's monthly figures up to date as footfall arrives.
+
+Every delivery's own sums are stored as its share. When a file of a delivery arrives, for the first time or
+rewritten, that share is computed again and replaced, and the months that it touches are added up anew. Nothing is
+ever added to an earlier total, so neither a repeated batch nor a reloaded delivery can count a row twice.
+"""
 
 from functools import partial
 
@@ -6,30 +11,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from passerby.functions.cube import kpi_totals, sum_of
 from passerby.operators.footfall import standardise_footfall
 from passerby.operators.kpis import site_months
-from passerby.runtime import materialise
 from passerby.sources.feeds import FOOTFALL
 from passerby.sources.files import literal_path
-from passerby.sources.tables import TABLES, ddl
-from passerby.sources.warehouse import Warehouse
+from passerby.sources.warehouse import Warehouse, partition_value
 from passerby.streaming.control import FILES_PER_BATCH, new_files, start
 
 TABLE = "site_month_kpis"
+SHARES = "site_month_shares"
 
 
 def start_site_months(
     landing: Warehouse, warehouse: Warehouse, poll_every: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
-    """Follow the Parquet files added to the raw footfall table of ``landing``, and upsert changed site-months.
+    """Follow the Parquet files that appear in the raw footfall table of ``landing``, and upsert changed site-months.
 
-    There is no watermark: a row may come months late and still counts, and the state is only one
-    row per code and month. Files are counted once each, so they must be added, never rewritten.
+    There is no watermark: a row may come months late and still counts in its own month.
     """
     # Braces make the name a pattern, which matches the table as a folder or as a single file.
-    arrivals = f"{literal_path(landing.root)}/{{{FOOTFALL.raw_table}.parquet}}"
-    raw = new_files(landing.spark, ddl(TABLES[FOOTFALL.raw_table].columns), files_per_batch).parquet(arrivals)
-    return start(site_months(standardise_footfall(raw)), TABLE, warehouse, partial(_upsert, warehouse), poll_every)
+    pattern = f"{literal_path(landing.root)}/{{{FOOTFALL.raw_table}.parquet}}"
+    arrivals = new_files(landing.spark, pattern, files_per_batch)
+    return start(arrivals, SHARES, warehouse, partial(_upsert, landing, warehouse), poll_every)
 
 
 def read_site_months(warehouse: Warehouse, sites: DataFrame) -> DataFrame:
@@ -37,13 +41,26 @@ def read_site_months(warehouse: Warehouse, sites: DataFrame) -> DataFrame:
     return warehouse.read_or_empty(TABLE).join(sites.selectExpr("site_id AS code"), "code", "semi")
 
 
-def _upsert(warehouse: Warehouse, changed: DataFrame) -> None:
-    """A batch holds new totals, not increments, so storing it a second time changes nothing."""
-    warehouse.finish_rewrites(TABLE)
-    if not warehouse.has(TABLE):
-        warehouse.replace(TABLE, changed, TABLES[TABLE].partitions)
-        return
-    changed = materialise(changed)
-    months = [row.year_month for row in changed.select("year_month").distinct().collect()]
-    stored = Warehouse(changed.sparkSession, warehouse.root).read(TABLE).where(F.col("year_month").isin(months))
-    warehouse.rewrite_months(TABLE, stored.join(changed, ["code", "year_month"], "anti").unionByName(changed))
+def _upsert(landing: Warehouse, warehouse: Warehouse, paths: list[str]) -> None:
+    source_files = _deliveries_in(landing, paths)
+    shares = site_months(standardise_footfall(landing.read(FOOTFALL.raw_table, source_files)), ["source_file"])
+    warehouse.replace_partitions(SHARES, shares, "source_file", source_files)
+
+    months = warehouse.months(SHARES, source_files)
+    touched = warehouse.read(SHARES).where(F.col("year_month").isin(months)).groupBy("code", "year_month")
+    totals = touched.agg(*kpi_totals(), sum_of("day_rows", "day_rows"), F.max("last_date").alias("last_date"))
+    warehouse.replace_partitions(TABLE, totals, "year_month", months)
+
+
+def _deliveries_in(landing: Warehouse, paths: list[str]) -> set[str]:
+    """A file's delivery is named by its folder or, in a table laid out otherwise, by its rows."""
+    names, unfiled = set(), []
+    for path in paths:
+        if folders := [folder for folder in path.split("/") if folder.startswith("source_file=")]:
+            names.add(partition_value(folders[-1]))
+        elif landing.files.exists(path):
+            unfiled.append(literal_path(path))
+    if unfiled:
+        rows = landing.spark.read.schema("source_file string").parquet(*unfiled)
+        names |= {row.source_file for row in rows.distinct().collect()}
+    return names

@@ -1,11 +1,13 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
+from passerby.operators import joins
 from tests.builders import Folder
+from tests.compare import plan_of
 from tests.damage import write_damaged_copy
 
 
@@ -29,16 +31,24 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _samples(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(
+            "Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01.", pytrace=False
+        )
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables with about 34,000 footfall rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """The sample tables with about 3,400 footfall rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +76,29 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture
+def no_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Plan as if no table were small."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of every table that is written during the test, intermediate ones included."""
+    plans = []
+
+    def recording(write: Callable) -> Callable:
+        def record(writer: DataFrameWriter, *arguments, **options):
+            plans.append(plan_of(writer._df))
+            return write(writer, *arguments, **options)
+
+        return record
+
+    for method in ("save", "parquet", "text"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans

@@ -1,9 +1,12 @@
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from passerby.jobs.clean import clean_feed, clean_folder
+from passerby.jobs.clean import clean_feed, clean_folder, clean_input
 from passerby.jobs.log import skip_bad_files
 from passerby.plans import feeds
-from passerby.sources.feeds import AFFINITY, DEMOGRAPHICS, FOOTFALL
+from passerby.sources.feeds import AFFINITY, DEMOGRAPHICS, FOOTFALL, header_name
 from passerby.sources.warehouse import Warehouse
 from tests.builders import affinity, footfall, march, profile, write_csv, write_parquet
 from tests.compare import assert_same_rows
@@ -101,3 +104,40 @@ def test_a_fault_outside_the_files_is_not_blamed_on_one(spark, output):
 def test_only_own_files_can_be_removed(output, tmp_path):
     with pytest.raises(PermissionError):
         output.files.remove_own(str(tmp_path))
+
+
+def test_names_that_spark_cannot_read_are_listed_and_loaded(spark, tmp_path):
+    names = [".brand_affinity.csv", "_brand_affinity_may.csv", "brand affinity 12:30.csv", "brand_affinity.csv"]
+    for name in names:
+        write_csv(tmp_path / "brand_affinity" / name, AFFINITY, [affinity()])
+    for report in (feeds.feed_files, feeds.load_affinity_csv, feeds.clean_affinity):
+        assert_same_rows(report(spark, str(tmp_path)).select("source_file"), [(name,) for name in names])
+
+
+def test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path):
+    repeated_header = {name: header_name(name) for name in AFFINITY.columns}
+    write_csv(tmp_path / "brand_affinity" / "brand_affinity.csv", AFFINITY, [affinity(), repeated_header, affinity()])
+    assert_same_rows(feeds.load_affinity_csv(spark, str(tmp_path)).select("code"), [("10001",), ("CODE",), ("10001",)])
+
+
+def test_only_new_and_changed_deliveries_are_cleaned_again(spark, tmp_path, output):
+    source = Warehouse(spark, tmp_path)
+    for name in "ab":
+        write_csv(tmp_path / "footfall" / f"{name}_footfall.csv", FOOTFALL, [footfall(users=1)])
+    clean_input(source, FOOTFALL, output)
+    untouched = set(Path(output.root).glob("*/**/source_file=a_footfall.csv/*"))
+    write_csv(tmp_path / "footfall" / "b_footfall.csv", FOOTFALL, [footfall(users=2)], received=60)
+    write_csv(tmp_path / "footfall" / "c_footfall.csv", FOOTFALL, [footfall(users=3)])
+
+    assert clean_input(source, FOOTFALL, output).done == ["b_footfall.csv", "c_footfall.csv"]
+    assert clean_input(source, FOOTFALL, output).done == []
+    assert untouched and all(path.exists() for path in untouched)
+    assert_same_rows(output.read("footfall").select("number_of_users"), [(1,), (2,), (3,)])
+
+
+def test_stored_files_are_sorted_by_what_reports_filter_on(spark, tiny_dir, output):
+    clean_feed(Warehouse(spark, tiny_dir), FOOTFALL, output)
+    for file in Path(output.path("footfall")).rglob("part-*.parquet"):
+        rows = pq.ParquetFile(file).read(["is_grand_total", "hour", "code"]).drop_null().to_pylist()
+        keys = [tuple(row.values()) for row in rows]
+        assert keys == sorted(keys)

@@ -1,6 +1,5 @@
 """What keeps the plans viable on a cluster: pushdown, no all-pairs joins, and hot keys spread out."""
 
-import inspect
 import random
 import re
 from functools import partial
@@ -19,15 +18,6 @@ from passerby.sources.tables import small_frame
 from tests.compare import assert_matches_sql, assert_same_rows, connect, plan_of, rows_of
 
 
-@pytest.fixture
-def no_broadcasts(spark, monkeypatch):
-    """Plan as if no table were small."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 @pytest.fixture
 def scores(spark):
     """Made-up values, a quarter of them tied and a quarter null, in three groups of which one has a null name."""
@@ -39,16 +29,52 @@ def scores(spark):
     return small_frame(spark, rows, {"key": "int", "part": "string", "value": "double"})
 
 
-def test_no_report_runs_python_or_compares_all_pairs(spark, tiny_dir):
+def scans(plans: list[str], table: str) -> int:
+    return sum(len(re.findall(rf"Location: .*/{table}\.parquet", plan)) for plan in plans)
+
+
+def test_no_report_or_job_runs_python_or_compares_all_pairs(spark, tiny_dir, written_plans):
     def plan(report) -> str:
         return plan_of(report(spark, tiny_dir))
 
-    reports = {
-        name: each for name, each in catalog.by_name().items() if "output_dir" not in inspect.signature(each).parameters
-    }
-    plans = runtime.run_concurrently(spark, (partial(plan, report) for report in reports.values()))
+    plans = runtime.run_concurrently(spark, (partial(plan, report) for report in catalog.by_name().values()))
     slow = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
-    assert [name for name, text in zip(reports, plans) if slow.search(text)] == []
+    assert [name for name, text in zip(catalog.by_name(), plans) if slow.search(text)] == []
+    assert written_plans and [text for text in written_plans if slow.search(text)] == []
+
+
+@pytest.mark.parametrize(
+    "name", [
+        "top_sites_by_audience",
+        "selection_age_profile",
+        "selection_class_profile",
+        "selection_demographics_matrix",
+    ]
+)
+def test_measurements_are_summed_before_they_go_to_the_selections(spark, tiny_dir, name):
+    plan = catalog.by_name()[name](spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+    below = re.findall(r"[+:]- (\w+)", re.split(r"Generate explode\(cohort.*_scope", plan)[1])
+    assert next(node for node in below if node not in ("Project", "Filter")) == "Aggregate"
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [("report_page_export", 2), ("post_campaign_export", 1), ("post_campaign_report", 1), ("campaign_demographics", 1)],
+)
+def test_how_often_footfall_is_scanned(spark, tiny_dir, written_plans, name, expected):
+    result = catalog.by_name()[name](spark, tiny_dir)
+    assert scans([*written_plans, plan_of(result)], "footfall_raw") == expected
+
+
+def test_profiles_are_shuffled_by_radius_once_for_all_three_tables(spark, tiny_dir, written_plans):
+    catalog.by_name()["clean_demographics"](spark, tiny_dir)
+    assert sum("WindowGroupLimit" in plan for plan in written_plans) == 1
+
+
+def test_a_large_join_computes_neither_side_twice(spark, no_broadcasts):
+    sums = spark.range(100).groupBy(F.expr("id % 10 AS key")).count()
+    joined = joins.join_lookup(sums, sums.toDF("key", "other"), ["key"], "inner", ["count"])
+    assert "Range" not in plan_of(joined) and joined.count() == 10
 
 
 def test_a_daily_figure_filters_and_prunes_at_the_scan(spark, tiny_dir):

@@ -1,13 +1,15 @@
 """A selection given as a value, saved as a row or exported as pages must mean the same."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from passerby.model import Model
-from passerby.operators import affinity, kpis
+from passerby.operators import affinity, exposure, inflation, kpis
 from passerby.plans import audience, campaigns
-from passerby.selection import Selection
+from passerby.selection import Selection, SelectionError
 from passerby.vocabulary import CATEGORY
 from tests import builders
 from tests.compare import assert_same_rows, rows_of
@@ -90,7 +92,8 @@ def test_the_pages_agree_on_the_daily_figures(pages, answers):
     published = pytest.approx({row.selection_id: row.ots for row in answers[0] if row.ots is not None})
     ots = "extrapolated_number_of_eye_contacts"
     assert total(pages, "headline", "ots") == published
-    assert total(pages, "site_ranking", "ots") == published
+    assert total(pages[pages["item"] != "Total"], "site_ranking", "ots") == published
+    assert total(pages, "site_ranking", "ots", item="Total") == published
     assert total(pages, "site_ratios", "ots") == published
     assert total(pages, "matrix", "daily", page="qa_daily_vs_hourly", series=ots) == published
     assert total(pages, "matrix", "daily", page="qa_site_comparison", item=ots) == published
@@ -110,14 +113,15 @@ def test_the_pages_of_a_small_estate_worked_out_by_hand(spark, folder):
     row = builders.footfall
     repeated = row(population=100.0, pas=40.0, ots=10.0)
     days = [repeated, repeated, row(population=7.0, day=32), row(population=9.0, code=None)]
-    hours = [row(hour=8, population=50.0), row(hour=8, population=30.0, movement="CYCLISTS", code="99999")]
+    hours = [row(hour=8, population=50.0), row(hour=8, population=30.0, movement="CAR_CITY", code="99999")]
     folder.put("footfall_raw", [*days, *hours, {"code": "10002", "source_file": "footfall.csv"}])
     folder.put("demographics_raw", [builders.profile(), builders.profile(radius=183)])
     folder.put("affinity_raw", [builders.affinity(index=120.0), builders.affinity(index=0.0)])
-    folder.put("site_geo", [{"custom_id": "10001", "latitude": 50.5, "longitude": -30.0}])
-    data = folder.put("selections", [{"selection_id": 1}, {"selection_id": 2, "networks": [None]}])
+    folder.put("site_geo", [{"custom_id": "10001", "latitude": 50.5, "longitude": -30.0, "viewing_radius": 40}])
+    women = {"selection_id": 3, "genders": ["F"], "age_brackets": ["65+"]}
+    data = folder.put("selections", [{"selection_id": 1}, {"selection_id": 2, "networks": [None]}, women])
 
-    exported = {tuple(each[:-1]): each.value for each in campaigns.report_page_export(spark, data).collect()}
+    exported = {each[:-2]: each.text or each.value for each in campaigns.report_page_export(spark, data).collect()}
 
     expected = {
         (1, "home", "headline", "2 sites · 3 Mar 2025", None, "population"): 207.0,
@@ -127,11 +131,43 @@ def test_the_pages_of_a_small_estate_worked_out_by_hand(spark, folder):
         (1, "demographics", "age_gender_matrix", "8", None, "male"): 20.0,
         (1, "site_map", "map", "50.5, -30.0", None, "population"): 50.0,
         (1, "site_profile_card", "card", "50.5, -30.0, Arcade - ID 10001", "Female", "share"): 0.6,
-        (1, "audience_segments", "segment_mix", "movement", "Cyclists", "population"): 30.0,
+        (1, "audience_segments", "segment_mix", "movement", "Car (city)", "population"): 30.0,
         (1, "audience_segments", "brand_affinity", "Banks", None, "avg_index"): 120.0,
         (1, "qa_daily_vs_hourly", "matrix", "10001", "extrapolated_users_2", "daily"): 207.0,
         (1, "qa_inflation_trend", "trend", "2025-03", "extrapolated_users_2", "inflation"): 0.25,
         (1, "qa_exposure", "quartiles", None, None, "median"): 0.25,
+        (1, "overview", "site_ranking", "Total", None, "ots"): 20.0,
+        (1, "site_map", "coverage", "10001", None, "radius_m"): 40.0,
+        (1, "qa_daily_vs_hourly", "matrix", "10001", "extrapolated_users_2", "status"): "low",
+        (3, "demographics", "age_gender_matrix", "8", None, "male"): None,
+        (3, "demographics", "age_gender_matrix", "8", None, "female"): 30.0,
+        (3, "site_map", "top_sites", "10001", None, "audience"): 30.0,
+        (3, "site_profile_card", "card", "50.5, -30.0, Arcade - ID 10001", "Female", "share"): 1.0,
     }
     assert {key: exported[key] for key in expected} == expected
     assert {key[1] for key in exported if key[0] == 2} == {"home"}
+    circle = json.loads(exported[1, "site_map", "coverage", "10001", None, "feature"])["geometry"]["coordinates"][0]
+    assert len(circle) == 65 and circle[0] == [-30.0, 50.500359]
+
+
+@pytest.mark.parametrize("selection_id", [1, 5, 9])
+def test_the_validation_pages_equal_the_reports_of_the_same_selection(spark, sample_dir, saved, pages, selection_id):
+    def shown(*visual: str) -> list[tuple]:
+        rows = pages[(pages[["selection_id", "page", "visual", "measure"]] == (selection_id, *visual)).all(axis=1)]
+        return list(rows.dropna(subset="value")[["item", "series", "value"]].itertuples(index=False))
+
+    footfall = Model(spark, sample_dir, saved[selection_id]).site_footfall()
+    reports = {
+        ("qa_daily_vs_hourly", "matrix", "inflation"): inflation.qa_matrix(footfall, ["code"]),
+        ("qa_inflation_trend", "trend", "inflation"): inflation.inflation_trend(footfall),
+        ("qa_exposure", "scatter", "ots"): exposure.exposure_scatter(footfall),
+    }
+    for visual, report in reports.items():
+        assert_same_rows(report.select(*report.columns[:2], visual[2]).dropna(), shown(*visual))
+
+
+def test_a_filter_that_a_report_cannot_apply_is_refused(spark, tiny_dir):
+    with pytest.raises(SelectionError, match="genders"):
+        audience.class_audience(spark, tiny_dir, Selection(genders=["F"]))
+    with pytest.raises(SelectionError, match="date_from"):
+        audience.affinity_by_category(spark, tiny_dir, Selection(date_from=builders.march(1)))

@@ -1,8 +1,13 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from passerby.jobs.load import load_feed
 from passerby.model import Model
 from passerby.sources.feeds import AFFINITY, DEMOGRAPHICS, FOOTFALL
+from passerby.sources.files import Files
+from passerby.sources.inbox import FolderInbox
 from passerby.sources.warehouse import Warehouse
 from passerby.streaming import ingest, site_months
 from passerby.streaming.control import wait_for
@@ -53,7 +58,7 @@ def test_a_batch_repeated_after_a_stop_doubles_no_file(tmp_path, landing, output
     for day in (1, 2):
         write_csv(tmp_path / "footfall" / f"footfall_{day}.csv", FOOTFALL, [footfall(day=day)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(ingest, "clean_inbox", then_stop(ingest.clean_inbox))
+        patch.setattr(ingest, "_clean_arrivals", then_stop(ingest._clean_arrivals))
         wait_for(ingest.start_ingest(landing, output, files_per_batch=1))
     assert output.read("footfall").count() == 1
 
@@ -105,3 +110,47 @@ def test_late_rows_count_once_in_their_own_month(spark, tmp_path, folder, landin
         ("10001", "2025-12", 7.0, 1, march(3).replace(month=12)),
     ]
     assert_same_rows(table, expected)
+
+
+def test_a_reloaded_or_corrected_delivery_replaces_its_share(spark, tmp_path, output):
+    def load_and_stream(name: str, *rows: dict) -> list[tuple]:
+        write_csv(tmp_path / name / f"footfall_{name}.csv", FOOTFALL, list(rows))
+        load_feed(FolderInbox(spark, {"footfall": tmp_path / name}), FOOTFALL, output)
+        wait_for([site_months.start_site_months(output, output)])
+        return sorted(output.read(site_months.TABLE).select("year_month", "population").collect())
+
+    assert load_and_stream("a", footfall(population=100.0)) == [("2025-03", 100.0)]
+    assert load_and_stream("a", footfall(population=100.0)) == [("2025-03", 100.0)]
+    assert load_and_stream("b", footfall(population=5.0)) == [("2025-03", 105.0)]
+    assert load_and_stream("a", footfall(population=7.0, month=4)) == [("2025-03", 5.0), ("2025-04", 7.0)]
+    assert load_and_stream("b") == [("2025-04", 7.0)]
+
+
+def test_a_file_that_could_not_be_read_once_is_cleaned_at_the_next_start(tmp_path, landing, output, monkeypatch):
+    def unreachable(*_):
+        raise OSError("connection reset")
+
+    write_csv(tmp_path / "footfall" / "footfall.csv", FOOTFALL, [footfall()])
+    with monkeypatch.context() as patch:
+        patch.setattr(Files, "first_line", unreachable)
+        wait_for(ingest.start_ingest(landing, output))
+    for _ in range(2):
+        wait_for(ingest.start_ingest(landing, output))
+
+    assert output.read("footfall").count() == 1
+    events = output.read("footfall_log").select("event", "subject")
+    assert_same_rows(events, [("failed", "connection reset"), ("cleaned", None)])
+
+
+def test_odd_names_are_cleaned_once_and_no_scratch_tables_stay(spark, tmp_path, landing, output):
+    names = ["_footfall.csv", "footfall 12:30.csv", "footfall.csv"]
+    for name in names:
+        write_csv(tmp_path / "footfall" / name, FOOTFALL, [footfall()])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+
+    for _ in range(2):
+        wait_for(ingest.start_ingest(landing, output))
+
+    assert_same_rows(output.read("footfall_log").select("source_file", "event"), [(name, "cleaned") for name in names])
+    assert set(shared.iterdir()) == before
