@@ -14,7 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step every node moves to the lowest-hashed among itself and its neighbours, and nodes
     that move to the same place merge. That removes a fixed share of the nodes whatever the graph's
-    shape, so a chain of any length takes a logarithmic number of steps.
+    shape, so a chain of any length takes a logarithmic number of steps. The first step goes by the
+    nodes' own order instead, which settles at once any group that is linked to its smallest member.
     """
     both_ways = edges.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
     links = _without_loops(both_ways)
@@ -32,6 +33,8 @@ def _without_loops(links: DataFrame) -> DataFrame:
 
 
 def _moves(links: DataFrame, seed: int) -> DataFrame:
+    if seed == 0:
+        return links.groupBy("node").agg(F.expr("least(node, min(other)) AS target"))
     own, neighbour = (f"struct(xxhash64({end}, {seed}) AS priority, {end} AS target)" for end in ("node", "other"))
     return links.groupBy("node").agg(F.expr(f"least({own}, min({neighbour})).target AS target"))
 
