@@ -1,32 +1,26 @@
 """Intermediate tables in the shared folder, which cut lineage and outlive any executor."""
 
 import uuid
-from typing import Self
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from passerby.runtime import scratch_folder, shared_folder
-from passerby.sources.files import Files
+from passerby.runtime import scratch_folder, shared_folder, temporary_scratch
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-class Scratch:
-    """A folder for the tables that an operator needs only while it runs. Leaving the block removes it."""
+class Scratch(ExitStack):
+    """A folder for the tables that an operator and its helpers need while it runs. Leaving the block removes it."""
 
     def __init__(self, spark: SparkSession):
-        self._files = Files(spark)
-        self._folder = self._files.new_folder(shared_folder(spark))
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_) -> None:
-        self._files.remove_own(self._folder)
+        super().__init__()
+        self._spark = spark
+        self.enter_context(temporary_scratch(spark))
 
     def path(self) -> str:
         """An unused path in the folder."""
-        return f"{self._folder}/{uuid.uuid4().hex}"
+        return scratch_folder(self._spark, "step")
 
     def store(self, frame: DataFrame) -> DataFrame:
         """Compute ``frame`` once, into a table that lasts until the block ends."""
@@ -35,7 +29,7 @@ class Scratch:
 
 def keep(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a table that an operator's result may go on reading."""
-    return _write(frame, scratch_folder(frame.sparkSession, "corpus"))
+    return _write(frame, f"{shared_folder(frame.sparkSession).rstrip('/')}/corpus-{uuid.uuid4().hex}")
 
 
 def _write(frame: DataFrame, path: str) -> DataFrame:
