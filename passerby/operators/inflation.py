@@ -18,13 +18,10 @@ from passerby.vocabulary import KPIS, POPULATION, QA_METRICS
 TREND_METRICS = tuple(metric for metric in QA_METRICS if "signals" not in metric)
 
 
-def with_mean_dwell(sums: DataFrame) -> DataFrame:
-    """Rows that hold a group's summed ``dwell_time`` and ``dwell_rows``, with the mean that the QA figures expect."""
-    return sums.withColumn("dwell_time", F.try_divide("dwell_time", "dwell_rows"))
-
-
-def _level(metric: str, where: str) -> str:
+def _level(metric: str, where: str, presummed: bool = False) -> str:
     """Dwell time is a duration, so it is averaged. Every other metric is summed."""
+    if metric == "dwell_time" and presummed:
+        return f"try_divide({aggregate('sum', metric, where)}, {aggregate('sum', 'dwell_rows', where)})"
     return f"CAST({aggregate('avg' if metric == 'dwell_time' else 'sum', metric, where)} AS DOUBLE)"
 
 
@@ -46,11 +43,13 @@ def metric_totals(footfall: DataFrame, by: Sequence[str], metrics: Iterable[str]
     """Per group and metric: ``daily``, ``hourly``, ``inflation`` and its ``status``.
 
     The published figures keep to known sites, as they do in reports. The others count every code.
+    A row may be the sum of several, if it has the number of their dwell times as ``dwell_rows``.
     """
+    presummed = "dwell_rows" in footfall.columns
 
     def levels(metric: str) -> Column:
         scope = KNOWN_SITE if metric in KPIS.values() else "true"
-        daily, hourly = (_level(metric, f"{level} AND {scope}") for level in (DAILY, HOURLY))
+        daily, hourly = (_level(metric, f"{level} AND {scope}", presummed) for level in (DAILY, HOURLY))
         return F.expr(f"array({daily}, {hourly}) AS {metric}")
 
     rows = rows_of(("metric", "daily", "hourly"), ((text(each), f"{each}[0]", f"{each}[1]") for each in metrics))

@@ -34,12 +34,11 @@ def overlap_groups(sites: DataFrame) -> DataFrame:
     at a billion degrees or more, overlaps nothing and is warned about.
     """
     junk = Observation()
-    unplaced = (
-        F.expr(f"{figure}(site_id) FILTER (WHERE NOT {_ON_THE_GRID}) AS {figure}") for figure in ("count", "min")
-    )
-    viewsheds = materialise(site_circles(sites).observe(junk, *unplaced))
+    unplaced = F.expr(f"IF({_ON_THE_GRID}, NULL, site_id)")
+    counted = site_circles(sites).observe(junk, F.count(unplaced).alias("count"), F.min(unplaced).alias("first"))
+    viewsheds = materialise(counted)
     if junk.get["count"]:
-        logger.warning("%(count)d sites, the first being %(min)s, have coordinates that are no position.", junk.get)
+        logger.warning("%(count)d sites, the first being %(first)s, have coordinates that are no position.", junk.get)
     circles = materialise(_circles_in_blocks(viewsheds))
     tallies = materialise(_tallies(_hits(circles)))
 

@@ -99,6 +99,14 @@ def test_a_cluster_left_empty_is_refilled(spark, monkeypatch):
     assert {row.cluster for row in clusters.cluster_sites(vectors).collect()} == set(range(5))
 
 
+def test_centres_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "_best_start", lambda *_: [[0.0] * 14, [99.0] * 14])
+    monkeypatch.setattr(clusters, "MAX_ITERATIONS", 1)
+    vectors = small_frame(spark, [(str(site), 1.0, [site / 10] * 14) for site in range(7)], VECTORS)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        clusters.cluster_sites(vectors)
+
+
 def test_clusters_do_not_depend_on_how_the_input_is_split(spark, sample_dir):
     model = Model(spark, sample_dir)
     vectors = small_frame(spark, rows_of(clusters.site_vectors(model.site_footfall(), model.age_profiles())), VECTORS)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from passerby.model import Model
 from passerby.operators import affinity, exposure, inflation, kpis
 from passerby.plans import audience, campaigns
+from passerby.plans.sql import with_shared_tables
 from passerby.selection import Selection, SelectionError
 from passerby.vocabulary import CATEGORY
 from tests import builders
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, connect, rows_of
 
 PAGES = {
     "home",
@@ -26,6 +27,11 @@ PAGES = {
     "qa_inflation_trend",
     "qa_exposure",
 }
+UNDATED_HOURLY_POPULATION = """
+SELECT selection_id, sum(population) FROM selection_sites JOIN hour_rows USING (code)
+WHERE coalesce(date, date_from, date_to) IS NULL AND (hours IS NULL OR list_contains(hours, hour))
+GROUP BY ALL
+"""
 
 
 @pytest.fixture(scope="module")
@@ -99,9 +105,13 @@ def test_the_pages_agree_on_the_daily_figures(pages, answers):
     assert total(pages, "matrix", "daily", page="qa_site_comparison", item=ots) == published
 
 
-def test_the_pages_agree_on_the_hourly_figures(pages):
-    assert total(pages, "age_gender_matrix", "population") == pytest.approx(total(pages, "daily_trend", "population"))
+def test_the_pages_agree_on_the_hourly_figures(pages, sample_dir):
     hourly = total(pages, "headline", "hourly_population")
+    assert total(pages, "age_gender_matrix", "population") == pytest.approx(hourly)
+    # Rows without a valid date have no place on the trend.
+    undated = dict(connect(sample_dir).sql(with_shared_tables(UNDATED_HOURLY_POPULATION)).fetchall())
+    on_trend = {selection: people - undated.get(selection, 0) for selection, people in hourly.items()}
+    assert total(pages, "daily_trend", "population") == pytest.approx(on_trend)
     assert all(
         mapped <= hourly[selection] * (1 + 1e-9) for selection, mapped in total(pages, "map", "population").items()
     )

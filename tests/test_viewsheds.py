@@ -70,6 +70,12 @@ def test_overlaps_of_the_sample_sites(spark, tiny_dir):
     assert_same_rows(plans.viewshed_overlap_groups(spark, tiny_dir), compare_all_pairs(sites))
 
 
+def test_coordinates_that_are_no_position_are_warned_about(spark, caplog):
+    sites = small_frame(spark, [("7", 1e12, 0.0, 50), ("8", 0.0, float("inf"), 50)], COLUMNS)
+    assert_same_rows(overlaps.overlap_groups(sites), [("7", 0, "7", 1), ("8", 0, "8", 1)])
+    assert "2 sites, the first being 7" in caplog.text
+
+
 def test_no_sites_give_no_groups(spark):
     assert overlaps.overlap_groups(small_frame(spark, [], COLUMNS)).count() == 0
 
