@@ -29,6 +29,15 @@ def with_results(documents: DataFrame, results: DataFrame) -> DataFrame:
     return documents.drop(*set(results.columns) - {"doc_id"}).join(results, "doc_id", "left")
 
 
+def seeded_sample(rows: DataFrame, key: str, count: int, size: int, seed: int) -> DataFrame:
+    """At most ``size`` of ``count`` rows, in an order drawn from their unique ``key``.
+
+    Each task first thins its own rows, so only about twice the sample ever meets in one place.
+    """
+    draw = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(max(count, 1)))
+    return rows.where(draw < 2 * size + 64).orderBy(draw, key).limit(size)
+
+
 def row_count() -> Column:
     """The aggregate that ``join_summary`` expects of a summary."""
     return F.count("*").alias("n_rows")

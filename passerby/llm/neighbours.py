@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from passerby.llm.arrays import enumerate_runs, flat_lists
+from passerby.llm.frames import seeded_sample
 from passerby.llm.partitioner import Router, learn_router
 from passerby.llm.scratch import keep
 
@@ -26,6 +27,8 @@ from passerby.llm.scratch import keep
 BLOCK_ROWS = 4096
 _QUERIES_AT_ONCE = 128
 _SAMPLE_ROWS_PER_PARTITION = 16
+# Not the seed of the index, or the recall would be measured on the rows that the router was fitted to.
+_QUERY_SEED = -1
 _SCORED = "query_id long, vec_id long, partition int, score double"
 
 
@@ -45,8 +48,7 @@ def build_index(embeddings: DataFrame, partitions: int | None = None, sample_row
     """
     vectors = _usable(embeddings)
     rows, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    draw = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(max(rows, 1)))
-    sample = vectors.where(draw < sample_rows).orderBy(draw, "vec_id").limit(sample_rows).toArrow()
+    sample = seeded_sample(vectors, "vec_id", rows, sample_rows, seed).toArrow()
     partitions = max(1, min(partitions or round(math.cbrt(rows)), len(sample) // _SAMPLE_ROWS_PER_PARTITION))
     router = learn_router(_matrix(sample["embedding"].combine_chunks(), dimensions or 1), partitions, seed)
     filed = keep(_routed(vectors, router, 1).selectExpr("vec_id", "embedding", "partitions[0] AS partition"))
@@ -58,7 +60,8 @@ def recall_by_probes(index: Index, queries: DataFrame, count: int, sample_querie
 
     It is measured on at most ``sample_queries`` of the queries, which travel with the tasks.
     """
-    sample = keep(_usable(queries).orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_queries)).toArrow()
+    queries = _usable(queries)
+    sample = seeded_sample(queries, "vec_id", queries.count(), sample_queries, _QUERY_SEED).toArrow()
     dimensions, found = index.router.dimensions, np.zeros(index.router.partitions)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
