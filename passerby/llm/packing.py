@@ -17,6 +17,10 @@ from passerby.llm.tokens import token_pieces
 from passerby.runtime import shuffle_tasks
 from passerby.sources.tables import small_frame
 
+type Plan = list[tuple[Counter, int]]
+
+# As shares of a sequence.
+_TOLERATED_SLACK = (0, 1 / 512, 1 / 128, 1 / 64, 1 / 32, 1 / 16)
 _SLOT_COLUMNS = dict.fromkeys(("length", "first_rank", "end_rank", "per_bin", "first_sequence", "first_offset"), "long")
 
 
@@ -48,7 +52,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     in_stripe = F.row_number().over(Window.partitionBy("length", "stripe").orderBy("doc_id", "serial")) - 1
     ranked = short.join(stripes, ["length", "stripe"]).withColumn("rank", F.col("earlier") + in_stripe)
 
-    plan = list(plan_bins(dict(stripes.groupBy("length").sum("count").collect()), capacity))
+    plan = plan_bins(dict(stripes.groupBy("length").sum("count").collect()), capacity)
     slots = small_frame(pieces.sparkSession, list(_slots(plan)), _SLOT_COLUMNS)
     slotted = ranked.join(F.broadcast(slots), "length").where("rank >= first_rank AND rank < end_rank")
     shared = slotted.selectExpr(
@@ -57,7 +61,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         "first_offset + (rank - first_rank) % per_bin * length AS offset",
     )
     alone = stored.where(F.col("length") == capacity)
-    return shared.union(alone.selectExpr(*columns, f"{sum(bins for _, bins in plan)} + serial", "0L"))
+    return shared.union(alone.selectExpr(*columns, f"{_bins(plan)} + serial", "0L"))
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -68,40 +72,35 @@ def sequences(packed: DataFrame) -> DataFrame:
     return rows.selectExpr("sequence_id", ids, "pieces.doc_id AS doc_ids", "pieces.length AS lengths")
 
 
-def plan_bins(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
+def plan_bins(counts: Mapping[int, int], capacity: int) -> Plan:
     """The contents of the bins, as counts by length, each with the number of bins that are filled that way.
 
-    A bin takes the longest item left and the fullest combination that fits beside it (Fleszar and Hindi, 2002).
-    That stays the best bin while its items last, so it is repeated until then. A repetition leaves less than
-    half of some length, which bounds the plan by ``capacity`` times the logarithm of the count.
+    Insisting on the very fullest bin can spend the short items before the last bins need them. So unless the strict
+    plan is as good as any can be, it competes with plans whose searches stop at a little slack.
     """
     if any(not 0 < length <= capacity for length in counts):
         raise ValueError(f"Every length must be from 1 to {capacity}.")
-    left = {length: count for length, count in sorted(counts.items(), reverse=True) if count}
-    while left:
-        longest = next(iter(left))
-        content = fullest_subset(left | {longest: left[longest] - 1}, capacity - longest) + Counter([longest])
-        bins = min(left[length] // copies for length, copies in content.items())
-        for length, copies in content.items():
-            left[length] -= bins * copies
-            if not left[length]:
-                del left[length]
-        yield content, bins
+    tokens, plans = sum(length * count for length, count in counts.items()), []
+    for slack in sorted({int(share * capacity) for share in _TOLERATED_SLACK}):
+        plans.append(list(_fill_bins(counts, capacity, slack)))
+        if (_bins(plans[-1]) - 1) * capacity < tokens:
+            break
+    return min(plans, key=_bins)
 
 
-def fullest_subset(counts: Mapping[int, int], room: int) -> Counter:
+def fullest_subset(counts: Mapping[int, int], room: int, slack: int = 0) -> Counter:
     """The items whose lengths add up closest to ``room`` without passing it. ``counts`` lists the longest first.
 
-    Bit s of the table says that some subset sums to s, and adding an item is one shift. The search ends at the
-    first exact fit, which saves the short items for the bins that can't be filled without them.
+    Bit s of the table says that some subset sums to s, and adding an item is one shift. The search ends as soon as
+    a sum is within ``slack`` of the room, which saves the short items for the bins that can't do without them.
     """
     within, sums, steps = (2 << room) - 1, 1, []
     for length, count in counts.items():
+        if sums.bit_length() > room - slack:
+            break
         for _ in range(min(count, room // length)):
             steps.append((length, sums))
             sums |= sums << length & within
-        if sums >> room:
-            break
 
     chosen, total = Counter(), sums.bit_length() - 1
     for length, without in reversed(steps):
@@ -111,7 +110,29 @@ def fullest_subset(counts: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
-def _slots(plan: list[tuple[Counter, int]]) -> Iterator[tuple[int, ...]]:
+def _fill_bins(counts: Mapping[int, int], capacity: int, slack: int) -> Iterator[tuple[Counter, int]]:
+    """A bin takes the longest item left and the fullest combination beside it (Fleszar and Hindi, 2002).
+
+    That stays the best bin while its items last, so it is repeated until then. A repetition leaves less than
+    half of some length, which bounds the plan by ``capacity`` times the logarithm of the count.
+    """
+    left = {length: count for length, count in sorted(counts.items(), reverse=True) if count}
+    while left:
+        longest = next(iter(left))
+        content = fullest_subset(left | {longest: left[longest] - 1}, capacity - longest, slack) + Counter([longest])
+        bins = min(left[length] // copies for length, copies in content.items())
+        for length, copies in content.items():
+            left[length] -= bins * copies
+            if not left[length]:
+                del left[length]
+        yield content, bins
+
+
+def _bins(plan: Plan) -> int:
+    return sum(bins for _, bins in plan)
+
+
+def _slots(plan: Plan) -> Iterator[tuple[int, ...]]:
     """Which ranks of each length go to which run of bins, and where in them."""
     used = Counter()
     for (content, bins), first_sequence in zip(plan, accumulate((bins for _, bins in plan), initial=0)):

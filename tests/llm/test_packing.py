@@ -1,5 +1,6 @@
 import math
 import random
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
 
@@ -36,10 +37,20 @@ def test_a_bin_is_filled_where_first_fit_would_open_another():
     assert sum(bins for _, bins in packing.plan_bins({5: 1, 4: 1, 3: 3, 2: 1}, 10)) == 2
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_the_plan_needs_no_more_bins_than_best_fit_decreasing(seed):
+    chance, rooms = random.Random(seed), []
+    lengths = sorted((int(chance.lognormvariate(6.4, 1)) % 1024 + 1 for _ in range(1000)), reverse=True)
+    for length in lengths:
+        tightest = bisect_left(rooms, length)
+        insort(rooms, (rooms.pop(tightest) if tightest < len(rooms) else 1024) - length)
+    assert sum(bins for _, bins in packing.plan_bins(Counter(lengths), 1024)) <= len(rooms)
+
+
 def test_the_plan_for_billions_of_pieces_is_short_and_uses_each_once():
     chance = random.Random(0)
     counts = {length: chance.randrange(10**8, 10**9) * (1200 - length) for length in range(1, 1024)}
-    plan, used = list(packing.plan_bins(counts, 1024)), Counter()
+    plan, used = packing.plan_bins(counts, 1024), Counter()
     for content, bins in plan:
         used.update({length: copies * bins for length, copies in content.items()})
     assert used == counts and len(plan) < 5000 and all(sum(content.elements()) <= 1024 for content, _ in plan)
