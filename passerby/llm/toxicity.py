@@ -17,7 +17,8 @@ from passerby.llm.arrays import offsets_of, run_starts, text_slices
 from passerby.llm.optimiser import descend, softmax
 
 BUCKET_BITS = 20
-NGRAM_LENGTHS = range(3, 6)
+# Three letters of an insult turn up in too many harmless words that the examples never showed.
+NGRAM_LENGTHS = range(4, 6)
 DIMENSIONS = 8
 
 # Symbols that stand in for letters in disguised words.
