@@ -134,7 +134,7 @@ def _candidates(
     hopeful = texts.join(scratch.store(_sieve(distinct, similarity, scratch)), "doc_id", "left_semi")
     sets = scratch.store(_shingle(hopeful, similarity).selectExpr("doc_id AS set_id", "n_shingles", "shingles"))
 
-    prefixes = scratch.store(_rare_prefixes(sets, similarity, scratch))
+    prefixes = scratch.store(_rare_prefixes(sets, similarity, block_sets, scratch))
     members = scratch.store(_group_members(prefixes, size_boundary(prefixes), scratch))
     sizes = members.groupBy("home").agg(row_count(), F.expr(f"{_block_count('true', block_sets)} AS blocks"))
     groups = scratch.store(join_summary(members, scratch.store(sizes), "home").drop("n_rows"))
@@ -181,8 +181,11 @@ def _shared(postings: DataFrame, scratch: Scratch) -> DataFrame:
     return join_summary(postings, lists, "shingle")
 
 
-def _rare_prefixes(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Each set's rarest shared shingles: two more than it could fail to have in common with a similar set."""
+def _rare_prefixes(sets: DataFrame, similarity: Similarity, block_sets: int, scratch: Scratch) -> DataFrame:
+    """Each set's rarest shared shingles: two more than it could fail to have in common with a similar set.
+
+    ``entries`` is how much of their inverted lists a scan would read: of a long list, the set's own block.
+    """
     postings = _shared(sets.selectExpr("set_id", "n_shingles", "explode(shingles) AS shingle"), scratch)
     ranked = postings.groupBy("set_id", "n_shingles").agg(
         F.expr("sort_array(collect_list(struct(n_rows, shingle))) AS shared")
@@ -195,7 +198,7 @@ def _rare_prefixes(sets: DataFrame, similarity: Similarity, scratch: Scratch) ->
         "size",
         f"{least} >= 2 AS has_subsets",
         "slice(shared.shingle, 1, size) AS prefix",
-        "aggregate(slice(shared.n_rows, 1, size - 1), 0L, (total, each) -> total + each) AS entries",
+        f"aggregate(slice(shared.n_rows, 1, size - 1), 0L, (sum, list) -> sum + least(list, {block_sets})) AS entries",
     )
 
 
