@@ -27,6 +27,7 @@ from passerby.llm.frames import join_summary, row_count, unique_documents
 from passerby.llm.scratch import Scratch, keep
 from passerby.llm.shingles import shingle_sets
 from passerby.operators.components import connected_components
+from passerby.operators.joins import join_lookup
 
 # A block of a group holds about this many sets, and fewer if they are long.
 BLOCK_SETS = 256
@@ -66,16 +67,16 @@ def similar_groups(
     """
     with Scratch(documents.sparkSession) as scratch:
         membership, sets, groups = _candidates(unique_documents(documents), similarity, block_sets, scratch)
-        forest = scratch.store(_verify(_blocks(groups), sets, similarity, every_link=False))
-        components = _components(forest, scratch)
+        components = connected_components(scratch.store(_verify(_blocks(groups), sets, similarity, every_link=False)))
         large = groups.where("blocks > 1")
         if not large.isEmpty():
             cells = _block_pairs(_mark_core(large, components, scratch), block_sets, scratch)
-            bridges = _verify(cells, sets, similarity, every_link=False)
-            components = _components(scratch.store(bridges).union(components), scratch)
+            bridges = scratch.store(_verify(cells, sets, similarity, every_link=False).where("node <> other"))
+            components = components if bridges.isEmpty() else scratch.store(_merged(components, bridges))
 
-        label = "coalesce(component, set_id) AS component_id"
-        classes = membership.classes.join(components, "set_id", "left").selectExpr("digest", "n_rows", label)
+        label = "coalesce(smallest, set_id) AS component_id"
+        named = membership.classes.join(_smallest_members(components, scratch), "set_id", "left")
+        classes = named.selectExpr("digest", "n_rows", label)
         return keep(membership.spread(scratch.store(classes), "component_id"))
 
 
@@ -90,8 +91,8 @@ def similar_pairs(
     """
     with Scratch(documents.sparkSession) as scratch:
         membership, sets, groups = _candidates(unique_documents(documents), similarity, block_sets, scratch)
-        cells = _block_pairs(groups.withColumn("in_core", F.lit(False)), block_sets, scratch)
-        links = _verify(cells, sets, similarity, every_link=True).distinct()
+        cells = _block_pairs(groups.selectExpr("*", "set_id AS node", "false AS in_core"), block_sets, scratch)
+        links = _verify(cells, sets, similarity, every_link=True).distinct().toDF("set_id", "other_id", "jaccard")
         return keep(links), keep(membership.spread(membership.classes, "set_id"))
 
 
@@ -227,16 +228,17 @@ def _blocks(groups: DataFrame) -> DataFrame:
     """A cell per block. The home set joins every block of its group, which ties most of them together."""
     blocks = "if(set_id = home, sequence(0, blocks - 1), array(pmod(hash(home, set_id), blocks)))"
     placed = groups.selectExpr("home", "set_id", f"explode({blocks}) AS block")
-    return placed.selectExpr("xxhash64(home, block) AS cell", "set_id")
+    return placed.selectExpr("xxhash64(home, block) AS cell", "set_id", "set_id AS node")
 
 
 def _mark_core(groups: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
-    """Flag as ``in_core`` the members of each group's largest component."""
-    labelled = groups.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    counts = labelled.groupBy("home", "component").count()
-    cores = counts.groupBy("home").agg(F.expr("sum(count) AS n_rows"), F.expr("max(struct(count, component)) AS core"))
+    """Each member with its component as ``node``, and whether that is the largest of its group: ``in_core``."""
+    labelled = groups.join(components.toDF("set_id", "node"), "set_id", "left")
+    labelled = labelled.withColumn("node", F.coalesce("node", "set_id"))
+    counts = labelled.groupBy("home", "node").count()
+    cores = counts.groupBy("home").agg(F.expr("sum(count) AS n_rows"), F.expr("max(struct(count, node)).node AS core"))
     marked = join_summary(labelled, scratch.store(cores), "home")
-    return scratch.store(marked.selectExpr("home", "set_id", "n_shingles", "component = core.component AS in_core"))
+    return scratch.store(marked.selectExpr("home", "set_id", "n_shingles", "node", "node = core AS in_core"))
 
 
 def _block_pairs(groups: DataFrame, block_sets: int, scratch: Scratch) -> DataFrame:
@@ -249,16 +251,17 @@ def _block_pairs(groups: DataFrame, block_sets: int, scratch: Scratch) -> DataFr
     sized = join_summary(groups, scratch.store(sizes.where("outer_blocks > 0")), "home")
     block = "if(in_core, outer_blocks + pmod(hash(set_id), core_blocks), pmod(hash(set_id), outer_blocks))"
     partners = "sequence(0, outer_blocks + if(in_core, 0, core_blocks) - 1)"
-    placed = sized.selectExpr("home", "set_id", f"{block} AS block", f"explode({partners}) AS partner")
-    return placed.selectExpr("xxhash64(home, least(block, partner), greatest(block, partner)) AS cell", "set_id")
+    placed = sized.selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
+    cell = "xxhash64(home, least(block, partner), greatest(block, partner)) AS cell"
+    return placed.selectExpr(cell, "set_id", "node")
 
 
 def _verify(cells: DataFrame, sets: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
-    """The links in each cell: all of them, or just one from each set to the first set of its component there."""
+    """The links in each cell, between the nodes that its sets stand for: all, or just enough to connect them."""
     filled = cells.join(sets.select("set_id", "shingles"), "set_id").repartition("cell").groupBy("cell")
-    members = filled.agg(F.expr("sort_array(collect_list(struct(set_id, shingles))) AS members")).select("members")
+    members = filled.agg(F.expr("sort_array(collect_list(struct(node, shingles))) AS members")).select("members")
     link = partial(_link_cells, percent=similarity.percent, every_link=every_link)
-    links = members.mapInArrow(link, "set_id long, other_id long, jaccard double")
+    links = members.mapInArrow(link, "node long, other long, jaccard double")
     return links if every_link else links.drop("jaccard")
 
 
@@ -266,7 +269,7 @@ def _link_cells(batches: Iterator[pa.RecordBatch], percent: int, every_link: boo
     for batch in batches:
         members, cell_bounds = flat_lists(batch["members"])
         shingles, set_bounds = flat_lists(members.field("shingles"))
-        shingles, ids, all_sizes = shingles.to_numpy(), members.field("set_id").to_numpy(), np.diff(set_bounds)
+        shingles, ids, all_sizes = shingles.to_numpy(), members.field("node").to_numpy(), np.diff(set_bounds)
         found = []
         for first, end in pairwise(cell_bounds.tolist()):
             sizes = all_sizes[first:end]
@@ -304,9 +307,14 @@ def _spanning_stars(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[labels != nodes], labels[labels != nodes]
 
 
-def _components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each linked ``set_id``, the smallest one of its ``component``."""
-    labelled = connected_components(links.toDF("node", "other"))
-    smallest = scratch.store(labelled.groupBy("component").agg(row_count(), F.min("node").alias("smallest")))
-    named = join_summary(labelled, smallest, "component")
-    return scratch.store(named.selectExpr("node AS set_id", "smallest AS component"))
+def _merged(components: DataFrame, bridges: DataFrame) -> DataFrame:
+    """The components after links between whole components, or sets that had none, have been added."""
+    merged = connected_components(bridges)
+    moved = join_lookup(components, merged.toDF("component", "merged"), ["component"], "left", ["node"])
+    return moved.selectExpr("node", "coalesce(merged, component) AS component").union(merged).distinct()
+
+
+def _smallest_members(components: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each linked ``set_id``, the ``smallest`` one of its component."""
+    smallest = scratch.store(components.groupBy("component").agg(row_count(), F.min("node").alias("smallest")))
+    return join_summary(components, smallest, "component").selectExpr("node AS set_id", "smallest")
