@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from passerby.runtime import scratch_folder, shared_folder, temporary_scratch
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Nothing is recomputed from a step's shuffle files once its table exists, so Spark may free them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and the Python worker hold copies of a batch, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 class Scratch(ExitStack):
@@ -33,12 +38,10 @@ def keep(frame: DataFrame) -> DataFrame:
 
 
 def _write(frame: DataFrame, path: str) -> DataFrame:
-    """Nothing is recomputed from a step's shuffle files once its table exists, so Spark may free them."""
     spark = frame.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in _STEP_SETTINGS.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         frame.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(path)
