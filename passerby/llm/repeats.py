@@ -27,6 +27,7 @@ from passerby.llm.arrays import eight_bytes_at, enumerate_runs, flat_bytes, flat
 from passerby.llm.frames import bind, join_summary, row_count, unique_documents, with_results
 from passerby.llm.scratch import Scratch, keep
 from passerby.llm.suffix_array import permuted_common_prefixes, suffix_array
+from passerby.runtime import shuffle_tasks
 
 SHARD_BYTES = 1 << 20
 ROUTE_PASSAGES = 512
@@ -182,7 +183,9 @@ def _first_of_each(passages: DataFrame) -> DataFrame:
 
 
 def _search_shards(passages: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
-    shards = 1 + (passages.agg(F.sum("length")).first()[0] or 0) // shard_bytes
+    """Shards are hashed to tasks, so a small corpus gets smaller ones, several to a task, to even the tasks out."""
+    size = passages.agg(F.sum("length")).first()[0] or 0
+    shards = max(math.ceil(size / shard_bytes), 4 * shuffle_tasks(passages.sparkSession))
     sharded = passages.select(F.pmod(F.xxhash64("route"), F.lit(shards)).alias("shard"), "doc_id", "start", "content")
     return sharded.groupBy("shard").applyInArrow(
         lambda shard: _repeats_in_shard(shard, min_bytes), "doc_id long, start int, end int"
