@@ -27,7 +27,7 @@ from passerby.llm.frames import join_summary, row_count, unique_documents
 from passerby.llm.scratch import Scratch, keep
 from passerby.llm.shingles import shingle_sets
 from passerby.operators.components import connected_components
-from passerby.operators.joins import join_lookup
+from passerby.operators.joins import can_broadcast, join_lookup
 
 # A block of a group holds about this many sets, and fewer if they are long.
 BLOCK_SETS = 256
@@ -67,7 +67,8 @@ def similar_groups(
     """
     with Scratch(documents.sparkSession) as scratch:
         membership, sets, groups = _candidates(unique_documents(documents), similarity, block_sets, scratch)
-        components = connected_components(scratch.store(_verify(_blocks(groups), sets, similarity, every_link=False)))
+        cells = _as_lookup(_blocks(groups), scratch)
+        components = connected_components(scratch.store(_verify(cells, sets, similarity, every_link=False)))
         large = groups.where("blocks > 1")
         if not large.isEmpty():
             cells = _block_pairs(_mark_core(large, components, scratch), block_sets, scratch)
@@ -132,7 +133,7 @@ def _candidates(
     classes = scratch.store(sketches.groupBy("digest").agg(F.min("doc_id").alias("set_id"), row_count()))
 
     distinct = sketches.join(classes.selectExpr("set_id AS doc_id"), "doc_id", "left_semi")
-    hopeful = texts.join(scratch.store(_sieve(distinct, similarity, scratch)), "doc_id", "left_semi")
+    hopeful = texts.join(_as_lookup(_sieve(distinct, similarity, scratch), scratch), "doc_id", "left_semi")
     sets = scratch.store(_shingle(hopeful, similarity).selectExpr("doc_id AS set_id", "n_shingles", "shingles"))
 
     prefixes = scratch.store(_rare_prefixes(sets, similarity, block_sets, scratch))
@@ -142,6 +143,12 @@ def _candidates(
     return _Membership(sketches, classes), sets, groups
 
 
+def _as_lookup(ids: DataFrame, scratch: Scratch) -> DataFrame:
+    """Store a table of ids. If it proves small it is broadcast, and the texts or sets that it picks don't move."""
+    stored = scratch.store(ids)
+    return F.broadcast(stored) if can_broadcast(stored) else stored
+
+
 def _shingle(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -159,8 +166,11 @@ def _shingle(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _margin(size: str) -> str:
-    """SQL for how far a set's sample goes beyond the shingles that a similar set may lack."""
-    return f"(3 + ({size}) DIV 40)"
+    """SQL for how far a set's sample goes beyond the shingles that a similar set may lack.
+
+    At the usual thresholds this makes the sieve ask for a quarter or so of a sample, more than chance shares.
+    """
+    return f"(3 + ({size}) DIV 12)"
 
 
 def _sieve(sketches: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -253,7 +263,7 @@ def _block_pairs(groups: DataFrame, block_sets: int, scratch: Scratch) -> DataFr
     partners = "sequence(0, outer_blocks + if(in_core, 0, core_blocks) - 1)"
     placed = sized.selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
     cell = "xxhash64(home, least(block, partner), greatest(block, partner)) AS cell"
-    return placed.selectExpr(cell, "set_id", "node")
+    return _as_lookup(placed.selectExpr(cell, "set_id", "node"), scratch)
 
 
 def _verify(cells: DataFrame, sets: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
