@@ -10,11 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passerby.llm.arrays import offsets_of, run_starts, text_slices
+from passerby.llm.frames import seeded_sample
 from passerby.llm.optimiser import descend, softmax
+from passerby.llm.scratch import Scratch
+from passerby.sources.tables import small_frame
 
 BUCKET_BITS = 20
 # Three letters of an insult turn up in too many harmless words that the examples never showed.
@@ -59,13 +62,15 @@ def train(
     empty. Without any example every text scores low, and with one class only, every text scores as that class.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    draw = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-    present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.withColumn("turn", F.row_number().over(draw)).where(F.col("turn") <= rows_per_class)
-    texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    texts = texts.groupBy("toxic", "turn").agg(F.expr("coalesce(max(text), '') AS text"))
-    before = "sum(octet_length(text)) OVER (PARTITION BY toxic ORDER BY turn) - octet_length(text)"
-    sample = sorted(texts.withColumn("before", F.expr(before)).where(F.col("before") < bytes_per_class).collect())
+    with Scratch(documents.sparkSession) as scratch:
+        labelled = scratch.store(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
+        texts = documents.select("doc_id", "text").join(F.broadcast(_draw(labelled, rows_per_class, seed)), "doc_id")
+        texts = scratch.store(texts.groupBy("toxic", "turn").agg(F.expr("coalesce(max(text), '') AS text")))
+        spent, last_turn = [0, 0], [-1, -1]
+        for toxic, turn, size in sorted(texts.select("toxic", "turn", F.octet_length("text")).collect()):
+            if spent[toxic] < bytes_per_class:
+                spent[toxic], last_turn[toxic] = spent[toxic] + size, turn
+        sample = sorted(texts.where(F.col("turn") <= F.lit(last_turn)[F.col("toxic")]).collect())
     return fit([row.text for row in sample], np.array([row.toxic for row in sample], int), seed)
 
 
@@ -118,6 +123,18 @@ def fit(texts: Sequence[str], toxic: np.ndarray, seed: int = 0) -> ToxicityModel
     return ToxicityModel(buckets, vectors * scales[:, None], weights, bias)
 
 
+def _draw(labelled: DataFrame, rows_per_class: int, seed: int) -> DataFrame:
+    """``doc_id``, ``toxic`` and ``turn`` of at most so many documents of each class."""
+    rows = [
+        (row.doc_id, toxic, turn)
+        for toxic, count in labelled.groupBy("toxic").count().collect()
+        for turn, row in enumerate(
+            seeded_sample(labelled.where(F.col("toxic") == toxic), "doc_id", count, rows_per_class, seed).collect()
+        )
+    ]
+    return small_frame(labelled.sparkSession, rows, {"doc_id": "long", "toxic": "int", "turn": "int"})
+
+
 def _subwords(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per n-gram length: the bucket at each position, whether it lies in one word, and where each text begins.
 
