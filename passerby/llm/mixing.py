@@ -68,12 +68,15 @@ def mix(
         budgets = scratch.store(leaf_budgets(leaves, levels, total_tokens, corpus_share, max_epochs))
         cuts = keep(_cut_points(sized, budgets, seed, scratch))
 
-    rows = documents.select("doc_id", path, F.struct("*").alias("document"))
+    # The input's columns go by number meanwhile, so that none can clash with those of the cuts.
+    carried = {name: f"column_{number}" for number, name in enumerate(documents.columns)}
+    rows = documents.select("doc_id", path, "*").toDF("doc_id", "path", *carried.values())
     placed = _with_draw(join_summary(rows, cuts, "path", spread=["doc_id"]), seed)
     in_last_epoch = "stripe < cut_stripe OR stripe = cut_stripe AND draw <= cut_draw"
     counted = placed.withColumn("epochs", F.expr(f"whole_epochs + if({in_last_epoch}, 1, 0)")).where("epochs > 0")
-    repeated = counted.select("document", F.expr("explode(sequence(0, int(epochs) - 1)) AS epoch"))
-    return repeated.select(F.col("document").withField("epoch", F.col("epoch")).alias("row")).select("row.*")
+    repeated = counted.withColumn("epoch", F.expr("explode(sequence(0, int(epochs) - 1))"))
+    carried["epoch"] = "epoch"
+    return repeated.select(*carried.values()).toDF(*carried)
 
 
 def leaf_budgets(
