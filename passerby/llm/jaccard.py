@@ -132,7 +132,8 @@ def _candidates(
     sketches = scratch.store(_shingle(texts, similarity).selectExpr("doc_id", "n_shingles", "digest", sample))
     classes = scratch.store(sketches.groupBy("digest").agg(F.min("doc_id").alias("set_id"), row_count()))
 
-    distinct = sketches.join(classes.selectExpr("set_id AS doc_id"), "doc_id", "left_semi")
+    copies = sketches.select("doc_id").join(classes.selectExpr("set_id AS doc_id"), "doc_id", "left_anti")
+    distinct = sketches.join(_as_lookup(copies, scratch), "doc_id", "left_anti")
     hopeful = texts.join(_as_lookup(_sieve(distinct, similarity, scratch), scratch), "doc_id", "left_semi")
     sets = scratch.store(_shingle(hopeful, similarity).selectExpr("doc_id AS set_id", "n_shingles", "shingles"))
 
