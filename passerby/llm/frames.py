@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from passerby.operators.joins import can_broadcast
 from passerby.runtime import estimated_bytes, shuffle_tasks
 
 # A key is spread over one task for every so many of its rows.
@@ -24,9 +25,14 @@ def unique_documents(documents: DataFrame) -> DataFrame:
     return named.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table for a join. If its files prove it small, the texts that it meets stay where they are."""
+    return F.broadcast(table) if can_broadcast(table) else table
+
+
 def with_results(documents: DataFrame, results: DataFrame) -> DataFrame:
-    """Left-join per-document ``results`` by ``doc_id``. They replace input columns of the same names."""
-    return documents.drop(*set(results.columns) - {"doc_id"}).join(results, "doc_id", "left")
+    """Left-join stored per-document ``results`` by ``doc_id``. They replace input columns of the same names."""
+    return documents.drop(*set(results.columns) - {"doc_id"}).join(broadcast_if_small(results), "doc_id", "left")
 
 
 def seeded_sample(rows: DataFrame, key: str, count: int, size: int, seed: int) -> DataFrame:

@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passerby.llm.arrays import flat_lists, offsets_of, run_starts, text_slices
-from passerby.llm.frames import join_summary, row_count, unique_documents
+from passerby.llm.frames import broadcast_if_small, join_summary, row_count, unique_documents
 from passerby.llm.scratch import Scratch, keep
 from passerby.llm.shingles import shingle_sets
 from passerby.operators.components import connected_components
-from passerby.operators.joins import can_broadcast, join_lookup
+from passerby.operators.joins import join_lookup
 
 # A block of a group holds about this many sets, and fewer if they are long.
 BLOCK_SETS = 256
@@ -145,9 +145,7 @@ def _candidates(
 
 
 def _as_lookup(ids: DataFrame, scratch: Scratch) -> DataFrame:
-    """Store a table of ids. If it proves small it is broadcast, and the texts or sets that it picks don't move."""
-    stored = scratch.store(ids)
-    return F.broadcast(stored) if can_broadcast(stored) else stored
+    return broadcast_if_small(scratch.store(ids))
 
 
 def _shingle(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passerby.llm import queries
-from passerby.llm.frames import unique_documents
+from passerby.llm.frames import broadcast_if_small, unique_documents
 from passerby.llm.jaccard import Similarity, similar_groups
 from passerby.llm.mixing import mix
 from passerby.llm.packing import pack_documents
@@ -35,8 +35,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Texts without words all stay. Of rows that share an id one stays, and rows without an id go.
     """
     docs = unique_documents(docs)
-    firsts = similar_groups(docs, Similarity(words=5, percent=80)).where("doc_id = component_id")
-    return docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi")
+    groups = similar_groups(docs, Similarity(words=5, percent=80))
+    later = keep(groups.where("doc_id <> component_id").select("doc_id"))
+    return docs.join(broadcast_if_small(later), docs.doc_id == later.doc_id, "left_anti")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
