@@ -1,8 +1,8 @@
 """Document fingerprints as Merkle trees, in DataFrame operations alone.
 
-A text is a list of sections, a section a list of paragraphs (its lines), and a paragraph a list of sentences.
-Each node is the SHA-256 of its children's digests. Nothing is normalised, so two roots are equal exactly when the
-texts are, and following the branches that differ leads to the edits.
+A text is a list of sections and a section a list of paragraphs, which are its lines. A paragraph's digest is the
+SHA-256 of its text, and every node above is that of its children's digests. Nothing is normalised, so two roots are
+equal exactly when the texts are, and following the branches that differ leads to the edits.
 
 A section ends at a blank line, before a heading, or after a paragraph whose digest says so. Boundaries thus depend
 on content alone, and an inserted paragraph changes only its own section.
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from passerby.llm.frames import bind, unique_documents
 
-_SENTENCE = "[^.!?。！？]++[.!?。！？]*+|[.!?。！？]++"
+_SENTENCE_END = "[.!?。]"
 # Two of the sixteen first digits: in text without any structure, sections average eight paragraphs.
 _SECTION_ENDS_BELOW = "2"
 
@@ -22,7 +22,8 @@ def merkle_tree(text: Column) -> Column:
     """The tree of a text, null counting as empty, as a struct of hex digests.
 
     It holds the ``root``; the ``sections``, each with its ``digest`` and its ``first`` paragraph (from 0) and their
-    ``count``; and the digests of all ``paragraphs`` and ``sentences`` in order.
+    ``count``; and the digests of all ``paragraphs`` in order. Short hashes of its ``sentences`` come with it, by which
+    ``likeness`` tells an edited paragraph from an unrelated one.
     """
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
     return bind(F.transform(lines, lambda line: _paragraph(line)), _tree_over)
@@ -38,11 +39,11 @@ def fingerprints(documents: DataFrame) -> DataFrame:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The Dice coefficient of two trees' sets of nodes: 1 for equal texts only, 0 without a sentence in common."""
+    """The Dice coefficient of two trees' nodes and sentences: 1 for equal texts only, 0 if they share none."""
 
     def nodes(tree: Column) -> Column:
-        levels = (F.array(tree["root"]), tree["sections"]["digest"], tree["paragraphs"], tree["sentences"])
-        return F.array_distinct(F.concat(*levels))
+        digests = F.concat(F.array(tree["root"]), tree["sections"]["digest"], tree["paragraphs"])
+        return F.array_union(F.transform(digests, lambda digest: F.xxhash64(digest)), tree["sentences"])
 
     def dice(sets: Column) -> Column:
         return 2 * F.size(F.array_intersect(sets[0], sets[1])) / (F.size(sets[0]) + F.size(sets[1]))
@@ -85,10 +86,12 @@ def _digest(level: str, children: Column) -> Column:
 
 
 def _paragraph(line: Column) -> Column:
-    sentences = F.transform(F.regexp_extract_all(line, F.lit(_SENTENCE), 0), lambda each: _digest("s", each))
-    marks = ((F.btrim(line, F.lit(" \t\r")) == "").alias("is_blank"), line.startswith("#").alias("is_heading"))
-    return bind(
-        sentences, lambda leaves: F.struct(_digest("p", leaves).alias("digest"), leaves.alias("leaves"), *marks)
+    sentences = F.array_remove(F.split(line, _SENTENCE_END), "")
+    return F.struct(
+        _digest("p", line).alias("digest"),
+        F.transform(sentences, lambda sentence: F.xxhash64(F.trim(sentence))).alias("sentences"),
+        ((F.trim(line) == "") | (line == "\r")).alias("is_blank"),
+        line.startswith("#").alias("is_heading"),
     )
 
 
@@ -109,7 +112,7 @@ def _tree_over(paragraphs: Column) -> Column:
             _digest("r", sections["digest"]).alias("root"),
             sections.alias("sections"),
             paragraphs["digest"].alias("paragraphs"),
-            F.flatten(paragraphs["leaves"]).alias("sentences"),
+            F.flatten(paragraphs["sentences"]).alias("sentences"),
         )
 
     return bind(bind(F.filter(F.sequence(F.lit(1), F.size(paragraphs)), ends_section), sections_to), tree)

@@ -1,6 +1,5 @@
 import hashlib
 import random
-import re
 from itertools import zip_longest
 
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ def root_by_hand(text: str | None) -> str:
     for line in (text or "").split("\n"):
         if line.startswith("#"):
             sections.append([])
-        sections[-1].append(digest("p", (digest("s", each) for each in re.findall(r"[^.!?]*[.!?]+|[^.!?]+", line))))
+        sections[-1].append(digest("p", line))
         if not line.strip() or sections[-1][-1][0] in "01":
             sections.append([])
     return digest("r", (digest("c", section) for section in sections if section))
