@@ -49,7 +49,7 @@ def read_records(
     return files.select("path", "content").mapInArrow(records, from_arrow_schema(schema))
 
 
-def write_records(records: DataFrame, folder: str, extension: str) -> None:
+def write_records(records: DataFrame, folder: str, extension: str, level: int = zlib.Z_BEST_SPEED) -> None:
     """Write a column of binary records to a new folder: a file per task, each record a gzip member of its own.
 
     Spark's text sink does the writing, so a lost task leaves nothing behind. That sink ends each row with a
@@ -58,7 +58,7 @@ def write_records(records: DataFrame, folder: str, extension: str) -> None:
 
     @F.arrow_udf("binary")
     def member_but_last_byte(batch: pa.Array) -> pa.Array:
-        members = (zlib.compress(record.as_buffer(), wbits=31) for record in batch)
+        members = (zlib.compress(record.as_buffer(), level, wbits=31) for record in batch)
         return pa.array([(each + _EMPTY_MEMBER if each[-1] else each)[:-1] for each in members], pa.binary())
 
     members = records.toDF("record").select(member_but_last_byte("record").cast("string"))
