@@ -1,8 +1,9 @@
 """Rebuilding conversations from what messages quote, for mail and forum dumps that lack reply headers.
 
-A line's quote level is its number of leading ``>`` marks. What a message says at each level is normalised and
-hashed, as a whole and sentence by sentence, so that a quote matches even when it is trimmed or wrapped anew. A
-quoted passage is joined to its *original*, the first message that wrote it unquoted.
+A line's quote level is its number of leading ``>`` marks, plus one for each "Original Message" banner that it
+stands under. What a message says at each level is normalised and hashed, as a whole and sentence by sentence, so
+that a quote matches even when it is trimmed or wrapped anew. A quoted passage is joined to its *original*, the
+first message that wrote it unquoted.
 
 Messages have an integer ``message_id``, a ``sent`` of any ordered type, an ``author`` and a ``text``.
 """
@@ -10,6 +11,7 @@ Messages have an integer ``message_id``, a ``sent`` of any ordered type, an ``au
 import re
 import unicodedata
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
@@ -26,6 +28,15 @@ MIN_SENTENCE_CHARS = 20
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$", re.IGNORECASE)
+# What mail programs put above an unmarked quote in English, German, French and Spanish: a banner and header fields.
+_BANNER = re.compile(
+    r"\s*-{2,} ?(?:original message|ursprüngliche nachricht|message d'origine|mensaje original) ?-{2,}\s*",
+    re.IGNORECASE,
+)
+_HEADER_FIELD = re.compile(
+    r"\s*(?:from|sent|date|to|cc|subject|von|gesendet|an|betreff|de|envoyé|à|objet|enviado(?: el)?|para|asunto)\s?:",
+    re.IGNORECASE,
+)
 _SENTENCE_END = re.compile(r"[.!?](?:\s|$)|\n")
 _NOT_A_WORD = re.compile(r"\W+")
 
@@ -69,9 +80,7 @@ def quote_levels(text: str) -> dict[int, list[str]]:
     An empty line stands wherever another level interrupts.
     """
     levels, previous, last_filled = defaultdict(list), 0, None
-    for line in text.replace("\r\n", "\n").split("\n"):
-        marks = _QUOTE_MARKS.match(line)[0]
-        level, content = marks.count(">"), line[len(marks) :]
+    for level, content in _levelled_lines(text):
         if level != previous:
             levels[previous].append("")
         if content.strip():
@@ -83,6 +92,25 @@ def quote_levels(text: str) -> dict[int, list[str]]:
     return levels
 
 
+def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
+    """Each line's level and content, less banners and their header fields.
+
+    A banner quotes the rest of the message that holds it, which ends where a line has fewer marks than the banner.
+    """
+    banners, in_header = [], False
+    for line in text.replace("\r\n", "\n").split("\n"):
+        marks = _QUOTE_MARKS.match(line)[0]
+        depth, content = marks.count(">"), line[len(marks) :]
+        while banners and banners[-1] > depth and content.strip():
+            banners.pop()
+        if _BANNER.fullmatch(content):
+            banners.append(depth)
+            in_header = True
+        elif not (in_header and _HEADER_FIELD.match(content)):
+            in_header = False
+            yield depth + len(banners), content
+
+
 def _passages(lines: list[str]) -> set[str]:
     """The whole of one level and its longer sentences, reduced to case-folded letters and digits."""
     unwrapped = unicodedata.normalize("NFKC", " ".join(line.strip() or "\n" for line in lines)).casefold()

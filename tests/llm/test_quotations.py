@@ -14,6 +14,20 @@ def test_levels_lose_their_marks_and_attributions():
     assert filled == {0: ["mine > yours", "I said this:", "end"], 1: ["outer"], 2: ["inner", "more"]}
 
 
+def test_a_banner_quotes_the_rest_of_the_message_that_holds_it():
+    levels = quote_levels("> outer\n> -- Ursprüngliche Nachricht --\n> Von: Al\n\n> inner\n>> oldest\nTo: all, mine")
+    filled = {level: [line.strip() for line in lines if line] for level, lines in levels.items()}
+    assert filled == {0: ["To: all, mine"], 1: ["outer"], 2: ["inner"], 3: ["oldest"]}
+
+
+def test_replies_above_unmarked_quotes_are_linked(spark):
+    banner = "\n\n-----Original Message-----\nFrom: someone\nSent: Monday\nSubject: Launch\n\n"
+    answer = f"April, then.{banner}{QUESTION}"
+    rows = [(1, 1, "al", QUESTION), (2, 2, "bo", answer), (3, 3, "cy", f"Agreed.{banner}{answer}")]
+    turns = link_conversations(small_frame(spark, rows, COLUMNS)).select("message_id", "parent_id", "text")
+    assert sorted(turns.collect()) == [(1, None, QUESTION), (2, 1, "April, then."), (3, 2, "Agreed.")]
+
+
 def test_a_thread_is_rebuilt_from_trimmed_wrapped_and_nested_quotes(spark):
     rows = [
         (50, 1, "al", QUESTION),
