@@ -56,10 +56,9 @@ def link_conversations(messages: DataFrame, scope: str | None = None) -> DataFra
     table gives no rows.
     """
     scope_key = F.xxhash64(F.col(scope) if scope else F.lit(0)).alias("scope")
-    first = F.min(F.struct("sent", "author", "text", scope_key)).alias("message")
-    rows = messages.where("message_id IS NOT NULL").groupBy("message_id").agg(first).select("message_id", "message.*")
+    rows = messages.select("message_id", "sent", "author", scope_key, _parsed("text").alias("parsed"))
     with Scratch(messages.sparkSession) as scratch:
-        parsed = scratch.store(rows.select("message_id", "sent", "author", "scope", _parsed("text").alias("parsed")))
+        parsed = _first_sent(scratch.store(rows.where("message_id IS NOT NULL")), scratch)
         parents = scratch.store(_parents(parsed, scratch))
         places = _turns(parsed.select("message_id", "sent"), _roots(parents, scratch), scratch)
         said = parsed.select("message_id", "sent", "author", "parsed.text")
@@ -125,7 +124,7 @@ def _parse(text: str) -> dict:
         for level, lines in levels.items()
         for passage in _passages(lines)
     ]
-    return {"text": re.sub(r"\n{3,}", "\n\n", "\n".join(levels[0])).strip(), "passages": passages}
+    return {"text": re.sub(r"\n{3,}", "\n\n", "\n".join(levels[0])).strip(), "passages": sorted(passages)}
 
 
 def _parsed(column: str) -> Column:
@@ -141,6 +140,14 @@ def _parsed(column: str) -> Column:
     return parse(column)
 
 
+def _first_sent(parsed: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per ``message_id``. Only the ids are shuffled, unless one of them does repeat."""
+    if parsed.groupBy("message_id").count().where("count > 1").isEmpty():
+        return parsed
+    first = F.min(F.struct("sent", "author", "parsed", "scope")).alias("message")
+    return scratch.store(parsed.groupBy("message_id").agg(first).select("message_id", "message.*"))
+
+
 def _parents(parsed: DataFrame, scratch: Scratch) -> DataFrame:
     """``message_id`` and ``parent_id`` of every reply."""
     passages = parsed.selectExpr("struct(sent, message_id) AS message", "scope", "inline(parsed.passages)")

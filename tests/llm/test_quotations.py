@@ -66,6 +66,7 @@ def test_odd_rows_and_scopes(spark):
         (2, 1, "bo", f"> {prose(10, 4999)}", None),
         (2, 1, "bo", f"> {prose(10, 4999)}", None),
         (3, 1, "cy", f"> {prose(10, 4999)}\nOn another list.", "other"),
+        (4, 2, "di", "Sent again under the same id.", None),
         (4, 1, "di", None, None),
         (5, 1, "ed", ">\n", None),
         (None, 1, "fay", "no id", None),
