@@ -3,7 +3,7 @@
 A line's quote level is its number of leading ``>`` marks, plus one for each "Original Message" banner that it
 stands under. What a message says at each level is normalised and hashed, as a whole and sentence by sentence, so
 that a quote matches even when it is trimmed or wrapped anew. A quoted passage is joined to its *original*, the
-first message that wrote it unquoted.
+message that wrote it unquoted. Where several did, the quotes nested under the passage tell them apart.
 
 Messages have an integer ``message_id``, a ``sent`` of any ordered type, an ``author`` and a ``text``.
 """
@@ -40,6 +40,10 @@ _HEADER_FIELD = re.compile(
 _SENTENCE_END = re.compile(r"[.!?](?:\s|$)|\n")
 _NOT_A_WORD = re.compile(r"\W+")
 
+# How surely a passage names its original: several wrote it, one did, or one did and it is all that its level quotes.
+_SHARED, _SOLE, _SOLE_AND_WHOLE = range(3)
+_WRITTEN_EARLIER = "original < struct(sent, message_id)"
+
 
 def link_conversations(messages: DataFrame, scope: str | None = None) -> DataFrame:
     """One row per message, in its conversation and without its quotes.
@@ -49,6 +53,10 @@ def link_conversations(messages: DataFrame, scope: str | None = None) -> DataFra
     hangs from the nearest ancestor it quotes. With ``scope``, such as a mailing list, links stay within one value of
     that column, null being a value too.
 
+    A passage with several writers goes to the one whose own quotes agree farthest with those nested under it, and
+    to the first of those that agree equally. If none agrees, a deeper quote that has a single writer decides, or
+    failing that the passage's first writer.
+
     The columns are ``conversation_id`` (the first message's id), ``turn`` (from 0, by depth and then by time, so
     that a reply always follows its parent), ``depth``, ``message_id``, ``parent_id``, ``sent``, ``author`` and
     ``text``. Ties in ``sent`` go to the smaller id, and a null one is the earliest. A null text is empty. Rows that
@@ -110,28 +118,29 @@ def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
             yield depth + len(banners), content
 
 
-def _passages(lines: list[str]) -> set[str]:
-    """The whole of one level and its longer sentences, reduced to case-folded letters and digits."""
+def _passages(lines: list[str]) -> dict[str, bool]:
+    """The whole of one level (true) and its longer sentences (false), reduced to case-folded letters and digits."""
     unwrapped = unicodedata.normalize("NFKC", " ".join(line.strip() or "\n" for line in lines)).casefold()
     sentences = [_NOT_A_WORD.sub("", each.replace(" ", "")) for each in _SENTENCE_END.split(unwrapped)]
-    return {"".join(sentences), *(each for each in sentences if len(each) >= MIN_SENTENCE_CHARS)} - {""}
+    whole = "".join(sentences)
+    return {each: False for each in sentences if len(each) >= MIN_SENTENCE_CHARS} | {whole: True} if whole else {}
 
 
 def _parse(text: str) -> dict:
     levels = quote_levels(text)
     passages = [
-        (level, xxhash.xxh3_64_intdigest(passage.encode()) >> 1, len(passage))
+        (level, xxhash.xxh3_64_intdigest(passage.encode()) >> 1, len(passage), whole)
         for level, lines in levels.items()
-        for passage in _passages(lines)
+        for passage, whole in _passages(lines).items()
     ]
     return {"text": re.sub(r"\n{3,}", "\n\n", "\n".join(levels[0])).strip(), "passages": sorted(passages)}
 
 
 def _parsed(column: str) -> Column:
-    passage = pa.struct({"level": pa.int32(), "hash": pa.int64(), "chars": pa.int32()})
+    passage = pa.struct({"level": pa.int32(), "hash": pa.int64(), "chars": pa.int32(), "whole": pa.bool_()})
     shape = pa.struct({"text": pa.string(), "passages": pa.list_(passage)})
 
-    @F.arrow_udf("text string, passages array<struct<level int, hash long, chars int>>")
+    @F.arrow_udf("text string, passages array<struct<level int, hash long, chars int, whole boolean>>")
     def parse(texts: pa.Array) -> pa.Array:
         slices = text_slices([pa.record_batch({"text": texts.fill_null("")})], "text")
         parts = [pa.array(map(_parse, each["text"].to_pylist()), shape) for each in slices]
@@ -150,16 +159,90 @@ def _first_sent(parsed: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _parents(parsed: DataFrame, scratch: Scratch) -> DataFrame:
     """``message_id`` and ``parent_id`` of every reply."""
-    passages = parsed.selectExpr("struct(sent, message_id) AS message", "scope", "inline(parsed.passages)")
-    passages = passages.selectExpr("message", "level", "chars", "xxhash64(scope, hash) AS passage")
-    originals = passages.where("level = 0").groupBy("passage").agg(row_count(), F.min("message").alias("original"))
-    quotes = join_summary(passages.where("level > 0"), scratch.store(originals), "passage").where("original < message")
-    # Whole numbers, so that the order of adding can't break a tie.
-    votes = quotes.groupBy("message.message_id", "level", "original").agg(
-        F.expr("sum(chars * 1024L DIV n_rows) AS weight")
+    passages = parsed.selectExpr("message_id", "sent", "scope", "inline(parsed.passages)")
+    passages = passages.withColumn("passage", F.xxhash64("scope", "hash")).drop("scope", "hash")
+    written = passages.where("level = 0").select("message_id", "sent", "passage")
+    votes = scratch.store(_votes(passages.where("level > 0"), _first_writers(written, "passage", scratch)))
+    agreeing = _agreeing_writers(votes, written, scratch)
+    recast = votes.repartition("message_id").join(agreeing, ["message_id", "level", "passage"], "left")
+    by_writer = recast.groupBy("message_id", "level", F.coalesce("writer", "original").alias("original")).agg(
+        F.expr("sum(weight) AS weight"), F.expr("max(certainty) AS certainty"), F.expr("count(writer) AS agreed")
     )
-    best = F.expr("max(struct(-level, weight, original)).original.message_id AS parent_id")
-    return votes.groupBy("message_id").agg(best)
+    by_level = by_writer.groupBy("message_id", "level").agg(
+        F.expr("max(struct(weight, original)).original.message_id AS parent_id"),
+        F.expr(f"if(sum(agreed) > 0, {_SOLE}, least(max(certainty), {_SOLE})) AS trust"),
+        F.expr("max(certainty) IS NOT NULL AS found"),
+    )
+    best = F.expr("max(struct(trust, -level, parent_id)).parent_id AS parent_id")
+    return by_level.where("found").groupBy("message_id").agg(best)
+
+
+def _first_writers(written: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """Per ``key``, how many messages wrote it and the first of them, as ``original``."""
+    return scratch.store(written.groupBy(key).agg(row_count(), F.expr("min(struct(sent, message_id)) AS original")))
+
+
+def _votes(quoted: DataFrame, first_writers: DataFrame) -> DataFrame:
+    """The ``weight`` and ``certainty`` with which each level of a message points to an ``original``, or to none.
+
+    A ``passage`` whose writer is in doubt keeps a row of its own, so that its vote can still go to another.
+    """
+    quotes = join_summary(quoted, first_writers, "passage", "left")
+    quotes = quotes.withColumn("original", F.expr(f"if({_WRITTEN_EARLIER}, original, NULL)"))
+    certainty = (
+        F.when(F.isnull("original"), None)
+        .when(F.col("n_rows") > 1, _SHARED)
+        .when(F.col("whole"), _SOLE_AND_WHOLE)
+        .otherwise(_SOLE)
+    )
+    doubtful = F.when(certainty < _SOLE, F.col("passage")).alias("doubtful")
+    votes = quotes.groupBy("message_id", "sent", "level", "original", "n_rows", doubtful).agg(
+        # Whole numbers, so that the order of adding can't break a tie.
+        F.expr("sum(if(original IS NULL, 0, chars * 1024L DIV n_rows)) AS weight"),
+        F.max(certainty).alias("certainty"),
+        F.expr("max(passage) FILTER (WHERE whole) AS wording"),
+    )
+    return votes.withColumnRenamed("doubtful", "passage")
+
+
+def _agreeing_writers(votes: DataFrame, written: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each quoted ``passage`` in doubt, the ``writer`` whose quotes agree farthest with those nested under it.
+
+    Writers are reduced to one per passage and context before the join, so a stock phrase never pairs all who wrote
+    it with all who quote it.
+    """
+    chains = scratch.store(_chains(votes))
+    nearest = f"array_min(filter(chain, link -> link.certainty >= {_SHARED}).level) AS nearest"
+    levels = chains.selectExpr("message_id", "chain", nearest, "inline(chain)")
+    levels = levels.where(f"certainty < {_SOLE_AND_WHOLE} AND level <= coalesce(nearest, level)")
+    nested = levels.selectExpr("message_id", "level", "filter(chain, link -> link.level > level) AS chain")
+    contexts = nested.select("message_id", "level", _contexts())
+    asked = scratch.store(votes.where("passage IS NOT NULL").join(contexts, ["message_id", "level"]))
+
+    in_doubt = scratch.store(asked.select("passage", "n_rows").distinct())
+    writers = join_summary(written, in_doubt, "passage").join(chains, "message_id", "left")
+    keys = F.expr("posexplode(transform(contexts, context -> xxhash64(passage, context))) AS (agreement, key)")
+    offered = _first_writers(writers.select("*", _contexts()).select("message_id", "sent", keys), "key", scratch)
+    matches = join_summary(asked.select("message_id", "sent", "level", "passage", keys), offered, "key")
+    by_passage = matches.where(_WRITTEN_EARLIER).groupBy("message_id", "level", "passage")
+    return scratch.store(by_passage.agg(F.max_by("original", "agreement").alias("writer")))
+
+
+def _chains(votes: DataFrame) -> DataFrame:
+    """Each message's quote levels in order, with their ``wording`` and their ``source``, which outlasts trimming."""
+    carried = F.expr("max(wording) AS wording"), F.expr("max(certainty) AS certainty")
+    by_writer = votes.repartition("message_id").groupBy("message_id", "level", "original")
+    by_level = by_writer.agg(F.expr("sum(weight) AS weight"), *carried).groupBy("message_id", "level")
+    source = F.expr("coalesce(max(struct(weight, original)).original.message_id, max(wording)) AS source")
+    chain = F.expr("sort_array(collect_list(struct(level, wording, source, certainty))) AS chain")
+    return by_level.agg(source, *carried).groupBy("message_id").agg(chain)
+
+
+def _contexts() -> Column:
+    """Ever more exact hashes of a ``chain``: its sources and wordings down to each level, and last that it ends."""
+    down_to = "array(xxhash64(0, slice(chain.source, 1, n + 1)), xxhash64(1, slice(chain.wording, 1, n + 1)))"
+    beginnings = f"coalesce(flatten(transform(chain, (link, n) -> {down_to})), array())"
+    return F.expr(f"concat({beginnings}, array(xxhash64(2, chain.wording))) AS contexts")
 
 
 def _roots(parents: DataFrame, scratch: Scratch) -> DataFrame:

@@ -1,5 +1,8 @@
 """All messages and names in these tests are made up."""
 
+import textwrap
+from itertools import accumulate
+
 from passerby.llm.quotations import as_chats, link_conversations, quote_levels
 from passerby.sources.tables import small_frame
 from tests.llm.corpus import prose, with_clashing
@@ -8,6 +11,16 @@ COLUMNS = {"message_id": "long", "sent": "long", "author": "string", "text": "st
 QUESTION = "Shall we move the launch to the spring? The screens will not arrive before March."
 
 
+def thread(*turns: str) -> list[str]:
+    """A message per turn, each quoting all of the one before."""
+    return list(accumulate(turns, lambda quoted, turn: f"{textwrap.indent(quoted, '> ')}\n{turn}"))
+
+
+def parents_of(spark, texts: list[str]) -> list[int | None]:
+    turns = link_conversations(small_frame(spark, [(n, n, "al", text) for n, text in enumerate(texts)], COLUMNS))
+    return [parent for _, parent in sorted(turns.select("message_id", "parent_id").collect())]
+
+
 def test_levels_lose_their_marks_and_attributions():
     levels = quote_levels("Bo wrote:\r\n\r\n> Al said:\n> > inner\n>>more\n > outer\nmine > yours\nI said this:\nend")
     filled = {level: [line.strip() for line in lines if line] for level, lines in levels.items()}
@@ -50,6 +63,27 @@ def test_a_thread_is_rebuilt_from_trimmed_wrapped_and_nested_quotes(spark):
     assert chats == [["al", "bo", "di"], ["ed", "cy"], ["fay"]]
 
 
+def test_conversations_that_share_middle_turns_stay_apart(spark, no_broadcasts):
+    middles = [["Thanks"]] * 300 + [["Continue", QUESTION, "Continue"]] * 2
+    texts, expected = [], []
+    for n, middle in enumerate(middles):
+        expected += [None, *range(len(texts), len(texts) + len(middle) + 1)]
+        texts += thread(prose(8, n), *middle, prose(8, 1000 + n))
+    assert parents_of(spark, texts) == expected
+
+
+def test_a_shared_turn_is_placed_though_quotes_are_trimmed_or_messages_lost(spark):
+    first, second, third, fourth, lost, unknown = (prose(8, n) for n in range(6))
+    archive = [*thread(first, QUESTION), *thread(f"{second}. {third}", QUESTION), f"> {lost}\n{QUESTION}", fourth]
+    replies = {
+        f">> {third}\n> The screens will not arrive before March.\nBoth quotes are trimmed.": 3,
+        f">> {lost}\n> {QUESTION}\nThe opening is lost.": 4,
+        f">> {fourth}\n> {QUESTION}\nThe parent is lost.": 5,
+        f">> {unknown}\n> {QUESTION}\nNothing tells the writers apart.": 1,
+    }
+    assert parents_of(spark, [*archive, *replies]) == [None, 0, None, 2, None, None, *replies.values()]
+
+
 def test_a_deep_chain_and_a_message_with_a_crowd_of_replies(spark, many_partitions):
     parents = {n: n - 1 if n < 20 else 10 for n in range(1, 700)}
     rows = [(n, 0, "al", f"> {prose(8, parents.get(n, 9999))}\n{prose(8, n)}") for n in range(700)]
