@@ -23,8 +23,8 @@ from passerby.llm.frames import join_summary, row_count
 from passerby.llm.scratch import Scratch, keep
 from passerby.operators.ranking import with_position
 
-# A shorter sentence is too common to say whose it is.
-MIN_SENTENCE_CHARS = 20
+# A shorter sentence may match by chance, so it is weighed against the rest of its quote.
+TELLING_CHARS = 20
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$", re.IGNORECASE)
@@ -40,8 +40,9 @@ _HEADER_FIELD = re.compile(
 _SENTENCE_END = re.compile(r"[.!?](?:\s|$)|\n")
 _NOT_A_WORD = re.compile(r"\W+")
 
-# How surely a passage names its original: several wrote it, one did, or one did and it is all that its level quotes.
-_SHARED, _SOLE, _SOLE_AND_WHOLE = range(3)
+# How surely a passage names its original: it is a short sentence, several wrote it, one did, or one did and it is
+# all that its level quotes.
+_SHORT, _SHARED, _SOLE, _SOLE_AND_WHOLE = range(4)
 _WRITTEN_EARLIER = "original < struct(sent, message_id)"
 
 
@@ -55,7 +56,8 @@ def link_conversations(messages: DataFrame, scope: str | None = None) -> DataFra
 
     A passage with several writers goes to the one whose own quotes agree farthest with those nested under it, and
     to the first of those that agree equally. If none agrees, a deeper quote that has a single writer decides, or
-    failing that the passage's first writer.
+    failing that the passage's first writer. Sentences of any length count, but where only short ones match, their
+    length divided by their writers must make up for the sentences beside them that nobody wrote.
 
     The columns are ``conversation_id`` (the first message's id), ``turn`` (from 0, by depth and then by time, so
     that a reply always follows its parent), ``depth``, ``message_id``, ``parent_id``, ``sent``, ``author`` and
@@ -119,11 +121,11 @@ def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
 
 
 def _passages(lines: list[str]) -> dict[str, bool]:
-    """The whole of one level (true) and its longer sentences (false), reduced to case-folded letters and digits."""
+    """The whole of one level (true) and its sentences (false), reduced to case-folded letters and digits."""
     unwrapped = unicodedata.normalize("NFKC", " ".join(line.strip() or "\n" for line in lines)).casefold()
     sentences = [_NOT_A_WORD.sub("", each.replace(" ", "")) for each in _SENTENCE_END.split(unwrapped)]
     whole = "".join(sentences)
-    return {each: False for each in sentences if len(each) >= MIN_SENTENCE_CHARS} | {whole: True} if whole else {}
+    return {each: each == whole for each in (whole, *sentences) if each}
 
 
 def _parse(text: str) -> dict:
@@ -161,17 +163,19 @@ def _parents(parsed: DataFrame, scratch: Scratch) -> DataFrame:
     """``message_id`` and ``parent_id`` of every reply."""
     passages = parsed.selectExpr("message_id", "sent", "scope", "inline(parsed.passages)")
     passages = passages.withColumn("passage", F.xxhash64("scope", "hash")).drop("scope", "hash")
-    written = passages.where("level = 0").select("message_id", "sent", "passage")
+    written = passages.where("level = 0").select("message_id", "sent", "passage", "whole")
     votes = scratch.store(_votes(passages.where("level > 0"), _first_writers(written, "passage", scratch)))
     agreeing = _agreeing_writers(votes, written, scratch)
     recast = votes.repartition("message_id").join(agreeing, ["message_id", "level", "passage"], "left")
     by_writer = recast.groupBy("message_id", "level", F.coalesce("writer", "original").alias("original")).agg(
-        F.expr("sum(weight) AS weight"), F.expr("max(certainty) AS certainty"), F.expr("count(writer) AS agreed")
+        F.expr("sum(weight) AS weight"),
+        F.expr("max(certainty) AS certainty"),
+        F.expr("count_if(agreement > 0) AS agreed"),
     )
     by_level = by_writer.groupBy("message_id", "level").agg(
         F.expr("max(struct(weight, original)).original.message_id AS parent_id"),
         F.expr(f"if(sum(agreed) > 0, {_SOLE}, least(max(certainty), {_SOLE})) AS trust"),
-        F.expr("max(certainty) IS NOT NULL AS found"),
+        F.expr(f"max(certainty) > {_SHORT} OR (max(certainty) = {_SHORT} AND sum(weight) >= 0) AS found"),
     )
     best = F.expr("max(struct(trust, -level, parent_id)).parent_id AS parent_id")
     return by_level.where("found").groupBy("message_id").agg(best)
@@ -186,19 +190,22 @@ def _votes(quoted: DataFrame, first_writers: DataFrame) -> DataFrame:
     """The ``weight`` and ``certainty`` with which each level of a message points to an ``original``, or to none.
 
     A ``passage`` whose writer is in doubt keeps a row of its own, so that its vote can still go to another.
+    Sentences without an original have a negative weight.
     """
     quotes = join_summary(quoted, first_writers, "passage", "left")
     quotes = quotes.withColumn("original", F.expr(f"if({_WRITTEN_EARLIER}, original, NULL)"))
     certainty = (
         F.when(F.isnull("original"), None)
+        .when(~F.col("whole") & (F.col("chars") < TELLING_CHARS), _SHORT)
         .when(F.col("n_rows") > 1, _SHARED)
         .when(F.col("whole"), _SOLE_AND_WHOLE)
         .otherwise(_SOLE)
     )
     doubtful = F.when(certainty < _SOLE, F.col("passage")).alias("doubtful")
+    # Whole numbers, so that the order of adding can't break a tie.
+    weight = "CASE WHEN original IS NOT NULL THEN chars * 1024L DIV n_rows WHEN whole THEN 0 ELSE -chars * 1024L END"
     votes = quotes.groupBy("message_id", "sent", "level", "original", "n_rows", doubtful).agg(
-        # Whole numbers, so that the order of adding can't break a tie.
-        F.expr("sum(if(original IS NULL, 0, chars * 1024L DIV n_rows)) AS weight"),
+        F.expr(f"sum({weight}) AS weight"),
         F.max(certainty).alias("certainty"),
         F.expr("max(passage) FILTER (WHERE whole) AS wording"),
     )
@@ -217,15 +224,19 @@ def _agreeing_writers(votes: DataFrame, written: DataFrame, scratch: Scratch) ->
     levels = levels.where(f"certainty < {_SOLE_AND_WHOLE} AND level <= coalesce(nearest, level)")
     nested = levels.selectExpr("message_id", "level", "filter(chain, link -> link.level > level) AS chain")
     contexts = nested.select("message_id", "level", _contexts())
-    asked = scratch.store(votes.where("passage IS NOT NULL").join(contexts, ["message_id", "level"]))
+    doubtful = votes.where("passage IS NOT NULL").withColumn("whole", F.isnotnull("wording"))
+    asked = scratch.store(doubtful.join(contexts, ["message_id", "level"]))
 
     in_doubt = scratch.store(asked.select("passage", "n_rows").distinct())
     writers = join_summary(written, in_doubt, "passage").join(chains, "message_id", "left")
-    keys = F.expr("posexplode(transform(contexts, context -> xxhash64(passage, context))) AS (agreement, key)")
+    # Other things being equal, a lone "Thanks" goes to who said just that rather than to who said more.
+    in_context = "flatten(transform(contexts, each -> array(xxhash64(passage, each), xxhash64(passage, each, whole))))"
+    keys = F.expr(f"posexplode(concat(array(xxhash64(passage, whole)), {in_context})) AS (agreement, key)")
     offered = _first_writers(writers.select("*", _contexts()).select("message_id", "sent", keys), "key", scratch)
     matches = join_summary(asked.select("message_id", "sent", "level", "passage", keys), offered, "key")
     by_passage = matches.where(_WRITTEN_EARLIER).groupBy("message_id", "level", "passage")
-    return scratch.store(by_passage.agg(F.max_by("original", "agreement").alias("writer")))
+    farthest = F.expr("max_by(original, agreement) AS writer"), F.expr("max(agreement) AS agreement")
+    return scratch.store(by_passage.agg(*farthest))
 
 
 def _chains(votes: DataFrame) -> DataFrame:

@@ -84,6 +84,19 @@ def test_a_shared_turn_is_placed_though_quotes_are_trimmed_or_messages_lost(spar
     assert parents_of(spark, [*archive, *replies]) == [None, 0, None, 2, None, None, *replies.values()]
 
 
+def test_a_short_sentence_links_unless_it_matches_by_chance(spark):
+    archive = [f"Thanks. {QUESTION} Is gate 7 open?", *thread(prose(8, 1), "Thanks. Which way?"), "Thanks"]
+    replies = {
+        "> Is gate 7 open?\nIt is.": 0,
+        f">> {prose(8, 1)}\n> Which way?\nTo the left.": 2,
+        f">> {prose(8, 1)}\n> Thanks.\nThe nested quote says whose.": 2,
+        "> Thanks\nThat is all of a message.": 3,
+        f"> Thanks. {prose(8, 2)}\nThe parent is lost.": None,
+        f">> {prose(8, 1)}\n> Thanks. {prose(8, 3)}\nThe grandparent is not.": 1,
+    }
+    assert parents_of(spark, [*archive, *replies]) == [None, None, 1, None, *replies.values()]
+
+
 def test_a_deep_chain_and_a_message_with_a_crowd_of_replies(spark, many_partitions):
     parents = {n: n - 1 if n < 20 else 10 for n in range(1, 700)}
     rows = [(n, 0, "al", f"> {prose(8, parents.get(n, 9999))}\n{prose(8, n)}") for n in range(700)]
