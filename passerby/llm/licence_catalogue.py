@@ -1,6 +1,7 @@
 """The licence texts and one-line notices that a scan knows without being given any.
 
-Licences go by their SPDX identifiers. Add others, such as the long copyleft texts, with ``read_licence_folder``.
+Licences go by their SPDX identifiers, which name the files in ``licence_texts`` up to any underscore. Zlib, Unlicense,
+Apache-1.1, AGPL and the CC-BY licences are known by their notices only. Add texts with ``read_licence_folder``.
 """
 
 from collections.abc import Iterator
@@ -16,6 +17,9 @@ from passerby.sources.tables import small_frame
 _SUBJECTS = ("", *(f"This {thing} is " for thing in ("work", "file", "code", "software", "project", "text")))
 _VERBS = ("licensed", "released", "distributed", "available")
 
+# What follows this line is advice on applying the licence, which many copies leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 # Each licence family with its usual names and its versions.
 _FAMILIES = {
     "MIT": (("MIT License",), ()),
@@ -35,11 +39,12 @@ _FAMILIES = {
 
 
 def standard_licences(spark: SparkSession) -> DataFrame:
-    """``licence`` and ``text`` of the short permissive licences, the Apache header and the usual notices."""
+    """``licence`` and ``text`` of entire licences, with and without appendix, the Apache header and notices."""
     files = resources.files(__package__).joinpath("licence_texts").iterdir()
-    texts = [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files]
+    texts = [(file.name.removesuffix(".txt").partition("_")[0], file.read_text("utf-8")) for file in files]
+    terms = [(name, text.partition(_END_OF_TERMS)[0] + _END_OF_TERMS) for name, text in texts if _END_OF_TERMS in text]
     titled = [(name, f"{title}\n{text}") for name, text in texts if name in _FAMILIES for title in _FAMILIES[name][0]]
-    return small_frame(spark, [*texts, *titled, *_notices()], {"licence": "string", "text": "string"})
+    return small_frame(spark, [*texts, *terms, *titled, *_notices()], {"licence": "string", "text": "string"})
 
 
 def read_licence_folder(spark: SparkSession, folder: str) -> DataFrame:
