@@ -29,7 +29,6 @@ _STAND_INS = "@$*"
 _IS_WORD_CHARACTER = np.array([chr(code).isalnum() or chr(code) in _STAND_INS for code in range(128)] + [True])
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
-_LEARNED_SUBWORDS = 4096
 _STEPS, _RATE, _DECAY = 200, 0.2, 1e-5
 
 
@@ -78,7 +77,7 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic, in place of any column of that name.
 
     Every row is scored on its text alone, repeats included. A null, empty or wordless text gets the model's
-    prior. The model has a fixed size and travels with the tasks; no row is shuffled.
+    prior. The model has at most one vector per bucket and travels with the tasks; no row is shuffled.
     """
 
     @F.arrow_udf("double")
@@ -103,7 +102,7 @@ def fit(texts: Sequence[str], toxic: np.ndarray, seed: int = 0) -> ToxicityModel
         return ToxicityModel(np.zeros(0, int), np.zeros((0, DIMENSIONS)), np.zeros((DIMENSIONS, 2)), bias)
 
     evidence = _evidence(texts, toxic)
-    buckets = np.sort(np.argsort(-evidence, kind="stable")[: min(_LEARNED_SUBWORDS, np.count_nonzero(evidence))])
+    buckets = np.flatnonzero(evidence)
     rows, columns, shares = _bag_matrix(texts, buckets)
     scales = evidence[buckets] * toxic.sum() / max((shares * evidence[buckets][columns]).sum(), 1e-12)
     shares = shares * scales[columns]

@@ -45,6 +45,18 @@ def test_whole_texts_are_scored_and_odd_ones_get_the_prior(spark, model):
     assert null == empty == wordless < 0.5 and clean == again < 0.5 < toxic_ending and 0 <= foreign < 0.5
 
 
+def test_a_rarer_insult_is_learned_beside_thousands_of_commoner_subwords(spark):
+    # Random letters stand for insults, made up for the test.
+    chance = random.Random(0)
+    unseen, rare, *common = ("".join(chance.choices("bcdfghjklmnpqrstvwxz", k=12)) for _ in range(402))
+    toxic = [" ".join(common)] * 40 + [f"{prose(5, n)} {rare}" for n in range(20)]
+    clean = [prose(900 if n < 40 else 6, 100 + n) for n in range(120)]
+    fitted = toxicity.fit([*toxic, *clean], np.repeat([1, 0], [60, 120]))
+    assert (fitted.bucket_margins()[toxicity._bag(rare)[0]] > 0).all()
+    insult, harmless = scores(spark, fitted, [f"{prose(5, 1000)} {word}" for word in (rare, unseen)])
+    assert insult > 0.5 > harmless
+
+
 def test_training_keeps_to_its_bounds_and_skips_unusable_labels(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "fit", lambda texts, toxic, seed: (texts, toxic.tolist()))
     table = with_clashing(
