@@ -54,14 +54,24 @@ def join_summary(
 ) -> DataFrame:
     """Join ``rows`` to a stored ``summary`` of them, which has one row per ``key`` with its ``n_rows``.
 
-    A summary whose files are within the session's broadcast limit is broadcast, and no row moves. Otherwise the
-    most frequent keys are salted in proportion to their rows. Their list is broadcast and has at most four entries
-    per task, so any key outside it fills less than a quarter of a task. The salt is a hash of the ``spread``
-    columns, or else of the row, so a retried task sends each row the same way.
+    A summary whose files are within the session's broadcast limit is broadcast, and no row moves. Otherwise this is
+    ``join_salted``.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if estimated_bytes(summary) <= limit:
         return rows.join(F.broadcast(summary), key, how)
+    return join_salted(rows, summary, key, how, spread)
+
+
+def join_salted(
+    rows: DataFrame, summary: DataFrame, key: str, how: str = "inner", spread: Sequence[str] = ()
+) -> DataFrame:
+    """Join ``rows`` to a ``summary`` that grows with them, salting the most frequent keys in proportion to their rows.
+
+    The list of those keys is broadcast and has at most four entries per task, so any key outside it fills less than
+    a quarter of a task. The salt is a hash of the ``spread`` columns, or else of the row, so a retried task sends
+    each row the same way.
+    """
     tasks = shuffle_tasks(rows.sparkSession)
     frequent = summary.where(F.col("n_rows") > _ROWS_PER_SALT).orderBy(F.desc("n_rows"), key).limit(4 * tasks)
     hot = F.broadcast(frequent.selectExpr(key, f"int(least(ceil(n_rows / {_ROWS_PER_SALT}), {tasks})) AS _salts"))

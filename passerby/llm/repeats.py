@@ -6,36 +6,43 @@ fit no machine, so the text is dealt to shards in such a way that equal windows
 1. A window's *anchor* is the smallest hash among its shorter substrings, so equal windows have equal
    anchors. Neighbouring windows mostly share theirs and form a *stretch*.
 2. A window whose anchor occurs once can't repeat. Every other anchor gets a *route*, and adjacent stretches
-   on one route are cut from their document as a *passage*.
-3. Identical passages enter a shard once. A route that is still crowded, as by a stock phrase in ever
-   different surroundings, is cut again with longer anchors, up to the whole window.
-4. Each shard builds its suffix array and common prefixes, and reads the repeats from them.
+   on one route are cut from their document as a *passage*. A task sends on only one of its equal passages.
+3. The passages are sorted by route and divided into shards of even size. Each shard builds its suffix array
+   and common prefixes, and reads the repeats from them.
+4. A route that lies in several shards, such as a stock phrase in ever different surroundings, is not settled yet.
+   Each shard passes on just the windows that it saw first, under longer anchors that part the crowd. The last
+   anchor is the whole window.
 
 Hashes only decide where bytes go. Every repeat is established on the bytes themselves.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passerby.llm.arrays import eight_bytes_at, enumerate_runs, flat_bytes, flat_lists, run_starts, text_slices
-from passerby.llm.frames import bind, join_summary, row_count, unique_documents, with_results
+from passerby.llm.frames import bind, join_salted, unique_documents, with_results
 from passerby.llm.scratch import Scratch, keep
 from passerby.llm.suffix_array import permuted_common_prefixes, suffix_array
-from passerby.runtime import shuffle_tasks
 
 SHARD_BYTES = 1 << 20
-ROUTE_PASSAGES = 512
 _PASSAGE_WINDOWS = 4096
 # Anchors up to this frequency are routed by where they occur, which keeps a copied text in long passages.
 _NEARBY_OCCURRENCES = 32
+# The length of the anchors in each pass, as a share of the window.
+_ANCHOR_SHARES = (0.32, 0.8, 0.94, 1)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_STRETCHES = "doc_id long, first int, windows int, anchor long, echoes boolean"
+# A passage that is still to be searched has a route and content. One without is known to be a repeat.
+_PASSAGES = "route long, doc_id long, start int, end int, content binary"
+
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 100, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Cut each byte that lies in a string of ``min_bytes`` UTF-8 bytes which also starts earlier in the corpus.
@@ -49,7 +56,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, shard_bytes: int
     - ``kept_text``: the same as valid text, without the remnants of characters that a cut went through.
 
     A null text counts as empty and its ``kept_text`` stays null. Rows that share an id count as the one with
-    the greatest text, rows without an id are left out, and an empty table gives no rows.
+    the greatest text, rows without an id are left out, and an empty table gives no rows. A very long text is
+    searched whole, in passages of bounded length.
     """
     documents = unique_documents(documents)
     marked = with_results(documents, repeated_spans(documents, min_bytes, shard_bytes))
@@ -64,46 +72,32 @@ def repeated_spans(documents: DataFrame, min_bytes: int, shard_bytes: int = SHAR
     """``doc_id`` and ``removed_spans`` of the documents that repeat something. The ids must be unique."""
     if min_bytes < 1:
         raise ValueError("A repeat must be at least one byte long.")
-    passages = documents.selectExpr("bigint(doc_id) AS doc_id", "0 AS start", "binary(text) AS content")
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "0 AS start", "binary(text) AS content")
+    shortest, *longer = sorted({math.ceil(min_bytes * share) for share in _ANCHOR_SHARES})
     with Scratch(documents.sparkSession) as scratch:
-        routed, spans = [], []
-        for anchor_bytes in sorted({math.ceil(min_bytes * share) for share in (0.32, 0.85, 1)}):
-            occurrences = scratch.store(_route(passages, min_bytes, anchor_bytes, scratch))
-            distinct = scratch.store(_first_of_each(occurrences))
-            copies = occurrences.join(distinct, ["doc_id", "start"], "left_anti")
-            spans.append(copies.selectExpr("doc_id", "start", "start + length AS end"))
-
-            sizes = distinct.groupBy("route").agg(row_count())
-            crowded = scratch.store(sizes.where(F.col("n_rows") > ROUTE_PASSAGES))
-            if anchor_bytes == min_bytes or crowded.isEmpty():
-                routed.append(distinct)
-                break
-            routed.append(join_summary(distinct, crowded, "route", "left_anti"))
-            passages = scratch.store(join_summary(distinct, crowded, "route", "left_semi").hint("rebalance"))
-
-        spans.append(_search_shards(reduce(DataFrame.unionByName, routed), min_bytes, shard_bytes))
-        return keep(_merge_spans(reduce(DataFrame.unionByName, spans)))
-
-
-def _route(passages: DataFrame, min_bytes: int, anchor_bytes: int, scratch: Scratch) -> DataFrame:
-    """The parts of ``passages`` that may repeat, each with a ``route`` that all equal windows share."""
-    passages = passages.select("doc_id", "start", "content")
+        passes = [scratch.store(_route(texts, min_bytes, shortest, scratch))]
+        for next_anchor in (*longer, None):
+            due = passes[-1].where("route IS NOT NULL")
+            # Ranges divide a crowded route over tasks. In the last pass a route is one window, and is kept together.
+            dealt = due.repartitionByRange("route", "doc_id", "start") if next_anchor else due.repartition("route")
+            search = partial(_search, min_bytes=min_bytes, next_anchor=next_anchor, shard_bytes=shard_bytes)
+            passes.append(scratch.store(dealt.sortWithinPartitions("route").mapInArrow(search, _PASSAGES)))
+        return keep(_merge_spans(reduce(DataFrame.union, passes).where("route IS NULL")))
+
+
+def _route(texts: DataFrame, min_bytes: int, anchor_bytes: int, scratch: Scratch) -> DataFrame:
+    """The passages of ``texts`` that may repeat, each with a ``route`` that all equal windows share."""
     find = partial(_find_stretches, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
-    stretches = scratch.store(
-        passages.mapInArrow(find, "doc_id long, start int, first int, windows int, anchor long, echoes boolean")
-    )
+    stretches = scratch.store(texts.mapInArrow(find, _STRETCHES))
     anchors = stretches.groupBy("anchor").agg(
         F.expr("sum(1 + int(echoes)) AS n_rows"),
-        F.expr(f"min(xxhash64(doc_id, (start + first) DIV {_PASSAGE_WINDOWS})) AS place"),
+        F.expr(f"min(xxhash64(doc_id, first DIV {_PASSAGE_WINDOWS})) AS place"),
     )
     route = f"if(n_rows > {_NEARBY_OCCURRENCES}, anchor, place) AS route"
     shared = scratch.store(anchors.where("n_rows > 1").selectExpr("anchor", "n_rows", route))
     listed = F.expr("sort_array(collect_list(struct(first, windows, route))) AS stretches")
-    wanted = scratch.store(join_summary(stretches, shared, "anchor").groupBy("doc_id", "start").agg(listed))
-    cut = partial(_cut_passages, min_bytes=min_bytes)
-    return passages.join(wanted, ["doc_id", "start"]).mapInArrow(
-        cut, "route long, doc_id long, start int, length int, content binary"
-    )
+    wanted = scratch.store(join_salted(stretches, shared, "anchor").groupBy("doc_id").agg(listed))
+    return texts.join(wanted, "doc_id").mapInArrow(partial(_cut_passages, min_bytes=min_bytes), _PASSAGES)
 
 
 def _find_stretches(batches: Iterator[pa.RecordBatch], min_bytes: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -113,10 +107,7 @@ def _find_stretches(batches: Iterator[pa.RecordBatch], min_bytes: int, anchor_by
         if len(data) < min_bytes:
             continue
         hashes = _substring_hashes(data, anchor_bytes)
-        anchors, covered = hashes, anchor_bytes
-        while covered < min_bytes:
-            step = min(covered - anchor_bytes + 1, min_bytes - covered)
-            anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
+        anchors = _sliding_minimum(hashes, min_bytes - anchor_bytes + 1)
 
         begins = np.append(True, anchors[1:] != anchors[:-1])
         begins[bounds[bounds < len(anchors)]] = True
@@ -129,7 +120,6 @@ def _find_stretches(batches: Iterator[pa.RecordBatch], min_bytes: int, anchor_by
         windows = np.minimum(np.append(firsts[1:], len(anchors)), bounds[row + 1] - min_bytes + 1) - firsts
         columns = {
             "doc_id": batch["doc_id"].take(row),
-            "start": batch["start"].take(row),
             "first": (firsts - bounds[row]).astype(np.int32),
             "windows": windows.astype(np.int32),
             "anchor": anchors[firsts].view(np.int64),
@@ -138,6 +128,14 @@ def _find_stretches(batches: Iterator[pa.RecordBatch], min_bytes: int, anchor_by
         yield pa.record_batch(columns).filter(windows > 0)
 
 
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` bytes at each position, built from pairs of ever longer substrings."""
     hashes, covered = (eight_bytes_at(data)[:-8], 8) if length >= 8 else (data.astype(np.uint64), 1)
@@ -152,6 +150,47 @@ def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+class _Text:
+    """The ``content`` of some rows end to end, from which passages are cut that know their place in their document."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        self.rows = rows
+        self.data, self.bounds = flat_bytes(rows["content"])
+
+    def cut(self, starts: np.ndarray, ends: np.ndarray, routes: np.ndarray | None = None) -> pa.RecordBatch:
+        """Byte ranges as passages on ``routes`` or, without any, as repeats."""
+        row = np.searchsorted(self.bounds, starts, "right") - 1
+        shift = self.rows["start"].to_numpy()[row] - self.bounds[row]
+        places = self.rows["doc_id"].take(row), (starts + shift).astype(np.int32), (ends + shift).astype(np.int32)
+        if routes is None:
+            return _repeats(*places)
+        data = self.data.tobytes()
+        content = pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+        return _passages(routes, *places, content)
+
+    def runs(self, chosen: np.ndarray, *labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last positions of the longest ``chosen`` runs within a row in which no label changes."""
+        edges = reduce(np.union1d, map(run_starts, (chosen, *labels)), self.bounds)
+        is_chosen = chosen[edges[:-1]]
+        return edges[:-1][is_chosen], edges[1:][is_chosen] - 1
+
+
+def _passages(*columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(list(columns), names=["route", "doc_id", "start", "end", "content"])
+
+
+def _repeats(doc_ids: pa.Array, starts: pa.Array | np.ndarray, ends: pa.Array | np.ndarray) -> pa.RecordBatch:
+    return _passages(pa.nulls(len(doc_ids), pa.int64()), doc_ids, starts, ends, pa.nulls(len(doc_ids), pa.binary()))
+
+
+def _merge_equal(passages: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The earliest of each set of equal passages, in corpus order, and the others as repeats."""
+    passages = passages.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    is_first = np.zeros(len(passages), bool)
+    is_first[np.unique(passages["content"].dictionary_encode().indices.to_numpy(), return_index=True)[1]] = True
+    return passages.filter(is_first), _repeats(*passages.select(["doc_id", "start", "end"]).filter(~is_first).columns)
+
+
 def _cut_passages(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
     """Join adjacent stretches of one route, and cut their bytes out in passages of bounded length."""
     for batch in text_slices(batches, "content", SHARD_BYTES):
@@ -162,55 +201,73 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
         heads = (~continues).nonzero()[0]
         joined = np.add.reduceat(windows, heads)
 
+        text = _Text(batch)
         run, part = enumerate_runs(-(-joined // _PASSAGE_WINDOWS))
-        rows, starts = row[heads[run]], first[heads[run]] + part * _PASSAGE_WINDOWS
+        starts = (text.bounds[row] + first)[heads[run]] + part * _PASSAGE_WINDOWS
         lengths = np.minimum(joined[run] - part * _PASSAGE_WINDOWS, _PASSAGE_WINDOWS) + min_bytes - 1
-        texts = batch["content"].to_pylist()
-        cuts = zip(rows.tolist(), starts.tolist(), (starts + lengths).tolist())
-        columns = {
-            "route": route[heads[run]],
-            "doc_id": batch["doc_id"].take(rows),
-            "start": (batch["start"].to_numpy()[rows] + starts).astype(np.int32),
-            "length": lengths.astype(np.int32),
-            "content": pa.array([texts[each][start:end] for each, start, end in cuts], pa.binary()),
-        }
-        yield pa.record_batch(columns)
-
+        yield from _merge_equal(text.cut(starts, starts + lengths, route[heads[run]]))
 
-def _first_of_each(passages: DataFrame) -> DataFrame:
-    earliest = passages.groupBy("route", "content").agg(F.expr("min(struct(doc_id, start, length)) AS first"))
-    return earliest.select("route", "first.*", "content")
 
+def _search(
+    batches: Iterator[pa.RecordBatch], min_bytes: int, next_anchor: int | None, shard_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Search a task's passages, which are sorted by route, one shard at a time.
 
-def _search_shards(passages: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
-    """Shards are hashed to tasks, so a small corpus gets smaller ones, several to a task, to even the tasks out."""
-    size = passages.agg(F.sum("length")).first()[0] or 0
-    shards = max(math.ceil(size / shard_bytes), 4 * shuffle_tasks(passages.sparkSession))
-    sharded = passages.select(F.pmod(F.xxhash64("route"), F.lit(shards)).alias("shard"), "doc_id", "start", "content")
-    return sharded.groupBy("shard").applyInArrow(
-        lambda shard: _repeats_in_shard(shard, min_bytes), "doc_id long, start int, end int"
-    )
-
-
-def _repeats_in_shard(shard: pa.Table, min_bytes: int) -> pa.Table:
-    """Suffixes that share ``min_bytes`` stand together in the array, and all but the earliest are repeats."""
-    shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    text, bounds = flat_bytes(shard["content"].combine_chunks())
-    order = suffix_array(text)
-    groups = (permuted_common_prefixes(text, order) < min_bytes)[order].nonzero()[0]
+    A shard ends before the route that is being read, unless that route fills it alone. Such a route is ``divided``,
+    as the task's first and last may be. Without a ``next_anchor`` none is.
+    """
+    divided: set[int] = set()
+    held, current = [], None
+    for batch in text_slices(batches, "content", max(shard_bytes // 4, 1)):
+        if current is None:
+            divided.add(batch["route"][0].as_py())
+        current = batch["route"][-1].as_py()
+        held.append(batch)
+        if sum(each["content"].total_values_length for each in held) < shard_bytes:
+            continue
+        shard, copies = _merge_equal(pa.concat_batches(held))
+        yield copies
+        is_current = pc.equal(shard["route"], current)
+        held = [shard.filter(is_current)]
+        if next_anchor and 2 * held[0]["content"].total_values_length > shard_bytes:
+            divided.add(current)
+            held = []
+        else:
+            shard = shard.filter(pc.invert(is_current))
+        yield from _search_shard(shard, divided, min_bytes, next_anchor)
+    if held:
+        shard, copies = _merge_equal(pa.concat_batches(held))
+        yield copies
+        yield from _search_shard(shard, {*divided, current}, min_bytes, next_anchor)
+
+
+def _search_shard(
+    shard: pa.RecordBatch, divided: Collection[int], min_bytes: int, next_anchor: int | None
+) -> Iterator[pa.RecordBatch]:
+    """The repeats among passages in corpus order, then the other windows of ``divided`` routes as new passages.
+
+    Suffixes that share ``min_bytes`` stand together in the array, and all but the earliest are repeats.
+    """
+    if len(shard) == 0:
+        return
+    text = _Text(shard)
+    size, lengths = len(text.data), np.diff(text.bounds)
+    order = suffix_array(text.data)
+    groups = (permuted_common_prefixes(text.data, order) < min_bytes)[order].nonzero()[0]
 
     # The last suffixes of a passage run on into the next one, so they start no window.
-    is_window = np.repeat(bounds[1:] - min_bytes, np.diff(bounds)) >= np.arange(len(text))
-    earliest = np.minimum.reduceat(np.where(is_window[order], order, len(text)), groups)
-    repeated = np.append(is_window, False)
-    repeated[earliest] = False
-
-    pieces = np.union1d(run_starts(repeated), bounds)
-    starts, ends = pieces[:-1][repeated[pieces[:-1]]], pieces[1:][repeated[pieces[:-1]]] + min_bytes - 1
-    row = np.searchsorted(bounds, starts, "right") - 1
-    shift = shard["start"].to_numpy()[row] - bounds[row]
-    spans = {"start": (starts + shift).astype(np.int32), "end": (ends + shift).astype(np.int32)}
-    return pa.table({"doc_id": shard["doc_id"].take(row), **spans})
+    is_window = np.repeat(text.bounds[1:] - min_bytes, lengths) >= np.arange(size)
+    earliest = np.minimum.reduceat(np.where(is_window[order], order, size), groups)
+    is_earliest = np.zeros(size, bool)
+    is_earliest[earliest[earliest < size]] = True
+    firsts, lasts = text.runs(is_window & ~is_earliest)
+    yield text.cut(firsts, lasts + min_bytes)
+
+    is_divided = np.isin(shard["route"].to_numpy(), list(divided))
+    if next_anchor and is_divided.any():
+        anchors = _sliding_minimum(_substring_hashes(text.data, next_anchor), min_bytes - next_anchor + 1)
+        firsts, lasts = text.runs(is_earliest & np.repeat(is_divided, lengths), anchors)
+        yield text.cut(firsts, lasts + min_bytes, anchors[firsts].view(np.int64))
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

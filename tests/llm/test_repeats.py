@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 import re
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from passerby.llm import queries, repeats
 from passerby.llm.suffix_array import permuted_common_prefixes, suffix_array
-from tests.llm.corpus import documents, prose, with_clashing
+from tests.llm.corpus import documents, prose, with_clashing, words
 
 
 def spans_by_brute_force(texts: dict[int, str | None], length: int) -> dict[int, list[tuple[int, int]]]:
@@ -79,19 +80,52 @@ def test_copies_passages_and_odd_rows(spark):
     assert_as_brute_force(result.collect(), texts, 100)
 
 
-def test_crowded_routes_are_cut_again_without_losing_a_repeat(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "ROUTE_PASSAGES", 3)
+@pytest.mark.parametrize(("length", "shard_bytes"), [(16, 4000), (16, 40), (1, 300)])
+def test_divided_routes_are_passed_on_without_losing_a_repeat(spark, many_partitions, length, shard_bytes):
     chance = random.Random(0)
     texts = {doc_id: "".join(chance.choices("ab", k=chance.randint(0, 90))) for doc_id in range(300)}
-    assert_as_brute_force(repeats.remove_repeats(documents(spark, texts.items()), 16, 4000).collect(), texts, 16)
+    found = repeats.remove_repeats(documents(spark, texts.items()), length, shard_bytes)
+    assert_as_brute_force(found.collect(), texts, length)
+
+
+def near_copies(count: int) -> dict[int, str]:
+    original, chance = words(90, 7), random.Random(count)
+    edits = (dict(zip(chance.sample(range(90), 2), words(2, seed))) for seed in range(100, 100 + count))
+    return dict(enumerate(" ".join(edit.get(place, word) for place, word in enumerate(original)) for edit in edits))
+
+
+def test_twice_the_near_copies_make_about_twice_the_rows(spark, many_partitions, stored_rows):
+    """Routes fit a shard in the smaller crowd and overflow it in the larger. Only the first four steps join."""
+    totals = []
+    for count in (1500, 3000):
+        texts = near_copies(count)
+        found = repeats.remove_repeats(documents(spark, texts.items()), shard_bytes=1 << 17)
+        assert_as_brute_force(found.collect(), texts, 100)
+        totals.append(list(stored_rows))
+        stored_rows.clear()
+    smaller, larger = totals
+    assert all(after < 2.1 * before for before, after in zip(smaller[:4], larger[:4])), totals
+    assert sum(larger) < 2.3 * sum(smaller), totals
+    assert larger[3:] == sorted(larger[3:], reverse=True)
 
 
 def test_an_empty_table_gives_no_rows(spark):
     assert repeats.remove_repeats(documents(spark, [])).collect() == []
 
 
+def test_of_differing_rows_under_one_id_the_greatest_text_counts(spark):
+    texts = {1: "z" + prose(40, 1), 2: prose(40, 2), 3: prose(40, 1)}
+    found = repeats.remove_repeats(documents(spark, [(1, "a" + texts[2]), *texts.items(), (1, None)]))
+    assert_as_brute_force(found.collect(), texts, 100)
+
+
 def test_the_sample_corpus_as_brute_force(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
-    spans = spans_by_brute_force(dict(zip(table["doc_id"], table["text"])), 100)
-    found = {row.doc_id: (row.n_spans, row.n_removed) for row in queries.repeated_bytes(spark, sample_dir).collect()}
-    assert found == {doc_id: (len(runs), sum(end - start for start, end in runs)) for doc_id, runs in spans.items()}
+    texts = dict(zip(table["doc_id"], table["text"]))
+    expected = []
+    for doc_id, runs in spans_by_brute_force(texts, 100).items():
+        kept = content = (texts[doc_id] or "").encode()
+        for start, end in reversed(runs):
+            kept = kept[:start] + kept[end:]
+        expected.append((doc_id, len(content), len(content) - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
+    assert sorted(queries.repeated_bytes(spark, sample_dir).collect()) == expected
