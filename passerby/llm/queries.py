@@ -1,17 +1,21 @@
 """The corpus operators with their production settings, each applied to a whole table in a folder of Parquet tables."""
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passerby.llm import toxicity
+from passerby.llm.divergence import audit_sources
+from passerby.llm.identifiers import KINDS
 from passerby.llm.jaccard import Similarity, similar_groups
 from passerby.llm.licence_catalogue import standard_licences
 from passerby.llm.licences import licence_digests, scan_licences
 from passerby.llm.mixing import Level, mix
 from passerby.llm.neighbours import nearest_neighbours
 from passerby.llm.packing import pack_documents
+from passerby.llm.personal_data import find_personal_data, spans_per_document
 from passerby.llm.repeats import remove_repeats
 from passerby.llm.scratch import keep
 
@@ -21,6 +25,8 @@ TOKENIZER = "byte_bpe_50k.json"
 MIN_REPEAT_BYTES = 100
 TOXIC_FROM = 0.5
 
+SOURCE_DIVERGENCE_SQL = resources.files(__package__).joinpath("source_divergence.sql").read_text("utf-8")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -97,3 +103,25 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The standard licence that each document is, and those that its paragraphs and lines are."""
     return scan_licences(read_table(spark, folder, "documents"), keep(licence_digests(standard_licences(spark))))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's distance to every other source of its language, and the 50 terms that it most overuses."""
+    return audit_sources(read_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the counts and digest of the identifiers recognised by form, and all spans, discovered ones too."""
+    documents = read_table(spark, folder, "documents")
+    listed = spans_per_document(documents, find_personal_data(documents).spans)
+
+    def joined(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    return listed.withColumn("seeds", F.expr("filter(spans, span -> span.round = 0)")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(seeds, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({joined('seeds')}, 256) AS base_sha256",
+        f"{joined('spans')} AS spans",
+        "bigint(size(spans) - size(seeds)) AS n_discovered",
+    )
