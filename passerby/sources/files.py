@@ -9,6 +9,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# No path holds this.
+_SEPARATOR = "\0\0"
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -60,6 +63,20 @@ class Files:
         system, location = self._locate(path)
         return system.isDirectory(location)
 
+    def qualified(self, path: str) -> str:
+        """``path`` as listings spell it: absolute, and with its file system."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
+    def names(self, folder: str) -> list[str]:
+        """Every name in a folder, hidden ones too, in order. They leave the JVM as one string, not one by one."""
+        system, location = self._locate(folder)
+        if not system.exists(location):
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+        joined = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, _SEPARATOR)
+        return sorted(path.rpartition("/")[2] for path in joined.split(_SEPARATOR) if path)
+
     def entries(self, folder: str, hidden: bool = False) -> list[Entry]:
         """What a folder holds, by name. The entries that Spark skips are listed only if ``hidden`` is set."""
         return sorted(self._listed(folder, hidden), key=lambda entry: entry.name)
