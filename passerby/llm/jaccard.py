@@ -5,8 +5,9 @@
 3. The others shrink to a *prefix* of their rarest shared shingles. Similar sets have two of these in common.
 4. A *small* prefix enumerates its subsets of two, and a *large* one scans the inverted list of each of its
    shingles. The size that divides them is the one of least estimated cost.
-5. The sets behind a subset or on a list are candidates. They are never expanded into pairs: those with the
-   same first member form a *group*, whose overlaps are counted exactly in cells of bounded size.
+5. The sets behind a subset or on a list are candidates, if enough of their shingles come after it to match the size
+   of another. That turns away pages which share only a template. Candidates are never expanded into pairs: those with
+   the same smallest member form a *group*, whose overlaps are counted exactly in cells of bounded size.
 
 No step can lose a link. Shingles are compared by 64-bit hashes and whole sets by 128-bit digests.
 """
@@ -35,6 +36,9 @@ _BLOCK_SHINGLES = 1 << 19
 # Shuffling one subset or posting costs about as much as scanning this many list entries inside a task.
 _ROW_COST = 128
 _LISTS_AT_ONCE = 4096
+# A set's size and id in one decimal. Spark finds the least of those by hashing, but would sort for a struct.
+_IDS = 1 << 64
+_SIZE_THEN_ID = f"int(n_shingles) * {_IDS} + ({_IDS // 2} + set_id)"
 
 
 @dataclass(frozen=True)
@@ -52,6 +56,10 @@ class Similarity:
         """SQL for the fewest shingles that a set of this size has in common with any set it links to."""
         return f"((({size}) * {self.percent} + 99) DIV 100)"
 
+    def largest_partner(self, size: str, overlap: str) -> str:
+        """SQL for the size of the largest set that one of this size links to by so many common shingles."""
+        return f"((({overlap}) * {100 + self.percent}) DIV {self.percent} - ({size}))"
+
 
 def similar_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS
@@ -60,7 +68,7 @@ def similar_groups(
 
     A text that is null or has no words links with nothing, not even with its like. Rows that share an id count
     as the one with the greatest text, rows without an id are left out, other columns are ignored, and an empty
-    table gives no rows.
+    table gives no rows. Texts of any length are shingled whole.
 
     A large group is first linked block by block. After that only the sets outside its largest component have
     anything to gain from the other blocks, so a crowd of near copies costs about linear work.
@@ -138,9 +146,9 @@ def _candidates(
     sets = scratch.store(_shingle(hopeful, similarity).selectExpr("doc_id AS set_id", "n_shingles", "shingles"))
 
     prefixes = scratch.store(_rare_prefixes(sets, similarity, block_sets, scratch))
-    members = scratch.store(_group_members(prefixes, size_boundary(prefixes), scratch))
+    members = scratch.store(_group_members(prefixes, size_boundary(prefixes), similarity, scratch))
     sizes = members.groupBy("home").agg(row_count(), F.expr(f"{_block_count('true', block_sets)} AS blocks"))
-    groups = scratch.store(join_summary(members, scratch.store(sizes), "home").drop("n_rows"))
+    groups = scratch.store(join_summary(members, scratch.store(sizes.where("n_rows > 1")), "home").drop("n_rows"))
     return _Membership(sketches, classes), sets, groups
 
 
@@ -206,26 +214,41 @@ def _rare_prefixes(sets: DataFrame, similarity: Similarity, block_sets: int, scr
         "set_id",
         "n_shingles",
         "size",
+        "bigint(size(shared)) AS n_shared",
         f"{least} >= 2 AS has_subsets",
         "slice(shared.shingle, 1, size) AS prefix",
         f"aggregate(slice(shared.n_rows, 1, size - 1), 0L, (sum, list) -> sum + least(list, {block_sets})) AS entries",
     )
 
 
-def _group_members(prefixes: DataFrame, boundary: int, scratch: Scratch) -> DataFrame:
-    """For each subset and each list that a large set scans, its sets, under the smallest of them as ``home``.
+def _group_members(prefixes: DataFrame, boundary: int, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """For each subset and each list that a large set scans, its sets, under the one of fewest shingles as ``home``.
 
     Small sets stand on the lists too, to be found by large ones. Of two common shingles the rarer is never the
-    last of a prefix, so that list is left out.
+    last of a prefix, so that list is left out. Two sets need only meet under their rarest common shingles, and can
+    then share no more than what follows those. That limits the size of a partner to the entry's ``reach``.
     """
     small = f"has_subsets AND size <= {boundary}"
-    pairs = "flatten(transform(prefix, (one, at) -> transform(slice(prefix, 1, at), two -> xxhash64(one, two))))"
-    subsets = prefixes.where(small).selectExpr("set_id", "n_shingles", f"explode({pairs}) AS key", "true AS seeks")
-    postings = prefixes.selectExpr("set_id", "n_shingles", "explode(slice(prefix, 1, size - 1))", f"NOT ({small})")
+
+    def entries_of(sets: DataFrame, keys: str, overlap: str, seeks: str) -> DataFrame:
+        reach = similarity.largest_partner("n_shingles", overlap)
+        placed = sets.selectExpr("*", "posexplode(prefix) AS (at, shingle)")
+        return placed.selectExpr("set_id", "n_shingles", f"explode({keys}) AS key", f"{reach} AS reach", seeks)
+
+    pairs = "transform(slice(prefix, 1, at), rarer -> xxhash64(shingle, rarer))"
+    subsets = entries_of(prefixes.where(small), pairs, "n_shared - at + 1", "true AS seeks")
+    postings = entries_of(prefixes, "if(at < size - 1, array(shingle), array())", "n_shared - at", f"NOT ({small})")
     entries = subsets.union(postings)
-    buckets = entries.groupBy("key").agg(row_count(), F.min("set_id").alias("home"), F.max("seeks").alias("sought"))
-    live = scratch.store(buckets.where("n_rows > 1 AND sought"))
-    return join_summary(entries, live, "key").select("home", "set_id", "n_shingles").distinct()
+    buckets = entries.groupBy("key").agg(
+        row_count(),
+        F.min("n_shingles").alias("fewest"),
+        F.expr(f"bigint(min({_SIZE_THEN_ID}) % {_IDS} - {_IDS // 2}) AS home"),
+        F.max("reach").alias("farthest"),
+        F.max("seeks").alias("sought"),
+    )
+    live = scratch.store(buckets.where("n_rows > 1 AND sought AND fewest <= farthest"))
+    matching = join_summary(entries, live, "key").where("fewest <= reach AND n_shingles <= farthest")
+    return matching.select("home", "set_id", "n_shingles").distinct()
 
 
 def _block_count(condition: str, block_sets: int) -> str:

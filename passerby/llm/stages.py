@@ -1,7 +1,8 @@
 """The steps from raw documents to training sequences.
 
 Each takes the session, the documents that the step before kept and the folder of tables. All but the last return
-the columns they were given.
+the columns they were given, whatever their names. Every step takes texts of any length whole, and gives no rows for
+an empty table.
 """
 
 from collections.abc import Callable, Iterable
@@ -23,7 +24,11 @@ MIXTURE_SHARE = 0.9
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that a classifier fitted on ``labels`` finds toxic. Null and empty texts stay."""
+    """Drop the documents that a classifier fitted on ``labels`` finds toxic.
+
+    Null and empty texts stay, and a long one is scored whole. Each row is judged by its own text, also if its id is
+    null or repeated. An empty table stays empty.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
     scored = queries.with_toxicity(rows, queries.read_table(spark, folder, "labels"))
     return scored.where(f"score < {queries.TOXIC_FROM} OR coalesce(text, '') = ''").select("document.*")
@@ -32,7 +37,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the smallest id of each group of documents that share 80% of their five-word shingles.
 
-    Texts without words all stay. Of rows that share an id one stays, and rows without an id go.
+    Texts without words all stay, and long ones are compared whole. Of rows that share an id the one with the greatest
+    text stays, and rows without an id go. An empty table stays empty.
     """
     docs = unique_documents(docs)
     groups = similar_groups(docs, Similarity(words=5, percent=80))
@@ -43,8 +49,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut every later occurrence of a 100-byte string and bring ``n_chars`` up to date.
 
-    A document goes if the cuts leave nothing of it; one that was null or empty before stays. Of rows that share an
-    id one stays, and rows without an id go.
+    A document goes if the cuts leave nothing of it; one that was null or empty before stays. Long texts are
+    searched whole. Of rows that share an id the one with the greatest text stays, and rows without an id go. An empty
+    table stays empty.
     """
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
     cut = remove_repeats(rows, queries.MIN_REPEAT_BYTES)
@@ -56,14 +63,19 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep nine tenths of the words, as near to the target weights as is possible without repeating a document.
 
-    A null language or source is a node of its own. Of rows that share an id one stays, and rows without an id go.
+    A null language or source is a node of its own. A text of any length stays or goes whole. Of rows that share an id
+    the one with the greatest text counts, and rows without an id go. An empty table stays empty.
     """
     rows = docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("document"))
     return mix(rows, queries.target_mixture(), corpus_share=MIXTURE_SHARE, max_epochs=1).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack every row's tokens into sequences, one row per piece. A null or empty text is just its end mark."""
+    """Pack every row's tokens into sequences, one row per piece.
+
+    A null or empty text is just its end mark, and a long one is cut into pieces. Repeated rows are packed as often as
+    they occur, columns other than the id and the text are dropped, and an empty table gives no pieces.
+    """
     return pack_documents(docs, queries.tokenizer_file(), queries.END_OF_DOCUMENT, queries.SEQUENCE_TOKENS)
 
 

@@ -72,7 +72,7 @@ def test_thresholds_short_texts_and_odd_rows(spark):
         13: " ".join(long_text),
         14: " ".join(words(2000, 3) + long_text[2000:]),
     }
-    table = documents(spark, [*texts.items(), (3, texts[3]), (None, texts[3])])
+    table = documents(spark, [*texts.items(), (3, texts[3]), (5, "One"), (7, None), (None, texts[3])])
     found = sorted(jaccard.similar_groups(with_clashing(table, "digest", "n_shingles", "component_id")).collect())
     assert found == groups_by_brute_force(texts, Similarity())
     assert [row.doc_id for row in found if row.doc_id != row.component_id] == [3, 6, 14]
@@ -86,6 +86,21 @@ def test_any_size_boundary_and_small_blocks_lose_no_link(spark, monkeypatch, bou
     assert sorted(found) == groups_by_brute_force(texts, Similarity())
 
 
+@pytest.mark.parametrize("own_words", [range(20, 21), range(8, 40)], ids=["equal lengths", "mixed lengths"])
+def test_pages_of_one_template_are_verified_in_linear_work(spark, monkeypatch, own_words):
+    verify, cell_rows = jaccard._verify, []
+
+    def counting(cells, *arguments, **options):
+        cell_rows.append(cells.count())
+        return verify(cells, *arguments, **options)
+
+    monkeypatch.setattr(jaccard, "_verify", counting)
+    texts = {n: f"{prose(180, 1)} {prose(own_words[n % len(own_words)], 1000 + n)}" for n in range(-200, 200)}
+    found = jaccard.similar_groups(documents(spark, texts.items()), Similarity(4, 85), block_sets=16).collect()
+    assert sorted(found) == groups_by_brute_force(texts, Similarity(4, 85))
+    assert sum(cell_rows) <= len(texts)
+
+
 def test_pairs_are_all_links_between_different_sets(spark):
     texts = drifting_copies(60) | {100: "one", 101: "one two"} | dict.fromkeys(range(200, 900), prose(30, 7))
     links, membership = jaccard.similar_pairs(documents(spark, texts.items()), Similarity(1, 50), block_sets=8)
