@@ -43,7 +43,7 @@ def standard_licences(spark: SparkSession) -> DataFrame:
     files = resources.files(__package__).joinpath("licence_texts").iterdir()
     texts = [(file.name.removesuffix(".txt").partition("_")[0], file.read_text("utf-8")) for file in files]
     terms = [(name, text.partition(_END_OF_TERMS)[0] + _END_OF_TERMS) for name, text in texts if _END_OF_TERMS in text]
-    titled = [(name, f"{title}\n{text}") for name, text in texts if name in _FAMILIES for title in _FAMILIES[name][0]]
+    titled = [(name, f"{title}\n{text}") for name, text in texts if name in _FAMILIES for title in _titles(name)]
     return small_frame(spark, [*texts, *terms, *titled, *_notices()], {"licence": "string", "text": "string"})
 
 
@@ -53,6 +53,11 @@ def read_licence_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr("regexp_replace(_metadata.file_name, '[.]txt$', '') AS licence", "value AS text")
 
 
+def _titles(family: str) -> Iterator[str]:
+    """The headings that copies put above a text that has none, such as ``The MIT License (MIT)``."""
+    return map("".join, product(("", "The "), _FAMILIES[family][0], ("", f" ({family})")))
+
+
 def _notices() -> Iterator[tuple[str, str]]:
     yield "LicenseRef-All-Rights-Reserved", "All rights reserved."
     for licence, names in _names():

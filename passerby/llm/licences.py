@@ -1,6 +1,6 @@
 """Recognising licences by the digest of their canonical text, in DataFrame operations alone.
 
-Two copies of a licence may differ in case, punctuation, layout, copyright lines and a few spellings without
+Two copies of a licence may differ in case, punctuation, layout, copyright statements and a few spellings without
 differing in meaning. With all that normalised away, recognising a text is an equi-join on one digest, and a copy in
 which so much as a word was changed is rightly not recognised.
 """
@@ -37,14 +37,30 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-# A line that opens, after any comment marks, by claiming a copyright. "Copyright notice ..." and the list item
-# "(c) ..." claim none, and may start a line of a licence's own text.
-_COPYRIGHT_LINE = r"^[^\p{L}\p{N}(©]*+(?:copyright[\s:]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)\s*+(?:\d{4}|copyright))"
+# Words that follow "copyright" in a licence's own sentences, where it claims nothing.
+_NO_HOLDER = (
+    "notices?|holders?|owners?|laws?|licen[cs]es?|interests?|disclaimers?|statements?|permission|protection|treaty"
+    "|doctrines|claims?|and|or|for|in|is|of|on|to|that|the (?:software|library)"
+)
+# Short forms whose full stop ends no statement, and the words that licences and notices open with.
+_ABBREVIATIONS = r"\p{L}|inc|ltd|co|corp|jr|dr|st"
+_OPENINGS = (
+    "all rights reserved|permission (?:is|to)|redistribution and use|everyone is permitted|spdx"
+    "|(?:licen[cs]ed|released|distributed|available) under|this (?:work|file|code|software|project|program|text) is"
+)
+# A claim is marked by a sign, a year or a placeholder, or opens its line. The list item "(c) ..." is none.
+_CLAIM = (
+    r"\bcopyright[\s:]*+(?=\(c\)|©|\d{4}|[<\[{])|©|\(c\)\s*+(?=\d{4}|copyright)"
+    rf"|^[^\p{{L}}\p{{N}}]*+copyright:?\s++(?!(?:{_NO_HOLDER})\b)(?=\p{{L}})"
+)
+# The holders run to the end of the sentence or line. If that is far off they can't be told from the text, and stay.
+_HOLDERS = rf".{{0,160}}?(?:(?<!\b(?:{_ABBREVIATIONS}))\.(?=\s)|$|(?=\b(?:{_OPENINGS})\b))"
+_COPYRIGHT_STATEMENT = f"(?:{_CLAIM})(?:{_HOLDERS})?"
 _RIGHTS_RESERVED = "all rights reserved"
 
 
 def canonical_text(text: Column) -> Column:
-    """The lower-case words of a text, in their standard spelling and without its copyright lines."""
+    """The lower-case words of a text, in their standard spelling and without its copyright statements."""
     return bind(_plain_lines(text), _whole)
 
 
@@ -61,7 +77,7 @@ def scan_licences(documents: DataFrame, digests: DataFrame) -> DataFrame:
     Per ``doc_id`` come the ``canonical_sha256`` of the entire text, the ``licence`` that this text is, if any, and the
     sorted list of all ``licences`` that it or a part of it is. A null text is empty and matches nothing. Rows that
     share an id count as the one with the greatest text, rows without an id are left out, other columns are
-    ignored, and an empty table gives no rows.
+    ignored, and an empty table gives no rows. Texts and lines of any length are hashed whole.
     """
     parts = F.posexplode(bind(_plain_lines(F.col("text")), _part_digests)).alias("part", "digest")
     hashed = unique_documents(documents).select("doc_id", parts)
@@ -78,22 +94,26 @@ def scan_licences(documents: DataFrame, digests: DataFrame) -> DataFrame:
 
 
 def _plain_lines(text: Column) -> Column:
-    """Each line as words between single spaces. A copyright line becomes empty, like a line of punctuation."""
+    """Each line as words between single spaces, less any copyright statement."""
 
     def words(line: Column) -> Column:
-        spelt_out = F.replace(line, F.lit("&"), F.lit(" and "))
+        may_claim = line.contains("copyright") | line.contains("©") | line.contains("(c)")
+        unclaimed = F.when(may_claim, F.regexp_replace(line, _COPYRIGHT_STATEMENT, " ")).otherwise(line)
+        spelt_out = F.replace(unclaimed, F.lit("&"), F.lit(" and "))
         # A lone space is right as it is. Leaving it unmatched spares a replacement per word.
-        spaced = F.regexp_replace(spelt_out, r"[^\p{L}\p{N}](?:[^\p{L}\p{N}]++|(?<! ))", " ")
-        return F.when(line.rlike(_COPYRIGHT_LINE), "").otherwise(F.trim(spaced))
+        return F.trim(F.regexp_replace(spelt_out, r"[^\p{L}\p{N}](?:[^\p{L}\p{N}]++|(?<! ))", " "))
 
-    return F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), "\n"), words)
+    return F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\R"), words)
 
 
 def _whole(lines: Column) -> Column:
-    """All lines as one text. "All rights reserved" belongs to a copyright line, unless nothing else is there."""
-    filled = F.array_remove(lines, "")
-    rest = F.array_join(F.array_remove(filled, _RIGHTS_RESERVED), " ")
-    return _respelt(bind(rest, lambda text: F.when(text == "", F.array_join(filled, " ")).otherwise(text)))
+    """All lines as one text. "All rights reserved" belongs to a copyright statement, unless nothing else is there."""
+
+    def unreserved(text: Column) -> Column:
+        rest = F.trim(F.regexp_replace(text, f"(?:^| ){_RIGHTS_RESERVED}(?= |$)", ""))
+        return F.when(text.contains(_RIGHTS_RESERVED) & (rest != ""), rest).otherwise(text)
+
+    return _respelt(bind(F.array_join(F.array_remove(lines, ""), " "), unreserved))
 
 
 def _part_digests(lines: Column) -> Column:
