@@ -43,7 +43,8 @@ def read_arc(spark: SparkSession, folder: str) -> DataFrame:
     ``offset`` counts uncompressed bytes, ``date`` is ISO 8601 in UTC, and the fields of version 2 are null in
     version 1. Damage never fails the job but is named in ``problem``: a *truncated* capture keeps the bytes it has
     and one with an *invalid date* a null date. A *malformed header* is a row without content, after which reading
-    goes on at the next valid header; *unreadable* compressed data is such a row too, and ends its file.
+    goes on at the next valid header; *unreadable* compressed data is such a row too, and ends its file. A file with a
+    *hidden name* is such a row, and is read once it has been renamed.
     """
     return read_records(spark, folder, "arc", parse_arc, _SCHEMA)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from passerby.sources.files import Files, literal_path
+from passerby.sources.files import Files, is_hidden, literal_path
 
 # What reading a cut or damaged compressed file raises.
 DAMAGE = (EOFError, gzip.BadGzipFile, zlib.error)
@@ -25,13 +25,19 @@ _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 def read_records(
     spark: SparkSession, folder: str, extension: str, parse: Callable[[BinaryIO], Iterable[dict]], schema: pa.Schema
 ) -> DataFrame:
-    """What ``parse`` finds in each plain or gzipped file of that extension below ``folder``, with the ``file``.
+    """What ``parse`` finds in each plain or gzipped file of that extension, in any case, below ``folder``.
 
-    A task holds one file as stored, which Spark limits to 2 GB, and a few megabytes of its records.
+    ``file`` is the path from the folder. Spark can't open a file whose path has a name that starts with a dot or an
+    underscore, so such a file is one row with the ``problem`` *hidden name*. A task holds one file as stored, which
+    Spark limits to 2 GB, and a few megabytes of its records.
     """
-    options = {"pathGlobFilter": f"*.{{{extension},{extension}.gz}}", "recursiveFileLookup": "true"}
+    endings = f".{extension}", f".{extension}.gz"
+    any_case = ("".join(f"[{letter}{letter.upper()}]" for letter in ending) for ending in endings)
+    options = {"pathGlobFilter": f"*{{{','.join(any_case)}}}", "recursiveFileLookup": "true"}
     files = spark.read.format("binaryFile").options(**options).load(literal_path(folder))
     schema = schema.insert(0, pa.field("file", pa.string()))
+    root = f"{Files(spark).qualified(folder)}/"
+    hidden = [{"file": path, "problem": "hidden name"} for path in _hidden_archives(Files(spark), root, endings)]
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -39,14 +45,24 @@ def read_records(
                 stored = io.BufferedReader(pa.BufferReader(content.as_buffer()))
                 rows, size = [], 0
                 for row in parse(gzip.GzipFile(fileobj=stored) if stored.peek(2)[:2] == b"\x1f\x8b" else stored):
-                    rows.append({"file": path, **row})
+                    rows.append({"file": path.removeprefix(root), **row})
                     size += 1024 + len(row.get("payload", b""))
                     if size >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return files.select("path", "content").mapInArrow(records, from_arrow_schema(schema))
+    found = files.select("path", "content").mapInArrow(records, from_arrow_schema(schema))
+    return found.union(spark.createDataFrame(pa.Table.from_pylist(hidden, schema))) if hidden else found
+
+
+def _hidden_archives(files: Files, root: str, endings: tuple[str, ...], below: str = "") -> Iterator[str]:
+    for path in (below + name for name in files.names(root + below)):
+        if path.lower().endswith(endings):
+            if any(map(is_hidden, path.split("/"))):
+                yield path
+        elif files.is_folder(root + path):
+            yield from _hidden_archives(files, root, endings, f"{path}/")
 
 
 def write_records(records: DataFrame, folder: str, extension: str, level: int = zlib.Z_BEST_SPEED) -> None:

@@ -56,14 +56,15 @@ def convert_to_warc(
     """
     rank = (F.col("date") if precedence is None else precedence).alias("rank")
     fields = ("url", "ip_address", "content_type", "http_headers", "payload")
-    records = captures.where("payload IS NOT NULL").select(
+    filled = captures.where("payload IS NOT NULL").withColumn("http_headers", F.coalesce("http_headers", F.lit(b"")))
+    identity = F.concat_ws(" ", "file", "offset", "date", "url", F.sha1(F.concat("http_headers", "payload")))
+    records = filled.select(
         *fields,
         rank,
-        _record_id(F.concat_ws(" ", F.substring_index("file", "/", -1), "offset", "date", "url")).alias("record_id"),
+        _record_id(identity).alias("record_id"),
         F.coalesce("date", F.lit(UNKNOWN_DATE)).alias("date"),
         F.col("problem").eqNullSafe("truncated").alias("is_truncated"),
     )
-    records = records.withColumn("http_headers", F.coalesce("http_headers", F.lit(b"")))
     with Scratch(captures.sparkSession) as scratch:
         revisits = scratch.store(_revisits(records, min_revisit_bytes, scratch))
         write_records(_serialised(records.join(revisits, "record_id", "left")), folder, "warc")

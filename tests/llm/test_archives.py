@@ -70,7 +70,8 @@ def test_a_record_gets_a_standard_identifier_date_type_and_digests(spark, tmp_pa
         b"".join(parts := archive(1, record("http://example.org/a b", HTTP + b"\xff\0hi")))
     )
     convert_to_warc(read_arc(spark, str(tmp_path)), str(tmp_path / "new"))
-    name = f"old.arc {len(parts[0])} 1997-02-03T04:05:06Z http://example.org/a b"
+    content = hashlib.sha1(HTTP + b"\xff\0hi").hexdigest()
+    name = f"old.arc {len(parts[0])} 1997-02-03T04:05:06Z http://example.org/a b {content}"
     payload, block = (
         base64.b32encode(hashlib.sha1(each).digest()).decode() for each in (b"\xff\0hi", HTTP + b"\xff\0hi")
     )
@@ -122,6 +123,29 @@ def test_round_trip_with_revisits_and_odd_captures(spark, tmp_path):
     assert len(rows) == len(members(tmp_path / "new")) == 8 and found["undated"].date.startswith("1970")
 
 
+def store(folder: Path, payloads: dict[str, bytes]) -> str:
+    for name, payload in payloads.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(b"".join(archive(1, record("http://example.org/", HTTP + payload))))
+    return str(folder)
+
+
+def test_every_archive_is_read_or_reported(spark, tmp_path):
+    read, hidden = ["U.ARC", "a/Mixed.Arc.GZ", "a/b/c.arc"], ["_h.arc", "a/b/.h.ARC", "a/_old/d/e.arc"]
+    found = read_arc(spark, store(tmp_path, dict.fromkeys([*read, *hidden, "notes.txt", "_SUCCESS"], b"x")))
+    assert dict(found.select("file", "problem").collect()) == dict.fromkeys(read) | dict.fromkeys(hidden, "hidden name")
+
+
+def test_captures_that_differ_only_in_folder_or_payload_all_come_back(spark, tmp_path):
+    one = store(tmp_path / "one", {"a.arc": b"a" * 1000, "n1/c.arc": b"a" * 1000, "n2/c.arc": b"b" * 1000})
+    two = store(tmp_path / "two", {"n1/c.arc": b"c" * 1000})
+    captures = read_arc(spark, one).union(read_arc(spark, two))
+    convert_to_warc(captures, str(tmp_path / "new"), precedence=captures.file)
+    rows = read_warc(spark, str(tmp_path / "new")).collect()
+    assert sorted(row.payload for row in rows) == [b"", b"a" * 1000, b"b" * 1000, b"c" * 1000]
+    assert len({row.record_id for row in rows}) == 4
+
+
 def test_an_empty_folder_gives_no_records(spark, tmp_path):
     convert_to_warc(read_arc(spark, str(tmp_path)), str(tmp_path / "new"))
     assert read_warc(spark, str(tmp_path / "new")).collect() == []
