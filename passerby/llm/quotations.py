@@ -1,9 +1,10 @@
 """Rebuilding conversations from what messages quote, for mail and forum dumps that lack reply headers.
 
 A line's quote level is its number of leading ``>`` marks, plus one for each "Original Message" banner that it
-stands under. What a message says at each level is normalised and hashed, as a whole and sentence by sentence, so
-that a quote matches even when it is trimmed or wrapped anew. A quoted passage is joined to its *original*, the
-message that wrote it unquoted. Where several did, the quotes nested under the passage tell them apart.
+stands under. Inside a code fence, and in ``>=``, that character is no mark. What a message says at each level is
+normalised and hashed, as a whole and sentence by sentence, so that a quote matches even when it is trimmed or wrapped
+anew. A quoted passage is joined to its *original*, the message that wrote it unquoted. Where several did, the quotes
+nested under the passage tell them apart.
 
 Messages have an integer ``message_id``, a ``sent`` of any ordered type, an ``author`` and a ``text``.
 """
@@ -26,7 +27,8 @@ from passerby.operators.ranking import with_position
 # A shorter sentence may match by chance, so it is weighed against the rest of its quote.
 TELLING_CHARS = 20
 
-_QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
+_QUOTE_MARKS = re.compile(r"(?:[ \t]*>(?!=(?!=)))*")
+_FENCE = re.compile(r"\s*(`{3,}(?=[^`]*$)|~{3,})")
 _ATTRIBUTION = re.compile(r"\b(?:wrote|writes|said|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$", re.IGNORECASE)
 # What mail programs put above an unmarked quote in English, German, French and Spanish: a banner and header fields.
 _BANNER = re.compile(
@@ -61,9 +63,9 @@ def link_conversations(messages: DataFrame, scope: str | None = None) -> DataFra
 
     The columns are ``conversation_id`` (the first message's id), ``turn`` (from 0, by depth and then by time, so
     that a reply always follows its parent), ``depth``, ``message_id``, ``parent_id``, ``sent``, ``author`` and
-    ``text``. Ties in ``sent`` go to the smaller id, and a null one is the earliest. A null text is empty. Rows that
-    share an id count as the first sent, rows without an id are left out, other columns are ignored, and an empty
-    table gives no rows.
+    ``text``. Ties in ``sent`` go to the smaller id, and a null one is the earliest. A null text is empty, and one of
+    any length is parsed whole. Rows that share an id count as the first sent, rows without an id are left out, other
+    columns are ignored, and an empty table gives no rows.
     """
     scope_key = F.xxhash64(F.col(scope) if scope else F.lit(0)).alias("scope")
     rows = messages.select("message_id", "sent", "author", scope_key, _parsed("text").alias("parsed"))
@@ -105,11 +107,18 @@ def _levelled_lines(text: str) -> Iterator[tuple[int, str]]:
     """Each line's level and content, less banners and their header fields.
 
     A banner quotes the rest of the message that holds it, which ends where a line has fewer marks than the banner.
+    A code fence that is never closed ends there too.
     """
-    banners, in_header = [], False
+    banners, in_header, fence, fence_depth = [], False, None, 0
     for line in text.replace("\r\n", "\n").split("\n"):
         marks = _QUOTE_MARKS.match(line)[0]
         depth, content = marks.count(">"), line[len(marks) :]
+        if fence and depth >= fence_depth:
+            code = line.split(">", fence_depth)[-1]
+            fence = None if code.lstrip().startswith(fence[1]) else fence
+            yield fence_depth + len(banners), code
+            continue
+        fence, fence_depth = _FENCE.match(content), depth
         while banners and banners[-1] > depth and content.strip():
             banners.pop()
         if _BANNER.fullmatch(content):

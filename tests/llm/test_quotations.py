@@ -1,5 +1,6 @@
 """All messages and names in these tests are made up."""
 
+import random
 import textwrap
 from itertools import accumulate
 
@@ -33,6 +34,30 @@ def test_a_banner_quotes_the_rest_of_the_message_that_holds_it():
     assert filled == {0: ["To: all, mine"], 1: ["outer"], 2: ["inner"], 3: ["oldest"]}
 
 
+def test_code_and_comparisons_are_no_quotes(spark):
+    own = "Try this.\n```python\n>>> 1+1\n2\n```\n>= 5 is fine"
+    rows = [(n, n, "al", text) for n, text in enumerate(thread(own, "~~~\n> dir\n~~~", "Thanks."))]
+    turns = link_conversations(small_frame(spark, rows, COLUMNS)).select("message_id", "parent_id", "text")
+    assert sorted(turns.collect()) == [(0, None, own), (1, 0, "~~~\n> dir\n~~~"), (2, 1, "Thanks.")]
+    unclosed = quote_levels("> ```\n> >>> x\nmine\n> theirs")
+    assert unclosed == {1: [" ```", " >>> x", "", " theirs"], 0: ["", "mine", ""]}
+
+
+def test_a_random_forest_is_linked_as_by_a_plain_search(spark):
+    chance, texts = random.Random(1), []
+    for number in range(300):
+        quoted = chance.choice(texts).split("\n")[-chance.randint(1, 5) :] if number % 9 else []
+        said = (f"{prose(6, 2 * number + n)}." for n in (0, 1))
+        texts.append("\n".join([*(f"> {line.upper()}" for line in quoted), *said]))
+
+    def plain_parent(text: str) -> int | None:
+        nearest = {line[2:] for line in text.split("\n") if line.startswith("> ") and not line.startswith("> >")}
+        written = ({line.upper() for line in other.split("\n") if line[0] != ">"} for other in texts)
+        return next((number for number, lines in enumerate(written) if lines & nearest), None)
+
+    assert parents_of(spark, texts) == list(map(plain_parent, texts))
+
+
 def test_replies_above_unmarked_quotes_are_linked(spark):
     banner = "\n\n-----Original Message-----\nFrom: someone\nSent: Monday\nSubject: Launch\n\n"
     answer = f"April, then.{banner}{QUESTION}"
