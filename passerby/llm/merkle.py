@@ -1,8 +1,8 @@
 """Document fingerprints as Merkle trees, in DataFrame operations alone.
 
-A text is a list of sections and a section a list of paragraphs, which are its lines. A paragraph's digest is the
-SHA-256 of its text, and every node above is that of its children's digests. Nothing is normalised, so two roots are
-equal exactly when the texts are, and following the branches that differ leads to the edits.
+A text is a list of sections, a section a list of paragraphs, which are its lines, and a paragraph a list of sentences.
+A sentence's digest is the SHA-256 of its text, and every node above is that of its children's digests. Nothing is
+normalised, so two roots are equal exactly when the texts are, and the branches that differ lead to the edits.
 
 A section ends at a blank line, before a heading, or after a paragraph whose digest says so. Boundaries thus depend
 on content alone, and an inserted paragraph changes only its own section.
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from passerby.llm.frames import bind, unique_documents
 
-_SENTENCE_END = "[.!?。]"
+_BETWEEN_SENTENCES = r"(?<=[.!?] |。)(?!\z)"
+# Below the root, a fingerprint keeps this many hex digits of each node.
+_LABEL_DIGITS = 12
 # Two of the sixteen first digits: in text without any structure, sections average eight paragraphs.
 _SECTION_ENDS_BELOW = "2"
 
@@ -22,8 +24,7 @@ def merkle_tree(text: Column) -> Column:
     """The tree of a text, null counting as empty, as a struct of hex digests.
 
     It holds the ``root``; the ``sections``, each with its ``digest`` and its ``first`` paragraph (from 0) and their
-    ``count``; and the digests of all ``paragraphs`` in order. Short hashes of its ``sentences`` come with it, by which
-    ``likeness`` tells an edited paragraph from an unrelated one.
+    ``count``; the digests of all ``paragraphs`` in order; and for each paragraph those of its ``sentences``.
     """
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
     return bind(F.transform(lines, lambda line: _paragraph(line)), _tree_over)
@@ -33,17 +34,34 @@ def fingerprints(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``tree`` of each document.
 
     A null text has the tree of the empty one. Rows that share an id count as the one with the greatest text, rows
-    without an id are left out, other columns are ignored, and an empty table gives no rows.
+    without an id are left out, other columns are ignored, and an empty table gives no rows. Texts of any length are
+    hashed whole.
     """
     return unique_documents(documents).select("doc_id", merkle_tree(F.col("text")).alias("tree"))
 
 
+def serialised(tree: Column) -> Column:
+    """A tree as one string that can be stored or sent: ``root(section(paragraph(sentence ...) ...) ...)``."""
+
+    def node(name: Column, children: Column) -> Column:
+        return F.concat(name, F.lit("("), F.array_join(children, " "), F.lit(")"))
+
+    def paragraph(digest: Column, sentences: Column) -> Column:
+        return node(_label(digest), F.transform(sentences, _label))
+
+    def section(own: Column) -> Column:
+        sentences = F.slice(tree["sentences"], own["first"] + 1, own["count"])
+        return node(_label(own["digest"]), F.zip_with(_paragraphs_of(tree, own), sentences, paragraph))
+
+    return node(tree["root"], F.transform(tree["sections"], section))
+
+
 def likeness(one: Column, other: Column) -> Column:
-    """The Dice coefficient of two trees' nodes and sentences: 1 for equal texts only, 0 if they share none."""
+    """The Dice coefficient of the distinct nodes of two ``serialised`` trees: 1 for equal texts only."""
 
-    def nodes(tree: Column) -> Column:
-        digests = F.concat(F.array(tree["root"]), tree["sections"]["digest"], tree["paragraphs"])
-        return F.array_union(F.transform(digests, lambda digest: F.xxhash64(digest)), tree["sentences"])
+    def nodes(fingerprint: Column) -> Column:
+        spaced = F.replace(F.replace(fingerprint, F.lit(")")), F.lit("("), F.lit(" "))
+        return F.array_distinct(F.split(spaced, " "))
 
     def dice(sets: Column) -> Column:
         return 2 * F.size(F.array_intersect(sets[0], sets[1])) / (F.size(sets[0]) + F.size(sets[1]))
@@ -85,14 +103,20 @@ def _digest(level: str, children: Column) -> Column:
     return F.sha2(F.concat_ws("", F.lit(level), children), 256)
 
 
+def _label(digest: Column) -> Column:
+    return digest.substr(1, _LABEL_DIGITS)
+
+
 def _paragraph(line: Column) -> Column:
-    sentences = F.array_remove(F.split(line, _SENTENCE_END), "")
-    return F.struct(
-        _digest("p", line).alias("digest"),
-        F.transform(sentences, lambda sentence: F.xxhash64(F.trim(sentence))).alias("sentences"),
-        ((F.trim(line) == "") | (line == "\r")).alias("is_blank"),
-        line.startswith("#").alias("is_heading"),
-    )
+    def over(sentences: Column) -> Column:
+        return F.struct(
+            _digest("p", sentences).alias("digest"),
+            sentences.alias("sentences"),
+            ((F.trim(line) == "") | (line == "\r")).alias("is_blank"),
+            line.startswith("#").alias("is_heading"),
+        )
+
+    return bind(F.transform(F.split(line, _BETWEEN_SENTENCES), lambda sentence: _digest("s", sentence)), over)
 
 
 def _tree_over(paragraphs: Column) -> Column:
@@ -112,7 +136,7 @@ def _tree_over(paragraphs: Column) -> Column:
             _digest("r", sections["digest"]).alias("root"),
             sections.alias("sections"),
             paragraphs["digest"].alias("paragraphs"),
-            F.flatten(paragraphs["sentences"]).alias("sentences"),
+            paragraphs["sentences"].alias("sentences"),
         )
 
     return bind(bind(F.filter(F.sequence(F.lit(1), F.size(paragraphs)), ends_section), sections_to), tree)

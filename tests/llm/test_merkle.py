@@ -1,10 +1,11 @@
 import hashlib
 import random
+import re
 from itertools import zip_longest
 
 from pyspark.sql import functions as F
 
-from passerby.llm.merkle import fingerprints, first_edit, likeness, locate_edits, merkle_tree
+from passerby.llm.merkle import fingerprints, first_edit, likeness, locate_edits, merkle_tree, serialised
 from passerby.llm.scratch import keep
 from passerby.sources.tables import small_frame
 from tests.compare import plan_of
@@ -19,7 +20,8 @@ def root_by_hand(text: str | None) -> str:
     for line in (text or "").split("\n"):
         if line.startswith("#"):
             sections.append([])
-        sections[-1].append(digest("p", line))
+        sentences = re.findall(r".*?(?:[.!?] |。)|.+", line) or [""]
+        sections[-1].append(digest("p", (digest("s", sentence) for sentence in sentences)))
         if not line.strip() or sections[-1][-1][0] in "01":
             sections.append([])
     return digest("r", (digest("c", section) for section in sections if section))
@@ -28,7 +30,8 @@ def root_by_hand(text: str | None) -> str:
 def compare(spark, pairs: list[tuple[str, str]]) -> list:
     table = small_frame(spark, pairs, {"one": "string", "other": "string"})
     trees = table.select(*(merkle_tree(F.col(name)).alias(name) for name in table.columns))
-    return trees.select(likeness(trees.one, trees.other), first_edit(trees.one, trees.other)).collect()
+    near = likeness(serialised(trees.one), serialised(trees.other))
+    return trees.select(near, first_edit(trees.one, trees.other)).collect()
 
 
 def test_roots_of_ordinary_and_odd_rows(spark):
@@ -48,11 +51,18 @@ def test_roots_of_ordinary_and_odd_rows(spark):
         long_text,
         "x" * 10**6,
     ]
-    table = with_clashing(documents(spark, [*enumerate(texts), (3, "a"), (None, "a")]), "tree")
+    table = with_clashing(documents(spark, [*enumerate(texts), (3, "a"), (3, "B"), (None, "a")]), "tree")
     roots = fingerprints(table).select("doc_id", "tree.root")
     assert sorted(roots.collect()) == list(enumerate(map(root_by_hand, texts)))
     assert len(set(map(root_by_hand, texts))) == len(texts) - 1 and "Python" not in plan_of(roots)
-    assert fingerprints(documents(spark, [])).collect() == []
+    nothing = fingerprints(documents(spark, []))
+    assert nothing.collect() == locate_edits(nothing, nothing).collect() == []
+
+
+def test_a_serialised_tree_nests_its_nodes(spark):
+    text = "One. Two.\n# Three"
+    found = documents(spark, [(1, text)]).select(serialised(merkle_tree(F.col("text")))).first()[0]
+    assert found.startswith(root_by_hand(text)) and re.sub(r"\w+", "n", found) == "n(n(n(n n)) n(n(n)))"
 
 
 def test_likeness_falls_as_more_is_edited(spark):
