@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from passerby.jobs.clean import clean_folder
+from passerby.jobs.intake import rebuild
+from passerby.jobs.publish import UnfinishedModelError, publish
 from passerby.jobs.reexports import merge_reexports
 from passerby.jobs.refresh import refresh
 from passerby.jobs.sites import publish_sites
@@ -18,6 +20,7 @@ from passerby.selection import Selection, SelectionError
 from passerby.sources.feeds import FEEDS, FOOTFALL, LayoutError
 from passerby.sources.inbox import FolderInbox
 from passerby.sources.model_files import read_model_files, retyping_report
+from passerby.sources.releases import Releases
 from passerby.sources.warehouse import CLEAN_TABLES, Warehouse
 from passerby.streaming.control import wait_for
 from passerby.streaming.ingest import start_ingest
@@ -31,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("passerby").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (LayoutError, SelectionError, FileNotFoundError) as error:
+    except (LayoutError, SelectionError, UnfinishedModelError, FileNotFoundError) as error:
         raise SystemExit(f"passerby: {error}") from error
 
 
@@ -46,15 +49,24 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(name, choices={"feed": FEEDS, "table": CLEAN_TABLES}.get(name))
         return added
 
-    command(_refresh, "input", "output")
+    def reading_csv(run, *positionals: str) -> argparse.ArgumentParser:
+        added = command(run, *positionals)
+        added.add_argument("--multiline", action="store_true", help="let quoted fields of feed files hold line breaks")
+        return added
+
+    held_back = {"nargs": "+", "default": (), "metavar": "FILE", "help": "deliveries to leave for a later run"}
+    reading_csv(_refresh, "input", "output").add_argument("--hold-back", **held_back)
+    reading_csv(_rebuild, "archive", "output")
+    command(_publish, "model", "root")
+    command(_releases, "root").add_argument("--keep", type=int, default=2, help="how many releases must stay readable")
     command(_sites, "input", "output").add_argument("--separator", default=",", help="of sheets given as CSV")
-    command(_clean, "feed", "folder", "output").add_argument("--format", choices=("parquet", "csv"))
-    command(_merge, "folder", "output")
-    command(_watch, "input", "output").add_argument("--poll-every", help="keep running, e.g. '10 minutes'")
+    reading_csv(_clean, "feed", "folder", "output").add_argument("--format", choices=("parquet", "csv"))
+    reading_csv(_merge, "folder", "output")
+    reading_csv(_watch, "input", "output").add_argument("--poll-every", help="keep running, e.g. '10 minutes'")
     command(_retype, "table", "folder").add_argument("--save", metavar="PATH", help="write the typed table there")
     command(_list)
 
-    report = command(_report, "name", "data")
+    report = reading_csv(_report, "name", "data")
     report.add_argument("--save", metavar="PATH", help="write the result as Parquet to this new folder")
     report.add_argument("--rows", type=int, default=100, help="rows to show")
     report.add_argument("--output-dir", help="where a job writes its tables")
@@ -77,7 +89,27 @@ def _session() -> SparkSession:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Write every table of the reporting model from the site sheets and the three feeds."""
-    refresh(_session(), options.input, options.output).show(truncate=False)
+    held_back = dict.fromkeys(FEEDS, options.hold_back)
+    refresh(_session(), options.input, options.output, held_back, options.multiline).show(truncate=False)
+
+
+def _rebuild(options: argparse.Namespace) -> None:
+    """Clean every file in the three folders of an archive anew, whatever its name."""
+    spark = _session()
+    archive = FolderInbox.at(spark, options.archive, options.multiline, any_name=True)
+    rebuild(archive, Warehouse(spark, options.output)).groupBy("feed").sum("raw_rows", "clean_rows").show()
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Publish a refreshed model as the next release, without disturbing the reports that are running."""
+    print(f"release {publish(Warehouse(_session(), options.model), options.root).number} published")
+
+
+def _releases(options: argparse.Namespace) -> None:
+    """List the releases, and the folders that the latest of them no longer read."""
+    releases = Releases(_session(), options.root)
+    print("releases:", *releases.numbers())
+    print("no longer read:", *releases.unused_folders(options.keep), sep="\n  ")
 
 
 def _sites(options: argparse.Namespace) -> None:
@@ -89,21 +121,23 @@ def _sites(options: argparse.Namespace) -> None:
 
 def _clean(options: argparse.Namespace) -> None:
     """Load and clean one feed's folder of monthly CSV files."""
-    outcome = clean_folder(options.folder, FEEDS[options.feed], Warehouse(_session(), options.output, options.format))
+    warehouse = Warehouse(_session(), options.output, options.format)
+    outcome = clean_folder(options.folder, FEEDS[options.feed], warehouse, options.multiline)
     print(f"{len(outcome.done)} files cleaned, {len(outcome.skipped)} skipped", *outcome.skipped, sep="\n  ")
 
 
 def _merge(options: argparse.Namespace) -> None:
     """Merge a folder of corrected footfall CSV files into the stored table."""
     spark = _session()
-    merged = merge_reexports(FolderInbox.of_feed(spark, FOOTFALL, options.folder), Warehouse(spark, options.output))
+    inbox = FolderInbox.of_feed(spark, FOOTFALL, options.folder, options.multiline)
+    merged = merge_reexports(inbox, Warehouse(spark, options.output))
     print(f"{merged.count()} footfall rows stored")
 
 
 def _watch(options: argparse.Namespace) -> None:
     """Clean the files of all three feeds that have arrived since the last run."""
-    spark = _session()
-    wait_for(start_ingest(Warehouse(spark, options.input), Warehouse(spark, options.output), options.poll_every))
+    landing, warehouse = (Warehouse(_session(), folder) for folder in (options.input, options.output))
+    wait_for(start_ingest(landing, warehouse, options.poll_every, multiline=options.multiline))
 
 
 def _retype(options: argparse.Namespace) -> None:
@@ -132,6 +166,8 @@ def _report(options: argparse.Namespace) -> None:
         return {name: value for name in names if (value := getattr(options, name)) is not None}
 
     parameters = given(("output_dir", "filters_dir", "code", "date"))
+    if options.multiline:
+        parameters["multiline"] = True
     if filters := given(_FILTERS):
         parameters["selection"] = Selection(**filters)
     if unknown := sorted(parameters.keys() - inspect.signature(report).parameters.keys()):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from passerby.model import Model
 from passerby.operators import clusters, forecast, pages, viewsheds
-from passerby.operators.campaigns import PROFILE_WEIGHTS, Campaigns, footfall_cells
+from passerby.operators.campaigns import PROFILE_WEIGHTS, Campaigns
 from passerby.runtime import materialise, run_concurrently
 from passerby.sources.feeds import FOOTFALL
 from passerby.sources.warehouse import Warehouse
@@ -59,7 +59,7 @@ def export_campaigns(model: Model, campaigns: DataFrame, warehouse: Warehouse) -
     The bookings are resolved once and the footfall is summed once, so the sections agree.
     """
     booked = Campaigns(campaigns, model.sites(), reused=True)
-    cells = footfall_cells(model.footfall(), {**KPIS, **PROFILE_WEIGHTS})
+    cells = booked.cells(model.footfall(), {**KPIS, **PROFILE_WEIGHTS})
     sections = {
         "ages": lambda: booked.age_profile(cells, model.age_profiles()),
         "classes": lambda: booked.class_profile(cells, model.demographics()),

@@ -1,7 +1,7 @@
 """The monthly refresh: every table of the reporting model, from one input folder."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from passerby.jobs.sites import publish_sites
 from passerby.operators.dimensions import calendar, lookup_tables
 from passerby.operators.sites import with_sites
 from passerby.runtime import run_concurrently
-from passerby.sources.feeds import AFFINITY, DEMOGRAPHICS, FOOTFALL
+from passerby.sources.feeds import FEEDS, FOOTFALL, Feed
 from passerby.sources.tables import small_frame
 from passerby.sources.warehouse import CLEAN_TABLES, Warehouse
 
@@ -25,6 +25,7 @@ JOB_TABLES = {
     **CLEANED_TABLES,
     "dimensions": ("calendar", "hours", "movement_groups", "visitations", "metrics"),
 }
+MODEL_TABLES = tuple(name for names in JOB_TABLES.values() for name in names)
 REPORT_COLUMNS = {
     "job": "string",
     "status": "string",
@@ -33,26 +34,57 @@ REPORT_COLUMNS = {
     "screens": "bigint",
     "unknown_rows": "bigint",
 }
+_RUNNING, _ENDED = "running", "ended"
 
 
-def refresh(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+def refresh(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    held_back: Mapping[str, Collection[str]] | None = None,
+    multiline: bool = False,
+) -> DataFrame:
     """Write the eleven tables of the model, and return the ``refresh_report`` measured on them.
 
     ``input_folder`` holds the four site sheets and, for each feed, either a folder of CSV files named
     after the feed or its raw table. The sites come first, so that a broken sheet stops the run before
     any long job; the feeds don't depend on each other and run side by side. Only new and changed
     deliveries are cleaned. Every write replaces its own earlier output, so a stopped run is simply started again.
+
+    ``held_back`` names, per feed, deliveries that are left for a later run, such as a month that is still in doubt.
+    ``multiline`` lets quoted fields of the CSV files hold line breaks.
     """
     source, warehouse = Warehouse(spark, input_folder), Warehouse(spark, output_folder)
+    warehouse.files.write_text(_state_note(warehouse), _RUNNING)
     _run("sites", partial(publish_sites, source, warehouse))
-    jobs = {
-        FOOTFALL.name: partial(_footfall_and_calendar, source, warehouse),
-        DEMOGRAPHICS.name: partial(clean_input, source, DEMOGRAPHICS, warehouse),
-        AFFINITY.name: partial(clean_input, source, AFFINITY, warehouse),
-        "dimensions": partial(_write_lookups, warehouse),
-    }
+    tables: dict[str, DataFrame] = {}
+
+    def read_back(name: str) -> None:
+        warehouse.index_layouts(name)
+        tables[name] = warehouse.read_retyped(name)
+
+    def clean(feed: Feed) -> Outcome:
+        outcome = clean_input(source, feed, warehouse, None, (held_back or {}).get(feed.name, ()), multiline)
+        run_concurrently(spark, (partial(read_back, name) for name in CLEANED_TABLES[feed.name]))
+        if feed is FOOTFALL:
+            warehouse.replace("calendar", calendar(tables["footfall"]))
+        return outcome
+
+    jobs = {name: partial(clean, feed) for name, feed in FEEDS.items()}
+    jobs["dimensions"] = partial(_write_lookups, warehouse)
     outcomes = run_concurrently(spark, (partial(_run, *job) for job in jobs.items()))
-    return _report(warehouse, dict(zip(jobs, outcomes, strict=True)))
+    warehouse.files.write_text(_state_note(warehouse), _ENDED)
+    return _report(warehouse, _measure(warehouse, tables), dict(zip(jobs, outcomes, strict=True)))
+
+
+def is_refreshing(warehouse: Warehouse) -> bool:
+    """Whether a refresh has begun and not ended, so that the tables may be from different runs."""
+    note = _state_note(warehouse)
+    return warehouse.files.exists(note) and warehouse.files.read_text(note) == _RUNNING
+
+
+def _state_note(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/_refresh"
 
 
 def _run[T](name: str, job: Callable[[], T]) -> T:
@@ -64,26 +96,20 @@ def _run[T](name: str, job: Callable[[], T]) -> T:
         raise
 
 
-def _footfall_and_calendar(source: Warehouse, warehouse: Warehouse) -> Outcome:
-    outcome = clean_input(source, FOOTFALL, warehouse)
-    warehouse.replace("calendar", calendar(warehouse.read_or_empty("footfall")))
-    return outcome
-
-
 def _write_lookups(warehouse: Warehouse) -> None:
     for name, table in lookup_tables(warehouse.spark).items():
         warehouse.replace(name, table.coalesce(1))
 
 
-def _measure(warehouse: Warehouse) -> dict[str, tuple[int, int | None, int | None]]:
+def _measure(warehouse: Warehouse, clean_tables: Mapping[str, DataFrame]) -> dict[str, tuple]:
     """Per table as read back: its rows and, if it has codes, its screens and its rows of no known site."""
 
     def counts(name: str) -> DataFrame:
         if name in CLEAN_TABLES:
-            return warehouse.read_or_empty(name).groupBy(F.lit(name).alias("table_name"), "code").count()
+            return clean_tables[name].groupBy(F.lit(name).alias("table_name"), "code").count()
         return warehouse.read(name).selectExpr(f"'{name}' AS table_name", "string(NULL) AS code", "count(*) AS count")
 
-    per_code = reduce(DataFrame.union, (counts(name) for names in JOB_TABLES.values() for name in names))
+    per_code = reduce(DataFrame.union, map(counts, MODEL_TABLES))
     has_codes = f"table_name IN ({texts(CLEAN_TABLES)})"
     measured = (
         with_sites(per_code, warehouse.read("sites").select("site_id"))
@@ -97,8 +123,7 @@ def _measure(warehouse: Warehouse) -> dict[str, tuple[int, int | None, int | Non
     return {**dict.fromkeys(CLEAN_TABLES, (0, 0, 0)), **{row[0]: tuple(row[1:]) for row in measured.collect()}}
 
 
-def _report(warehouse: Warehouse, outcomes: dict[str, Outcome | None]) -> DataFrame:
-    measured = _measure(warehouse)
+def _report(warehouse: Warehouse, measured: dict[str, tuple], outcomes: dict[str, Outcome | None]) -> DataFrame:
     rows = []
     for job, tables in JOB_TABLES.items():
         outcome = outcomes.get(job)

@@ -1,28 +1,31 @@
 """The reporting model: the site table and the three clean feeds, as one selection sees them."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from passerby.functions.text import site_key
 from passerby.operators import sites as site_table
 from passerby.operators.affinity import clean_affinity
-from passerby.operators.demographics import age_profiles, clean_demographics, fold_age_bands
+from passerby.operators.demographics import age_long, age_profiles, clean_demographics, fold_age_bands, fold_age_rows
 from passerby.operators.footfall import clean_footfall, standardise_footfall
 from passerby.selection import EVERYTHING, Selection
-from passerby.sources.warehouse import Warehouse
+from passerby.sources.releases import open_tables
 
 
 class Model:
     """The tables of a folder, ready for reporting.
 
-    A clean table that the monthly refresh has written there is read as it is. Any other is derived
-    from the raw tables within the same plan, so a report also runs on freshly loaded data.
+    A stored clean table is read with its fixed types, also where another tool has changed those of
+    some files. Any other is derived from the raw tables within the same plan, so a report also runs on
+    freshly loaded data. In a folder of releases, a model keeps to the one that was current when it was made.
     """
 
     def __init__(self, spark: SparkSession, folder: str, selection: Selection = EVERYTHING):
-        self.tables = Warehouse(spark, folder)
+        self.tables = open_tables(spark, folder)
         self.selection = selection
+        self._stored = cache(self.tables.read_retyped)
 
     def site_lists(self) -> DataFrame:
         """The rows of the active and the inactive list."""
@@ -71,26 +74,30 @@ class Model:
 
     def demographics(self) -> DataFrame:
         """The clean profiles, with any class columns that stored deliveries have added."""
-        if self.tables.has("demographics"):
-            profiles = self.tables.read_retyped("demographics")
-        else:
-            profiles = clean_demographics(self.tables.read("demographics_raw"))
-        return self._selected(self.selection.narrow_monthly(profiles))
+        return self._selected(self.selection.narrow_monthly(self._clean("demographics", clean_demographics)))
 
     def age_profiles(self) -> DataFrame:
-        """The clean profiles folded into seven age brackets by gender."""
-        if self.tables.has("demographics"):
-            folded = fold_age_bands(self.tables.read("demographics"))
+        """The clean profiles folded into seven age brackets by gender, from the stored age rows if there are any."""
+        if self.tables.has("age_long"):
+            folded = fold_age_rows(self._stored("age_long"))
+        elif self.tables.has("demographics"):
+            folded = fold_age_bands(self._stored("demographics"))
         else:
             folded = age_profiles(self.tables.read("demographics_raw"))
         return self._selected(self.selection.narrow_monthly(folded))
 
+    def age_rows(self) -> DataFrame:
+        """The same as one row per profile, age bracket and gender."""
+        if self.tables.has("age_long"):
+            return self._selected(self.selection.narrow_monthly(self._stored("age_long")))
+        return age_long(self.age_profiles())
+
     def affinity(self) -> DataFrame:
         """The clean brand affinity rows."""
         return self._selected(self.selection.narrow_affinity(self._clean("affinity", clean_affinity)))
 
     def _clean(self, table: str, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return self.tables.read(table) if self.tables.has(table) else clean(self.tables.read(f"{table}_raw"))
+        return self._stored(table) if self.tables.has(table) else clean(self.tables.read(f"{table}_raw"))
 
     def _selected(self, facts: DataFrame) -> DataFrame:
         """Without a site filter every code stays, unknown ones too."""

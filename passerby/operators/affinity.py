@@ -23,6 +23,7 @@ from passerby.vocabulary import (
 )
 
 OVERALL_AUDIENCE = "is_default = 1"
+IS_MEASURED = f"{AFFINITY_INDEX} IS NULL OR isnan({AFFINITY_INDEX}) OR {AFFINITY_INDEX} >= {ZERO_AFFINITY}D"
 RATED = f"{AFFINITY_INDEX} IS NOT NULL AND {CATEGORY} IS NOT NULL"
 
 # A quantile's rank is off by at most the number of rows divided by this.
@@ -38,8 +39,7 @@ def clean_affinity(raw: DataFrame) -> DataFrame:
         "visitation_modality": title_case("visitation_modality", VISITATIONS),
         "is_default": both_all("movement_modality", "visitation_modality"),
     }
-    measured = raw.where(f"{AFFINITY_INDEX} IS NULL OR isnan({AFFINITY_INDEX}) OR {AFFINITY_INDEX} >= {ZERO_AFFINITY}D")
-    return measured.withColumns(derived).selectExpr(*without_nan(TABLES["affinity"].columns))
+    return raw.where(IS_MEASURED).withColumns(derived).selectExpr(*without_nan(TABLES["affinity"].columns))
 
 
 def _measures(where: str | None = None, prefix: str = "") -> list[Column]:

@@ -18,9 +18,9 @@ from passerby.functions.cube import DATED, GRAND_TOTAL, HOURLY, KNOWN_SITE, sum_
 from passerby.functions.filters import passes
 from passerby.functions.sql import quoted, rows_of, text, texts
 from passerby.operators.demographics import AGE_SLICES, FULLY_IDENTIFIED, AgeSlice, class_columns
-from passerby.operators.kpis import map_points
+from passerby.operators.kpis import map_points, site_months
 from passerby.operators.ranking import with_share
-from passerby.vocabulary import AGE_BRACKETS, ALL, GENDERS, POPULATION, WEIGHTED_IMPRESSIONS
+from passerby.vocabulary import AFFINITY_INDEX, AGE_BRACKETS, ALL, GENDERS, KPIS, POPULATION, WEIGHTED_IMPRESSIONS
 
 PROFILE_GRAIN = ["code", "year_month", "hour"]
 AUDIENCE = {"audience": POPULATION}
@@ -177,6 +177,18 @@ def site_ages(footfall: DataFrame, folded: DataFrame) -> DataFrame:
     return profiled.groupBy("code").agg(sum_of("audience", "population", HOURLY), *age_sums())
 
 
+def site_month_summary(footfall: DataFrame, folded: DataFrame, affinity: DataFrame) -> DataFrame:
+    """Per known site and month with day totals: its figures, the audience that has an age profile, its mean index."""
+    site_month = ["code", "year_month"]
+    profiled = with_ages(audience_weights(footfall), folded).groupBy(*site_month).agg(*age_sums())
+    return (
+        site_months(footfall.where(KNOWN_SITE))
+        .join(profiled, site_month, "left")
+        .join(affinity.groupBy(*site_month).agg(F.avg(AFFINITY_INDEX).alias("avg_index")), site_month, "left")
+        .selectExpr(*site_month, *KPIS, f"{EVERYONE.people()} AS audience", "avg_index")
+    )
+
+
 def site_profile_cards(
     screens: DataFrame, sites: DataFrame, by: Sequence[str] = (), target: Target = EVERYONE
 ) -> DataFrame:

@@ -1,13 +1,13 @@
 """Post-campaign reporting: what each campaign delivered on its own screens, days and hours.
 
-Footfall is first summed into cells, one per site, day and hour and one per site, month and hour, and each
+The footfall of the booked sites and months is first summed into cells, per site and hour by day and by month, and each
 booking is cut into the months and hours that it covers. A month that is booked whole meets its one month cell, and
 only a part month looks at days. Profiles are joined last, to a booking's monthly sums. The bookings of a site that
 is in many campaigns are salted.
 """
 
 from collections.abc import Iterable, Mapping
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ from passerby.operators import audience
 from passerby.operators.affinity import OVERALL_AUDIENCE, RATED
 from passerby.operators.joins import HotKeys, join_lookup
 from passerby.operators.ranking import with_share
-from passerby.operators.reexports import apply_reexports, corrected_site_days
+from passerby.operators.reexports import NAMES_A_SITE_DAY, apply_reexports, corrected_site_days
+from passerby.operators.scope import Scope
 from passerby.operators.sites import with_sites
 from passerby.runtime import deal_out, materialise, run_concurrently
 from passerby.vocabulary import AFFINITY_INDEX, CATEGORY, KPIS, WHOLE_DAY
@@ -70,6 +71,16 @@ class Campaigns:
         self._bookings = materialise(bookings) if reused else bookings
         self._busy_sites = HotKeys(self._bookings, ["code"])
 
+    @cached_property
+    def scope(self) -> Scope:
+        """The months and sites that any campaign has booked."""
+        booking = self._campaigns.where(is_set("site_ids"))
+        return Scope(booking, booking.selectExpr("explode(array_compact(site_ids)) AS code"))
+
+    def cells(self, footfall: DataFrame, measures: Mapping[str, str] = KPIS) -> DataFrame:
+        """The ``footfall_cells`` that the campaigns need."""
+        return footfall_cells(self.scope.narrow(footfall), measures)
+
     def delivery(self, cells: DataFrame) -> DataFrame:
         """Per campaign, the sites booked, the sites and days measured and the three figures delivered."""
         per_site_and_per_month = [["campaign_id", "code"], ["campaign_id", "year_month"]]
@@ -118,19 +129,23 @@ class Campaigns:
 
     def age_profile(self, cells: DataFrame, folded: DataFrame) -> DataFrame:
         """Per campaign, its audience and weighted impressions by age bracket and gender."""
-        profiled = self._join(self._weights(cells, PROFILE_WEIGHTS), audience.age_percentages(folded), _CELL)
+        percentages = audience.age_percentages(self.scope.narrow(folded))
+        profiled = self._join(self._weights(cells, PROFILE_WEIGHTS), percentages, _CELL)
         return with_share(audience.split_by_age(profiled, BY_CAMPAIGN, PROFILE_WEIGHTS), "audience", BY_CAMPAIGN)
 
     def class_profile(self, cells: DataFrame, profiles: DataFrame) -> DataFrame:
         """Per campaign, its audience by social grade, occupation and industry."""
-        profiled = self._join(self._weights(cells, audience.AUDIENCE), audience.class_percentages(profiles), _CELL)
+        percentages = audience.class_percentages(self.scope.narrow(profiles))
+        profiled = self._join(self._weights(cells, audience.AUDIENCE), percentages, _CELL)
         return audience.split_by_class(profiled, BY_CAMPAIGN)
 
     def category_affinity(self, affinity: DataFrame) -> DataFrame:
         """Per campaign, its overall audience's mean index by category, each month counting once."""
         hour_and_day = F.expr(f"explode(IF({CLOCK_HOUR}, array(hour, {WHOLE_DAY}), array({WHOLE_DAY})))")
         cells = materialise(
-            affinity.where(f"{OVERALL_AUDIENCE} AND {RATED}")
+            # This feed's month has its year as delivered, which may have fewer than four digits.
+            self.scope.narrow(affinity, "lpad(year_month, 7, '0')")
+            .where(f"{OVERALL_AUDIENCE} AND {RATED}")
             .withColumn("hour", hour_and_day)
             .groupBy(*_CELL, CATEGORY)
             .agg(F.expr("count(*) AS row_count"), sum_of(AFFINITY_INDEX, "index_sum"))
@@ -198,17 +213,19 @@ def section_rows(sections: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def restatement(campaigns: DataFrame, sites: DataFrame, stored: DataFrame, reexports: DataFrame) -> DataFrame:
-    """Per campaign that has booked a re-exported site-day, its delivery before and after the re-exports are applied."""
-    touched, before, after = run_concurrently(
-        campaigns.sparkSession,
-        (
-            lambda: Campaigns(campaigns, sites).touched_by(materialise(corrected_site_days(stored, reexports))),
-            partial(footfall_cells, stored),
-            lambda: footfall_cells(apply_reexports(stored, reexports)),
-        ),
-    )
+    """Per campaign that has booked a re-exported site-day, its delivery before and after the re-exports are applied.
+
+    Those campaigns are found first, from the corrected sites and months alone. Only their footfall is then summed.
+    """
+    sent = reexports.where(NAMES_A_SITE_DAY)
+    corrected = Scope(sent.selectExpr("date AS date_from", "date + 1 AS date_to"), sent).narrow(stored)
+    touched = Campaigns(campaigns, sites).touched_by(materialise(corrected_site_days(corrected, reexports)))
     affected = materialise(campaigns.join(touched, "campaign_id"))
     booked = Campaigns(affected, sites)
+    stored, sent = booked.scope.narrow(stored), booked.scope.narrow(sent)
+    before, after = run_concurrently(
+        campaigns.sparkSession, (partial(footfall_cells, stored), lambda: footfall_cells(apply_reexports(stored, sent)))
+    )
     restated = booked.delivery(before).alias("before").join(booked.delivery(after).alias("after"), "campaign_id")
     return restated.join(affected, "campaign_id").selectExpr(
         "campaign_id",

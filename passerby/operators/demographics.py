@@ -1,7 +1,7 @@
 """Cleaning the demographics feed and reshaping its percentage columns into rows."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -92,11 +92,16 @@ def clean_demographics(raw: DataFrame) -> DataFrame:
     return keep_one_radius(measured_profiles(raw).selectExpr(*PROFILE_IDS, *percentages, "source_file", "row_no"))
 
 
-def check_age_bands(columns: Iterable[str]) -> None:
-    """Raise a ``LayoutError`` if an age band is missing, or is new and so belongs to no bracket."""
-    bands = [name for name in percentage_columns(columns) if re.fullmatch(age_column(".*", "[mf]"), name)]
-    require_columns("The profile table", bands, AGE_COLUMNS)
-    if unknown := sorted(set(bands) - set(AGE_COLUMNS)):
+def unknown_age_bands(columns: Iterable[str]) -> list[str]:
+    """The male and female age columns that are new, and so belong to no bracket."""
+    bands = {name for name in percentage_columns(columns) if re.fullmatch(age_column(".*", "[mf]"), name)}
+    return sorted(bands - set(AGE_COLUMNS))
+
+
+def check_age_bands(columns: Sequence[str]) -> None:
+    """Raise a ``LayoutError`` if an age band is missing or unknown."""
+    require_columns("The profile table", columns, AGE_COLUMNS)
+    if unknown := unknown_age_bands(columns):
         raise LayoutError(f"No age bracket holds the columns {', '.join(unknown)}.")
 
 
@@ -128,6 +133,13 @@ def age_long(folded: DataFrame) -> DataFrame:
     return folded.where(FULLY_IDENTIFIED).select(*PROFILE_IDS, slices, "source_file")
 
 
+def fold_age_rows(rows: DataFrame) -> DataFrame:
+    """``age_long`` rows as folded profiles again. A slice without a value adds nothing; a profile without any goes."""
+    slices = {each.column: f"age_bracket = {text(each.bracket)} AND gender = '{each.gender}'" for each in AGE_SLICES}
+    sums = (F.expr(f"sum(IF({is_slice}, reach_pct, 0D)) AS {column}") for column, is_slice in slices.items())
+    return rows.where("reach_pct IS NOT NULL").groupBy(*PROFILE_IDS, "source_file").agg(*sums)
+
+
 def class_long(profiles: DataFrame) -> DataFrame:
     """One labelled row per clean profile and class column with a value. A new column is its own label."""
     segments = rows_of(

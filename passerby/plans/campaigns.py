@@ -4,15 +4,17 @@ The tables ``selections`` and ``campaigns`` change daily and the model monthly,
 in a ``filters_dir`` of their own. By default they are read from ``data_dir``.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from passerby.functions.cube import DATED
 from passerby.jobs.exports import export_campaigns, export_pages
 from passerby.jobs.reexports import reexport_rows
 from passerby.model import Model
-from passerby.operators import campaigns, saved_selections
+from passerby.operators import affinity, audience, campaigns, kpis, saved_selections
 from passerby.operators.audience import AUDIENCE
-from passerby.operators.campaigns import PROFILE_WEIGHTS, Campaigns, footfall_cells
+from passerby.operators.campaigns import PROFILE_WEIGHTS, Campaigns
 from passerby.operators.saved_selections import SavedSelections
 from passerby.sources.feeds import FOOTFALL
 from passerby.sources.inbox import open_inbox
@@ -86,31 +88,31 @@ def report_page_export(
 def post_campaign_report(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """The audience and impressions that every campaign delivered on its screens, dates and hours."""
     model, booked = _open_campaigns(spark, data_dir, filters_dir)
-    return booked.delivery(footfall_cells(model.footfall()))
+    return booked.delivery(booked.cells(model.footfall()))
 
 
 def campaign_site_delivery(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Every campaign's delivery by booked screen, including the screens that delivered nothing."""
     model, booked = _open_campaigns(spark, data_dir, filters_dir)
-    return booked.site_delivery(footfall_cells(model.footfall()))
+    return booked.site_delivery(booked.cells(model.footfall()))
 
 
 def campaign_daily_delivery(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Every campaign's delivery day by day, for the trend chart of its report."""
     model, booked = _open_campaigns(spark, data_dir, filters_dir)
-    return booked.daily_delivery(footfall_cells(model.footfall()))
+    return booked.daily_delivery(booked.cells(model.footfall()))
 
 
 def campaign_demographics(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Whom every campaign reached, by age bracket and gender."""
     model, booked = _open_campaigns(spark, data_dir, filters_dir)
-    return booked.age_profile(footfall_cells(model.footfall().where(DATED), PROFILE_WEIGHTS), model.age_profiles())
+    return booked.age_profile(booked.cells(model.footfall().where(DATED), PROFILE_WEIGHTS), model.age_profiles())
 
 
 def campaign_class_profile(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Whom every campaign reached, by social grade, occupation and industry."""
     model, booked = _open_campaigns(spark, data_dir, filters_dir)
-    return booked.class_profile(footfall_cells(model.footfall().where(DATED), AUDIENCE), model.demographics())
+    return booked.class_profile(booked.cells(model.footfall().where(DATED), AUDIENCE), model.demographics())
 
 
 def campaign_affinity(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
@@ -133,3 +135,23 @@ def campaign_restatement(spark: SparkSession, data_dir: str, filters_dir: str |
     inbox = open_inbox(spark, data_dir)
     reexports = reexport_rows(inbox, [each for each in inbox.deliveries(FOOTFALL) if not each.missing])
     return campaigns.restatement(table, model.sites(), model.footfall(), reexports)
+
+
+def client_figures(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
+    """The leading figure of five client reports in one long table, for comparing a model before and after a change."""
+    model, booked = _open_campaigns(spark, data_dir, filters_dir)
+    footfall, by_month = model.site_footfall(), ["year_month"]
+    ages = audience.age_audience(footfall, model.age_profiles(), by_month)
+    classes = audience.class_audience(footfall, model.demographics(), by_month)
+    reports = {
+        "headline_kpis": (kpis.headline(footfall), "year_month", "NULL", "ots"),
+        "post_campaign_report": (booked.delivery(booked.cells(model.footfall())), "campaign_id", "NULL", "ots"),
+        "age_audience": (ages, "year_month", "age_bracket", "audience"),
+        "class_audience": (classes, "year_month", "segment_column", "audience"),
+        "affinity_by_category": (affinity.by_category(model.affinity()), "category", "NULL", "avg_index"),
+    }
+    figures = (
+        rows.selectExpr(f"'{name}'", f"string({item})", f"string({series})", value)
+        for name, (rows, item, series, value) in reports.items()
+    )
+    return reduce(DataFrame.union, figures).toDF("report", "item", "series", "value")

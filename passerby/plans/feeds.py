@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from passerby.jobs import load, reexports
+from passerby.jobs import intake, load, reexports
 from passerby.jobs.clean import clean_feed, clean_input
 from passerby.jobs.refresh import refresh
 from passerby.model import Model
@@ -33,26 +33,39 @@ def delivery_manifest(spark: SparkSession, data_dir: str, output_dir: str | None
     return load.write_manifest(open_inbox(spark, data_dir), Warehouse(spark, data_dir), warehouse)
 
 
-def load_footfall_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_footfall_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Load the waiting footfall files by column name, logging rejected files and placeholder lines."""
-    rows = load.load_footfall(open_inbox(spark, data_dir), Warehouse.at_or_scratch(spark, output_dir))
+    rows = load.load_footfall(open_inbox(spark, data_dir, multiline), Warehouse.at_or_scratch(spark, output_dir))
     return rows.selectExpr(*FOOTFALL.required, "source_file")
 
 
-def load_demographics_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_demographics_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Read the waiting demographics files as one row per percentage, new columns included."""
-    inbox = open_inbox(spark, data_dir)
+    inbox = open_inbox(spark, data_dir, multiline)
     accepted, _ = load.check_headers(inbox, DEMOGRAPHICS, Warehouse.at_or_scratch(spark, output_dir))
     return csv_rows.percentage_rows(inbox, accepted)
 
 
-def load_affinity_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_affinity_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Read the waiting brand affinity files by column name, logging rejected files and ignored columns."""
-    inbox = open_inbox(spark, data_dir)
+    inbox = open_inbox(spark, data_dir, multiline)
     accepted, _ = load.check_headers(inbox, AFFINITY, Warehouse.at_or_scratch(spark, output_dir))
     return csv_rows.raw_rows(inbox, accepted, AFFINITY)
 
 
+def process_waiting_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
+    """Take the waiting files of all three feeds through to the clean tables, and give each one's status and totals."""
+    return intake.process_deliveries(open_inbox(spark, data_dir, multiline), Warehouse.at_or_scratch(spark, output_dir))
+
+
 def _clean(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str | None) -> DataFrame:
     warehouse = Warehouse.at_or_scratch(spark, output_dir)
     clean_input(Warehouse(spark, data_dir), feed, warehouse)
@@ -77,7 +90,7 @@ def clean_affinity(spark: SparkSession, data_dir: str, output_dir: str | None =
 def age_long(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each profile's 68 age percentages folded into seven marketing brackets by gender."""
     model = Model(spark, data_dir, selection.within(ON_PROFILES, ON_AGES))
-    return selection.narrow_ages(demographics.age_long(model.age_profiles()))
+    return selection.narrow_ages(model.age_rows())
 
 
 def class_long(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:

@@ -3,12 +3,14 @@
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# SQL for the path of the file that a row was read from, as listings spell it. Spark gives it percent-encoded.
+FILE_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+
 # No path holds this.
 _SEPARATOR = "\0\0"
 
@@ -25,11 +27,8 @@ class Entry:
 
     @property
     def version(self) -> str:
-        return _digest(self.path, self.modified_at.isoformat(), str(self.size))
-
-
-def _digest(*parts: str) -> str:
-    return hashlib.sha256("\0".join(parts).encode()).hexdigest()[:32]
+        """A digest of the path, time and size."""
+        return hashlib.sha256(f"{self.path}\0{self.modified_at.isoformat()}\0{self.size}".encode()).hexdigest()[:32]
 
 
 def is_hidden(name: str) -> bool:
@@ -74,67 +73,55 @@ class Files:
         if not system.exists(location):
             return []
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
-        joined = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, _SEPARATOR)
+        objects = self._gateway.new_array(getattr(self._jvm, "java.lang.Object"), len(paths))
+        getattr(self._jvm, "java.lang.System").arraycopy(paths, 0, objects, 0, len(objects))
+        joined = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(objects, _SEPARATOR)
         return sorted(path.rpartition("/")[2] for path in joined.split(_SEPARATOR) if path)
 
-    def entries(self, folder: str, hidden: bool = False) -> list[Entry]:
-        """What a folder holds, by name. The entries that Spark skips are listed only if ``hidden`` is set."""
-        return sorted(self._listed(folder, hidden), key=lambda entry: entry.name)
+    def entry(self, path: str) -> Entry:
+        system, location = self._locate(path)
+        status = system.getFileStatus(location)
+        modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+        return Entry(location.getName(), self.qualified(path), status.isDirectory(), modified_at, status.getLen())
 
-    def any_entry(self, folder: str) -> Entry | None:
-        """One of ``entries``, without the cost of describing them all."""
-        return next(self._listed(folder, hidden=False), None)
+    def entries(self, folder: str) -> list[Entry]:
+        """What a folder holds, by name, less the hidden names."""
+        return [self.entry(f"{folder}/{name}") for name in self.names(folder) if not is_hidden(name)]
 
-    def _listed(self, folder: str, hidden: bool) -> Iterator[Entry]:
-        system, location = self._locate(folder)
-        for status in system.listStatus(location) if system.exists(location) else ():
-            path = status.getPath().toString()
-            name = path.rpartition("/")[2]
-            if hidden or not is_hidden(name):
-                modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
-                yield Entry(name, path, status.isDirectory(), modified_at, status.getLen())
-
-    def version(self, path: str) -> str:
-        """A digest of the paths, sizes and times of a file, or of all files below a folder."""
-        return _digest(*(entry.version for entry in self.walk(path)))
-
-    def walk(self, path: str) -> Iterator[Entry]:
-        """The files at or below ``path`` that Spark would read."""
-        for entry in self.entries(path):
-            yield from self.walk(entry.path) if entry.is_folder else [entry]
-
-    def parquet_layout(self, path: str) -> str:
-        """The columns and types in a Parquet file's footer, as text."""
-        source = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
-        opened = source.fromPath(self._path(path), self._settings)
-        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(opened)
+    def head(self, path: str, size: int) -> bytes:
+        """The first ``size`` bytes of a file, or all of a shorter one."""
+        stream = self._open(path)
         try:
-            return reader.getFileMetaData().getSchema().toString()
+            return bytes(stream.readNBytes(size))
         finally:
-            reader.close()
+            stream.close()
 
-    def first_line(self, path: str) -> str | None:
-        """The first line of a UTF-8 text file, or None if the file is empty."""
-        io = self._jvm.java.io
-        reader = io.BufferedReader(io.InputStreamReader(self._open(path), "UTF-8"))
-        try:
-            return reader.readLine()
-        finally:
-            reader.close()
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file, such as a note."""
+        return self.head(path, self.entry(path).size).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Make ``text`` a file's content, so that a stop leaves either the old or the new."""
+        self._put(path, text, "OVERWRITE")
+
+    def write_new(self, path: str, text: str) -> None:
+        """Make a file appear with all of ``text`` in it. Raises if there is one of that name."""
+        if self.exists(path):
+            raise FileExistsError(f"{path} exists already.")
+        self._put(path, text, "NONE")
 
-    def write_line(self, path: str, line: str) -> None:
-        """Make ``line`` a file's content in one step, so that a reader sees either the old or the new."""
+    def _put(self, path: str, text: str, rename_option: str) -> None:
         system, draft = self._locate(f"{path}.{uuid.uuid4().hex}")
         stream = system.create(draft)
         try:
-            stream.write(line.encode())
+            stream.write(text.encode())
         finally:
             stream.close()
         rename = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
-        overwrite = self._gateway.new_array(rename, 1)
-        overwrite[0] = rename.OVERWRITE
+        options = self._gateway.new_array(rename, 1)
+        options[0] = getattr(rename, rename_option)
         context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(system.getUri(), self._settings)
-        context.rename(system.makeQualified(draft), system.makeQualified(self._path(path)), overwrite)
+        context.rename(system.makeQualified(draft), system.makeQualified(self._path(path)), options)
 
     def copy(self, path: str, new_path: str) -> None:
         """Stream a file's bytes into a new file."""
@@ -155,9 +142,9 @@ class Files:
         if not system.rename(location, self._path(new_path)):
             raise OSError(f"Could not rename {path} to {new_path}.")
 
-    def new_folder(self, parent: str) -> str:
+    def new_folder(self, parent: str, prefix: str = "") -> str:
         """Create a folder of a unique name under ``parent``."""
-        path = f"{parent}/{uuid.uuid4().hex}"
+        path = f"{parent}/{prefix}{uuid.uuid4().hex}"
         system, location = self._locate(path)
         system.mkdirs(location)
         self._made.add(path)

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from passerby.functions.sql import text
+from passerby.operators.csv_records import join_quoted_lines
 from passerby.runtime import scratch_folder
+from passerby.sources import peeks
 from passerby.sources.feeds import FEEDS, Feed, column_name, header_name
-from passerby.sources.files import Entry, Files, is_hidden, literal_path
-from passerby.sources.tables import TABLES, small_frame
+from passerby.sources.files import FILE_PATH, Entry, Files, is_hidden, literal_path
+from passerby.sources.listing import describe_files
+from passerby.sources.tables import TABLES, VERSION_COLUMNS, small_frame
 from passerby.sources.warehouse import Warehouse
 
 ANY_CSV_FILE = r"(?is)\.csv(?!.)"
@@ -27,7 +30,9 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # The CSV reader is the one that skips exactly a file's first line. Unicode reserves these two characters
 # for a program's own use, so with them as separator and quote it takes every other line whole.
 _WHOLE_LINES = {"header": True, "sep": "\ufdd1", "quote": "\ufdd2", "inputBufferSize": 1024}
-_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+_FILE_NAME = f"substring_index({FILE_PATH}, '/', -1)"
+# Spark keeps a file's splits in order, so these ids rise from its first line to its last.
+_ROW_NO = "monotonically_increasing_id() AS row_no"
 
 
 class Delivery(NamedTuple):
@@ -86,7 +91,11 @@ class Inbox(ABC):
 
     @abstractmethod
     def lines(self, deliveries: Collection[Delivery]) -> DataFrame:
-        """The data lines of some files: ``row_no``, ``source_file`` and ``line``."""
+        """The unparsed records of some files: ``row_no``, ``source_file`` and ``line``."""
+
+    def waiting(self) -> "Inbox":
+        """This inbox without the files that it only remembers, whose lines were taken out when they were loaded."""
+        return self
 
     def fault(self, delivery: Delivery) -> str | None:
         """Why a listed file's header could not be read, if that is why it has none."""
@@ -96,11 +105,15 @@ class Inbox(ABC):
 class TableInbox(Inbox):
     """Deliveries held in the tables ``deliveries`` and ``inbox_lines``."""
 
-    def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
+    def __init__(self, warehouse: Warehouse, only: Collection[str] | None = None):
+        self._warehouse, self._only = warehouse, only
 
     def register(self) -> DataFrame:
-        return self._warehouse.read("deliveries")
+        return self._warehouse.read("deliveries", self._only)
+
+    def waiting(self) -> Inbox:
+        names = self._warehouse.read("inbox_lines", self._only).select("source_file").distinct()
+        return TableInbox(self._warehouse, [row.source_file for row in names.collect()])
 
     def deliveries(self, feed: Feed | None = None) -> list[Delivery]:
         files = self.register().where(F.col("source_file").rlike(feed.file_pattern if feed else ANY_CSV_FILE))
@@ -113,88 +126,123 @@ class TableInbox(Inbox):
 
 
 class FolderInbox(Inbox):
-    """Deliveries lying as files in one folder per feed, optionally only those of some names."""
-
-    def __init__(self, spark: SparkSession, folders: Mapping[str, str], only: Collection[str] | None = None):
-        self._spark = spark
+    """Deliveries lying as files in one folder per feed, optionally ``only`` those of some names.
+
+    A record is one line, unless ``multiline`` lets quoted fields hold line breaks. With ``any_name`` a feed takes
+    every file in its folder, as suits an archive. A folder is listed once and a header is read once, in a task, so
+    that all of a job's steps agree on them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folders: Mapping[str, str],
+        only: Collection[str] | None = None,
+        multiline: bool = False,
+        any_name: bool = False,
+    ):
+        self._spark, self._files = spark, Files(spark)
         self._folders = {feed: str(folder).rstrip("/") for feed, folder in folders.items()}
-        self._only = only
-        self._files = Files(spark)
+        self._only, self._multiline, self._any_name = only, multiline, any_name
+        self._listings: dict[str, list[Entry]] = {}
         self._first_lines: dict[tuple[str, str], str] = {}
-        self._faults: dict[tuple[str, str], str] = {}
+        self._faults: dict[tuple[str, str], str | None] = {}
 
     @classmethod
-    def of_feed(cls, spark: SparkSession, feed: Feed, folder: str) -> "FolderInbox":
+    def of_feed(cls, spark: SparkSession, feed: Feed, folder: str, multiline: bool = False) -> "FolderInbox":
         """The inbox of one feed's folder. Raises if it holds none of the feed's files."""
-        inbox = cls(spark, {feed.name: folder})
-        if not any(_is_wanted(feed, feed.name, entry.name) for entry in inbox._entries(feed.name)):
+        inbox = cls(spark, {feed.name: folder}, multiline=multiline)
+        if not inbox._picked(feed.name, feed):
             raise FileNotFoundError(f"{folder} holds no {feed.name} CSV file.")
         return inbox
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, multiline: bool = False, any_name: bool = False) -> "FolderInbox":
+        """The inbox of the folders under ``root`` that are named after the feeds."""
+        return cls(spark, {feed: f"{str(root).rstrip('/')}/{feed}" for feed in FEEDS}, None, multiline, any_name)
+
     def register(self) -> DataFrame:
-        found = [self._describe(feed, entry) for feed in self._folders for entry in self._entries(feed)]
+        found = [each for folder in self._folders for each in self._describe(folder, self._entries(folder))]
         return small_frame(self._spark, found, TABLES["deliveries"].columns)
 
     def deliveries(self, feed: Feed | None = None) -> list[Delivery]:
-        listing = ((folder, entry) for folder in self._folders for entry in self._entries(folder))
-        return [self._describe(folder, entry) for folder, entry in listing if _is_wanted(feed, folder, entry.name)]
+        folders = [folder for folder in self._folders if feed is None or folder == feed.name]
+        return [each for folder in folders for each in self._describe(folder, self._picked(folder, feed))]
 
     def lines(self, deliveries: Collection[Delivery]) -> DataFrame:
         groups = defaultdict(list)
         for each in deliveries:
             path, name = f"{self._folders[each.feed]}/{each.source_file}", _FILE_NAME
-            if header := self._first_lines.get((each.feed, each.source_file)):
-                if is_hidden(each.source_file) or ":" in each.source_file:
+            if each.header:
+                if _is_oddly_named(each.source_file):
                     path, name = self._plainly_named_copy(path), text(each.source_file)
-                groups[header, name].append(literal_path(path))
+                groups[self._first_lines[each.feed, each.source_file], name].append(literal_path(path))
         if not groups:
             return small_frame(self._spark, [], TABLES["inbox_lines"].columns)
-        lines = reduce(DataFrame.union, (self._read(paths, *group) for group, paths in groups.items()))
-        # Spark keeps a file's splits in order, so the ids rise from its first line to its last.
-        return lines.selectExpr("monotonically_increasing_id() AS row_no", "*")
+        read = self._read_records if self._multiline else self._read_lines
+        return reduce(DataFrame.union, (read(paths, *group) for group, paths in groups.items()))
 
     def fault(self, delivery: Delivery) -> str | None:
         return self._faults.get((delivery.feed, delivery.source_file))
 
-    def versions(self, feed: Feed) -> dict[str, str]:
-        """Per file of a feed, a digest of its path, size and time. No file is opened."""
-        return {each.name: each.version for each in self._entries(feed.name) if _is_wanted(feed, feed.name, each.name)}
+    def versions(self, feed: Feed) -> DataFrame:
+        """Per ``source_file`` of a feed, a ``version`` that follows its path, size and time. No file is opened."""
+        versions = [(each.name, each.version) for each in self._picked(feed.name, feed)]
+        return small_frame(self._spark, versions, VERSION_COLUMNS)
 
-    def _read(self, paths: list[str], header: str, name: str) -> DataFrame:
+    def _read_lines(self, paths: list[str], first_line: str, name: str) -> DataFrame:
         """Naming the one column after the header spares a warning per file that the two differ."""
-        reader = self._spark.read.schema(StructType().add(header, "string")).options(**_WHOLE_LINES)
-        return reader.csv(paths).selectExpr(name, "*").toDF("source_file", "line")
+        reader = self._spark.read.schema(StructType().add(first_line.rstrip("\r\n"), "string")).options(**_WHOLE_LINES)
+        return reader.csv(paths).selectExpr(_ROW_NO, name, "*").toDF("row_no", "source_file", "line")
+
+    def _read_records(self, paths: list[str], first_line: str, name: str) -> DataFrame:
+        separator = "\r" if first_line.endswith("\r") else "\n"
+        lines = self._spark.read.text(paths, lineSep=separator)
+        placed = _ROW_NO, f"{name} AS source_file", "_metadata.file_block_start AS split", "value AS line"
+        return join_quoted_lines(lines.selectExpr(*placed), separator)
 
     def _plainly_named_copy(self, path: str) -> str:
-        """Spark's readers skip a hidden name and fail on a colon, so such a file is read from a copy."""
         copy = f"{scratch_folder(self._spark, 'delivery')}/lines.csv"
         self._files.copy(path, copy)
         return copy
 
-    def _entries(self, feed: str) -> list[Entry]:
-        entries = self._files.entries(self._folders[feed], hidden=True)
-        return [entry for entry in entries if not entry.is_folder and (self._only is None or entry.name in self._only)]
-
-    def _describe(self, feed: str, entry: Entry) -> Delivery:
-        """Each file is opened once, so that all of a job's steps agree on its header or its fault."""
-        file = feed, entry.name
-        if re.search(ANY_CSV_FILE, entry.name) and file not in self._first_lines and file not in self._faults:
+    def _entries(self, folder: str) -> list[Entry]:
+        if folder not in self._listings:
+            self._listings[folder] = describe_files(self._spark, self._folders[folder], self._only)
+        return self._listings[folder]
+
+    def _picked(self, folder: str, feed: Feed | None) -> list[Entry]:
+        """The files of a feed or, without one, all CSV files."""
+        pattern = feed.file_pattern if feed else ANY_CSV_FILE
+        return [entry for entry in self._entries(folder) if self._any_name or re.search(pattern, entry.name)]
+
+    def _describe(self, folder: str, entries: list[Entry]) -> list[Delivery]:
+        unread = (each for each in entries if each.size and (folder, each.name) not in self._first_lines)
+        for name, line, fault in self._read_first_lines(folder, set(self._picked(folder, None)).intersection(unread)):
+            self._first_lines[folder, name], self._faults[folder, name] = line or "", fault
+        headers = (self._first_lines.get((folder, each.name), "").rstrip("\r\n").replace('"', "") for each in entries)
+        return [Delivery(each.name, folder, each.modified_at, header or None) for each, header in zip(entries, headers)]
+
+    def _read_first_lines(self, folder: str, entries: Collection[Entry]) -> list[tuple[str, str | None, str | None]]:
+        """Each file's name, with its first line or else its fault."""
+        found = []
+        if plain := [(each.name, each.path) for each in entries if not _is_oddly_named(each.name)]:
+            files = small_frame(self._spark, plain, {"name": "string", "path": "string"})
+            found = peeks.first_lines(files, self._folders[folder]).drop("path").collect()
+        for each in (each for each in entries if _is_oddly_named(each.name)):
             try:
-                self._first_lines[file] = (self._files.first_line(entry.path) or "").removeprefix(BYTE_ORDER_MARK)
-            except (Py4JJavaError, PySparkException, OSError) as error:
-                self._faults[file] = str(getattr(error, "java_exception", error)).partition("\n")[0] or repr(error)
-        return Delivery(entry.name, feed, entry.modified_at, self._first_lines.get(file, "").replace('"', "") or None)
+                found.append((each.name, peeks.first_line(self._files.head(each.path, peeks.HEADER_BYTES)), None))
+            except (Py4JJavaError, PySparkException) as error:
+                found.append((each.name, None, str(getattr(error, "java_exception", error)).partition("\n")[0]))
+        return found
 
 
-def _is_wanted(feed: Feed | None, folder: str, name: str) -> bool:
-    if feed is None:
-        return re.search(ANY_CSV_FILE, name) is not None
-    return folder == feed.name and re.search(feed.file_pattern, name) is not None
+def _is_oddly_named(name: str) -> bool:
+    """Spark's readers skip a hidden name and fail on a colon, so such a file is read from a copy."""
+    return is_hidden(name) or ":" in name
 
 
-def open_inbox(spark: SparkSession, root: str) -> Inbox:
+def open_inbox(spark: SparkSession, root: str, multiline: bool = False) -> Inbox:
     """The inbox at ``root``: its ``deliveries`` table if it has one, else its folders named after the feeds."""
     tables = Warehouse(spark, root)
-    if tables.has("deliveries"):
-        return TableInbox(tables)
-    return FolderInbox(spark, {feed: f"{tables.root}/{feed}" for feed in FEEDS})
+    return TableInbox(tables) if tables.has("deliveries") else FolderInbox.at(spark, root, multiline)

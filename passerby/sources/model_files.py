@@ -1,24 +1,27 @@
 """Loading a folder of monthly Parquet files as one model table, even where their column types disagree.
 
 A month that went through another tool may hold its numbers as text, or in a wider type. Spark would fail the whole
-read. Here files of one layout are read together as they are and then converted, an unfit value becoming null.
+read. Here the files of each layout are read as they are stored and then converted, an unfit value becoming null.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passerby.functions.numbers import as_type, parse_number
-from passerby.functions.sql import number, quoted, rows_of, text
-from passerby.runtime import run_concurrently
-from passerby.sources.files import Files, literal_path
-from passerby.sources.tables import TABLES, small_frame
-
+from passerby.functions.sql import number, quoted, rows_of, text, texts
+from passerby.sources.files import FILE_PATH, literal_path
+from passerby.sources.layouts import Layout, LayoutIndex
+from passerby.sources.peeks import NANOSECONDS
+from passerby.sources.tables import TABLES, ddl, small_frame
+
+# On a local disk Hadoop keeps a checksum beside each file. Other tools don't update it when they edit the file.
+_WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _NUMBERS = ("int", "bigint", "double")
 _DIMENSIONS = ("hour", "radius", "is_grand_total", "is_default", "age_sort")
 
@@ -45,31 +48,40 @@ def retyping_report(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, folder: str, table: str, flagged: Sequence[str]) -> DataFrame:
-    columns = TABLES[table].columns
-    layouts = _layouts(spark, folder) or [small_frame(spark, [], columns)]
+    columns, layouts = TABLES[table].columns, LayoutIndex(spark, folder).layouts()
+    if not layouts:
+        return _retyped(small_frame(spark, [], columns), columns, columns, flagged)
     if table == "demographics":
-        new = sorted({name for rows in layouts for name in rows.columns if name.endswith("_reach")} - columns.keys())
-        columns = {**columns, **dict.fromkeys(new, "double")}
-    return reduce(DataFrame.union, (_retyped(rows, columns, flagged) for rows in layouts))
-
-
-def _layouts(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """The files as they are stored. Executors compare the footers; only on a conflict are the files sorted out."""
-    try:
-        return [spark.read.option("mergeSchema", True).parquet(literal_path(folder))]
-    except (PySparkException, Py4JJavaError) as error:
-        if "CANNOT_MERGE" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
-            raise
-    files, groups = Files(spark), defaultdict(list)
-    paths = [entry.path for entry in files.walk(folder)]
-    for path, layout in zip(paths, run_concurrently(spark, (partial(files.parquet_layout, path) for path in paths))):
-        # Loose files can't be read together with those in partition folders.
-        groups[layout, path.count("/")].append(literal_path(path))
-    return [spark.read.option("basePath", folder).parquet(*group) for group in groups.values()]
-
-
-def _retyped(rows: DataFrame, columns: Mapping[str, str], flagged: Sequence[str]) -> DataFrame:
-    stored = {name.lower(): kind for name, kind in rows.dtypes}
+        names = {name.lower() for layout in layouts for name in layout.columns} - columns.keys()
+        columns = {**columns, **{name: "double" for name in sorted(names) if name.endswith("_reach")}}
+    listed = [path for layout in layouts for path in layout.paths or ()]
+    parts = (_retyped(_scan(spark, folder, each, listed), _stored_types(each), columns, flagged) for each in layouts)
+    return reduce(DataFrame.union, parts)
+
+
+def _stored_types(layout: Layout) -> dict[str, str]:
+    """A value in a folder's name is text, and stands in for a column of that name in the files."""
+    types = {**layout.columns, **dict.fromkeys(filter(None, layout.folders), "string")}
+    return {name.lower(): kind for name, kind in types.items()}
+
+
+def _scan(spark: SparkSession, folder: str, layout: Layout, listed: Sequence[str]) -> DataFrame:
+    """The files of one layout. A filter on their path takes effect before any is opened."""
+    types = _stored_types(layout)
+    if NANOSECONDS in types.values():
+        # Spark refuses such a file, unless the session reads those times as plain numbers.
+        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", True)
+    schema = ddl({name: "bigint" if kind == NANOSECONDS else kind for name, kind in types.items()} or {"_": "string"})
+    reader = spark.read.schema(schema).options(**_WITHOUT_LOCAL_CHECKSUMS)
+    if layout.paths is not None:
+        return reader.option("basePath", folder).parquet(*map(literal_path, layout.paths))
+    rows = reader.parquet(literal_path(folder))
+    return rows.where(f"{FILE_PATH} NOT IN ({texts(listed)})") if listed else rows
+
+
+def _retyped(
+    rows: DataFrame, stored: Mapping[str, str], columns: Mapping[str, str], flagged: Sequence[str]
+) -> DataFrame:
     values = {name: _converted(name, stored.get(name), kind) for name, kind in columns.items()}
     lost = (f"{name if name in stored else 'NULL'} IS NOT NULL AND {values[name]} IS NULL" for name in flagged)
     return rows.selectExpr(
@@ -85,6 +97,8 @@ def _converted(name: str, stored: str | None, wanted: str) -> str:
         return f"CAST(NULL AS {wanted})"
     if stored == wanted:
         return number(name) if wanted == "double" else value
+    if stored == NANOSECONDS:
+        value = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, {value} DIV 1000000000)"
     is_fractional = stored in ("float", "double") or stored.startswith("decimal")
     if wanted in _NUMBERS:
         return as_type(f"nanvl(double({value}), NULL)" if is_fractional else parse_number(f"string({value})"), wanted)

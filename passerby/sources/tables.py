@@ -103,6 +103,7 @@ SITE_SHEETS = {
     "site_labels": Table({**_ROW_NO, "display_id": "string", "display": "string", "sum_campaigns_2025": "bigint"}),
 }
 
+VERSION_COLUMNS = _all("string", "source_file", "version")
 EVENT_COLUMNS = {**_all("string", "source_file", "event", "subject"), "row_count": "bigint"}
 
 TABLES = {

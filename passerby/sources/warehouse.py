@@ -3,6 +3,7 @@
 import json
 import logging
 import threading
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import cached_property
 from urllib.parse import unquote
@@ -12,9 +13,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from passerby.functions.sql import quoted, texts
 from passerby.runtime import scratch_folder
 from passerby.sources.feeds import LayoutError
-from passerby.sources.files import Files, literal_path
+from passerby.sources.files import Files, is_hidden, literal_path
+from passerby.sources.layouts import LayoutIndex
+from passerby.sources.listing import folder_versions, list_files, listing_version
 from passerby.sources.model_files import read_model_files
-from passerby.sources.tables import TABLES, ddl, require_columns, small_frame
+from passerby.sources.peeks import parquet_columns
+from passerby.sources.tables import TABLES, VERSION_COLUMNS, ddl, require_columns, small_frame
 
 logger = logging.getLogger(__name__)
 
@@ -76,7 +80,7 @@ class Warehouse:
         """A table, or some delivered files' part of it, with its fixed types. Hidden files are skipped."""
         if name not in TABLES:
             return self.spark.read.parquet(literal_path(self.path(name)))
-        return _only(self._scan(name, TABLES[name].columns, [self.path(name)]), source_files)
+        return only_files(self._scan(name, TABLES[name].columns, self._paths(name, source_files)), source_files)
 
     def read_or_empty(self, name: str, source_files: Collection[str] | None = None) -> DataFrame:
         """Like ``read``, but a table that has not been written yet has no rows."""
@@ -84,10 +88,15 @@ class Warehouse:
 
     def read_retyped(self, name: str) -> DataFrame:
         """A clean table, also if other tools have stored some of its files with other column types."""
-        if self.format_of(name) == "csv":
-            return self.read(name)
+        if self.format_of(name) == "csv" or not self.has(name):
+            return self.read_or_empty(name)
         return read_model_files(self.spark, self.path(name), name)
 
+    def index_layouts(self, name: str) -> None:
+        """Store how a clean table's files are laid out, which spares ``read_retyped`` a look at their footers."""
+        if self.format_of(name) == "parquet":
+            LayoutIndex(self.spark, self.path(name)).store()
+
     def read_checked(
         self, name: str, required: Iterable[str] = (), source_files: Collection[str] | None = None
     ) -> DataFrame:
@@ -95,18 +104,15 @@ class Warehouse:
 
         Required columns must be there. Number columns beyond the fixed ones are kept.
         """
-        columns = TABLES[name].columns
-        paths = [self.path(name)]
-        if source_files is not None and not self._has_foreign_layout(name):
-            paths = [path for path, values in self._partitions(name).items() if values["source_file"] in source_files]
-        if not paths:
-            return small_frame(self.spark, [], columns)
+        columns, paths = TABLES[name].columns, self._paths(name, source_files)
+        if not paths or self.format_of(name) == "csv":
+            return self.read(name, source_files)
         stored = dict(self.spark.read.option("mergeSchema", True).parquet(*map(literal_path, paths)).dtypes)
         require_columns(name, stored, required)
         further = {column: kind for column, kind in stored.items() if column not in columns and kind == "double"}
         if new := sorted(stored.keys() - columns.keys()):
             logger.warning("%s has columns that are not standard: %s", name, ", ".join(new))
-        return _only(self._scan(name, {**columns, **further}, paths), source_files)
+        return only_files(self._scan(name, {**columns, **further}, paths), source_files)
 
     def source_files(self, name: str) -> list[str]:
         """The names of the delivered files that a table has rows of."""
@@ -114,25 +120,46 @@ class Warehouse:
             return sorted(row.source_file for row in self.read(name).select("source_file").distinct().collect())
         return sorted({values["source_file"] for values in self._partitions(name).values()})
 
-    def versions(self, name: str) -> dict[str, str]:
-        """Per delivered file of a raw table, a digest that changes whenever its rows may have."""
+    def versions(self, name: str, source_files: Collection[str] | None = None) -> DataFrame:
+        """For some or all delivered files of a raw table, a ``version`` that changes whenever their rows may have.
+
+        Only the folders of those files are listed.
+        """
         if self._has_foreign_layout(name):
-            return dict.fromkeys(self.source_files(name), self.files.version(self.path(name)))
-        return {values["source_file"]: self.files.version(path) for path, values in self._partitions(name).items()}
+            version = list_files(self.spark, self.path(name)).agg(listing_version()).scalar()
+            return self.read(name, source_files).select("source_file").distinct().withColumn("version", version)
+        names = [path.rpartition("/")[2] for path in self._partitions(name, source_file=source_files)]
+        if not names:
+            return small_frame(self.spark, [], VERSION_COLUMNS)
+        files = list_files(self.spark, self.path(name), None if source_files is None else names)
+        folders = [(folder, partition_value(folder)) for folder in names]
+        named = small_frame(self.spark, folders, {"name": "string", "source_file": "string"})
+        return named.join(folder_versions(files), "name", "left").fillna("empty", "version").drop("name")
+
+    def alike(self, name: str, source_files: Sequence[str]) -> list[list[str]]:
+        """Some delivered files of a raw table, in groups that are stored with the same columns."""
+        if len(source_files) < 2 or self._has_foreign_layout(name):
+            return [list(source_files)]
+        names = [path.rpartition("/")[2] for path in self._paths(name, source_files)]
+        files = parquet_columns(list_files(self.spark, self.path(name), names), self.path(name))
+        kinds = files.selectExpr("substring_index(file, '/', 1)", "xxhash64(found)").distinct().collect()
+        kind_of, groups = {partition_value(folder): kind for folder, kind in kinds}, defaultdict(list)
+        for source_file in source_files:
+            groups[kind_of.get(source_file)].append(source_file)
+        return list(groups.values())
 
     def note(self, name: str, subject: str) -> dict:
         """What a job last noted about a table. Notes lie hidden in the table's folder, and go when it goes."""
         path = f"{self.path(name)}/_{subject}.json"
-        return json.loads(self.files.first_line(path)) if self.files.exists(path) else {}
+        return json.loads(self.files.read_text(path)) if self.files.exists(path) else {}
 
     def write_note(self, name: str, subject: str, note: Mapping) -> None:
-        self.files.write_line(f"{self.path(name)}/_{subject}.json", json.dumps(note, sort_keys=True))
+        self.files.write_text(f"{self.path(name)}/_{subject}.json", json.dumps(note, sort_keys=True))
 
     def months(self, name: str, source_files: Collection[str] | None = None) -> list[str]:
         """The months that a table, or some delivered files' part of it, has partitions for."""
-        partitions = self._partitions(name).values()
-        wanted = (each for each in partitions if source_files is None or each["source_file"] in source_files)
-        return sorted({each["year_month"] for each in wanted} - {None})
+        partitions = self._partitions(name, source_file=source_files).values()
+        return sorted({each["year_month"] for each in partitions} - {None})
 
     def replace(self, name: str, frame: DataFrame, partitions: Sequence[str] = ()) -> DataFrame:
         """Replace a whole table, and return it as read back."""
@@ -157,7 +184,7 @@ class Warehouse:
         """
         partitions = TABLES[name].partitions
         old_files = {
-            path: self.files.any_entry(path)
+            path: self._any_name(path)
             for path, partition in self._partitions(name, **{column: values}).items()
             if partition.get("year_month") not in spared_months
         }
@@ -166,7 +193,7 @@ class Warehouse:
         # Dynamic overwrite passes over a partition that has no rows any more, such as the late
         # rows of a month that a corrected file no longer holds.
         for path, old_file in old_files.items():
-            if old_file and self.files.exists(old_file.path):
+            if old_file and self.files.exists(f"{path}/{old_file}"):
                 self._writer(name, frame.drop(*partitions).limit(0)).mode("overwrite").save(path)
 
     def _holds(self, name: str, kind: str) -> bool:
@@ -176,23 +203,34 @@ class Warehouse:
 
     def _has_foreign_layout(self, name: str) -> bool:
         """Whether another tool put a table here, as loose files or in partition folders of its own choosing."""
-        entry = self.files.any_entry(self.path(name))
-        return entry is not None and not entry.name.startswith(f"{TABLES[name].partitions[0]}=")
+        first = self._any_name(self.path(name))
+        return first is not None and not first.startswith(tuple(f"{column}=" for column in TABLES[name].partitions[:1]))
+
+    def _any_name(self, folder: str) -> str | None:
+        return next((name for name in self.files.names(folder) if not is_hidden(name)), None)
+
+    def _paths(self, name: str, source_files: Collection[str] | None) -> list[str]:
+        """Where the rows of some delivered files are, so that no other part of the table has to be listed."""
+        if source_files is None or "source_file" not in TABLES[name].partitions or self._has_foreign_layout(name):
+            return [self.path(name)]
+        return list(self._partitions(name, source_file=source_files))
 
-    def _partitions(self, name: str, **wanted: Collection[str]) -> dict[str, dict[str, str | None]]:
+    def _partitions(self, name: str, **wanted: Collection[str] | None) -> dict[str, dict[str, str | None]]:
         """A table's innermost partition folders with their values. Folders of unwanted values aren't entered."""
         folders: dict[str, dict[str, str | None]] = {self.path(name): {}}
         for column in TABLES[name].partitions:
+            chosen = None if wanted.get(column) is None else set(wanted[column])
             folders = {
-                entry.path: {**values, column: partition_value(entry.name)}
+                f"{folder}/{inner}": {**values, column: partition_value(inner)}
                 for folder, values in folders.items()
-                for entry in self.files.entries(folder)
-                if entry.is_folder and entry.name.startswith(f"{column}=")
-                if column not in wanted or partition_value(entry.name) in wanted[column]
+                for inner in self.files.names(folder)
+                if inner.startswith(f"{column}=") and (chosen is None or partition_value(inner) in chosen)
             }
         return folders
 
     def _scan(self, name: str, columns: Mapping[str, str], paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return small_frame(self.spark, [], columns)
         reader = self.spark.read.format(self.format_of(name)).schema(ddl(columns))
         if self.format_of(name) == "csv":
             reader = reader.options(**_CSV_READ)
@@ -210,7 +248,8 @@ class Warehouse:
         return writer.options(**_CSV_WRITE) if self.format_of(name) == "csv" else writer
 
 
-def _only(rows: DataFrame, source_files: Collection[str] | None) -> DataFrame:
+def only_files(rows: DataFrame, source_files: Collection[str] | None) -> DataFrame:
+    """The rows of some delivered files, or all rows for None."""
     return rows if source_files is None else rows.where(f"source_file IN ({texts(source_files) or 'NULL'})")
 
 

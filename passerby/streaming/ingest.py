@@ -3,9 +3,10 @@
 Only the paths of new files are streamed. A demographics file has to be seen whole to drop its
 repeated radius, and a bad file must not stop the others, so each batch of paths is handed to the
 batch cleaning job. That job replaces a file's output, which makes a batch safe to repeat after a stop.
+It looks only at the batch's own deliveries, and enters them in the ledger that the refresh keeps too.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
@@ -15,16 +16,19 @@ from passerby.jobs.log import failed_files
 from passerby.runtime import temporary_scratch
 from passerby.sources.feeds import FEEDS, Feed
 from passerby.sources.files import is_hidden, literal_path
-from passerby.sources.inbox import FolderInbox
 from passerby.sources.warehouse import Warehouse, partition_value
 from passerby.streaming.control import FILES_PER_BATCH, new_files, start
 
-# Cleans those of a feed's deliveries whose names pass a test.
-type _Cleaner = Callable[[Callable[[str], bool]], object]
+# Cleans a feed's deliveries of some names.
+type _Cleaner = Callable[[Collection[str]], None]
 
 
 def start_ingest(
-    landing: Warehouse, warehouse: Warehouse, poll_every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    landing: Warehouse,
+    warehouse: Warehouse,
+    poll_every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    multiline: bool = False,
 ) -> list[StreamingQuery]:
     """Start a stream for each feed that has a folder in ``landing``.
 
@@ -36,14 +40,14 @@ def start_ingest(
     for feed in FEEDS.values():
         folder = f"{landing.root}/{feed.name}"
         if landing.files.exists(folder):
-            clean, name_of = partial(_clean_csv_files, landing, feed, warehouse), _file_name
+            clean, name_of = partial(_clean_csv_files, landing, feed, warehouse, multiline), _file_name
         elif landing.has(feed.raw_table):
             folder = landing.path(feed.raw_table)
-            clean, name_of = partial(clean_input, landing, feed, warehouse), _delivery_name
+            clean, name_of = partial(_clean_raw_files, landing, feed, warehouse), _delivery_name
         else:
             continue
         with temporary_scratch(warehouse.spark):
-            _catch_up(clean, failed_files(warehouse, feed))
+            clean(failed_files(warehouse, feed))
         arrivals = new_files(landing.spark, literal_path(folder), files_per_batch)
         store = partial(_clean_arrivals, clean, name_of)
         queries.append(start(arrivals, f"ingest_{feed.name}", warehouse, store, poll_every))
@@ -53,18 +57,21 @@ def start_ingest(
 
 
 def _clean_arrivals(clean: _Cleaner, name_of: Callable[[str], str], paths: list[str]) -> None:
-    _catch_up(clean, set(map(name_of, paths)))
+    clean(set(map(name_of, paths)))
 
 
-def _catch_up(clean: _Cleaner, names: set[str]) -> None:
+def _clean_csv_files(
+    landing: Warehouse, feed: Feed, warehouse: Warehouse, multiline: bool, names: Collection[str]
+) -> None:
     """Spark's listing never shows a hidden name, so such files are looked for at every turn."""
-    clean(lambda name: name in names or is_hidden(name))
+    hidden = filter(is_hidden, landing.files.names(f"{landing.root}/{feed.name}"))
+    if wanted := {*names, *hidden}:
+        clean_input(landing, feed, warehouse, wanted, multiline=multiline)
 
 
-def _clean_csv_files(landing: Warehouse, feed: Feed, warehouse: Warehouse, wanted: Callable[[str], bool]) -> None:
-    """A watched folder may still be empty."""
-    if FolderInbox(landing.spark, {feed.name: f"{landing.root}/{feed.name}"}).versions(feed):
-        clean_input(landing, feed, warehouse, wanted)
+def _clean_raw_files(landing: Warehouse, feed: Feed, warehouse: Warehouse, names: Collection[str]) -> None:
+    if names:
+        clean_input(landing, feed, warehouse, names)
 
 
 def _file_name(path: str) -> str:

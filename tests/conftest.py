@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from passerby.jobs.refresh import refresh
 from passerby.operators import joins
 from tests.builders import Folder
 from tests.compare import plan_of
@@ -59,6 +60,16 @@ def damaged_dir(tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(target)
 
 
+@pytest.fixture(scope="session")
+def refreshed(spark: SparkSession, tiny_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The model that a refresh makes of the smallest sample."""
+    output = tmp_path_factory.mktemp("model")
+    refresh(spark, tiny_dir, str(output))
+    # Made-up clutter of the kind that desktop tools leave behind.
+    next((output / "footfall.parquet").glob("year_month=*/*")).joinpath(".DS_Store").write_text("not a table")
+    return str(output)
+
+
 @pytest.fixture
 def folder(tmp_path: Path) -> Folder:
     """An input folder with all tables empty but for two listed sites, 10001 and 10002."""

@@ -1,17 +1,23 @@
 """Monthly files that another tool has stored with other types. The junk values are made up."""
 
+import datetime
+import shutil
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from passerby.jobs.clean import clean_feed
-from passerby.plans import feeds
+from passerby.plans import campaigns, feeds, kpis
+from passerby.sources import peeks
 from passerby.sources.feeds import FOOTFALL
+from passerby.sources.layouts import LayoutIndex
 from passerby.sources.model_files import read_model_files, retyping_report
-from passerby.sources.warehouse import Warehouse
+from passerby.sources.warehouse import CLEAN_TABLES, Warehouse
 from tests.builders import footfall, march
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of, rows_of
 
 
 def write(path: Path, **columns: list) -> None:
@@ -63,3 +69,61 @@ def test_the_model_table_survives_a_mistyped_month(spark, folder):
         ("5", None, None, False),
     ]
     assert_same_rows(loaded, expected)
+
+
+def save_numbers_as_text(path: Path) -> None:
+    """Edit a file in place as a script would, which leaves Spark's note of its types and its checksum out of date."""
+    table = pq.ParquetFile(path).read()
+    types = {field.name: pa.string() if field.type == pa.float64() else field.type for field in table.schema}
+    pq.write_table(table.cast(pa.schema({**types, "hour": pa.float64()}, table.schema.metadata)), path)
+    assert b"double" in pq.read_metadata(path).metadata[b"org.apache.spark.sql.parquet.row.metadata"]
+
+
+@pytest.fixture(scope="module")
+def edited(refreshed, tmp_path_factory) -> str:
+    """A refreshed model in which every third file of each clean table was edited."""
+    model = shutil.copytree(refreshed, tmp_path_factory.mktemp("edited") / "model")
+    for table in CLEAN_TABLES:
+        for file in sorted((model / f"{table}.parquet").rglob("part-*.parquet"))[::3]:
+            save_numbers_as_text(file)
+    return str(model)
+
+
+@pytest.mark.parametrize("report", [campaigns.client_figures, campaigns.pre_campaign_report])
+def test_client_reports_are_unchanged_by_such_edits(spark, tiny_dir, edited, report):
+    assert_same_rows(report(spark, edited, filters_dir=tiny_dir), rows_of(report(spark, tiny_dir)))
+
+
+@pytest.mark.parametrize("report", [feeds.footfall_model_table, feeds.age_long])
+def test_the_model_tables_are_unchanged_by_such_edits(spark, tiny_dir, edited, report):
+    assert_same_rows(report(spark, edited), rows_of(report(spark, tiny_dir)))
+
+
+def test_filters_still_reach_the_scan_of_the_well_typed_files(spark, edited):
+    plan = plan_of(kpis.top_sites_by_ots(spark, edited))
+    assert plan.count("EqualTo(hour,25)") == 1 and plan.count("EqualTo(is_grand_total,1)") == 2
+
+
+def test_only_files_that_changed_since_the_refresh_are_opened(spark, edited, monkeypatch):
+    monkeypatch.setattr(peeks, "_stored_columns", lambda file: "opened")
+    stored = sorted(Path(edited, "footfall.parquet").rglob("part-*.parquet"))
+    opened = LayoutIndex(spark, f"{edited}/footfall.parquet").files().where("columns = 'opened'")
+    assert {row.path for row in opened.collect()} == {f"file:{file}" for file in stored[::3]}
+
+
+@pytest.mark.parametrize("arrow_reaches_it", [True, False])
+def test_the_types_that_other_tools_write(spark, tmp_path, monkeypatch, arrow_reaches_it):
+    if not arrow_reaches_it:
+        monkeypatch.setattr(peeks, "_arrow_store", lambda root: (None, root))
+    noon = datetime.datetime(2025, 3, 3, 12)
+    files = {
+        "frame 100%+.parquet": (pa.array([noon], pa.timestamp("ns")), pa.array([25], pa.uint8()), [Decimal("1.5")]),
+        "2025/march.parquet": (pa.array([noon], pa.timestamp("ms", "UTC")), pa.array([25], pa.uint64()), [None]),
+        "batch=1/rows.parquet": (pa.array(["2025-03-03"]).dictionary_encode(), [25], [[1.5]]),
+    }
+    for name, (date, hour, reach) in files.items():
+        write(tmp_path / name, date=date, hour=hour, reach=reach)
+
+    loaded = read_model_files(spark, str(tmp_path), "footfall").select("date", "hour", "reach")
+
+    assert_same_rows(loaded, [(march(3), 25, reach) for reach in (1.5, None, None)])

@@ -12,15 +12,6 @@ from tests.builders import affinity, footfall, profile, write_csv
 from tests.compare import assert_same_rows, plan_of, rows_of
 
 
-@pytest.fixture(scope="module")
-def refreshed(spark, tiny_dir, tmp_path_factory) -> str:
-    output = tmp_path_factory.mktemp("model")
-    job.refresh(spark, tiny_dir, str(output))
-    # Made-up clutter of the kind that desktop tools leave behind.
-    next((output / "footfall.parquet").glob("year_month=*/*")).joinpath(".DS_Store").write_text("not a table")
-    return str(output)
-
-
 @pytest.mark.parametrize(
     "report",
     [

@@ -5,8 +5,8 @@ from pyspark.errors import StreamingQueryException
 
 from passerby.jobs.load import load_feed
 from passerby.model import Model
+from passerby.sources import peeks
 from passerby.sources.feeds import AFFINITY, DEMOGRAPHICS, FOOTFALL
-from passerby.sources.files import Files
 from passerby.sources.inbox import FolderInbox
 from passerby.sources.warehouse import Warehouse
 from passerby.streaming import ingest, site_months
@@ -132,7 +132,7 @@ def test_a_file_that_could_not_be_read_once_is_cleaned_at_the_next_start(tmp_pat
 
     write_csv(tmp_path / "footfall" / "footfall.csv", FOOTFALL, [footfall()])
     with monkeypatch.context() as patch:
-        patch.setattr(Files, "first_line", unreachable)
+        patch.setattr(peeks, "first_line", unreachable)
         wait_for(ingest.start_ingest(landing, output))
     for _ in range(2):
         wait_for(ingest.start_ingest(landing, output))
