@@ -34,6 +34,7 @@ from passerby.operators.ranking import with_position
 # A tree holds the sources of two blocks at most, which bounds its depth and its table of corrections.
 BLOCK_SOURCES = 256
 _WHOLE = 1_000_000_000
+_DEALT_BY = 2
 _GROUP = ["lang", "source"]
 _EACH_BLOCK = "explode(sequence(first_block, last_block))"
 
@@ -112,7 +113,9 @@ def _sources(texts: DataFrame, counts: DataFrame, audit: Audit, block_sources: i
 def _distances(shares: DataFrame, sources: DataFrame, block_sources: int, scratch: Scratch) -> DataFrame:
     rows = scratch.store(_term_rows(shares))
     correct = partial(_corrections, block_sources=block_sources)
-    corrections = rows.orderBy("cell", "path").mapInArrow(correct, "number long, other long, value long")
+    # The driver samples the keys to find the ranges, so they hold only the start of a path.
+    dealt = rows.repartitionByRange("cell", F.slice("path", 1, _DEALT_BY), F.xxhash64("path"))
+    corrections = dealt.sortWithinPartitions("cell", "path").mapInArrow(correct, "number long, other long, value long")
     summands = _one_sided(shares, sources).union(corrections)
     sums = summands.groupBy(F.expr("sort_array(array(number, other)) AS pair")).agg(F.sum("value").alias("value"))
 
