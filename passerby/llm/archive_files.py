@@ -16,6 +16,8 @@ from passerby.sources.files import Files, is_hidden, literal_path
 
 # What reading a cut or damaged compressed file raises.
 DAMAGE = (EOFError, gzip.BadGzipFile, zlib.error)
+# The size that the WARC standard recommends for a file.
+FILE_BYTES = 10**9
 
 _BATCH_BYTES = 4 << 20
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
@@ -65,25 +67,42 @@ def _hidden_archives(files: Files, root: str, endings: tuple[str, ...], below: s
             yield from _hidden_archives(files, root, endings, f"{path}/")
 
 
-def write_records(records: DataFrame, folder: str, extension: str, level: int = zlib.Z_BEST_SPEED) -> None:
-    """Write a column of binary records to a new folder: a file per task, each record a gzip member of its own.
+def write_records(
+    records: DataFrame, folder: str, extension: str, level: int = zlib.Z_BEST_SPEED, file_bytes: int = FILE_BYTES
+) -> None:
+    """Write a column of binary records to a new folder, each record a gzip member of its own.
+
+    A task starts a new file rather than pass ``file_bytes``. It does so by counting runs of members of up to 4 MiB, so
+    only a member that is larger than that can make a file longer.
 
     Spark's text sink does the writing, so a lost task leaves nothing behind. That sink ends each row with a
     separator. A gzip member below 16 MiB ends in a zero byte anyway, so that byte serves as the separator.
     """
+    run_bytes = min(_BATCH_BYTES, file_bytes)
 
-    @F.arrow_udf("binary")
-    def member_but_last_byte(batch: pa.Array) -> pa.Array:
-        members = (zlib.compress(record.as_buffer(), level, wbits=31) for record in batch)
-        return pa.array([(each + _EMPTY_MEMBER if each[-1] else each)[:-1] for each in members], pa.binary())
+    def runs_but_last_byte(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = (zlib.compress(record.as_buffer(), level, wbits=31) for batch in batches for record in batch[0])
+        for run in _runs((each + _EMPTY_MEMBER if each[-1] else each for each in members), run_bytes):
+            yield pa.record_batch({"run": pa.array([run[:-1]], pa.binary())})
 
-    members = records.toDF("record").select(member_but_last_byte("record").cast("string"))
-    members.write.text(folder, compression="none", lineSep="\0")
+    runs = records.toDF("record").mapInArrow(runs_but_last_byte, "run binary").select(F.col("run").cast("string"))
+    runs.write.option("maxRecordsPerFile", file_bytes // run_bytes).text(folder, compression="none", lineSep="\0")
     files = Files(records.sparkSession)
     for entry in files.entries(folder):
         files.rename(entry.path, f"{entry.path.removesuffix('.txt')}.{extension}.gz")
 
 
+def _runs(members: Iterable[bytes], size: int) -> Iterator[bytearray]:
+    run = bytearray()
+    for member in members:
+        if run and len(run) + len(member) > size:
+            yield run
+            run = bytearray()
+        run += member
+    if run:
+        yield run
+
+
 def read_block(stream: BinaryIO, length: int) -> bytes:
     """Up to ``length`` bytes, read in parts so that an absurd declared length allocates nothing."""
     parts = []

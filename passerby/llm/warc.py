@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passerby.llm.archive_files import DAMAGE, read_block, read_records, split_http, write_records
+from passerby.llm.archive_files import DAMAGE, FILE_BYTES, read_block, read_records, split_http, write_records
 from passerby.llm.frames import bind, join_summary, row_count
 from passerby.llm.scratch import Scratch
 
@@ -42,9 +42,13 @@ _SCHEMA = pa.schema(
 
 
 def convert_to_warc(
-    captures: DataFrame, folder: str, min_revisit_bytes: int = 1000, precedence: Column | None = None
+    captures: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 1000,
+    precedence: Column | None = None,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
-    """Write a record for each row of ``read_arc`` to ``.warc.gz`` files in the new ``folder``.
+    """Write a record for each row of ``read_arc`` to ``.warc.gz`` files of up to ``file_bytes`` in a new ``folder``.
 
     An HTTP capture becomes a *response* and any other a *resource*. Of whole HTTP captures with equal payloads of at
     least ``min_revisit_bytes``, only the first by ``precedence`` (by default the date) keeps its payload; the others
@@ -67,7 +71,7 @@ def convert_to_warc(
     )
     with Scratch(captures.sparkSession) as scratch:
         revisits = scratch.store(_revisits(records, min_revisit_bytes, scratch))
-        write_records(_serialised(records.join(revisits, "record_id", "left")), folder, "warc")
+        write_records(_serialised(records.join(revisits, "record_id", "left")), folder, "warc", file_bytes=file_bytes)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import random
 import uuid
 import zlib
 from pathlib import Path
@@ -146,6 +147,14 @@ def test_captures_that_differ_only_in_folder_or_payload_all_come_back(spark, tmp
     assert len({row.record_id for row in rows}) == 4
 
 
+def test_written_archives_keep_to_their_size(spark, tmp_path):
+    payloads = [random.Random(number).randbytes(2000) for number in range(40)]
+    (tmp_path / "old.arc").write_bytes(b"".join(archive(1, *(record("http://a/", HTTP + each) for each in payloads))))
+    convert_to_warc(read_arc(spark, str(tmp_path)), str(tmp_path / "new"), file_bytes=10_000)
+    assert max(file.stat().st_size for file in (tmp_path / "new").glob("*.warc.gz")) <= 10_000
+    assert sorted(row.payload for row in read_warc(spark, str(tmp_path / "new")).collect()) == sorted(payloads)
+
+
 def test_an_empty_folder_gives_no_records(spark, tmp_path):
     convert_to_warc(read_arc(spark, str(tmp_path)), str(tmp_path / "new"))
     assert read_warc(spark, str(tmp_path / "new")).collect() == []
