@@ -122,6 +122,7 @@ def test_the_boundary_rises_with_the_length_of_the_lists(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert jaccard.similar_groups(documents(spark, [])).collect() == []
+    assert [table.collect() for table in jaccard.similar_pairs(documents(spark, []))] == [[], []]
 
 
 def test_the_sample_corpus_as_brute_force(spark, sample_dir):

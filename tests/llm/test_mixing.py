@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -29,6 +30,32 @@ def test_shortages_go_to_the_nearest_relatives(spark, supplies, expected):
     assert budgets == dict(zip("abcd", expected), spam=0)
 
 
+def budgets_by_brute_force(supplies: dict[tuple, int], levels: list[Level], budget: float) -> dict[tuple, float]:
+    """Share by weight, hand back what a child can't supply, and share that again among the others."""
+    if not levels:
+        return {(): budget}
+    below = {path[0]: {each[1:]: supplies[each] for each in supplies if each[0] == path[0]} for path in supplies}
+    given = dict.fromkeys(below, 0.0)
+    while budget > 1e-6 and (hungry := [name for name in below if given[name] < sum(below[name].values())]):
+        rate = budget / sum(levels[0].weights[name] for name in hungry)
+        for name in hungry:
+            share = min(given[name] + rate * levels[0].weights[name], sum(below[name].values()))
+            budget, given[name] = budget - share + given[name], share
+    shares = {name: budgets_by_brute_force(below[name], levels[1:], given[name]) for name in below}
+    return {(name, *path): share for name, each in shares.items() for path, share in each.items()}
+
+
+@pytest.mark.parametrize("corpus_share", [0.2, 0.6, 0.95])
+def test_random_trees_as_brute_force(spark, corpus_share):
+    chance = random.Random(corpus_share)
+    supplies = {tuple(chance.choices("abcd", k=3)): int(10 ** chance.uniform(1, 5)) for _ in range(40)}
+    levels = [Level(level, {name: chance.uniform(0.1, 5) for name in "abcd"}) for level in ("domain", "lang", "source")]
+    leaves = small_frame(spark, list(supplies.items()), {"path": "array<string>", "supply": "long"})
+    found = {tuple(row.path): row.budget for row in leaf_budgets(leaves, levels, None, corpus_share, 1).collect()}
+    expected = budgets_by_brute_force(supplies, levels, corpus_share * sum(supplies.values()))
+    assert found == pytest.approx(expected, abs=0.51)
+
+
 def test_each_leaf_takes_the_token_prefix_of_its_seeded_epochs(spark, many_partitions):
     sizes = {doc_id: 1 + doc_id * 7 % 23 for doc_id in range(900)}
     source = {doc_id: "hot" if doc_id % 10 else "rare" for doc_id in sizes}
@@ -49,11 +76,12 @@ def test_each_leaf_takes_the_token_prefix_of_its_seeded_epochs(spark, many_parti
 
 def test_odd_rows(spark):
     rows = [(1, "a b", None, None, 3), (2, None, None, None, None), (3, prose(50_000, 1), "en", "x", 0)]
-    extra = [rows[0], (None, "no id", "en", "x", 5), (4, "", "en", "wordless", 0)]
+    extra = [rows[0], (1, "a", "de", "y", 1), (None, "no id", "en", "x", 5), (4, "", "en", "wordless", 0)]
     table = with_clashing(small_frame(spark, rows + extra, DOCUMENT_COLUMNS), "path", "tokens", "epoch", "document")
     mixed = mix(table, [Level("lang"), Level("source")], corpus_share=9, max_epochs=2)
     assert mixed.columns == table.columns
     assert sorted((row.doc_id, row.epoch) for row in mixed.collect()) == [(n, e) for n in (1, 2, 3) for e in (0, 1)]
+    assert {row.text for row in mixed.where("doc_id = 1").collect()} == {"a b"}
 
 
 def test_an_empty_table_gives_no_rows(spark):

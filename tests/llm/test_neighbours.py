@@ -56,7 +56,7 @@ def test_a_hot_vector_is_split_into_blocks_and_its_ties_go_to_the_smaller_id(spa
 def test_unsound_vectors_take_no_part(spark):
     unsound = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 2.0]), (1, [3.0]), (2, [-1.0, 0.5]), (2, [-1.0, 0.5]), (None, [1.0]), *enumerate(unsound, 3)]
-    table = with_clashing(small_frame(spark, rows, COLUMNS), "partition", "score", "rank")
+    table = with_clashing(small_frame(spark, [*rows, (1, [2.0, 9.0])], COLUMNS), "partition", "score", "rank")
     found = neighbours.nearest_neighbours(table, table, 20).drop("measured_recall").collect()
     assert sorted(found) == nearest_by_brute_force({0: [1, 2], 1: [3, 0], 2: [-1, 0.5]}, range(3), 20)
 

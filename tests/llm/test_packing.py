@@ -1,5 +1,6 @@
 import math
 import random
+import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
@@ -85,7 +86,8 @@ def test_a_hot_length_repeated_rows_and_null_ids_are_all_packed(spark, many_part
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert packing.pack_documents(documents(spark, []), queries.tokenizer_file(), 2).collect() == []
+    packed = packing.pack_documents(documents(spark, []), queries.tokenizer_file(), 2)
+    assert packed.collect() == packing.sequences(packed).collect() == []
 
 
 def test_the_sample_corpus_packs_within_a_percent_of_the_lower_bound(spark, sample_dir):
@@ -93,3 +95,9 @@ def test_the_sample_corpus_packs_within_a_percent_of_the_lower_bound(spark, samp
     assert_gapless(pieces, 1024)
     fewest = math.ceil(sum(piece.length for piece in pieces) / 1024)
     assert len({piece.sequence_id for piece in pieces}) <= 1.01 * fewest
+
+    table = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
+    encoded = Tokenizer.from_file(queries.tokenizer_file()).encode_batch(table["text"], add_special_tokens=False)
+    ids = {doc_id: np.array([*each.ids, 2], "<u4") for doc_id, each in zip(table["doc_id"], encoded)}
+    assert all(each.ids_crc32 == zlib.crc32(ids[each.doc_id][each.start :][: each.length]) for each in pieces)
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))

@@ -2,7 +2,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from passerby.llm import queries
+from passerby.llm import queries, stages
 from passerby.llm.scratch import keep
 from tests.llm.corpus import documents, prose, with_clashing
 
@@ -38,6 +38,8 @@ def test_every_stage_takes_effect_and_survives_odd_rows(spark, sample_dir):
     whole, cut = (kept["repeated_strings"][doc_id] for doc_id in (9004, 9005))
     assert (whole.text, cut.text, cut.n_chars) == (planted[9004], f"{prose(200, 4)}#", len(prose(200, 4)) + 1)
     assert kept["source_mixing"].keys() < kept["repeated_strings"].keys()
+    words = {name: sum(len((row.text or "").split()) for row in rows.values()) for name, rows in kept.items()}
+    assert abs(words["source_mixing"] / words["repeated_strings"] - stages.MIXTURE_SHARE) < 0.05
 
     tokenizer, ids = Tokenizer.from_file(queries.tokenizer_file()), {}
     for piece in sorted(corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir).collect()):

@@ -149,4 +149,5 @@ def test_odd_rows_and_scopes(spark):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert link_conversations(small_frame(spark, [], COLUMNS)).collect() == []
+    turns = link_conversations(small_frame(spark, [], COLUMNS))
+    assert turns.collect() == as_chats(turns).collect() == []

@@ -1,4 +1,6 @@
 import random
+import re
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -32,6 +34,41 @@ def scores(spark, model: toxicity.ToxicityModel, texts: list[str | None]) -> lis
     return [row.score for row in sorted(scored.collect())]
 
 
+def plain_score(model: toxicity.ToxicityModel, text: str) -> float:
+    """The forward pass, one word and one n-gram at a time."""
+    padded = [f"\0{word}\0" for word in re.findall(r"[a-z0-9@$*\x80-\U0010ffff]+", text.lower())]
+    grams = [word[at : at + size] for word in padded for size in (4, 5) for at in range(len(word) - size + 1)]
+    hashes = (reduce(lambda value, each: (value + ord(each) + 1) * 0x9E3779B1 % 2**32, gram, 0) for gram in grams)
+    vectors, zero = dict(zip(model.buckets, model.embeddings)), np.zeros(toxicity.DIMENSIONS)
+    mean = sum((vectors.get(value >> 12, zero) for value in hashes), zero) / max(len(grams), 1)
+    clean, toxic = mean @ model.weights + model.bias
+    return 1 / (1 + np.exp(clean - toxic))
+
+
+def test_scores_equal_a_plain_forward_pass(spark, model):
+    texts = [f"{prose(length, length)}, Snorkwaffle!" for length in (5, 40, 80, 300)] + ["", "a b@$ 漢字-x"]
+    assert scores(spark, model, texts) == pytest.approx([plain_score(model, text) for text in texts], abs=1e-5)
+
+
+def test_the_gradients_are_those_of_the_loss(monkeypatch):
+    (texts, toxic), steps = examples(24), []
+    monkeypatch.setattr(toxicity, "descend", lambda parameters, gradients, *_: steps.append((parameters, gradients())))
+    start = toxicity.fit(texts, toxic)
+    ((parameters, gradients),) = steps
+
+    def loss(vectors: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> float:
+        moved = toxicity.ToxicityModel(start.buckets, start.embeddings / parameters[0] * vectors, weights, bias)
+        likelihoods = np.array([abs(1 - label - plain_score(moved, text)) for text, label in zip(texts, toxic)])
+        decay = toxicity._DECAY / 2 * ((vectors**2).sum() + (weights**2).sum())
+        return decay - sum(np.log(likelihoods[toxic == label]).mean() for label in (0, 1)) / 2
+
+    for which, gradient in enumerate(gradients):
+        nudge = np.random.default_rng(which).normal(0, 1e-6, gradient.shape)
+        before, own, after = parameters[:which], parameters[which], parameters[which + 1 :]
+        up, down = loss(*before, own + nudge, *after), loss(*before, own - nudge, *after)
+        assert (up - down) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-3)
+
+
 def test_unseen_misspellings_share_the_vectors_of_their_words(spark, model):
     misspelt = [insulting((word,), 1000) for word in ("sn0rkwaffle", "BLIGHTHOGGG", "gruntcheeze")]
     *disguised, clean = scores(spark, model, [*misspelt, prose(60, 1000)])
