@@ -71,16 +71,17 @@ def _copy(model: Warehouse, draft: _Draft, name: str, last: Release | None) -> P
 
 
 def _copy_months(model: Warehouse, draft: _Draft, name: str, last: Release | None) -> PublishedTable:
-    """A month is unchanged if its files have the same names, sizes and times. A table not in months is copied whole."""
+    """A month is unchanged if its files have the same names, sizes and times. Other layouts are copied whole."""
     versions = dict(folder_versions(list_files(model.spark, model.path(name))).collect())
-    if not all(map(_is_month, versions)):
-        versions = {}
+    in_months = all(map(_is_month, versions))
+    versions = versions if in_months else {}
     published = last.tables[name].folders if last else {}
     shared = {folder: version for folder, version in published.items() if (_month(folder), version) in versions.items()}
 
     rows = model.read_retyped(name)
-    unchanged = [partition_value(_month(folder)) or "" for folder in shared]
-    draft.replace(name, rows.where(~F.coalesce("year_month", F.lit("")).isin(unchanged)), TABLES[name].partitions)
+    if len(shared) < len(versions) or not in_months:
+        unchanged = [partition_value(_month(folder)) or "" for folder in shared]
+        draft.replace(name, rows.where(~F.coalesce("year_month", F.lit("")).isin(unchanged)), TABLES[name].partitions)
     months = filter(_is_month, draft.files.names(draft.path(name)))
     copied = {f"{draft.folder(name)}/{month}": versions.get(month) for month in months}
     logger.info("%s: %d months copied, %d shared with the last release", name, len(copied), len(shared))

@@ -3,7 +3,7 @@
 Spark's own multi-line reader gives each file to a single task, since a split can't know whether it begins inside
 quotes. Here a file is split as usual. Each line says how it would end, inside quotes or not, for both ways that it
 might begin. Composing that over a split's lines, and then over a file's splits, tells every line how it really ends.
-The lines are shuffled once, by split; only the pieces of records that straddle two splits move again.
+The text is shuffled once, by split; only the pieces of records that straddle two splits move again.
 
 As in other CSV readers, a quote opens a field only at its start, so ``55" screen`` needs no quoting.
 """
@@ -13,9 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from passerby.operators.joins import BROADCAST_BYTES
-from passerby.runtime import estimated_bytes
-
 # A longer record is taken for a quote that was never closed, and fails its file before it can fill a task.
 MAX_RECORD_LINES = 1_000
 UNCLOSED_QUOTE = "UNCLOSED_QUOTE"
@@ -23,8 +20,6 @@ UNCLOSED_QUOTE = "UNCLOSED_QUOTE"
 _QUOTED = '"(?:[^"]++|"")*+'
 _ENDS_IN_QUOTES = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 _FILE, _SPLIT = ["source_file"], ["source_file", "split"]
-# A split of ordinary size is at least this many times as large as the row that sums it up.
-_SPLIT_PER_SUMMARY = 10_000
 
 
 def join_quoted_lines(lines: DataFrame, separator: str = "\n") -> DataFrame:
@@ -45,8 +40,6 @@ def join_quoted_lines(lines: DataFrame, separator: str = "\n") -> DataFrame:
     splits = _composed(composed.groupBy(*_SPLIT).agg(F.min("row_no").alias("row_no"), *ends), _FILE)
     entered_inside = F.lag("from_outside", default=0).over(Window.partitionBy(*_FILE).orderBy("row_no")) == 1
     entries = splits.select(*_SPLIT, entered_inside.alias("entered_inside"))
-    if estimated_bytes(lines) <= _SPLIT_PER_SUMMARY * BROADCAST_BYTES:
-        entries = F.broadcast(entries)
 
     closes = F.expr("if(entered_inside, from_inside, from_outside) = 0")
     placed = _with_record(composed.join(entries, _SPLIT).withColumn("closes", closes), _SPLIT)

@@ -202,9 +202,9 @@ class FolderInbox(Inbox):
         return join_quoted_lines(lines.selectExpr(*placed), separator)
 
     def _plainly_named_copy(self, path: str) -> str:
-        copy = f"{scratch_folder(self._spark, 'delivery')}/lines.csv"
-        self._files.copy(path, copy)
-        return copy
+        folder = self._files.new_folder(scratch_folder(self._spark, "delivery"))
+        peeks.copy_into(self._spark, path, folder, "lines.csv")
+        return f"{folder}/lines.csv"
 
     def _entries(self, folder: str) -> list[Entry]:
         if folder not in self._listings:

@@ -9,15 +9,17 @@ import json
 import re
 import sys
 from collections.abc import Callable, Iterator
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSystem, FileType, copy_files
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passerby.functions.sql import texts
 from passerby.sources.files import FILE_PATH, Files, literal_path
 
 # The task code travels with each job, so executors need no copy of this package.
@@ -60,19 +62,28 @@ def first_line(head: bytes) -> str:
     return _FIRST_LINE.match(head)[0].decode("utf-8-sig", errors="replace")
 
 
+def copy_into(spark: SparkSession, path: str, folder: str, name: str) -> None:
+    """Copy a file into an existing folder. A task does it, unless only the driver's JVM can reach both."""
+    files = Files(spark)
+    (source, old), (target, parent) = (_arrow_store(files.qualified(each)) for each in (path, folder))
+    if source is None or target is None:
+        files.copy(path, f"{folder}/{name}")
+    else:
+        copy = partial(copy_files, old, f"{parent}/{name}", source, target)
+        spark.range(1, numPartitions=1).foreach(lambda _: copy())
+
+
 def _peek(
     files: DataFrame,
     folder: str,
     read: Callable[[pa.NativeFile], str],
-    cut_out: Callable[[DataFrameReader, list[str]], DataFrame],
+    cut_out: Callable[[Callable[..., DataFrame]], DataFrame],
 ) -> DataFrame:
-    spark = files.sparkSession
-    root = Files(spark).qualified(folder)
+    root = Files(files.sparkSession).qualified(folder)
     store, base = _arrow_store(root)
     schema = files.selectExpr("*", "string(NULL) AS found", "string(NULL) AS fault").schema
     if store is None:
-        paths = [literal_path(row.path) for row in files.select("path").collect()]
-        excerpts = cut_out(spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True), paths)
+        excerpts = cut_out(partial(_scan, files, folder))
         files = files.join(excerpts, "path", "left").select(*files.columns, "excerpt")
 
     def attempt(file: dict) -> tuple[str | None, str | None]:
@@ -101,17 +112,24 @@ def _arrow_store(root: str) -> tuple[FileSystem | None, str]:
         return None, root
 
 
-def _heads(reader: DataFrameReader, paths: list[str]) -> DataFrame:
-    lines = reader.text(paths, lineSep="\n").where("_metadata.file_block_start = 0")
+def _scan(files: DataFrame, folder: str, source: str, **options: str) -> DataFrame:
+    """Just these files of a folder. One that is corrupt or has gone gives no rows."""
+    reader = files.sparkSession.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    paths = texts(row.path for row in files.select("path").collect())
+    return reader.load(literal_path(folder), source, **options).where(f"{FILE_PATH} IN ({paths or 'NULL'})")
+
+
+def _heads(scan: Callable[..., DataFrame]) -> DataFrame:
+    lines = scan("text", lineSep="\n").where("_metadata.file_block_start = 0")
     numbered = lines.selectExpr(f"{FILE_PATH} AS path", "value", "monotonically_increasing_id() AS number")
     return numbered.groupBy("path").agg(F.expr(f"binary(min_by(left(value, {HEADER_BYTES}), number)) AS excerpt"))
 
 
-def _footers(reader: DataFrameReader, paths: list[str]) -> DataFrame:
+def _footers(scan: Callable[..., DataFrame]) -> DataFrame:
     """A file ends with its footer, that footer's length in four little-endian bytes, and four magic bytes."""
     length = f"conv(hex(concat({', '.join(f'substr(content, -{back}, 1)' for back in range(5, 9))})), 16, 10)"
     footer = f"substr(content, -int(least(bigint({length}) + 8, length(content))))"
-    return reader.load(paths, "binaryFile").selectExpr("path", f"{footer} AS excerpt")
+    return scan("binaryFile").selectExpr("path", f"{footer} AS excerpt")
 
 
 def _stored_columns(file: pa.NativeFile) -> str:

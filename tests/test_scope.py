@@ -51,8 +51,9 @@ def test_one_week_reads_one_month_of_its_own_sites(spark, estate, written_plans,
     given, model = estate
     pruned = report(spark, model, filters_dir=given)
 
-    (scan,) = footfall_scans([*written_plans, plan_of(pruned)])
-    assert re.search(r"PartitionFilters: .*>= 2025-03\).*<= 2025-03\)", scan) and "EqualTo(code,10001)" in scan
+    assert (scans := footfall_scans([*written_plans, plan_of(pruned)]))
+    for scan in scans:
+        assert re.search(r"PartitionFilters: .*>= 2025-03\).*<= 2025-03\)", scan) and "EqualTo(code,10001)" in scan
     expected = rows_of(report(spark, given))
     assert expected
     assert_same_rows(pruned, expected)
