@@ -67,7 +67,7 @@ class LayoutIndex:
         layouts = [Layout(json.loads(usual.columns or "{}"), usual.folders, None)] if is_scannable else []
         if len(layouts) < len(kinds):
             others = files.where(F.col("columns") != usual.columns) if is_scannable else files
-            groups = others.groupBy("columns", "folders").agg(F.collect_list("path")).collect()
+            groups = others.groupBy("columns", "folders").agg(F.collect_set("path")).collect()
             layouts += [Layout(json.loads(columns or "{}"), folders, paths) for columns, folders, paths in groups]
         return layouts
 
