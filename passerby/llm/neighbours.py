@@ -1,8 +1,9 @@
 """Approximate search for the largest inner products, over learned partitions.
 
-A router learned on a sample files every vector in one partition and sends each query to its several most probable
-ones, where it is scored exactly. How many is measured: as many as it takes for a sample of the queries to reach
-the wanted recall against brute force over all rows.
+A router learned on a sample files every vector in one partition. A partition that is still large gets a router of its
+own, learned in a task, which divides it into *leaves*. Each query goes to its several most probable partitions, and in
+each to its most probable leaves, where it is scored exactly. How many is measured: as few as it takes for a sample of
+the queries to reach the wanted recall against brute force over all rows.
 
 Tables of vectors have an integer ``vec_id`` and an array ``embedding``; other columns are ignored. A row takes no
 part if its id is null or its vector is null, empty, zero or has a null or non-finite component. Rows that share
@@ -10,18 +11,21 @@ an id count as the one with the greatest vector, and shorter vectors are padded
 """
 
 import math
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from passerby.llm.arrays import enumerate_runs, flat_lists
 from passerby.llm.frames import seeded_sample
 from passerby.llm.partitioner import Router, learn_router
-from passerby.llm.scratch import keep
+from passerby.llm.scratch import Scratch, keep
+from passerby.sources.tables import small_frame
 
 # The most rows and queries that a task scores against each other, on average.
 BLOCK_ROWS = 4096
@@ -29,88 +33,148 @@ _QUERIES_AT_ONCE = 128
 _SAMPLE_ROWS_PER_PARTITION = 16
 # Not the seed of the index, or the recall would be measured on the rows that the router was fitted to.
 _QUERY_SEED = -1
-_SCORED = "query_id long, vec_id long, partition int, score double"
+_LEAF = ["partition", "leaf"]
+_SCORED = "query_id long, vec_id long, partition int, leaf int, score double"
+_LEAF_ROUTERS = "partition int, weights array<float>, bias array<float>"
 
 
 @dataclass(frozen=True)
 class Index:
-    """The router, every vector with its ``partition``, and the number of vectors in each partition."""
+    """Every vector with its ``partition`` and ``leaf``, and what sends a query there.
+
+    Attributes:
+        router: chooses among the partitions.
+        leaves: the number of leaves of each partition that has several.
+        leaf_routers: a stored row for each such partition, which chooses among its leaves.
+        sizes: the number of vectors per partition and leaf. The sample size bounds how many of each there are.
+    """
 
     router: Router
+    leaves: dict[int, int]
+    leaf_routers: DataFrame | None
     vectors: DataFrame
-    sizes: dict[int, int]
-
-
-def build_index(embeddings: DataFrame, partitions: int | None = None, sample_rows: int = 8192, seed: int = 0) -> Index:
-    """Learn the partitions on a seeded sample of at most ``sample_rows`` vectors, and file every row.
-
-    Their number defaults to the cube root of the rows, and is at most a sixteenth of the sample.
+    sizes: dict[tuple[int, int], int]
+
+    def fewest_rows(self) -> np.ndarray:
+        """For 1, 2, ... partitions and 1, 2, ... leaves of each, the fewest vectors that probing so many may reach."""
+        reached = np.zeros((self.router.partitions, max(self.leaves.values(), default=1)), int)
+        for partition, row in enumerate(reached):
+            sizes = [self.sizes.get((partition, leaf), 0) for leaf in range(self.leaves.get(partition, 1))]
+            row[: len(sizes)] = sorted(sizes)
+        return np.sort(reached.cumsum(axis=1), axis=0).cumsum(axis=0)
+
+
+def build_index(
+    embeddings: DataFrame,
+    partitions: int | None = None,
+    sample_rows: int = 8192,
+    seed: int = 0,
+    leaf_rows: int = BLOCK_ROWS,
+) -> Index:
+    """Learn each router on a seeded sample of at most ``sample_rows`` vectors, and file every row.
+
+    The number of partitions defaults to the cube root of the rows, and each has a leaf per ``leaf_rows``. A router
+    chooses among at most a sixteenth of its sample, so the defaults keep leaves that small up to a billion vectors.
     """
-    vectors = _usable(embeddings)
-    rows, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    sample = seeded_sample(vectors, "vec_id", rows, sample_rows, seed).toArrow()
-    partitions = max(1, min(partitions or round(math.cbrt(rows)), len(sample) // _SAMPLE_ROWS_PER_PARTITION))
-    router = learn_router(_matrix(sample["embedding"].combine_chunks(), dimensions or 1), partitions, seed)
-    filed = keep(_routed(vectors, router, 1).selectExpr("vec_id", "embedding", "partitions[0] AS partition"))
-    return Index(router, filed, _partition_sizes(filed))
-
-
-def recall_by_probes(index: Index, queries: DataFrame, count: int, sample_queries: int = 256) -> list[float]:
-    """The recall that probing 1, 2, ... all partitions gives, measured against brute force over every indexed row.
+    with Scratch(embeddings.sparkSession) as scratch:
+        vectors = scratch.store(_usable(embeddings))
+        rows, dimensions = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        sample = seeded_sample(vectors, "vec_id", rows, sample_rows, seed).toArrow()
+        most = max(1, len(sample) // _SAMPLE_ROWS_PER_PARTITION)
+        partitions = max(1, min(partitions or round(math.cbrt(rows)), most))
+        router = learn_router(_matrix(sample["embedding"].combine_chunks(), dimensions or 1), partitions, seed)
+        filed = scratch.store(_to_partitions(vectors, router, 1))
+
+        sizes = dict(filed.groupBy("partition").count().collect())
+        wanted = {each: min(size // max(leaf_rows, _SAMPLE_ROWS_PER_PARTITION), most) for each, size in sizes.items()}
+        leaves = {each: count for each, count in wanted.items() if count > 1}
+        learn = partial(_learn_leaves, leaves=leaves, dimensions=router.dimensions, sample_rows=sample_rows, seed=seed)
+        samples = _thinned(filed, {each: sizes[each] for each in leaves}, sample_rows, seed).groupBy("partition")
+        routers = keep(samples.applyInArrow(lambda sample: learn(sample), _LEAF_ROUTERS)) if leaves else None
+        placed = keep(_to_leaves(filed, sizes, leaves, routers, 1).drop("leaf_turn"))
+    return Index(router, leaves, routers, placed, _leaf_sizes(placed))
+
+
+def recall_grid(index: Index, queries: DataFrame, count: int, sample_queries: int = 256) -> np.ndarray:
+    """The recall of probing 1, 2, ... partitions and 1, 2, ... leaves of each, against brute force over every row.
 
     It is measured on at most ``sample_queries`` of the queries, which travel with the tasks.
     """
     queries = _usable(queries)
     sample = seeded_sample(queries, "vec_id", queries.count(), sample_queries, _QUERY_SEED).toArrow()
-    dimensions, found = index.router.dimensions, np.zeros(index.router.partitions)
+    dimensions, found = index.router.dimensions, np.zeros(index.fewest_rows().shape)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _nearest_in_block(sample, pa.Table.from_batches([batch]), dimensions, count).to_batches()
 
-    truth = _best(index.vectors.mapInArrow(brute_force, _SCORED), count).select("query_id", "partition").collect()
+    truth = _best(index.vectors.mapInArrow(brute_force, _SCORED), count).select("query_id", *_LEAF).collect()
     turns = index.router.ranking(_matrix(sample["embedding"].combine_chunks(), dimensions)).argsort(axis=1)
-    turn_of = dict(zip(sample["vec_id"].to_pylist(), turns))
-    for query_id, partition in truth:
-        found[turn_of[query_id][partition]] += 1
-    return (found.cumsum() / len(truth)).tolist() if truth else [1.0] * len(found)
+    turn_of, leaf_turn_of = dict(zip(sample["vec_id"].to_pylist(), turns)), _leaf_turns(index, sample, truth)
+    for hit in truth:
+        found[turn_of[hit.query_id][hit.partition], leaf_turn_of.get(hit, 0)] += 1
+    return found.cumsum(axis=0).cumsum(axis=1) / len(truth) if truth else found + 1
 
 
-def search(index: Index, queries: DataFrame, count: int, probes: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def recall_by_probes(index: Index, queries: DataFrame, count: int, sample_queries: int = 256) -> list[float]:
+    """The ``recall_grid`` for whole partitions."""
+    return recall_grid(index, queries, count, sample_queries)[:, -1].tolist()
+
+
+def fewest_probes(index: Index, queries: DataFrame, count: int, recall: float) -> tuple[int, int, float]:
+    """The partitions and leaves per partition that give ``recall`` and full answers most cheaply, and their recall."""
+    recalls = recall_grid(index, queries, count)
+    enough = np.argwhere((recalls >= recall) & (index.fewest_rows() > count)) + 1
+    probes, leaf_probes = min(enough.tolist(), key=math.prod, default=recalls.shape)
+    return probes, leaf_probes, float(recalls[probes - 1, leaf_probes - 1])
+
+
+def search(
+    index: Index,
+    queries: DataFrame,
+    count: int,
+    probes: int,
+    leaf_probes: int | None = None,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
     """Each query's ``count`` nearest rows in its ``probes`` most probable partitions, but for the row of its own id.
 
-    The columns are ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the inner product in double
-    precision. Ties go to the smaller id. A partition with many rows, or many queries, is split into blocks.
+    In each it looks at its ``leaf_probes`` most probable leaves, or else at all. The columns are ``query_id``, ``rank``
+    (from 1), ``vec_id`` and ``score``, the inner product in double precision. Ties go to the smaller id. A leaf with
+    many rows, or many queries, is split into blocks.
     """
-    routed = keep(_routed(_usable(queries), index.router, probes))
-    visits = routed.selectExpr("vec_id", "embedding", "explode(partitions) AS partition")
-    dimensions, every_partition = index.router.dimensions, range(index.router.partitions)
-    row_blocks, query_blocks = (
-        F.lit([1 + sizes.get(each, 0) // block_rows for each in every_partition])[F.col("partition")]
-        for sizes in (index.sizes, _partition_sizes(visits))
-    )
-    asking = visits.withColumn("query_block", F.pmod(F.hash("vec_id"), query_blocks))
-    asking = asking.withColumn("row_block", F.explode(F.sequence(F.lit(0), row_blocks - 1)))
-    held = index.vectors.withColumn("row_block", F.pmod(F.hash("vec_id"), row_blocks))
-    held = held.withColumn("query_block", F.explode(F.sequence(F.lit(0), query_blocks - 1)))
-
-    cell = ("partition", "row_block", "query_block")
-    cells = asking.groupBy(*cell).cogroup(held.groupBy(*cell))
-    scored = cells.applyInArrow(lambda asked, rows: _nearest_in_block(asked, rows, dimensions, count), _SCORED)
+    routed = keep(_to_partitions(_usable(queries), index.router, probes))
+    asked = Counter(dict(routed.groupBy("partition").count().collect()))
+    visits = _to_leaves(routed, asked, index.leaves, index.leaf_routers, leaf_probes)
+    visits = keep(visits) if index.leaves else visits
+    counts = [
+        (*leaf, 1 + index.sizes.get(leaf, 0) // block_rows, 1 + size // block_rows)
+        for leaf, size in _leaf_sizes(visits).items()
+    ]
+    columns = dict.fromkeys((*_LEAF, "row_blocks", "query_blocks"), "int")
+    blocks, dimensions = F.broadcast(small_frame(queries.sparkSession, counts, columns)), index.router.dimensions
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> GroupedData:
+        placed = rows.join(blocks, _LEAF).selectExpr(
+            *rows.columns,
+            f"pmod(hash(vec_id), {own}_blocks) AS {own}_block",
+            f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
+        )
+        return placed.groupBy(*_LEAF, "row_block", "query_block")
+
+    cells = in_cells(visits, "query", "row").cogroup(in_cells(index.vectors, "row", "query"))
+    scored = cells.applyInArrow(lambda asking, rows: _nearest_in_block(asking, rows, dimensions, count), _SCORED)
     return _best(scored, count).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int, recall: float = 0.95) -> DataFrame:
-    """Index the rows, probe as many partitions as ``recall`` takes, and add the ``measured_recall`` to ``search``.
+    """Index the rows, probe as widely as ``recall`` takes, and add the ``measured_recall`` to ``search``.
 
-    The probed partitions always hold enough rows for a full answer. If either table is empty, so is the result.
+    The probed leaves always hold enough rows for a full answer. If either table is empty, so is the result.
     """
     index = build_index(embeddings)
-    recalls = recall_by_probes(index, queries, count)
-    smallest = np.cumsum(sorted(index.sizes.get(each, 0) for each in range(index.router.partitions)))
-    enough = max(np.searchsorted(recalls, recall), np.searchsorted(smallest, count + 1))
-    probes = min(int(enough) + 1, len(recalls))
-    return search(index, queries, count, probes).withColumn("measured_recall", F.lit(recalls[probes - 1]))
+    probes, leaf_probes, measured = fewest_probes(index, queries, count, recall)
+    return search(index, queries, count, probes, leaf_probes).withColumn("measured_recall", F.lit(measured))
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -119,8 +183,8 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
-def _partition_sizes(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy("partition").count().collect())
+def _leaf_sizes(rows: DataFrame) -> dict[tuple[int, int], int]:
+    return {(partition, leaf): size for partition, leaf, size in rows.groupBy(*_LEAF).count().collect()}
 
 
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
@@ -132,15 +196,68 @@ def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     return matrix[:, :dimensions]
 
 
-def _routed(vectors: DataFrame, router: Router, probes: int) -> DataFrame:
-    """Add each vector's ``probes`` most probable ``partitions``."""
+def _to_partitions(vectors: DataFrame, router: Router, probes: int) -> DataFrame:
+    """Each vector with each ``partition`` of its ``probes`` most probable."""
 
     @F.arrow_udf("array<int>")
     def most_probable(embedding: pa.Array) -> pa.Array:
         chosen = router.ranking(_matrix(embedding, router.dimensions))[:, :probes].astype(np.int32)
         return pa.ListArray.from_arrays(np.arange(len(chosen) + 1) * chosen.shape[1], chosen.ravel())
 
-    return vectors.withColumn("partitions", most_probable("embedding"))
+    return vectors.withColumn("partition", F.explode(most_probable("embedding")))
+
+
+def _thinned(filed: DataFrame, sizes: Mapping[int, int], sample_rows: int, seed: int) -> DataFrame:
+    """About twice ``sample_rows`` of each of some partitions, with the ``draw`` to choose among those by."""
+    counts = small_frame(filed.sparkSession, list(sizes.items()), {"partition": "int", "size": "long"})
+    drawn = filed.join(F.broadcast(counts), "partition").withColumn("draw", F.expr(f"xxhash64({seed}L, vec_id)"))
+    return drawn.where(f"pmod(draw, size) < {2 * sample_rows + 64}")
+
+
+def _learn_leaves(rows: pa.Table, leaves: Mapping[int, int], dimensions: int, sample_rows: int, seed: int) -> pa.Table:
+    sample = rows.sort_by("draw")["embedding"][:sample_rows].combine_chunks()
+    router = learn_router(_matrix(sample, dimensions), leaves[rows["partition"][0].as_py()], seed)
+    return pa.table({"partition": rows["partition"][:1], "weights": [router.weights.ravel()], "bias": [router.bias]})
+
+
+def _to_leaves(
+    rows: DataFrame, sizes: Mapping[int, int], leaves: Mapping[int, int], routers: DataFrame | None, probes: int | None
+) -> DataFrame:
+    """Each row with each ``leaf`` of its ``probes`` most probable in its partition, and that leaf's turn, from 0.
+
+    A partition's router is sent to each block of its rows, whose ``sizes`` are known. The routers never meet.
+    """
+    is_divided = F.col("partition").isin(list(leaves))
+    undivided = rows.where(~is_divided).withColumns({"leaf": F.lit(0), "leaf_turn": F.lit(0)})
+    if routers is None:
+        return undivided
+    kept = rows.columns
+
+    def route(block: pa.Table, stored: pa.Table) -> pa.Table:
+        weights, bias = (stored[name][0].values.to_numpy() for name in ("weights", "bias"))
+        router = Router(weights.reshape(-1, len(bias)), bias)
+        chosen = router.ranking(_matrix(block["embedding"].combine_chunks(), router.dimensions))[:, :probes]
+        row, turn = np.indices(chosen.shape, np.int32).reshape(2, -1)
+        added = chosen.ravel().astype(np.int32), turn
+        return pa.table([*block.select(kept).take(row).columns, *added], [*kept, "leaf", "leaf_turn"])
+
+    counts = [1 + sizes[each] // BLOCK_ROWS if each in leaves else 1 for each in range(max(leaves) + 1)]
+    blocks = F.lit(counts)[F.col("partition")]
+    dealt = rows.where(is_divided).withColumn("block", F.pmod(F.hash("vec_id"), blocks))
+    copies = routers.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    cells = dealt.groupBy("partition", "block").cogroup(copies.groupBy("partition", "block"))
+    return undivided.union(cells.applyInArrow(route, undivided.schema.toNullable()))
+
+
+def _leaf_turns(index: Index, queries: pa.Table, hits: list[tuple[int, int, int]]) -> dict[tuple, int]:
+    """For each query, partition and leaf among ``hits``, how many leaves the query would probe before that one."""
+    if not index.leaves:
+        return {}
+    spark = index.vectors.sparkSession
+    wanted = small_frame(spark, list(set(hits)), {"vec_id": "long", "partition": "int", "wanted": "int"})
+    asking, sizes = wanted.join(spark.createDataFrame(queries), "vec_id"), Counter(hit[1] for hit in hits)
+    turns = _to_leaves(asking, sizes, index.leaves, index.leaf_routers, None).where("leaf = wanted")
+    return {row[:3]: row[3] for row in turns.select("vec_id", *_LEAF, "leaf_turn").collect()}
 
 
 def _nearest_in_block(queries: pa.Table, rows: pa.Table, dimensions: int, count: int) -> pa.Table:
@@ -163,8 +280,8 @@ def _nearest_in_block(queries: pa.Table, rows: pa.Table, dimensions: int, count:
         best = np.lexsort((ids[row], -scores, query))[enumerate_runs(np.bincount(query))[1] < count]
         found.append((first + query[best], row[best], scores[best]))
     query, row, scores = map(np.concatenate, zip(*found))
-    partition = rows["partition"].take(row)
-    return pa.table({"query_id": query_ids[query], "vec_id": ids[row], "partition": partition, "score": scores})
+    places = {name: rows[name].take(row) for name in _LEAF}
+    return pa.table({"query_id": query_ids[query], "vec_id": ids[row], **places, "score": scores})
 
 
 def _best(scored: DataFrame, count: int) -> DataFrame:

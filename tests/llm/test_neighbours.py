@@ -45,6 +45,24 @@ def test_two_probes_of_twelve_find_the_neighbours_of_clustered_vectors(spark):
     assert neighbours.recall_by_probes(index, asked, 10)[1] == pytest.approx(found)
 
 
+def test_leaves_keep_the_scored_share_falling_where_partitions_cannot_grow(spark):
+    random, shares = np.random.default_rng(1), []
+    for rows in (800, 6400):
+        points = random.normal(size=(rows // 50, 48)).repeat(50, axis=0) + 0.2 * random.normal(size=(rows, 48))
+        table = small_frame(spark, list(enumerate(points.tolist())), COLUMNS)
+        index, asked = neighbours.build_index(table, partitions=4, leaf_rows=100), table.where("vec_id % 20 = 0")
+        probes, leaf_probes, measured = neighbours.fewest_probes(index, asked, 10, recall=0.95)
+        found = neighbours.search(index, asked, 10, probes, leaf_probes).collect()
+
+        scores = points[::20] @ points.T
+        np.fill_diagonal(scores[:, ::20], -np.inf)
+        truth = np.argsort(-scores)[:, :10]
+        assert sum(index.sizes.values()) == rows and len(found) == truth.size and measured >= 0.95
+        assert np.mean([row.vec_id in truth[row.query_id // 20] for row in found]) >= 0.9
+        shares.append(probes * leaf_probes / len(index.sizes))
+    assert shares[1] < shares[0] / 2, shares
+
+
 def test_a_hot_vector_is_split_into_blocks_and_its_ties_go_to_the_smaller_id(spark):
     points = clustered(300).tolist()
     vectors = {key: points[0 if key % 3 == 0 else key] for key in range(300)}
