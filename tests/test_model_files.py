@@ -1,8 +1,10 @@
 """Monthly files that another tool has stored with other types. The junk values are made up."""
 
 import datetime
+import inspect
 import shutil
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,14 +12,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from passerby.jobs.clean import clean_feed
-from passerby.plans import campaigns, feeds, kpis
+from passerby.plans import catalog, feeds, kpis, sql
+from passerby.runtime import run_concurrently
 from passerby.sources import peeks
 from passerby.sources.feeds import FOOTFALL
 from passerby.sources.layouts import LayoutIndex
 from passerby.sources.model_files import read_model_files, retyping_report
 from passerby.sources.warehouse import CLEAN_TABLES, Warehouse
 from tests.builders import footfall, march
-from tests.compare import assert_same_rows, plan_of, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, connect, plan_of
 
 
 def write(path: Path, **columns: list) -> None:
@@ -89,14 +92,23 @@ def edited(refreshed, tmp_path_factory) -> str:
     return str(model)
 
 
-@pytest.mark.parametrize("report", [campaigns.client_figures, campaigns.pre_campaign_report])
-def test_client_reports_are_unchanged_by_such_edits(spark, tiny_dir, edited, report):
-    assert_same_rows(report(spark, edited, filters_dir=tiny_dir), rows_of(report(spark, tiny_dir)))
+def test_every_exact_report_is_unchanged_by_such_edits(spark, tiny_dir, edited):
+    reports, statements = catalog.by_name(), sql.statements()
 
+    def compare(name: str, options: dict[str, str]) -> None:
+        try:
+            assert_matches_sql(reports[name](spark, edited, **options), connect(tiny_dir), statements[name])
+        except Exception as error:
+            raise AssertionError(name) from error
 
-@pytest.mark.parametrize("report", [feeds.footfall_model_table, feeds.age_long])
-def test_the_model_tables_are_unchanged_by_such_edits(spark, tiny_dir, edited, report):
-    assert_same_rows(report(spark, edited), rows_of(report(spark, tiny_dir)))
+    # A restatement also needs the waiting deliveries, which a model doesn't hold.
+    names = statements.keys() - {"campaign_restatement"}
+    parameters = {name: inspect.signature(reports[name]).parameters for name in names}
+    on_the_model = [partial(compare, name, {}) for name, each in parameters.items() if "selection" in each]
+    for_clients = [
+        partial(compare, name, {"filters_dir": tiny_dir}) for name, each in parameters.items() if "filters_dir" in each
+    ]
+    assert len(run_concurrently(spark, on_the_model + for_clients)) > 50
 
 
 def test_filters_still_reach_the_scan_of_the_well_typed_files(spark, edited):
