@@ -73,7 +73,7 @@ class Campaigns:
 
     @cached_property
     def scope(self) -> Scope:
-        """The months and sites that any campaign has booked."""
+        """The months, sites and hours that any campaign has booked."""
         booking = self._campaigns.where(is_set("site_ids"))
         return Scope(booking, booking.selectExpr("explode(array_compact(site_ids)) AS code"))
 
@@ -81,6 +81,10 @@ class Campaigns:
         """The ``footfall_cells`` that the campaigns need."""
         return footfall_cells(self.scope.narrow(footfall), measures)
 
+    def delivery_cells(self, footfall: DataFrame) -> DataFrame:
+        """The fewer cells that suffice without profiles: a campaign that lists no hours needs only day totals."""
+        return footfall_cells(self.scope.narrow_to_totals(footfall))
+
     def delivery(self, cells: DataFrame) -> DataFrame:
         """Per campaign, the sites booked, the sites and days measured and the three figures delivered."""
         per_site_and_per_month = [["campaign_id", "code"], ["campaign_id", "year_month"]]
@@ -222,7 +226,8 @@ def restatement(campaigns: DataFrame, sites: DataFrame, stored: DataFrame, reexp
     touched = Campaigns(campaigns, sites).touched_by(materialise(corrected_site_days(corrected, reexports)))
     affected = materialise(campaigns.join(touched, "campaign_id"))
     booked = Campaigns(affected, sites)
-    stored, sent = booked.scope.narrow(stored), booked.scope.narrow(sent)
+    # A re-exported day replaces every hour of the stored one, also those that it lacks.
+    stored, sent = booked.scope.narrow_to_totals(stored), booked.scope.narrow_days(sent)
     before, after = run_concurrently(
         campaigns.sparkSession, (partial(footfall_cells, stored), lambda: footfall_cells(apply_reexports(stored, sent)))
     )

@@ -1,14 +1,19 @@
 """Narrowing the feeds to what a table of campaigns or saved selections can ask about, before anything is summed.
 
 Spark prunes partitions for a join only if that is on the partition column itself. These tables hold date ranges and
-lists of sites, so their months and codes are looked up first and then put into the plan.
+lists of sites and hours, so their months, codes and hours are looked up first and then put into the plan.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from passerby.functions.filters import is_set
 from passerby.functions.sql import texts
 from passerby.operators.joins import can_broadcast
+from passerby.runtime import materialise
+from passerby.vocabulary import WHOLE_DAY
 
 # Up to this many codes are pushed into the scan, where they let it skip row groups and pages.
 LISTED_CODES = 256
@@ -19,8 +24,9 @@ _FIRST_DAY, _LAST_DAY = "DATE '0001-01-01'", "DATE '9999-12-31'"
 class Scope:
     """The months that some date ranges touch, and the codes of some sites. Every row that they need is kept.
 
-    ``ranges`` have a ``date_from`` and an exclusive ``date_to``, null being open. ``sites`` have a ``code``, where
-    null stands for every code. One row per starting month is collected, and ``LISTED_CODES`` + 1 codes at most.
+    ``ranges`` have a ``date_from`` and an exclusive ``date_to``, null being open. They may list ``hours``, and last all
+    day if they don't. ``sites`` have a ``code``, where null stands for every code. One row per starting month is
+    collected, and ``LISTED_CODES`` + 1 codes at most.
     """
 
     def __init__(self, ranges: DataFrame, sites: DataFrame):
@@ -30,9 +36,20 @@ class Scope:
         self._codes = [row.code for row in found if row.first is None]
         self._is_endless = any(row.is_endless for row in found)
         self._spans = _merged([(row.first, row.last) for row in found if row.first])
+        self._is_all_day = not self._spans or any(row.is_all_day for row in found)
+        self._hours = [hour for hour in range(24) if any((row.hour_bits or 0) >> hour & 1 for row in found)]
 
     def narrow(self, feed: DataFrame, month: str = "year_month") -> DataFrame:
-        """The rows of these sites and months. The other months' partitions of a stored feed are not read."""
+        """The rows of these sites, months and hours."""
+        feed = self.narrow_days(feed, month)
+        return feed if self._is_all_day else _at_hours(feed, self._hours)
+
+    def narrow_to_totals(self, footfall: DataFrame) -> DataFrame:
+        """Like ``narrow``, for figures that take just the day totals of a range that lasts all day."""
+        return _at_hours(self.narrow_days(footfall), [*self._hours, WHOLE_DAY] if self._is_all_day else self._hours)
+
+    def narrow_days(self, feed: DataFrame, month: str = "year_month") -> DataFrame:
+        """All hours of these sites and months. The other months' partitions of a stored feed are not read."""
         if not self._is_endless:
             spans = (f"{month} >= '{first}' AND {month} <= '{last}'" for first, last in self._spans)
             feed = feed.where(" OR ".join(spans) or "false")
@@ -44,20 +61,35 @@ class Scope:
             return feed
         if len(self._codes) <= LISTED_CODES:
             return feed.where(f"code IN ({texts(self._codes) or 'NULL'})")
-        return feed.join(F.broadcast(self._sites), "code", "semi") if can_broadcast(self._sites) else feed
+        sites = self._measured_sites
+        return feed.join(F.broadcast(sites), "code", "semi") if can_broadcast(sites) else feed
+
+    @cached_property
+    def _measured_sites(self) -> DataFrame:
+        """A large table of bookings may name few different sites. Storing them shows how few."""
+        return self._sites if can_broadcast(self._sites) else materialise(self._sites)
+
+
+def _at_hours(feed: DataFrame, hours: list[int]) -> DataFrame:
+    return feed.where(f"hour IN ({', '.join(map(str, hours)) or 'NULL'})")
 
 
 def _month_spans(ranges: DataFrame) -> DataFrame:
     """Per ``first`` month, the ``last``. Only a range that ``is_endless`` both ways takes the rows without a date."""
+    if "hours" not in ranges.columns:
+        ranges = ranges.withColumn("hours", F.lit(None).cast("array<int>"))
     days = ranges.selectExpr(
         f"greatest(date_from, {_FIRST_DAY}) AS first_day",
         f"least(date_to - 1, {_LAST_DAY}) AS last_day",
         "date_from IS NULL AND date_to IS NULL AS is_endless",
+        f"NOT ({is_set('hours')}) AS is_all_day",
+        "aggregate(array_intersect(hours, sequence(0, 23)), 0, (bits, hour) -> bits | shiftleft(1, hour)) AS hour_bits",
     )
+    flags = (F.max(name).alias(name) for name in ("is_endless", "is_all_day"))
     return (
         days.where("first_day <= last_day")
         .groupBy(F.expr("left(first_day, 7) AS first"))
-        .agg(F.expr("left(max(last_day), 7) AS last"), F.max("is_endless").alias("is_endless"))
+        .agg(F.expr("left(max(last_day), 7) AS last"), F.expr("bit_or(hour_bits) AS hour_bits"), *flags)
     )
 
 

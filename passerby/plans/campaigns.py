@@ -22,7 +22,8 @@ from passerby.sources.warehouse import Warehouse
 
 
 def _open(spark: SparkSession, data_dir: str, filters_dir: str | None, table: str) -> tuple[Model, DataFrame]:
-    return Model(spark, data_dir), Warehouse(spark, filters_dir or data_dir).read(table)
+    model = Model(spark, data_dir)
+    return model, Warehouse(spark, filters_dir or model.tables.root).read(table)
 
 
 def _open_selections(spark: SparkSession, data_dir: str, filters_dir: str | None) -> tuple[Model, SavedSelections]:
@@ -88,19 +89,19 @@ def report_page_export(
 def post_campaign_report(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """The audience and impressions that every campaign delivered on its screens, dates and hours."""
     model, booked = _open_campaigns(spark, data_dir, filters_dir)
-    return booked.delivery(booked.cells(model.footfall()))
+    return booked.delivery(booked.delivery_cells(model.footfall()))
 
 
 def campaign_site_delivery(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Every campaign's delivery by booked screen, including the screens that delivered nothing."""
     model, booked = _open_campaigns(spark, data_dir, filters_dir)
-    return booked.site_delivery(booked.cells(model.footfall()))
+    return booked.site_delivery(booked.delivery_cells(model.footfall()))
 
 
 def campaign_daily_delivery(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Every campaign's delivery day by day, for the trend chart of its report."""
     model, booked = _open_campaigns(spark, data_dir, filters_dir)
-    return booked.daily_delivery(booked.cells(model.footfall()))
+    return booked.daily_delivery(booked.delivery_cells(model.footfall()))
 
 
 def campaign_demographics(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
@@ -143,9 +144,10 @@ def client_figures(spark: SparkSession, data_dir: str, filters_dir: str | None =
     footfall, by_month = model.site_footfall(), ["year_month"]
     ages = audience.age_audience(footfall, model.age_profiles(), by_month)
     classes = audience.class_audience(footfall, model.demographics(), by_month)
+    delivered = booked.delivery(booked.delivery_cells(model.footfall()))
     reports = {
         "headline_kpis": (kpis.headline(footfall), "year_month", "NULL", "ots"),
-        "post_campaign_report": (booked.delivery(booked.cells(model.footfall())), "campaign_id", "NULL", "ots"),
+        "post_campaign_report": (delivered, "campaign_id", "NULL", "ots"),
         "age_audience": (ages, "year_month", "age_bracket", "audience"),
         "class_audience": (classes, "year_month", "segment_column", "audience"),
         "affinity_by_category": (affinity.by_category(model.affinity()), "category", "NULL", "avg_index"),

@@ -1,4 +1,4 @@
-"""Client reports read only the months and sites that their filter table names."""
+"""Client reports read only the months, sites and hours that their filter table names."""
 
 import datetime
 import re
@@ -70,6 +70,40 @@ def test_a_restatement_sums_only_the_campaigns_that_it_touches(spark, estate, fo
     assert (scans := footfall_scans(written_plans)) and all("EqualTo(code,10001)" in scan for scan in scans)
 
 
+@pytest.mark.parametrize(
+    ("hours", "pushed", "populations"),
+    [
+        ([None, []], "EqualTo(hour,25)", [5.0, 5.0]),
+        ([[8, 8, None, 25, 40], [24]], "EqualTo(hour,8)", [5.0, None]),
+        ([None, [8]], "In(hour, [25,8])", [5.0, 5.0]),
+    ],
+)
+def test_a_delivery_reads_only_the_day_totals_and_the_booked_hours(
+    spark, estate, folder, written_plans, hours, pushed, populations
+):
+    booked = [{"campaign_id": number, **ONE_WEEK, "hours": each} for number, each in enumerate(hours)]
+
+    delivered = campaigns.post_campaign_report(spark, estate[1], folder.put("campaigns", booked))
+
+    assert_same_rows(delivered.select("campaign_id", "population"), list(enumerate(populations)))
+    assert (scans := footfall_scans(written_plans)) and all(pushed in scan for scan in scans)
+
+
+def test_a_day_sent_again_without_the_booked_hour_still_replaces_it(spark, estate, folder):
+    _, model = estate
+    write_csv(Path(model, "footfall", "footfall_fix.csv"), FOOTFALL, [footfall(day=26, population=8.0)])
+    filters = folder.put("campaigns", [{"campaign_id": 1, **ONE_WEEK, "hours": [8]}])
+    restated = campaigns.campaign_restatement(spark, model, filters)
+    assert_same_rows(restated.select("population_before", "population_after"), [(5.0, None)])
+
+
+def test_the_few_sites_of_very_many_bookings_still_narrow(spark):
+    bookings = spark.range(2_000_000).selectExpr(f"string(id % {scope.LISTED_CODES + 1}) AS code")
+    always = spark.sql("SELECT date(NULL) AS date_from, date(NULL) AS date_to")
+    narrowed = scope.Scope(always, bookings).narrow(spark.range(1000).selectExpr("string(id) AS code"))
+    assert not scope.can_broadcast(bookings.distinct()) and narrowed.count() == scope.LISTED_CODES + 1
+
+
 @pytest.mark.parametrize(
     ("ranges", "months"),
     [
