@@ -1,13 +1,14 @@
 """An index of how each Parquet file of a table is laid out, so that files of different types can be read apart.
 
 Executors read the footers. A job that writes the table may store what they found in its folder. A reader then has
-only the files opened that are new or were edited since, which it tells by their size and time.
+only the files opened that are new or were edited since, which it tells by their size and time. If there are none, no
+Python runs in its tasks.
 """
 
 import json
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from passerby.runtime import shuffle_tasks
@@ -44,13 +45,12 @@ class LayoutIndex:
 
     def files(self) -> DataFrame:
         """Each file's ``path``, ``folders`` and ``columns``, the last null if its footer can't be read."""
-        known, new = self._known_and_new()
-        return known.unionByName(new).selectExpr("path", f"{_FOLDERS} AS folders", "columns")
+        return self._completed(self._indexed())
 
     def store(self) -> None:
         """Add the files that the stored index lacks. It only grows, so that a reader may use it at any time."""
         if self._files.is_folder(self._folder):
-            new = self._known_and_new()[1].where("columns IS NOT NULL").select(*_FILE, "columns")
+            new = self._opened(self._indexed()).where("columns IS NOT NULL").select(*_FILE, "columns")
             new.hint("rebalance").write.mode("append").json(self._stored, compression="gzip")
 
     def layouts(self) -> list[Layout]:
@@ -58,8 +58,11 @@ class LayoutIndex:
 
         A file without a readable footer counts as one of those, so that it fails just the reports that need it.
         """
-        files = self.files()
-        kinds = files.groupBy("columns", "folders").count().collect()
+        files = self._indexed()
+        kinds = _kinds(files) if self._files.exists(self._stored) else None
+        if kinds is None or any(kind.columns is None for kind in kinds):
+            files = self._completed(files)
+            kinds = _kinds(files)
         if not kinds:
             return []
         usual = max(kinds, key=lambda kind: (kind.columns is not None, kind["count"], kind.columns))
@@ -71,13 +74,21 @@ class LayoutIndex:
             layouts += [Layout(json.loads(columns or "{}"), folders, paths) for columns, folders, paths in groups]
         return layouts
 
-    def _known_and_new(self) -> tuple[DataFrame, DataFrame]:
-        files = list_files(self._spark, self._folder)
-        if self._files.exists(self._stored):
-            stored = self._spark.read.schema(_STORED).json(literal_path(self._stored))
-            files = files.join(stored, _FILE, "left")
-        else:
-            files = files.withColumn("columns", F.lit(None).cast("string"))
-        unseen = files.where("columns IS NULL").drop("columns").coalesce(shuffle_tasks(self._spark))
-        opened = parquet_columns(unseen, self._folder).withColumnRenamed("found", "columns").drop("fault")
-        return files.where("columns IS NOT NULL"), opened
+    def _indexed(self) -> DataFrame:
+        """Every file, with its ``columns`` if the stored index has them. None is opened."""
+        files = list_files(self._spark, self._folder).withColumn("folders", F.expr(_FOLDERS))
+        if not self._files.exists(self._stored):
+            return files.withColumn("columns", F.lit(None).cast("string"))
+        return files.join(self._spark.read.schema(_STORED).json(literal_path(self._stored)), _FILE, "left")
+
+    def _opened(self, indexed: DataFrame) -> DataFrame:
+        unseen = indexed.where("columns IS NULL").drop("columns").coalesce(shuffle_tasks(self._spark))
+        return parquet_columns(unseen, self._folder).withColumnRenamed("found", "columns").drop("fault")
+
+    def _completed(self, indexed: DataFrame) -> DataFrame:
+        files = indexed.where("columns IS NOT NULL").unionByName(self._opened(indexed))
+        return files.select("path", "folders", "columns")
+
+
+def _kinds(files: DataFrame) -> list[Row]:
+    return files.groupBy("columns", "folders").count().collect()

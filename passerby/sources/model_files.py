@@ -29,8 +29,9 @@ _DIMENSIONS = ("hour", "radius", "is_grand_total", "is_default", "age_sort")
 def read_model_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """All rows of the files below ``folder`` with the types of the clean table ``table``. Hidden files are skipped.
 
-    Numbers may be text with surrounding spaces, and an integer may be written 3.0. Junk, NaN, a fraction or an
-    overflow in an integer column, and a column that a file lacks, are null. Profiles keep any new percentages.
+    Numbers may be text with surrounding spaces, an integer may be written 3.0, and a flag may be a boolean. Junk, NaN,
+    a fraction or an overflow in an integer column, and a column that a file lacks, are null. Profiles keep any new
+    percentages.
     """
     return _read(spark, folder, table, flagged=())
 
@@ -97,6 +98,8 @@ def _converted(name: str, stored: str | None, wanted: str) -> str:
         return f"CAST(NULL AS {wanted})"
     if stored == wanted:
         return number(name) if wanted == "double" else value
+    if stored == "boolean" and wanted in _NUMBERS:
+        return f"CAST({value} AS {wanted})"
     if stored == NANOSECONDS:
         value = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, {value} DIV 1000000000)"
     is_fractional = stored in ("float", "double") or stored.startswith("decimal")

@@ -65,7 +65,7 @@ def first_line(head: bytes) -> str:
 def copy_into(spark: SparkSession, path: str, folder: str, name: str) -> None:
     """Copy a file into an existing folder. A task does it, unless only the driver's JVM can reach both."""
     files = Files(spark)
-    (source, old), (target, parent) = (_arrow_store(files.qualified(each)) for each in (path, folder))
+    (source, old), (target, parent) = (arrow_store(files.qualified(each)) for each in (path, folder))
     if source is None or target is None:
         files.copy(path, f"{folder}/{name}")
     else:
@@ -80,7 +80,7 @@ def _peek(
     cut_out: Callable[[Callable[..., DataFrame]], DataFrame],
 ) -> DataFrame:
     root = Files(files.sparkSession).qualified(folder)
-    store, base = _arrow_store(root)
+    store, base = arrow_store(root)
     schema = files.selectExpr("*", "string(NULL) AS found", "string(NULL) AS fault").schema
     if store is None:
         excerpts = cut_out(partial(_scan, files, folder))
@@ -103,7 +103,7 @@ def _peek(
     return files.mapInArrow(peek, schema)
 
 
-def _arrow_store(root: str) -> tuple[FileSystem | None, str]:
+def arrow_store(root: str) -> tuple[FileSystem | None, str]:
     """Arrow's file system and path for a folder, if Arrow finds it there."""
     try:
         store, base = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", root), safe="/:@"))

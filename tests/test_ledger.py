@@ -91,7 +91,7 @@ def test_the_driver_opens_none_of_a_thousand_headers(spark, tmp_path, touched):
 @pytest.mark.parametrize("arrow_reaches_it", [True, False])
 def test_a_header_that_cannot_be_read_is_the_fault_of_its_file_alone(spark, tmp_path, monkeypatch, arrow_reaches_it):
     if not arrow_reaches_it:
-        monkeypatch.setattr(peeks, "_arrow_store", lambda root: (None, root))
+        monkeypatch.setattr(peeks, "arrow_store", lambda root: (None, root))
     for name in ("footfall 100%.csv", "footfall_gone.csv"):
         write_csv(tmp_path / name, FOOTFALL, [footfall()] * 3, ["code", "hour"])
     inbox = FolderInbox.of_feed(spark, FOOTFALL, str(tmp_path))

@@ -14,7 +14,7 @@ import pytest
 from passerby.jobs.clean import clean_feed
 from passerby.plans import catalog, feeds, kpis, sql
 from passerby.runtime import run_concurrently
-from passerby.sources import peeks
+from passerby.sources import layouts, peeks
 from passerby.sources.feeds import FOOTFALL
 from passerby.sources.layouts import LayoutIndex
 from passerby.sources.model_files import read_model_files, retyping_report
@@ -123,10 +123,21 @@ def test_only_files_that_changed_since_the_refresh_are_opened(spark, edited, mon
     assert {row.path for row in opened.collect()} == {f"file:{file}" for file in stored[::3]}
 
 
+def test_an_unedited_model_needs_no_python_in_its_tasks(spark, refreshed, monkeypatch):
+    monkeypatch.delattr(layouts, "parquet_columns")
+    tables = Warehouse(spark, refreshed)
+    assert tables.read_retyped("footfall").count() == tables.read("footfall").count() > 0
+
+
+def test_flags_that_were_saved_as_booleans_keep_their_rows_in_the_totals(spark, tmp_path):
+    write(tmp_path / "flags.parquet", is_grand_total=[True, False, None])
+    assert_same_rows(read_model_files(spark, str(tmp_path), "footfall").select("is_grand_total"), [(1,), (0,), (None,)])
+
+
 @pytest.mark.parametrize("arrow_reaches_it", [True, False])
 def test_the_types_that_other_tools_write(spark, tmp_path, monkeypatch, arrow_reaches_it):
     if not arrow_reaches_it:
-        monkeypatch.setattr(peeks, "_arrow_store", lambda root: (None, root))
+        monkeypatch.setattr(peeks, "arrow_store", lambda root: (None, root))
     noon = datetime.datetime(2025, 3, 3, 12)
     files = {
         "frame 100%+.parquet": (pa.array([noon], pa.timestamp("ns")), pa.array([25], pa.uint8()), [Decimal("1.5")]),
