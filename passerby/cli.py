@@ -58,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     reading_csv(_refresh, "input", "output").add_argument("--hold-back", **held_back)
     reading_csv(_rebuild, "archive", "output")
     command(_publish, "model", "root")
+    command(_restore, "root").add_argument("release", type=int)
     command(_releases, "root").add_argument("--keep", type=int, default=2, help="how many releases must stay readable")
     command(_sites, "input", "output").add_argument("--separator", default=",", help="of sheets given as CSV")
     reading_csv(_clean, "feed", "folder", "output").add_argument("--format", choices=("parquet", "csv"))
@@ -105,6 +106,12 @@ def _publish(options: argparse.Namespace) -> None:
     print(f"release {publish(Warehouse(_session(), options.model), options.root).number} published")
 
 
+def _restore(options: argparse.Namespace) -> None:
+    """Make an earlier release the current one again, without copying it."""
+    restored = Releases(_session(), options.root).restore(options.release)
+    print(f"release {options.release} restored as release {restored.number}")
+
+
 def _releases(options: argparse.Namespace) -> None:
     """List the releases, and the folders that the latest of them no longer read."""
     releases = Releases(_session(), options.root)

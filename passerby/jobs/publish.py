@@ -4,13 +4,16 @@ Only the months that differ from the last release are copied. The others are sha
 """
 
 import logging
-from functools import partial
+from functools import partial, reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passerby.jobs.reexports import finish_merging
 from passerby.jobs.refresh import MODEL_TABLES, is_refreshing
 from passerby.runtime import run_concurrently
+from passerby.sources.feeds import FEEDS
+from passerby.sources.ledger import HalfCleaned
 from passerby.sources.listing import folder_versions, list_files
 from passerby.sources.releases import PublishedTable, Release, Releases
 from passerby.sources.tables import TABLES
@@ -18,9 +21,12 @@ from passerby.sources.warehouse import CLEAN_TABLES, Warehouse, partition_value
 
 logger = logging.getLogger(__name__)
 
+# The version of the files under each name at the top of a table's folder.
+type _Versions = dict[str, str]
+
 
 class UnfinishedModelError(RuntimeError):
-    """A model lacks tables, or its last refresh has not ended, and so it was not published."""
+    """A model lacks tables, or a job is or was in the middle of changing them, and so it was not published."""
 
 
 class _Draft(Warehouse):
@@ -42,21 +48,25 @@ def publish(model: Warehouse, root: str) -> Release:
 
     Reports that opened an earlier release go on reading it. A publication that fails removes what it wrote, and one
     that is killed leaves a folder that nothing points to. Either way the last release stands, and the job is simply
-    run again. No other job may write to ``model`` meanwhile.
+    run again.
+
+    A release holds one state of the model. It is refused if a refresh or a delivery is half done, or if any file of
+    the model changes while it is copied. A stopped merge is completed first, so none may be running.
     """
-    if missing := [name for name in MODEL_TABLES if not model.has(name)]:
-        raise UnfinishedModelError(f"{model.root} lacks the tables {', '.join(missing)}.")
-    if is_refreshing(model):
-        raise UnfinishedModelError(f"The last refresh of {model.root} has not ended. Run it again first.")
+    _require_finished(model)
     finish_merging(model)
+    versions = _versions(model)
 
     releases = Releases(model.spark, root)
     last = releases.current()
     number = last.number + 1 if last else 1
     draft = _Draft(model.spark, model.files.new_folder(str(root).rstrip("/"), f"release={number}-"))
     try:
-        copies = (partial(_copy, model, draft, name, last) for name in MODEL_TABLES)
+        copies = (partial(_copy, model, draft, name, versions[name], last) for name in MODEL_TABLES)
         tables = dict(zip(MODEL_TABLES, run_concurrently(model.spark, copies), strict=True))
+        _require_finished(model)
+        if changed := [name for name, now in _versions(model).items() if now != versions[name]]:
+            raise UnfinishedModelError(f"{', '.join(changed)} changed while being published. Publish again.")
     except Exception:
         model.files.remove_own(draft.root)
         raise
@@ -64,15 +74,33 @@ def publish(model: Warehouse, root: str) -> Release:
     return releases.open(number)
 
 
-def _copy(model: Warehouse, draft: _Draft, name: str, last: Release | None) -> PublishedTable:
+def _require_finished(model: Warehouse) -> None:
+    if missing := [name for name in MODEL_TABLES if not model.has(name)]:
+        raise UnfinishedModelError(f"{model.root} lacks the tables {', '.join(missing)}.")
+    if is_refreshing(model):
+        raise UnfinishedModelError(f"The last refresh of {model.root} has not ended. Run it again first.")
+    if names := sorted(name for feed in FEEDS.values() for name in HalfCleaned(model, feed.table).names()):
+        raise UnfinishedModelError(f"The cleaning of {', '.join(names)} has not ended. Run it again first.")
+
+
+def _versions(model: Warehouse) -> dict[str, _Versions]:
+    listings = (list_files(model.spark, model.path(name)).withColumn("table", F.lit(name)) for name in MODEL_TABLES)
+    versions: dict[str, _Versions] = {name: {} for name in MODEL_TABLES}
+    for table, name, version in folder_versions(reduce(DataFrame.union, listings), "table").collect():
+        versions[table][name] = version
+    return versions
+
+
+def _copy(model: Warehouse, draft: _Draft, name: str, versions: _Versions, last: Release | None) -> PublishedTable:
     if name in CLEAN_TABLES:
-        return _copy_months(model, draft, name, last)
+        return _copy_months(model, draft, name, versions, last)
     return PublishedTable(dict(draft.replace(name, model.read(name)).dtypes), {draft.folder(name): None})
 
 
-def _copy_months(model: Warehouse, draft: _Draft, name: str, last: Release | None) -> PublishedTable:
+def _copy_months(
+    model: Warehouse, draft: _Draft, name: str, versions: _Versions, last: Release | None
+) -> PublishedTable:
     """A month is unchanged if its files have the same names, sizes and times. Other layouts are copied whole."""
-    versions = dict(folder_versions(list_files(model.spark, model.path(name))).collect())
     in_months = all(map(_is_month, versions))
     versions = versions if in_months else {}
     published = last.tables[name].folders if last else {}

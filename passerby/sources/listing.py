@@ -30,9 +30,9 @@ def listing_version() -> Column:
     return F.expr("concat(count(*), '-', hex(bit_xor(xxhash64(path, size, modified)))) AS version")
 
 
-def folder_versions(files: DataFrame) -> DataFrame:
-    """For each ``name`` at the top of a listed folder, the ``version`` of the files under it."""
-    return files.groupBy(F.substring_index("file", "/", 1).alias("name")).agg(listing_version())
+def folder_versions(files: DataFrame, *by: str) -> DataFrame:
+    """Per ``by`` and ``name`` at the top of a listed folder, the ``version`` of the files under it."""
+    return files.groupBy(*by, F.substring_index("file", "/", 1).alias("name")).agg(listing_version())
 
 
 def describe_files(spark: SparkSession, folder: str, only: Collection[str] | None = None) -> list[Entry]:

@@ -9,6 +9,8 @@
 
 The note with the highest number is the current release. It appears in one step, after all that it points to is
 written, and nothing that a note points to is written again. A reader therefore needs no lock.
+
+A reader may also ask for an earlier release, as ``<root>@7``, to repeat a report exactly as it was sent.
 """
 
 import json
@@ -71,6 +73,8 @@ class Releases:
         return self.open(numbers[-1]) if (numbers := self.numbers()) else None
 
     def open(self, number: int) -> Release:
+        if not self._files.exists(self._note(number)):
+            raise FileNotFoundError(f"{self._root} has no release {number}.")
         tables = json.loads(self._files.read_text(self._note(number)))
         return Release(self._spark, self._root, number, {name: PublishedTable(**each) for name, each in tables.items()})
 
@@ -78,6 +82,19 @@ class Releases:
         """Point new readers to these tables. Raises if another publication has taken the number meanwhile."""
         self._files.write_new(self._note(number), json.dumps({name: each._asdict() for name, each in tables.items()}))
 
+    def restore(self, number: int) -> Release:
+        """Undo later publications by issuing an earlier release again, under the next number. No row is copied.
+
+        Raises if any of its folders has been cleared up.
+        """
+        tables = self.open(number).tables
+        folders = (folder for table in tables.values() for folder in table.folders)
+        if gone := [folder for folder in folders if not self._files.exists(f"{self._root}/{folder}")]:
+            raise FileNotFoundError(f"Release {number} has lost {', '.join(gone)}.")
+        next_number = self.numbers()[-1] + 1
+        self.add(next_number, tables)
+        return self.open(next_number)
+
     def unused_folders(self, keep: int = 2) -> list[str]:
         """The folders that none of the last ``keep`` releases reads, for whoever clears up. Nothing is removed here.
 
@@ -102,5 +119,10 @@ class Releases:
 
 
 def open_tables(spark: SparkSession, root: str) -> Warehouse:
-    """The current release at ``root`` or, if nothing is published there, the folder's tables as they are."""
+    """The current release at ``root`` or, if nothing is published there, the folder's tables as they are.
+
+    ``<root>@<number>`` names an earlier release, unless there is a folder of that name.
+    """
+    if (pinned := re.fullmatch("(.+)@([0-9]+)", str(root))) and not Files(spark).exists(str(root)):
+        return Releases(spark, pinned[1]).open(int(pinned[2]))
     return Releases(spark, root).current() or Warehouse(spark, root)

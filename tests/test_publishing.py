@@ -13,7 +13,7 @@ from passerby.jobs.refresh import MODEL_TABLES, refresh
 from passerby.model import Model
 from passerby.plans import kpis
 from passerby.selection import Selection
-from passerby.sources.feeds import FOOTFALL
+from passerby.sources.feeds import DEMOGRAPHICS, FOOTFALL
 from passerby.sources.releases import Releases
 from passerby.sources.warehouse import Warehouse
 from tests.builders import Folder, footfall, profile, write_csv
@@ -91,6 +91,58 @@ def test_a_stopped_publication_leaves_the_last_release(spark, changed_model, pub
     assert len(drafts) == left_behind and Releases(spark, published).unused_folders() == drafts
 
 
+def test_an_earlier_release_can_be_read_and_restored(spark, changed_model, published):
+    publish(changed_model, published)
+    assert_same_rows(headline(spark, f"{published}@1"), OLD)
+
+    main(["restore", published, "1"])
+
+    assert_same_rows(headline(spark, published), OLD)
+    assert_same_rows(headline(spark, f"{published}@2"), NEW)
+    assert Releases(spark, published).numbers() == [1, 2, 3] and not list(Path(published).glob("release=3-*"))
+    (unused,) = Releases(spark, published).unused_folders(keep=1)
+    shutil.rmtree(unused)
+    for number, complaint in (("2", "has lost release=2-"), ("9", "has no release 9")):
+        with pytest.raises(SystemExit, match=complaint):
+            main(["restore", published, number])
+
+
+def test_a_model_that_changes_while_it_is_copied_is_not_published(spark, changed_model, published, monkeypatch):
+    copy = job._copy
+
+    def copy_and_touch(model, draft, name, *rest):
+        copied = copy(model, draft, name, *rest)
+        if name == "calendar":
+            next(Path(model.path(name)).glob("part-*")).touch()
+        return copied
+
+    monkeypatch.setattr(job, "_copy", copy_and_touch)
+    with pytest.raises(UnfinishedModelError, match="^calendar changed"):
+        publish(changed_model, published)
+    assert Releases(spark, published).numbers() == [1] and not list(Path(published).glob("release=2-*"))
+
+
+def test_a_delivery_that_reached_only_some_tables_is_not_published(spark, first_release, tmp_path, monkeypatch):
+    model = Warehouse(spark, shutil.copytree(first_release / "model", tmp_path / "model"))
+    write_csv(tmp_path / "inbox" / "demographics.csv", DEMOGRAPHICS, [profile(male=70.0, female=30.0)])
+    replace = Warehouse.replace_partitions
+
+    def stop_at_the_ages(warehouse, name, *rest, **options) -> None:
+        if name == "age_long":
+            raise InterruptedError
+        replace(warehouse, name, *rest, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "replace_partitions", stop_at_the_ages)
+        clean_folder(str(tmp_path / "inbox"), DEMOGRAPHICS, model)
+    with pytest.raises(UnfinishedModelError, match="cleaning of demographics.csv"):
+        publish(model, str(tmp_path / "published"))
+
+    clean_folder(str(tmp_path / "inbox"), DEMOGRAPHICS, model)
+    ages = publish(model, str(tmp_path / "published")).read("age_long")
+    assert_same_rows(ages.where("reach_pct > 0").select("reach_pct"), [(70.0,), (30.0,)])
+
+
 def test_a_number_is_taken_only_once(spark, published):
     with pytest.raises(FileExistsError):
         Releases(spark, published).add(1, {})
