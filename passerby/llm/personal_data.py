@@ -1,9 +1,10 @@
 """Finding personal data by bootstrapping (Agichtein and Gravano, 2000), in DataFrame operations alone.
 
-Identifiers that are recognised by their form are the *seeds*. The words around any identifier or candidate are its
-*patterns*, and patterns and distinct *instances* make a bipartite graph. A pattern is trusted if its instances are
-mostly known to be of one kind. Its unknown instances then take that kind, and vouch for their other patterns in the
-next round. So "call me on", seen with international numbers, finds a local number, which may in turn teach "tel.".
+Identifiers that are recognised by their form, or that the caller knows already, are the *seeds*. The words around any
+identifier or candidate are its *patterns*, and patterns and distinct *instances* make a bipartite graph. A pattern is
+trusted if its instances are mostly known to be of one kind. Its unknown instances then take that kind, and vouch for
+their other patterns in the next round. So "call me on", seen with international numbers, finds a local number, which
+may in turn teach "tel.".
 
 Every instance counts once per pattern, so a signature that is copied a million times proves no more than one.
 Confidences are whole thousandths, which keeps their sums independent of how the rows are split.
@@ -16,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passerby.llm.frames import bind, join_summary, row_count, unique_documents
+from passerby.llm.frames import bind, join_summary, row_count, unique_documents, with_results
 from passerby.llm.identifiers import KINDS, mentions
 from passerby.llm.scratch import Scratch, keep
 from passerby.operators.joins import HotKeys, join_lookup
@@ -24,6 +25,7 @@ from passerby.operators.joins import HotKeys, join_lookup
 _CERTAIN = 1000
 # A pattern starts with the doubt of one contrary instance, and each unknown instance adds a quarter of that.
 _PRIOR_DOUBT, _UNKNOWN_DOUBT = _CERTAIN, _CERTAIN // 4
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -51,18 +53,26 @@ class PersonalData(NamedTuple):
     patterns: DataFrame
 
 
-def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> PersonalData:
+def find_personal_data(
+    documents: DataFrame, bootstrap: Bootstrap = Bootstrap(), entities: DataFrame | None = None
+) -> PersonalData:
     """Every email address, IP address, card number and phone number, and whatever is used the way those are.
 
+    ``entities`` are further seeds of any ``kind``, such as account numbers or leaked keys, which have no telling form.
+    An ``identifier`` there marks the candidates that equal it in any case. The table may be of any size; rows with a
+    null are ignored, and of several kinds for one identifier the first by name counts.
+
     Once an identifier is discovered, all its mentions are marked. If several patterns claim it, the most confident
     wins, and then the last kind and pattern by name. A null or empty text has no spans, and texts of any length are
     searched whole. Rows that share an id count as the one with the greatest text, rows without an id are left out,
     other columns are ignored, and an empty table gives no rows. Identifiers are stored only as hashes.
     """
     found = mentions(unique_documents(documents.select("doc_id", "text")))
-    described = F.xxhash64(F.lower("found")).alias("instance"), _patterns(F.col("before"), F.col("after"))
+    described = _instance("found"), _patterns(F.col("before"), F.col("after"))
     with Scratch(documents.sparkSession) as scratch:
         seen = scratch.store(found.select("doc_id", "kind", "start", "end", *described))
+        if entities is not None:
+            seen = scratch.store(_with_given_kinds(seen, entities))
         seeds, candidates = seen.where("kind IS NOT NULL"), seen.where("kind IS NULL").drop("kind", "patterns")
         learned, patterns = _learn(_Graph(seen, scratch), seeds, bootstrap, scratch)
 
@@ -85,6 +95,47 @@ def spans_per_document(documents: DataFrame, spans: DataFrame) -> DataFrame:
     return ids.join(lists, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
+def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
+    """The documents with each of their ``spans`` replaced by its kind, as in ``[EMAIL]``, in a column ``redacted``.
+
+    Overlapping or repeated spans go as one, under the kind of the first to start, then the longest, then the first by
+    name. A null text stays null, and a text of any length takes time in proportion. Other columns stay, except one
+    called ``redacted``. Rows that share an id count as the one with the greatest text, rows without an id are left out,
+    and an empty table gives no rows.
+    """
+    in_order = "PARTITION BY doc_id ORDER BY start, end DESC, kind ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    placed = spans.selectExpr("doc_id", "kind", "start", "end", f"coalesce(max(end) OVER ({in_order}), 0) AS resume")
+    gaps = "sort_array(collect_list(struct(resume, start, kind)) FILTER (WHERE resume <= start))"
+    cuts = keep(placed.groupBy("doc_id").agg(F.expr(f"struct({gaps} AS gaps, max(end) AS rest) AS redacted")))
+
+    def rewritten(wide: Column) -> Column:
+        def kept_and_label(gap: Column) -> Column:
+            return F.format_string("%s[%s]", _code_points(wide, gap.resume, gap.start), F.upper(gap.kind))
+
+        rest = _code_points(wide, F.col("redacted.rest"), F.length("text"))
+        return F.concat(F.array_join(F.transform("redacted.gaps", kept_and_label), ""), rest)
+
+    text = F.when(F.col("redacted").isNull(), F.col("text")).otherwise(bind(F.encode("text", "UTF-32"), rewritten))
+    return with_results(unique_documents(documents), cuts).withColumn("redacted", text)
+
+
+def _code_points(wide: Column, start: Column, end: Column) -> Column:
+    """A part of a UTF-32 text, found without a scan. The decoder drops a leading byte-order mark, so it gets one."""
+    part = wide.substr((4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+    return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
+
+
+def _instance(identifier: str) -> Column:
+    return F.xxhash64(F.lower(identifier)).alias("instance")
+
+
+def _with_given_kinds(seen: DataFrame, entities: DataFrame) -> DataFrame:
+    named = entities.select("identifier", "kind").dropna()
+    given = named.groupBy(_instance("identifier")).agg(F.min("kind").alias("given"))
+    marked = join_lookup(seen, given, ["instance"], "left", ["doc_id", "start"])
+    return marked.withColumn("kind", F.coalesce("kind", "given")).drop("given")
+
+
 def _patterns(before: Column, after: Column) -> Column:
     """The one and two words on either side of a slot, and the word on each side. Case and punctuation don't count."""
 

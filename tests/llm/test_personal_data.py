@@ -9,9 +9,13 @@ import pyarrow.parquet as pq
 
 from passerby.llm import queries
 from passerby.llm.identifiers import KINDS, mentions
-from passerby.llm.personal_data import Bootstrap, find_personal_data, spans_per_document
+from passerby.llm.personal_data import Bootstrap, find_personal_data, redact, spans_per_document
+from passerby.sources.tables import small_frame
 from tests.llm.corpus import documents, prose, with_clashing
 
+ENTITIES = {"identifier": "string", "kind": "string"}
+SPANS = {"doc_id": "long", "kind": "string", "start": "long", "end": "long"}
+
 
 def digits(found: str) -> list[int]:
     return [int(each) for each in found if each.isdigit()]
@@ -140,3 +144,41 @@ def test_the_sample_corpus_as_brute_force_and_without_python(spark, sample_dir,
         assert row[1:5] == tuple(sum(span[0] == kind for span in seeds) for kind in PLAIN_RULES)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span in listed] == listed
+
+
+def test_some_known_keys_of_the_sample_corpus_lead_to_those_held_out(spark, sample_dir):
+    texts = {row["doc_id"]: row["text"] or "" for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
+    keys = sorted({key for text in texts.values() for key in re.findall(r"\b[0-9a-f]{40}\b", text.lower())})
+    held_out = set(keys[::4])
+    known = [(key.upper(), kind) for key in keys if key not in held_out for kind in ("key", "secret", None)]
+    entities = small_frame(spark, [*known, (None, "key")], ENTITIES)
+
+    found = find_personal_data(queries.read_table(spark, sample_dir, "documents"), entities=entities)
+
+    new = {key.lower(): how for key, how in discovered(texts, found.spans.collect()).items()}
+    assert held_out and new == dict.fromkeys(held_out, ("key", 1))
+
+
+def redaction_by_brute_force(text: str, spans: list[tuple]) -> str:
+    shown = list(text)
+    for kind, start, end in sorted(spans, key=lambda span: (span[1], -span[2], span[0]), reverse=True):
+        shown[start:end] = [f"[{kind.upper()}]", *[""] * (end - start - 1)]
+    return "".join(shown)
+
+
+def test_redaction_as_brute_force_with_overlaps_and_odd_rows(spark):
+    chance = random.Random(8)
+    texts = {doc_id: "".join(chance.choices("ab %é🙂\ufeff", k=30)) for doc_id in range(200)} | {200: "é" * 400_000}
+    spans = {doc_id: [] for doc_id in texts}
+    for doc_id, text in texts.items():
+        for start in chance.choices(range(len(text)), k=chance.randint(0, len(text) // 4)):
+            spans[doc_id].append((chance.choice(list(KINDS)), start, min(start + chance.randint(1, 5), len(text))))
+    odd = [(-1, None), (-2, ""), (None, "lost"), (0, "")]
+    table = with_clashing(documents(spark, [*texts.items(), *odd]), "redacted", "start", "kind")
+    marked = small_frame(spark, [(doc_id, *span) for doc_id, each in spans.items() for span in each], SPANS)
+
+    found = redact(table, marked).select("doc_id", "redacted", "kind").collect()
+
+    expected = {doc_id: redaction_by_brute_force(text, spans[doc_id]) for doc_id, text in texts.items()}
+    assert sorted(found) == sorted((*each, "extra") for each in (expected | {-1: None, -2: ""}).items())
+    assert redact(documents(spark, []), small_frame(spark, [], SPANS)).collect() == []
