@@ -9,6 +9,8 @@ import heapq
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache, partial
+from itertools import pairwise
 from typing import NamedTuple
 
 STATES = START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT = range(4)
@@ -17,6 +19,7 @@ FAULTS = BLANK, DUPLICATE, TRUNCATED = "blank", "duplicate", "truncated"
 
 # The role that is due in each state, with the state that it leads to.
 _DUE = {**dict.fromkeys(STATES, ("user", AFTER_USER)), AFTER_USER: ("assistant", AFTER_ASSISTANT)}
+_CLOSING, _OPEN = "closing", "open"
 
 Node = tuple[int, int]
 Edges = Callable[[Node], Iterable[tuple[str, int, Node]]]
@@ -51,6 +54,11 @@ class _Move(NamedTuple):
     next_state: int
 
 
+class _Place(NamedTuple):
+    leaving: list[list[_Move]]
+    arriving: list[list[_Move]]
+
+
 def cheapest_edits(
     shapes: Sequence[Shape], costs: Costs = Costs(), entry: int = START, leave: int = END
 ) -> tuple[int, str] | None:
@@ -58,7 +66,16 @@ def cheapest_edits(
 
     Only a way to the ``END`` may insert after the last row. None if there is no way.
     """
-    lattice, source, target = _Lattice(shapes, costs, closes=leave == END), (0, entry), (len(shapes), leave)
+    return remembering_search(costs)(tuple(shapes), entry, leave)
+
+
+def remembering_search(costs: Costs) -> Callable[[tuple[Shape, ...], int, int], tuple[int, str] | None]:
+    """``cheapest_edits`` for a task's many conversations, most of which have one of a few shapes."""
+    return lru_cache(maxsize=1024)(partial(_search, lru_cache(maxsize=4096)(partial(_place, costs=costs))))
+
+
+def _search(place: Callable[..., _Place], shapes: Sequence[Shape], entry: int, leave: int) -> tuple[int, str] | None:
+    lattice, source, target = _Lattice(shapes, place, closes=leave == END), (0, entry), (len(shapes), leave)
     ahead, behind, best = _Frontier(source, lattice.after), _Frontier(target, lattice.before), math.inf
     # Going on while the sum is equal, not just less, finishes every crossing of the least cost.
     while ahead.heap and behind.heap and ahead.heap[0][0] + behind.heap[0][0] <= best:
@@ -79,6 +96,11 @@ def cheapest_edits(
     return best, "".join(audit)
 
 
+def reachable_states(entry: int) -> Sequence[int]:
+    """The states that some rows could lead to from ``entry``. Nothing leads back to the first two."""
+    return STATES[min(entry, AFTER_USER) :]
+
+
 def apply_edits(turns: Iterable[dict], audit: str, entry: int = START) -> Iterator[dict]:
     """The ``turn``, ``role`` and ``text`` that an audit leaves. An inserted one has no number and an empty text."""
     state, turns = entry, iter(turns)
@@ -100,36 +122,42 @@ def _after_keeping(state: int, initial: str) -> int | None:
 
 
 class _Lattice:
-    """The moves that start at each row, and after the last."""
-
-    def __init__(self, shapes: Sequence[Shape], costs: Costs, closes: bool):
-        inserts = [_Move("I", costs.insert, state, 0, _DUE[state][1]) for state in STATES]
-        endings = [_Move("", 0, state, 0, END) for state in (START, AFTER_ASSISTANT)]
-        moves = {shape: [*inserts, *self._consuming(shape, costs)] for shape in set(shapes)}
-        self._moves = [*map(moves.get, shapes), inserts + endings if closes else []]
-
-    @staticmethod
-    def _consuming(shape: Shape, costs: Costs) -> Iterator[_Move]:
-        penalty = costs.truncated if shape.fault == TRUNCATED else 0
-        for state in STATES:
-            yield _Move("D", costs.delete, state, 1, state)
-            if shape.fault not in (BLANK, DUPLICATE):
-                yield _Move("R", costs.rerole + penalty, state, 1, _DUE[state][1])
-                if (kept := _after_keeping(state, shape.initial)) is not None:
-                    yield _Move("K", penalty, state, 1, kept)
+    """The moves that start and end at each node. Rows of one shape share theirs, which are listed by state."""
+
+    def __init__(self, shapes: Sequence[Shape], place: Callable[..., _Place], closes: bool):
+        last = _CLOSING if closes else _OPEN
+        self._places = [place(*around) for around in pairwise([None, *shapes, last])]
 
     def after(self, node: Node) -> list[tuple[str, int, Node]]:
         row, at = node
-        return [(edit, cost, (row + rows, to)) for edit, cost, state, rows, to in self._moves[row] if state == at]
+        return [(edit, cost, (row + rows, to)) for edit, cost, _, rows, to in self._places[row].leaving[at]]
 
     def before(self, node: Node) -> list[tuple[str, int, Node]]:
         row, at = node
-        return [
-            (edit, cost, (start, state))
-            for start in range(max(row - 1, 0), row + 1)
-            for edit, cost, state, rows, to in self._moves[start]
-            if to == at and start + rows == row
-        ]
+        return [(edit, cost, (row - rows, state)) for edit, cost, state, rows, _ in self._places[row].arriving[at]]
+
+
+def _place(previous: Shape | None, following: Shape | str, costs: Costs) -> _Place:
+    """The moves from and to each state between two rows. After the last, the lattice is closing or stays open."""
+    staying = [] if following == _OPEN else [_Move("I", costs.insert, state, 0, _DUE[state][1]) for state in STATES]
+    if following == _CLOSING:
+        staying += [_Move("", 0, state, 0, END) for state in (START, AFTER_ASSISTANT)]
+    leaving = [*staying, *(_consuming(following, costs) if isinstance(following, Shape) else ())]
+    arriving = [*staying, *(_consuming(previous, costs) if previous else ())]
+    return _Place(
+        [[move for move in leaving if move.state == state] for state in (*STATES, END)],
+        [[move for move in arriving if move.next_state == state] for state in (*STATES, END)],
+    )
+
+
+def _consuming(shape: Shape, costs: Costs) -> Iterator[_Move]:
+    penalty = costs.truncated if shape.fault == TRUNCATED else 0
+    for state in STATES:
+        yield _Move("D", costs.delete, state, 1, state)
+        if shape.fault not in (BLANK, DUPLICATE):
+            yield _Move("R", costs.rerole + penalty, state, 1, _DUE[state][1])
+            if (kept := _after_keeping(state, shape.initial)) is not None:
+                yield _Move("K", penalty, state, 1, kept)
 
 
 class _Frontier:

@@ -9,8 +9,8 @@ the edits are the same as if the conversation had been searched whole.
 import hashlib
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache, partial
-from itertools import batched, groupby, pairwise, product
+from functools import partial
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -29,7 +29,8 @@ from passerby.llm.edit_lattice import (
     Costs,
     Shape,
     apply_edits,
-    cheapest_edits,
+    reachable_states,
+    remembering_search,
 )
 from passerby.llm.frames import join_summary, row_count
 from passerby.llm.scratch import Scratch, keep
@@ -130,8 +131,7 @@ def _in_order(rows: DataFrame) -> DataFrame:
 
 def _search_parts(batches: Iterator[pa.RecordBatch], costs: Costs, part_rows: int) -> Iterator[pa.RecordBatch]:
     """Cut sorted rows into parts. The first and last conversation of a batch may go on outside it."""
-    # Most conversations have one of a few shapes.
-    search = lru_cache(maxsize=1024)(partial(cheapest_edits, costs=costs))
+    search = remembering_search(costs)
     identity, previous = itemgetter("conv_id", "turn", "role", "text"), None
     for batch in batches:
         rows = batch.to_pylist()
@@ -143,7 +143,7 @@ def _search_parts(batches: Iterator[pa.RecordBatch], costs: Costs, part_rows: in
             own = list(group)
             for part in batched(own, part_rows):
                 opens, closes = (part[end] is own[end] and own[end] is not rows[end] for end in (0, -1))
-                parts.append(_describe(part) | _routes(part, search, opens, closes))
+                parts.append(_describe(part) | _routes(part, search, opens, closes, part[-1] is own[-1]))
         yield pa.RecordBatch.from_pylist(parts, _PARTS)
 
 
@@ -177,12 +177,14 @@ def _is_illegal(earlier: dict, later: dict) -> bool:
     return (earlier["initial"], later["initial"]) not in _LEGAL_NEIGHBOURS
 
 
-def _routes(rows: Sequence[dict], search: Callable, opens: bool, closes: bool) -> dict:
+def _routes(rows: Sequence[dict], search: Callable, opens: bool, closes: bool, may_close: bool) -> dict:
     """The cheapest way between any two states that the part may lie between, in the order of their audits."""
     shapes, found = tuple(row["shape"] for row in rows), []
-    for entry, leave in product([START] if opens else STATES, [END] if closes else [*STATES, END]):
-        if way := search(shapes, entry=entry, leave=leave):
-            found.append({"entry": entry, "leave": leave, "cost": way[0], "audit": way[1]})
+    for entry in [START] if opens else STATES:
+        onward = [] if closes else reachable_states(entry)
+        for leave in [*onward, END] if may_close else onward:
+            if way := search(shapes, entry, leave):
+                found.append({"entry": entry, "leave": leave, "cost": way[0], "audit": way[1]})
     found.sort(key=itemgetter("audit"))
     return {"is_whole": opens and closes, "routes": found, "audits": [route["audit"] for route in found]}
 
