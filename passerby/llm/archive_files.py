@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from passerby.sources.files import Files, is_hidden, literal_path
+from passerby.sources.peeks import arrow_store
 
 # What reading a cut or damaged compressed file raises.
 DAMAGE = (EOFError, gzip.BadGzipFile, zlib.error)
@@ -30,8 +31,10 @@ def read_records(
     """What ``parse`` finds in each plain or gzipped file of that extension, in any case, below ``folder``.
 
     ``file`` is the path from the folder. Spark can't open a file whose path has a name that starts with a dot or an
-    underscore, so such a file is one row with the ``problem`` *hidden name*. A task holds one file as stored, which
-    Spark limits to 2 GB, and a few megabytes of its records.
+    underscore, so such a file is one row with the ``problem`` *hidden name*.
+
+    Spark deals the files to tasks by size. A task streams each through Arrow's file system, and holds a few megabytes
+    of it at a time. On a store that only Spark reaches, it is handed each file whole, which Spark limits to 2 GB.
     """
     endings = f".{extension}", f".{extension}.gz"
     any_case = ("".join(f"[{letter}{letter.upper()}]" for letter in ending) for ending in endings)
@@ -40,21 +43,29 @@ def read_records(
     schema = schema.insert(0, pa.field("file", pa.string()))
     root = f"{Files(spark).qualified(folder)}/"
     hidden = [{"file": path, "problem": "hidden name"} for path in _hidden_archives(Files(spark), root, endings)]
+    store, base = arrow_store(root.rstrip("/"))
 
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.NativeFile]]:
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                stored = io.BufferedReader(pa.BufferReader(content.as_buffer()))
+            for row, file in enumerate(path.removeprefix(root) for path in batch["path"].to_pylist()):
+                if store is None:
+                    yield file, pa.BufferReader(batch["content"][row].as_buffer())
+                else:
+                    yield file, store.open_input_stream(f"{base}/{file}", compression=None)
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file, source in opened(batches):
+            with io.BufferedReader(source, _BATCH_BYTES) as stored:
                 rows, size = [], 0
                 for row in parse(gzip.GzipFile(fileobj=stored) if stored.peek(2)[:2] == b"\x1f\x8b" else stored):
-                    rows.append({"file": path.removeprefix(root), **row})
+                    rows.append({"file": file, **row})
                     size += 1024 + len(row.get("payload", b""))
                     if size >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    found = files.select("path", "content").mapInArrow(records, from_arrow_schema(schema))
+    found = files.select(["path", "content"] if store is None else "path").mapInArrow(records, from_arrow_schema(schema))
     return found.union(spark.createDataFrame(pa.Table.from_pylist(hidden, schema))) if hidden else found
 
 

@@ -9,6 +9,7 @@ import uuid
 import zlib
 from pathlib import Path
 
+from passerby.llm import archive_files
 from passerby.llm.arc import parse_arc, read_arc
 from passerby.llm.warc import convert_to_warc, parse_warc, read_warc
 from tests.llm.corpus import with_clashing
@@ -155,6 +156,19 @@ def test_written_archives_keep_to_their_size(spark, tmp_path):
     assert sorted(row.payload for row in read_warc(spark, str(tmp_path / "new")).collect()) == sorted(payloads)
 
 
+def test_an_archive_too_large_for_one_value_is_streamed_with_the_same_rows(spark, tmp_path, monkeypatch):
+    folder = store(tmp_path / "100% a+b", {"n 1/c%20.arc": random.Random(1).randbytes(9 << 20), "d.arc": b"d"})
+    with monkeypatch.context() as patch:
+        patch.setattr(archive_files, "arrow_store", lambda root: (None, root))
+        held_whole = sorted(read_arc(spark, folder).collect())
+
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 1000)
+    try:
+        assert len(held_whole) == 2 and sorted(read_arc(spark, folder).collect()) == held_whole
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
 def test_an_empty_folder_gives_no_records(spark, tmp_path):
     convert_to_warc(read_arc(spark, str(tmp_path)), str(tmp_path / "new"))
     assert read_warc(spark, str(tmp_path / "new")).collect() == []
