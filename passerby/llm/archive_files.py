@@ -65,7 +65,8 @@ def read_records(
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    found = files.select(["path", "content"] if store is None else "path").mapInArrow(records, from_arrow_schema(schema))
+    handed_over = ["path", "content"] if store is None else ["path"]
+    found = files.select(handed_over).mapInArrow(records, from_arrow_schema(schema))
     return found.union(spark.createDataFrame(pa.Table.from_pylist(hidden, schema))) if hidden else found
 
 
