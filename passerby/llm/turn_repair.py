@@ -2,7 +2,8 @@
 
 Turns are sorted across tasks and cut into *parts* of bounded size, so that no task holds a long conversation. A part
 that is a whole conversation takes one search of its edit lattice. Any other is searched between all the states that
-it could be entered and left in. Only the costs of those *routes* then meet, to choose a route for each part, and
+it could be entered and left in. The parts of a conversation that one task sorted make a *stretch*, and their *routes*
+are chained into routes through all of it. Only one row per stretch then meets in one place, to choose among those, and
 the edits are the same as if the conversation had been searched whole.
 """
 
@@ -10,7 +11,7 @@ import hashlib
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched, groupby, pairwise
+from itertools import accumulate, batched, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -41,21 +42,28 @@ COUNTS = ("gaps", *FAULTS, "illegal", "cost")
 _LEGAL_NEIGHBOURS = {("s", "u"), ("u", "a"), ("a", "u")}
 _WHITESPACE = " \t\n\v\f\r"
 _SENTENCE_ENDS = (".", "!", "?")
+# The bits of a ``place`` that count the rows of one task. Those above them number the task.
+_ROW_BITS = 33
 
 _TURNS = pa.list_(pa.struct({"turn": pa.int64(), "role": pa.string(), "text": pa.string()}))
 _ROUTE = pa.struct({"entry": pa.int32(), "leave": pa.int32(), "cost": pa.int64()})
 _EDGE = pa.struct({"turn": pa.int64(), "initial": pa.string()})
+# All that is needed of a part or a stretch to chain it to its neighbours.
+_OUTLINE = {"conv_id": pa.int64(), "place": pa.int64(), "first": _EDGE, "last": _EDGE, "routes": pa.list_(_ROUTE)}
+_SEAM = dict.fromkeys(("place", "gap_before", "illegal_before"), pa.int64())
 _PARTS = pa.schema(
     {
-        **dict.fromkeys(("conv_id", "place", "gaps", *FAULTS, "illegal"), pa.int64()),
+        **_OUTLINE,
+        **dict.fromkeys(("gaps", *FAULTS, "illegal"), pa.int64()),
         "is_whole": pa.bool_(),
-        **dict.fromkeys(("first", "last"), _EDGE),
-        "routes": pa.list_(_ROUTE),
         "audits": pa.list_(pa.string()),
         "turns": _TURNS,
     }
 )
-_CHOICES = pa.schema(dict.fromkeys(("place", "part", "parts", "route", "gap_before", "illegal_before"), pa.int64()))
+_STRETCHES = pa.schema(
+    {**_OUTLINE, "size": pa.int64(), "seams": pa.list_(pa.struct(_SEAM)), "steps": pa.list_(pa.list_(pa.int64()))}
+)
+_CHOICES = pa.schema({**_SEAM, **dict.fromkeys(("part", "parts", "route"), pa.int64())})
 _REPORTS = pa.schema(
     {**dict.fromkeys(("conv_id", *COUNTS), pa.int64()), **dict.fromkeys(("audit", "repaired_sha256"), pa.string())}
 )
@@ -84,8 +92,7 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), part_rows: in
         parts = scratch.store(_in_order(_with_said_before(rows, scratch)).mapInArrow(search, from_arrow_schema(_PARTS)))
 
         cut = parts.where("NOT is_whole")
-        outlines = cut.select("conv_id", "place", "first", "last", "routes")
-        choices = outlines.groupBy("conv_id").applyInArrow(_choose_routes, from_arrow_schema(_CHOICES))
+        choices = _choices(cut.select(*_OUTLINE), scratch)
         only_choice = {name: F.lit(int(name == "parts")) for name in _CHOICES.names if name != "place"}
         chosen = parts.where("is_whole").withColumns(only_choice).unionByName(cut.join(choices, "place"))
         planned = chosen.selectExpr(
@@ -189,25 +196,67 @@ def _routes(rows: Sequence[dict], search: Callable, opens: bool, closes: bool, m
     return {"is_whole": opens and closes, "routes": found, "audits": [route["audit"] for route in found]}
 
 
-def _choose_routes(outlines: pa.Table) -> pa.Table:
-    """For each part of one conversation, the first route that lies on a cheapest way through all of them."""
+def _choices(outlines: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each part, its number and the first route that lies on a cheapest way through its whole conversation."""
+    by_task = outlines.withColumn("task", F.shiftright("place", _ROW_BITS)).groupBy("conv_id", "task")
+    stretches = scratch.store(by_task.applyInArrow(_chain_parts, from_arrow_schema(_STRETCHES)))
+    by_conversation = stretches.select(*_OUTLINE, "size").groupBy("conv_id")
+    chosen = by_conversation.applyInArrow(_choose_routes, from_arrow_schema(_CHOICES))
+    unfolded = chosen.join(stretches.select("place", "seams", "steps"), "place").selectExpr(
+        "* EXCEPT (seams, steps)",
+        "posexplode(zip_with(seams, steps[route], (a, b) -> struct(a AS seam, b AS step))) AS (number, own)",
+    )
+    return unfolded.selectExpr(
+        "own.seam.place",
+        *(f"IF(number = 0, {name}, own.seam.{name}) AS {name}" for name in ("gap_before", "illegal_before")),
+        "part + number AS part",
+        "parts",
+        "own.step AS route",
+    )
+
+
+def _chain_parts(outlines: pa.Table) -> pa.Table:
+    """The parts of a stretch as one. Each route has its ``steps``, whose order is also that of the joined audits."""
     parts = outlines.sort_by("place").to_pylist()
-    best = {END: (0, None)}
-    for part in reversed(parts):
-        onward, best = best, {}
-        for number, route in enumerate(part["routes"]):
+    routes = sorted((route for leave in (*STATES, END) for route in _through(parts, leave)), key=itemgetter("steps"))
+    inside = {"size": len(parts), "seams": _seams(parts), "steps": [route["steps"] for route in routes]}
+    return pa.Table.from_pylist([{**parts[0], "last": parts[-1]["last"], "routes": routes, **inside}], _STRETCHES)
+
+
+def _choose_routes(outlines: pa.Table) -> pa.Table:
+    """For each stretch of one conversation, its route and the number of its first part."""
+    stretches = outlines.sort_by("place").to_pylist()
+    steps = next(route["steps"] for route in _through(stretches, END) if route["entry"] == START)
+    *firsts, parts = accumulate((stretch["size"] for stretch in stretches), initial=0)
+    choices = zip(_seams(stretches), firsts, steps, strict=True)
+    rows = [{**seam, "part": first, "parts": parts, "route": route} for seam, first, route in choices]
+    return pa.Table.from_pylist(rows, _CHOICES)
+
+
+def _through(outlines: Sequence[dict], leave: int) -> Iterator[dict]:
+    """From each state, the cheapest way through all ``outlines`` to ``leave``, by the first route of each that does."""
+    tables = [{leave: (0, None)}]
+    for outline in reversed(outlines):
+        onward, best = tables[-1], {}
+        for number, route in enumerate(outline["routes"]):
             if route["leave"] in onward:
                 way = route["cost"] + onward[route["leave"]][0], number
                 best[route["entry"]] = min(way, best.get(route["entry"], (math.inf,)))
-        part["best"] = best
-
-    state, choices = START, []
-    for number, (before, part) in enumerate(pairwise([None, *parts])):
-        _, route = part["best"][state]
-        state = part["routes"][route]["leave"]
-        seam = [int(judge(before["last"], part["first"])) if before else 0 for judge in (_gap, _is_illegal)]
-        choices.append(dict(zip(_CHOICES.names, (part["place"], number, len(parts), route, *seam))))
-    return pa.Table.from_pylist(choices, _CHOICES)
+        tables.append(best)
+
+    for entry, (cost, _) in tables[-1].items():
+        state, steps = entry, []
+        for outline, best in zip(outlines, reversed(tables)):
+            steps.append(best[state][1])
+            state = outline["routes"][steps[-1]]["leave"]
+        yield {"entry": entry, "leave": leave, "cost": cost, "steps": steps}
+
+
+def _seams(outlines: Sequence[dict]) -> list[dict]:
+    """For each outline, the turns that are missing and whether the roles clash between it and the one before."""
+    edges = [(earlier["last"], later["first"]) for earlier, later in pairwise(outlines)]
+    faults = [(0, 0), *((_gap(*pair), int(_is_illegal(*pair))) for pair in edges)]
+    return [dict(zip(_SEAM, (outline["place"], *fault))) for outline, fault in zip(outlines, faults)]
 
 
 def _edit_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from passerby.llm import turn_repair
 from passerby.llm.edit_lattice import FAULTS, Costs, Shape, cheapest_edits
 from passerby.llm.turn_repair import repair_conversations, repair_report
 from passerby.sources.tables import small_frame
@@ -119,5 +120,22 @@ def test_a_huge_conversation_is_repaired_in_bounded_parts(spark, many_partitions
     assert (report.duplicate, report.illegal, report.cost, report.audit) == (999, 999, *cheapest_edits(shapes))
 
 
+def test_only_a_row_per_task_meets_however_many_parts_a_conversation_has(spark, many_partitions, monkeypatch):
+    tasks, choose = int(spark.conf.get("spark.sql.shuffle.partitions")), turn_repair._choose_routes
+
+    def bounded(outlines):
+        if not 1 < len(outlines) <= tasks:
+            raise ValueError(f"{len(outlines)} rows met in one task.")
+        return choose(outlines)
+
+    monkeypatch.setattr(turn_repair, "_choose_routes", bounded)
+    chance, roles = random.Random(2), ["user", "assistant", "system"]
+    rows = [(7, 2 * turn, chance.choice(roles), f"Turn {turn}{chance.choice('..,')}") for turn in range(40)]
+    repaired = repair_conversations(small_frame(spark, rows, COLUMNS), part_rows=1)
+
+    assert sorted(repaired.select("part", "parts").collect()) == [(part, 40) for part in range(40)]
+    assert repair_report(repaired).collect() == report_by_brute_force(rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert repair_report(repair_conversations(small_frame(spark, [], COLUMNS))).collect() == []
