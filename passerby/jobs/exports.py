@@ -59,6 +59,7 @@ def export_campaigns(model: Model, campaigns: DataFrame, warehouse: Warehouse) -
     The bookings are resolved once and the footfall is summed once, so the sections agree.
     """
     booked = Campaigns(campaigns, model.sites(), reused=True)
+    model = model.for_months(booked.scope.takes_month)
     cells = booked.cells(model.footfall(), {**KPIS, **PROFILE_WEIGHTS})
     sections = {
         "ages": lambda: booked.age_profile(cells, model.age_profiles()),

@@ -1,7 +1,7 @@
 """The reporting model: the site table and the three clean feeds, as one selection sees them."""
 
 from collections.abc import Callable
-from functools import cache
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,7 @@ from passerby.operators.demographics import age_long, age_profiles, clean_demogr
 from passerby.operators.footfall import clean_footfall, standardise_footfall
 from passerby.selection import EVERYTHING, Selection
 from passerby.sources.releases import open_tables
+from passerby.sources.warehouse import MonthTest
 
 
 class Model:
@@ -20,12 +21,20 @@ class Model:
     A stored clean table is read with its fixed types, also where another tool has changed those of
     some files. Any other is derived from the raw tables within the same plan, so a report also runs on
     freshly loaded data. In a folder of releases, a model keeps to the one that was current when it was made.
+    The folders of months that the selection leaves out are never listed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, selection: Selection = EVERYTHING):
         self.tables = open_tables(spark, folder)
         self.selection = selection
-        self._stored = cache(self.tables.read_retyped)
+        self._month_tests: list[MonthTest] = [selection.takes_month]
+        self._opened: dict[str, DataFrame] = {}
+
+    def for_months(self, needs: MonthTest) -> "Model":
+        """The same model, and release, for a report that ``needs`` only some months. Its feeds may lack the others."""
+        narrowed = copy(self)
+        narrowed._month_tests, narrowed._opened = [*self._month_tests, needs], {}
+        return narrowed
 
     def site_lists(self) -> DataFrame:
         """The rows of the active and the inactive list."""
@@ -96,6 +105,12 @@ class Model:
         """The clean brand affinity rows."""
         return self._selected(self.selection.narrow_affinity(self._clean("affinity", clean_affinity)))
 
+    def _stored(self, table: str) -> DataFrame:
+        if table not in self._opened:
+            tests = self._month_tests + ([self.selection.takes_days_of] if table == "footfall" else [])
+            self._opened[table] = self.tables.read_retyped(table, lambda month: all(test(month) for test in tests))
+        return self._opened[table]
+
     def _clean(self, table: str, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return self._stored(table) if self.tables.has(table) else clean(self.tables.read(f"{table}_raw"))
 

@@ -39,6 +39,11 @@ class Scope:
         self._is_all_day = not self._spans or any(row.is_all_day for row in found)
         self._hours = [hour for hour in range(24) if any((row.hour_bits or 0) >> hour & 1 for row in found)]
 
+    def takes_month(self, month: str | None) -> bool:
+        """Whether rows of a month may be kept. Brand affinity may write its year with fewer than four digits."""
+        spellings = () if month is None else (month, month.rjust(7, "0")[:7])
+        return self._is_endless or any(first <= each <= last for each in spellings for first, last in self._spans)
+
     def narrow(self, feed: DataFrame, month: str = "year_month") -> DataFrame:
         """The rows of these sites, months and hours."""
         feed = self.narrow_days(feed, month)

@@ -26,14 +26,22 @@ def _open(spark: SparkSession, data_dir: str, filters_dir: str | None, table: st
     return model, Warehouse(spark, filters_dir or model.tables.root).read(table)
 
 
+def _resolve(model: Model, selections: DataFrame) -> SavedSelections:
+    return SavedSelections(selections, model.sites(*saved_selections.SITE_COLUMNS))
+
+
 def _open_selections(spark: SparkSession, data_dir: str, filters_dir: str | None) -> tuple[Model, SavedSelections]:
+    """The saved selections, and the model for just their months."""
     model, selections = _open(spark, data_dir, filters_dir, "selections")
-    return model, SavedSelections(selections, model.sites(*saved_selections.SITE_COLUMNS))
+    saved = _resolve(model, selections)
+    return model.for_months(saved.scope.takes_month), saved
 
 
 def _open_campaigns(spark: SparkSession, data_dir: str, filters_dir: str | None) -> tuple[Model, Campaigns]:
+    """The campaigns, and the model for just their months."""
     model, table = _open(spark, data_dir, filters_dir, "campaigns")
-    return model, Campaigns(table, model.sites())
+    booked = Campaigns(table, model.sites())
+    return model.for_months(booked.scope.takes_month), booked
 
 
 def pre_campaign_report(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
@@ -74,8 +82,8 @@ def selection_segment_mix(spark: SparkSession, data_dir: str, filters_dir: str |
 
 def selection_affinity(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """Every saved selection's brand affinity by category."""
-    model, saved = _open_selections(spark, data_dir, filters_dir)
-    return saved.category_affinity(model.affinity())
+    model, selections = _open(spark, data_dir, filters_dir, "selections")
+    return _resolve(model, selections).category_affinity(model.affinity())
 
 
 def report_page_export(
@@ -140,8 +148,8 @@ def campaign_restatement(spark: SparkSession, data_dir: str, filters_dir: str |
 
 def client_figures(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:
     """The leading figure of five client reports in one long table, for comparing a model before and after a change."""
-    model, booked = _open_campaigns(spark, data_dir, filters_dir)
-    footfall, by_month = model.site_footfall(), ["year_month"]
+    model, table = _open(spark, data_dir, filters_dir, "campaigns")
+    booked, footfall, by_month = Campaigns(table, model.sites()), model.site_footfall(), ["year_month"]
     ages = audience.age_audience(footfall, model.age_profiles(), by_month)
     classes = audience.class_audience(footfall, model.demographics(), by_month)
     delivered = booked.delivery(booked.delivery_cells(model.footfall()))

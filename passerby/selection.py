@@ -62,6 +62,17 @@ class Selection:
             raise SelectionError(f"This report can't be filtered by {' or '.join(ignored)}.")
         return self
 
+    def takes_month(self, month: str | None) -> bool:
+        """Whether ``narrow_monthly`` may keep rows of a month."""
+        return not self.months or month in self.months
+
+    def takes_days_of(self, month: str | None) -> bool:
+        """Whether the date bounds pass any footfall of a month. Rows without one pass only if there is no bound."""
+        if month is None:
+            return not (self.date_from or self.date_to)
+        first, last = (_month(bound) if bound else month for bound in (self.date_from, self.date_to))
+        return first <= month <= last
+
     def narrow_sites(self, sites: DataFrame) -> DataFrame:
         return _keep(sites, **self.site_filters)
 

@@ -6,41 +6,48 @@ Python runs in its tasks.
 """
 
 import json
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from passerby.runtime import shuffle_tasks
 from passerby.sources.files import Files, literal_path
 from passerby.sources.listing import list_files
 from passerby.sources.peeks import parquet_columns
+from passerby.sources.tables import small_frame
 
 _FILE = ["file", "size", "modified"]
 _STORED = "file string, size bigint, modified bigint, columns string"
+_KIND = {"columns": "string", "folders": "array<string>"}
 # The partition column that each folder above a file names, or '' for a plain folder.
 _FOLDERS = "transform(regexp_extract_all(file, '([^/]*)/'), folder -> regexp_extract(folder, '^([^=]*)='))"
 
 
 class Layout(NamedTuple):
-    """Files that can be read together.
+    """Files that can be read together. Some may lack columns of the others, but no column has two types.
 
     Attributes:
-        columns: the type that each of their columns is stored in.
+        columns: the type that each of their columns is stored in, by its name in lower case.
         folders: the partition column that each level of their folders stands for, or '' for none.
-        paths: the files, or None for all files of the table that no other layout lists.
+        paths: the files. A partition folder that holds no others stands for all that are in it.
     """
 
     columns: dict[str, str]
     folders: list[str]
-    paths: list[str] | None
+    paths: list[str]
+
+    def admits(self, other: "Layout") -> bool:
+        agrees = all(self.columns.get(name, kind) == kind for name, kind in other.columns.items())
+        return agrees and self.folders == other.folders
 
 
 class LayoutIndex:
-    """The layouts of the Parquet files in one folder. Hidden files are skipped."""
+    """The layouts of the Parquet files in one folder, or under some ``names`` in it. Hidden files are skipped."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder, self._files = spark, folder, Files(spark)
+    def __init__(self, spark: SparkSession, folder: str, names: Sequence[str] | None = None):
+        self._spark, self._folder, self._names, self._files = spark, folder, names, Files(spark)
         self._stored = f"{folder}/_index/layouts"
 
     def files(self) -> DataFrame:
@@ -53,30 +60,36 @@ class LayoutIndex:
             new = self._opened(self._indexed()).where("columns IS NOT NULL").select(*_FILE, "columns")
             new.hint("rebalance").write.mode("append").json(self._stored, compression="gzip")
 
-    def layouts(self) -> list[Layout]:
-        """The distinct layouts, the most common first. Its files are not listed, unless a plain scan would miss them.
+    def layouts(self, expected: Mapping[str, str]) -> list[Layout]:
+        """The sets of files that must be read apart, that of the most common kind first.
 
-        A file without a readable footer counts as one of those, so that it fails just the reports that need it.
+        A file without a readable footer is taken to have the ``expected`` types, so that it fails just the reports that
+        need it. Files are named singly only where one folder holds several layouts, or the folders are no partitions.
         """
+        if self._names is not None and not self._names:
+            return []
         files = self._indexed()
         kinds = _kinds(files) if self._files.exists(self._stored) else None
         if kinds is None or any(kind.columns is None for kind in kinds):
             files = self._completed(files)
             kinds = _kinds(files)
-        if not kinds:
-            return []
-        usual = max(kinds, key=lambda kind: (kind.columns is not None, kind["count"], kind.columns))
-        is_scannable = all(kind.folders == usual.folders for kind in kinds) and "" not in usual.folders
-        layouts = [Layout(json.loads(usual.columns or "{}"), usual.folders, None)] if is_scannable else []
-        if len(layouts) < len(kinds):
-            others = files.where(F.col("columns") != usual.columns) if is_scannable else files
-            groups = others.groupBy("columns", "folders").agg(F.collect_set("path")).collect()
-            layouts += [Layout(json.loads(columns or "{}"), folders, paths) for columns, folders, paths in groups]
+        layouts, numbers = _merged(kinds, expected)
+
+        is_partitioned = all(each.folders == layouts[0].folders and "" not in each.folders for each in layouts)
+        if is_partitioned and len(layouts) <= 1:
+            whole = [self._folder] if self._names is None else [f"{self._folder}/{name}" for name in self._names]
+            return [layout._replace(paths=whole) for layout in layouts]
+
+        rows = [(kind.columns or "", kind.folders, number) for kind, number in zip(kinds, numbers, strict=True)]
+        files = files.fillna("", "columns").join(small_frame(self._spark, rows, _KIND | {"layout": "int"}), list(_KIND))
+        named = files.select("layout", _widest_folder() if is_partitioned else "file")
+        for number, path in sorted(named.distinct().collect()):
+            layouts[number].paths.append(f"{self._folder}/{path}")
         return layouts
 
     def _indexed(self) -> DataFrame:
         """Every file, with its ``columns`` if the stored index has them. None is opened."""
-        files = list_files(self._spark, self._folder).withColumn("folders", F.expr(_FOLDERS))
+        files = list_files(self._spark, self._folder, self._names).withColumn("folders", F.expr(_FOLDERS))
         if not self._files.exists(self._stored):
             return files.withColumn("columns", F.lit(None).cast("string"))
         return files.join(self._spark.read.schema(_STORED).json(literal_path(self._stored)), _FILE, "left")
@@ -87,8 +100,34 @@ class LayoutIndex:
 
     def _completed(self, indexed: DataFrame) -> DataFrame:
         files = indexed.where("columns IS NOT NULL").unionByName(self._opened(indexed))
-        return files.select("path", "folders", "columns")
+        return files.select("path", "file", "folders", "columns")
 
 
 def _kinds(files: DataFrame) -> list[Row]:
-    return files.groupBy("columns", "folders").count().collect()
+    """The distinct ``columns`` and ``folders``, the most common first."""
+    kinds = files.groupBy(*_KIND).count().collect()
+    return sorted(kinds, key=lambda kind: (-kind["count"], kind.columns or "", kind.folders))
+
+
+def _merged(kinds: Sequence[Row], expected: Mapping[str, str]) -> tuple[list[Layout], list[int]]:
+    """Layouts without paths yet, and for each kind of file the number of the first that admits it."""
+    layouts, numbers = [], []
+    for kind in kinds:
+        stored = json.loads(kind.columns) if kind.columns else expected
+        own = Layout({name.lower(): stored[name] for name in stored}, kind.folders, [])
+        numbers.append(next((number for number, each in enumerate(layouts) if each.admits(own)), len(layouts)))
+        if numbers[-1] == len(layouts):
+            layouts.append(own)
+        layouts[numbers[-1]].columns.update(own.columns)
+    return layouts, numbers
+
+
+def _widest_folder() -> Column:
+    """A file's top folder if all in there is of its ``layout``, else its own folder if all in that is, else itself."""
+    top, own = F.substring_index("file", "/", 1), F.regexp_replace("file", "/[^/]*\\z", "")
+
+    def is_uniform(*folders: Column) -> Column:
+        inside = Window.partitionBy(*folders)
+        return F.min("layout").over(inside) == F.max("layout").over(inside)
+
+    return F.when(is_uniform(top), top).when(is_uniform(top, own), own).otherwise(F.col("file"))

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passerby.functions.numbers import as_type, parse_number
-from passerby.functions.sql import number, quoted, rows_of, text, texts
-from passerby.sources.files import FILE_PATH, literal_path
+from passerby.functions.sql import number, quoted, rows_of, text
+from passerby.sources.files import literal_path
 from passerby.sources.layouts import Layout, LayoutIndex
 from passerby.sources.peeks import NANOSECONDS
 from passerby.sources.tables import TABLES, ddl, small_frame
@@ -26,14 +26,14 @@ _NUMBERS = ("int", "bigint", "double")
 _DIMENSIONS = ("hour", "radius", "is_grand_total", "is_default", "age_sort")
 
 
-def read_model_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_model_files(spark: SparkSession, folder: str, table: str, names: Sequence[str] | None = None) -> DataFrame:
     """All rows of the files below ``folder`` with the types of the clean table ``table``. Hidden files are skipped.
 
     Numbers may be text with surrounding spaces, an integer may be written 3.0, and a flag may be a boolean. Junk, NaN,
     a fraction or an overflow in an integer column, and a column that a file lacks, are null. Profiles keep any new
-    percentages.
+    percentages. Given some ``names`` in the folder, nothing else in it is listed or read.
     """
-    return _read(spark, folder, table, flagged=())
+    return _read(spark, folder, table, (), names)
 
 
 def retyping_report(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -48,15 +48,17 @@ def retyping_report(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return files.select("source_file", rows_of(("metric", "row_count", "null_values", "unfit_values", "total"), rows))
 
 
-def _read(spark: SparkSession, folder: str, table: str, flagged: Sequence[str]) -> DataFrame:
-    columns, layouts = TABLES[table].columns, LayoutIndex(spark, folder).layouts()
+def _read(
+    spark: SparkSession, folder: str, table: str, flagged: Sequence[str], names: Sequence[str] | None = None
+) -> DataFrame:
+    columns = TABLES[table].columns
+    layouts = LayoutIndex(spark, folder, names).layouts(columns)
     if not layouts:
         return _retyped(small_frame(spark, [], columns), columns, columns, flagged)
     if table == "demographics":
-        names = {name.lower() for layout in layouts for name in layout.columns} - columns.keys()
-        columns = {**columns, **{name: "double" for name in sorted(names) if name.endswith("_reach")}}
-    listed = [path for layout in layouts for path in layout.paths or ()]
-    parts = (_retyped(_scan(spark, folder, each, listed), _stored_types(each), columns, flagged) for each in layouts)
+        further = {name for layout in layouts for name in layout.columns} - columns.keys()
+        columns = {**columns, **{name: "double" for name in sorted(further) if name.endswith("_reach")}}
+    parts = (_retyped(_scan(spark, folder, each), _stored_types(each), columns, flagged) for each in layouts)
     return reduce(DataFrame.union, parts)
 
 
@@ -66,18 +68,16 @@ def _stored_types(layout: Layout) -> dict[str, str]:
     return {name.lower(): kind for name, kind in types.items()}
 
 
-def _scan(spark: SparkSession, folder: str, layout: Layout, listed: Sequence[str]) -> DataFrame:
-    """The files of one layout. A filter on their path takes effect before any is opened."""
+def _scan(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     types = _stored_types(layout)
     if NANOSECONDS in types.values():
         # Spark refuses such a file, unless the session reads those times as plain numbers.
         spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", True)
     schema = ddl({name: "bigint" if kind == NANOSECONDS else kind for name, kind in types.items()} or {"_": "string"})
     reader = spark.read.schema(schema).options(**_WITHOUT_LOCAL_CHECKSUMS)
-    if layout.paths is not None:
-        return reader.option("basePath", folder).parquet(*map(literal_path, layout.paths))
-    rows = reader.parquet(literal_path(folder))
-    return rows.where(f"{FILE_PATH} NOT IN ({texts(listed)})") if listed else rows
+    if layout.paths != [folder]:
+        reader = reader.option("basePath", folder)
+    return reader.parquet(*map(literal_path, layout.paths))
 
 
 def _retyped(

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from passerby.functions.sql import quoted
 from passerby.sources.files import Files, is_hidden, literal_path
 from passerby.sources.tables import ddl, small_frame
-from passerby.sources.warehouse import Warehouse, only_files
+from passerby.sources.warehouse import MonthTest, Warehouse, only_files, partition_value
 
 
 class PublishedTable(NamedTuple):
@@ -46,16 +46,22 @@ class Release(Warehouse):
     def read(self, name: str, source_files: Collection[str] | None = None) -> DataFrame:
         if name not in self.tables:
             return super().read(name, source_files)
-        columns, folders = self.tables[name]
+        return only_files(self._read_folders(name, self.tables[name].folders), source_files)
+
+    def read_retyped(self, name: str, needs: MonthTest | None = None) -> DataFrame:
+        """Files were retyped as they were published, and put in month folders."""
+        if needs is None or name not in self.tables:
+            return self.read(name)
+        folders = self.tables[name].folders
+        return self._read_folders(name, [each for each in folders if needs(partition_value(each.rpartition("/")[2]))])
+
+    def _read_folders(self, name: str, folders: Collection[str]) -> DataFrame:
+        columns = self.tables[name].columns
         if not folders:
             return small_frame(self.spark, [], columns)
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.root)
         rows = reader.parquet(*(literal_path(f"{self.root}/{folder}") for folder in folders))
-        return only_files(rows.selectExpr(*map(quoted, columns)), source_files)
-
-    def read_retyped(self, name: str) -> DataFrame:
-        """Files were retyped as they were published."""
-        return self.read(name)
+        return rows.selectExpr(*map(quoted, columns))
 
 
 class Releases:

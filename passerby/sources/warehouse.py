@@ -4,7 +4,7 @@ import json
 import logging
 import threading
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -31,6 +31,9 @@ _CSV_READ = {**_CSV, "multiLine": True, "nullValue": "\0"}
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Whether a reader needs the rows of a ``year_month``, which is None for those without one.
+type MonthTest = Callable[[str | None], bool]
+
 
 class Warehouse:
     """The tables under ``root``, each named ``<table>.parquet`` or ``<table>.csv``.
@@ -86,11 +89,15 @@ class Warehouse:
         """Like ``read``, but a table that has not been written yet has no rows."""
         return self.read(name, source_files) if self.has(name) else small_frame(self.spark, [], TABLES[name].columns)
 
-    def read_retyped(self, name: str) -> DataFrame:
-        """A clean table, also if other tools have stored some of its files with other column types."""
+    def read_retyped(self, name: str, needs: MonthTest | None = None) -> DataFrame:
+        """A clean table, also if other tools have stored some of its files with other column types.
+
+        Of a Parquet table in month folders, only those that the caller ``needs`` are listed. Any other table comes
+        whole, so the caller must still filter the rows.
+        """
         if self.format_of(name) == "csv" or not self.has(name):
             return self.read_or_empty(name)
-        return read_model_files(self.spark, self.path(name), name)
+        return read_model_files(self.spark, self.path(name), name, needs and self._month_folders(name, needs))
 
     def index_layouts(self, name: str) -> None:
         """Store how a clean table's files are laid out, which spares ``read_retyped`` a look at their footers."""
@@ -206,6 +213,14 @@ class Warehouse:
         first = self._any_name(self.path(name))
         return first is not None and not first.startswith(tuple(f"{column}=" for column in TABLES[name].partitions[:1]))
 
+    def _month_folders(self, name: str, needs: MonthTest) -> list[str] | None:
+        """The names of the needed months' folders, or None if the table is to be read whole."""
+        names = [each for each in self.files.names(self.path(name)) if not is_hidden(each)]
+        if not all(each.startswith("year_month=") for each in names):
+            return None
+        needed = [each for each in names if needs(partition_value(each))]
+        return needed if needed != names else None
+
     def _any_name(self, folder: str) -> str | None:
         return next((name for name in self.files.names(folder) if not is_hidden(name)), None)
 

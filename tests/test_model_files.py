@@ -150,3 +150,36 @@ def test_the_types_that_other_tools_write(spark, tmp_path, monkeypatch, arrow_re
     loaded = read_model_files(spark, str(tmp_path), "footfall").select("date", "hour", "reach")
 
     assert_same_rows(loaded, [(march(3), 25, reach) for reach in (1.5, None, None)])
+
+
+def test_files_that_only_add_or_lack_columns_share_one_scan(spark, tmp_path):
+    write(tmp_path / "year_month=2025-01/a.parquet", code=["10001"], hour=pa.array([8], pa.int32()))
+    write(tmp_path / "year_month=2025-02/a.parquet", CODE=["10002"], t9_2_px_reach=[7.0])
+
+    (layout,) = LayoutIndex(spark, str(tmp_path)).layouts({})
+    loaded = read_model_files(spark, str(tmp_path), "demographics")
+
+    assert layout.paths == [str(tmp_path)]
+    assert_same_rows(loaded.select("code", "hour", "t9_2_px_reach"), [("10001", 8, None), ("10002", None, 7.0)])
+
+
+def test_files_are_named_singly_only_where_a_folder_mixes_layouts(spark, tmp_path):
+    names = [f"year_month={month}/source_file={file}/{n}" for month in "xyz" for file in ("[a]", "b") for n in "12"]
+    as_text = ("year_month=y", "year_month=z/source_file=[a]", "year_month=z/source_file=b/1")
+    for number, name in enumerate(names):
+        write(tmp_path / name, reach=[str(number) if name.startswith(as_text) else float(number)])
+
+    found = LayoutIndex(spark, str(tmp_path)).layouts({})
+    loaded = read_model_files(spark, str(tmp_path), "footfall")
+
+    paths = [tuple(path.removeprefix(f"{tmp_path}/") for path in layout.paths) for layout in found]
+    assert paths == [as_text, ("year_month=x", "year_month=z/source_file=b/2")]
+    expected = [("xyz"[number // 4], ("[a]", "b")[number // 2 % 2], float(number)) for number in range(12)]
+    assert_same_rows(loaded.select("year_month", "source_file", "reach"), expected)
+    assert "file_path" not in plan_of(loaded)
+
+
+def test_a_table_without_a_readable_file_fails_rather_than_seeming_empty(spark, tmp_path):
+    (tmp_path / "march.parquet").write_text("not a table")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_model_files(spark, str(tmp_path), "footfall").where("hour = 25").collect()

@@ -7,10 +7,15 @@ from pathlib import Path
 import pytest
 
 from passerby.jobs.refresh import refresh
+from passerby.model import Model
 from passerby.operators import scope
 from passerby.plans import campaigns
 from passerby.runtime import materialise
+from passerby.selection import Selection
+from passerby.sources import layouts
 from passerby.sources.feeds import FOOTFALL
+from passerby.sources.listing import list_files
+from passerby.sources.releases import PublishedTable, Release
 from passerby.sources.tables import small_frame
 from tests.builders import Folder, affinity, footfall, march, profile, write_csv
 from tests.compare import assert_same_rows, plan_of, rows_of
@@ -34,6 +39,19 @@ def estate(spark, tmp_path_factory) -> tuple[str, str]:
     return str(given.path), str(model)
 
 
+@pytest.fixture
+def listings(monkeypatch) -> list[list[str] | None]:
+    """For each stored table that the test opens, the folders whose files are listed, or None for all."""
+    listed = []
+
+    def recording(spark, folder, names):
+        listed.append(names)
+        return list_files(spark, folder, names)
+
+    monkeypatch.setattr(layouts, "list_files", recording)
+    return listed
+
+
 def footfall_scans(plans: list[str]) -> list[str]:
     return re.findall(r"Location: .*/footfall\.parquet.*\n.*\n.*", "\n".join(plans))
 
@@ -47,10 +65,11 @@ def footfall_scans(plans: list[str]) -> list[str]:
         campaigns.selection_class_profile,
     ],
 )
-def test_one_week_reads_one_month_of_its_own_sites(spark, estate, written_plans, report):
+def test_one_week_reads_one_month_of_its_own_sites(spark, estate, written_plans, listings, report):
     given, model = estate
     pruned = report(spark, model, filters_dir=given)
 
+    assert listings and all(names == ["year_month=2025-03"] for names in listings)
     assert (scans := footfall_scans([*written_plans, plan_of(pruned)]))
     for scan in scans:
         assert re.search(r"PartitionFilters: .*>= 2025-03\).*<= 2025-03\)", scan) and "EqualTo(code,10001)" in scan
@@ -59,6 +78,26 @@ def test_one_week_reads_one_month_of_its_own_sites(spark, estate, written_plans,
     assert_same_rows(pruned, expected)
 
 
+def test_a_selections_dates_spare_the_listing_of_footfall_but_not_of_affinity(spark, estate, listings):
+    model = Model(spark, estate[1], Selection(date_from=march(2), months=["2025-02", "2025-03"]))
+    assert model.footfall().count() == 4 and model.affinity().columns
+    assert listings == [["year_month=2025-03"], ["year_month=2025-02", "year_month=2025-03"]]
+
+
+def test_months_that_are_not_stored_give_no_rows_and_an_unreadable_one_fails(spark, estate):
+    assert Model(spark, estate[1], Selection(months=["2031-01"])).footfall().isEmpty()
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        Model(spark, estate[1], Selection(months=["2025-04"], hours=[8])).footfall().collect()
+
+
+def test_a_release_opens_only_the_months_that_are_needed(spark, tmp_path):
+    folders = {f"release=1-a/table=footfall/year_month=2025-0{month}": None for month in (3, 4)}
+    spark.sql("SELECT '10001' AS code").write.parquet(f"{tmp_path}/{min(folders)}")
+    table = PublishedTable({"code": "string", "year_month": "string"}, folders)
+    release = Release(spark, str(tmp_path), 1, {"footfall": table})
+    assert_same_rows(release.read_retyped("footfall", lambda month: month == "2025-03"), [("10001", "2025-03")])
+
+
 def test_a_restatement_sums_only_the_campaigns_that_it_touches(spark, estate, folder, written_plans):
     _, model = estate
     write_csv(Path(model, "footfall", "footfall_fix.csv"), FOOTFALL, [footfall(day=26, population=8.0)])
@@ -119,8 +158,9 @@ def test_the_months_of_some_date_ranges(spark, ranges, months):
     stored = [(month, "a") for month in (None, "0001-01", "2025-02", "2025-03", "2025-04", "9999-12")]
     feed = small_frame(spark, stored, {"year_month": "string", "code": "string"})
     dates = [[bound and datetime.date.fromisoformat(bound) for bound in bounds] for bounds in ranges]
-    narrowed = scope.Scope(small_frame(spark, dates, {"date_from": "date", "date_to": "date"}), feed).narrow(feed)
-    assert [row.year_month for row in narrowed.collect()] == months
+    asked = scope.Scope(small_frame(spark, dates, {"date_from": "date", "date_to": "date"}), feed)
+    assert [row.year_month for row in asked.narrow(feed).collect()] == months
+    assert [month for month, _ in stored if asked.takes_month(month)] == months
 
 
 def test_a_long_list_of_sites_narrows_without_a_shuffle_or_not_at_all(spark, monkeypatch):
