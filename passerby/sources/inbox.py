@@ -33,6 +33,7 @@ _WHOLE_LINES = {"header": True, "sep": "\ufdd1", "quote": "\ufdd2", "inputBuffer
 _FILE_NAME = f"substring_index({FILE_PATH}, '/', -1)"
 # Spark keeps a file's splits in order, so these ids rise from its first line to its last.
 _ROW_NO = "monotonically_increasing_id() AS row_no"
+_QUOTED_NAME = re.compile('(?<![^,])"(?:[^"]|"")*+"')
 
 
 class Delivery(NamedTuple):
@@ -220,7 +221,7 @@ class FolderInbox(Inbox):
         unread = (each for each in entries if each.size and (folder, each.name) not in self._first_lines)
         for name, line, fault in self._read_first_lines(folder, set(self._picked(folder, None)).intersection(unread)):
             self._first_lines[folder, name], self._faults[folder, name] = line or "", fault
-        headers = (self._first_lines.get((folder, each.name), "").rstrip("\r\n").replace('"', "") for each in entries)
+        headers = (_unquoted(self._first_lines.get((folder, each.name), "").rstrip("\r\n")) for each in entries)
         return [Delivery(each.name, folder, each.modified_at, header or None) for each, header in zip(entries, headers)]
 
     def _read_first_lines(self, folder: str, entries: Collection[Entry]) -> list[tuple[str, str | None, str | None]]:
@@ -237,6 +238,11 @@ class FolderInbox(Inbox):
         return found
 
 
+def _unquoted(header: str) -> str:
+    """A comma inside a quoted name becomes a semicolon, so that the names after it keep their places."""
+    return _QUOTED_NAME.sub(lambda name: name[0].replace(",", ";"), header).replace('"', "")
+
+
 def _is_oddly_named(name: str) -> bool:
     """Spark's readers skip a hidden name and fail on a colon, so such a file is read from a copy."""
     return is_hidden(name) or ":" in name

@@ -65,3 +65,11 @@ def test_an_unclosed_quote_fails_only_its_own_file(spark, tmp_path: Path, lines_
 
     assert outcome == (["footfall_good.csv"], ["footfall_bad.csv"]) and output.read("footfall").count() == 1
     assert "never ends in footfall_bad.csv" in output.read("footfall_log").where("event = 'failed'").first().subject
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_comma_in_a_quoted_header_name_shifts_no_column(spark, tmp_path, multiline):
+    columns = ['notes, "misc", other', *FOOTFALL.columns]
+    write_csv(tmp_path / "footfall" / "footfall.csv", FOOTFALL, [footfall(users=7)], columns)
+    loaded = feeds.load_footfall_csv(spark, str(tmp_path), multiline=multiline)
+    assert_same_rows(loaded.select("code", "number_of_users"), [("10001", 7)])
