@@ -16,6 +16,7 @@ from passerby.jobs.log import failed_files
 from passerby.runtime import temporary_scratch
 from passerby.sources.feeds import FEEDS, Feed
 from passerby.sources.files import is_hidden, literal_path
+from passerby.sources.inbox import FolderInbox
 from passerby.sources.warehouse import Warehouse, partition_value
 from passerby.streaming.control import FILES_PER_BATCH, new_files, start
 
@@ -34,20 +35,23 @@ def start_ingest(
 
     A folder named after the feed receives CSV files. Failing that, the feed's raw table receives
     Parquet deliveries, each moved in whole as a folder ``source_file=<name>``. A file that failed is
-    tried again at the next start. One that is corrected in place is left to the next refresh.
+    tried again at the next start, as is a rejected one that now has the columns it lacked. A cleaned
+    file that is corrected in place is left to the next refresh.
     """
     queries = []
     for feed in FEEDS.values():
         folder = f"{landing.root}/{feed.name}"
         if landing.files.exists(folder):
             clean, name_of = partial(_clean_csv_files, landing, feed, warehouse, multiline), _file_name
+            mended = _no_longer_rejected(folder, feed, warehouse)
         elif landing.has(feed.raw_table):
             folder = landing.path(feed.raw_table)
             clean, name_of = partial(_clean_raw_files, landing, feed, warehouse), _delivery_name
+            mended = set()
         else:
             continue
         with temporary_scratch(warehouse.spark):
-            clean(failed_files(warehouse, feed))
+            clean(failed_files(warehouse, feed) | mended)
         arrivals = new_files(landing.spark, literal_path(folder), files_per_batch)
         store = partial(_clean_arrivals, clean, name_of)
         queries.append(start(arrivals, f"ingest_{feed.name}", warehouse, store, poll_every))
@@ -56,6 +60,14 @@ def start_ingest(
     return queries
 
 
+def _no_longer_rejected(folder: str, feed: Feed, warehouse: Warehouse) -> set[str]:
+    """The stream sees a path only once, so it would miss a rejected file that is sent again under its name."""
+    if not (rejected := failed_files(warehouse, feed, "rejected")):
+        return set()
+    inbox = FolderInbox(warehouse.spark, {feed.name: folder}, rejected)
+    return {each.source_file for each in inbox.deliveries(feed) if not each.missing}
+
+
 def _clean_arrivals(clean: _Cleaner, name_of: Callable[[str], str], paths: list[str]) -> None:
     clean(set(map(name_of, paths)))
 

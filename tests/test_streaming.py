@@ -54,6 +54,16 @@ def test_new_files_are_cleaned_once_and_bad_ones_recorded(tmp_path, landing, out
     assert [output.read(name).count() for name in ("demographics", "age_long", "affinity")] == [1, 14, 1]
 
 
+def test_a_rejected_file_is_cleaned_once_it_is_sent_again_with_its_columns(tmp_path, landing, output):
+    delivery = tmp_path / "footfall" / "footfall.csv"
+    for columns in (["code"], ["code"], None, None):
+        write_csv(delivery, FOOTFALL, [footfall()], columns)
+        wait_for(ingest.start_ingest(landing, output))
+
+    assert_same_rows(output.read("footfall_log").select("event"), [("rejected",), ("cleaned",)])
+    assert output.read("footfall").count() == 1
+
+
 def test_a_batch_repeated_after_a_stop_doubles_no_file(tmp_path, landing, output, monkeypatch):
     for day in (1, 2):
         write_csv(tmp_path / "footfall" / f"footfall_{day}.csv", FOOTFALL, [footfall(day=day)])
