@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from passerby.model import Model
 from passerby.operators import clusters, forecast, pages, viewsheds
 from passerby.operators.campaigns import PROFILE_WEIGHTS, Campaigns
+from passerby.operators.saved_selections import SavedSelections
 from passerby.runtime import materialise, run_concurrently
 from passerby.sources.feeds import FOOTFALL
 from passerby.sources.warehouse import Warehouse
@@ -42,9 +43,12 @@ def export_viewsheds(sites: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def export_pages(model: Model, selections: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace ``report_pages`` with the ten pages of each selection, in one folder per page."""
-    sites = model.sites(*pages.SITE_COLUMNS)
-    facts = model.footfall(), model.age_profiles(), model.demographics(), model.affinity()
-    report = pages.ReportPages(selections, sites, *facts)
+    sites = materialise(model.sites(*pages.SITE_COLUMNS))
+    saved = SavedSelections(selections, sites)
+    dated = model.for_months(saved.scope.takes_month)
+    # A selection's dates don't reach brand affinity.
+    facts = dated.footfall(), dated.age_profiles(), dated.demographics(), model.affinity()
+    report = pages.ReportPages(saved, sites, *facts)
 
     def publish(name: str) -> None:
         warehouse.replace_folder("report_pages", f"page={name}", report.page(name))

@@ -6,7 +6,7 @@ only a part month looks at days. Profiles are joined last, to a booking's monthl
 is in many campaigns are salted.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -216,18 +216,22 @@ def section_rows(sections: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (rows(*section) for section in sections.items()))
 
 
-def restatement(campaigns: DataFrame, sites: DataFrame, stored: DataFrame, reexports: DataFrame) -> DataFrame:
+def restatement(
+    campaigns: DataFrame, sites: DataFrame, open_footfall: Callable[[Scope], DataFrame], reexports: DataFrame
+) -> DataFrame:
     """Per campaign that has booked a re-exported site-day, its delivery before and after the re-exports are applied.
 
     Those campaigns are found first, from the corrected sites and months alone. Only their footfall is then summed.
+    ``open_footfall`` gives the stored rows, and may leave out those beyond the scope that it is asked for.
     """
     sent = reexports.where(NAMES_A_SITE_DAY)
-    corrected = Scope(sent.selectExpr("date AS date_from", "date + 1 AS date_to"), sent).narrow(stored)
+    sent_again = Scope(sent.selectExpr("date AS date_from", "date + 1 AS date_to"), sent)
+    corrected = sent_again.narrow(open_footfall(sent_again))
     touched = Campaigns(campaigns, sites).touched_by(materialise(corrected_site_days(corrected, reexports)))
     affected = materialise(campaigns.join(touched, "campaign_id"))
     booked = Campaigns(affected, sites)
     # A re-exported day replaces every hour of the stored one, also those that it lacks.
-    stored, sent = booked.scope.narrow_to_totals(stored), booked.scope.narrow_days(sent)
+    stored, sent = booked.scope.narrow_to_totals(open_footfall(booked.scope)), booked.scope.narrow_days(sent)
     before, after = run_concurrently(
         campaigns.sparkSession, (partial(footfall_cells, stored), lambda: footfall_cells(apply_reexports(stored, sent)))
     )

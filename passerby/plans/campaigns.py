@@ -143,7 +143,9 @@ def campaign_restatement(spark: SparkSession, data_dir: str, filters_dir: str |
     model, table = _open(spark, data_dir, filters_dir, "campaigns")
     inbox = open_inbox(spark, data_dir)
     reexports = reexport_rows(inbox, [each for each in inbox.deliveries(FOOTFALL) if not each.missing])
-    return campaigns.restatement(table, model.sites(), model.footfall(), reexports)
+    return campaigns.restatement(
+        table, model.sites(), lambda scope: model.for_months(scope.takes_month).footfall(), reexports
+    )
 
 
 def client_figures(spark: SparkSession, data_dir: str, filters_dir: str | None = None) -> DataFrame:

@@ -98,7 +98,7 @@ def test_a_release_opens_only_the_months_that_are_needed(spark, tmp_path):
     assert_same_rows(release.read_retyped("footfall", lambda month: month == "2025-03"), [("10001", "2025-03")])
 
 
-def test_a_restatement_sums_only_the_campaigns_that_it_touches(spark, estate, folder, written_plans):
+def test_a_restatement_sums_only_the_campaigns_that_it_touches(spark, estate, folder, written_plans, listings):
     _, model = estate
     write_csv(Path(model, "footfall", "footfall_fix.csv"), FOOTFALL, [footfall(day=26, population=8.0)])
     filters = folder.put("campaigns", [{"campaign_id": 1, **ONE_WEEK}, {"campaign_id": 2, "site_ids": ["10002"]}])
@@ -107,6 +107,7 @@ def test_a_restatement_sums_only_the_campaigns_that_it_touches(spark, estate, fo
 
     assert_same_rows(restated.select("campaign_id", "population_before", "population_after"), [(1, 5.0, 8.0)])
     assert (scans := footfall_scans(written_plans)) and all("EqualTo(code,10001)" in scan for scan in scans)
+    assert listings == [["year_month=2025-03"]] * 2
 
 
 @pytest.mark.parametrize(
