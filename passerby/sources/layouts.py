@@ -29,12 +29,12 @@ class Layout(NamedTuple):
     """Files that can be read together. Some may lack columns of the others, but no column has two types.
 
     Attributes:
-        columns: the type that each of their columns is stored in, by its name in lower case.
+        columns: the type that each of their columns is stored in, or None if it can't be read, by lower-case name.
         folders: the partition column that each level of their folders stands for, or '' for none.
         paths: the files. A partition folder that holds no others stands for all that are in it.
     """
 
-    columns: dict[str, str]
+    columns: dict[str, str | None]
     folders: list[str]
     paths: list[str]
 

@@ -56,7 +56,7 @@ def _read(
     if not layouts:
         return _retyped(small_frame(spark, [], columns), columns, columns, flagged)
     if table == "demographics":
-        further = {name for layout in layouts for name in layout.columns} - columns.keys()
+        further = {name for layout in layouts for name in _stored_types(layout)} - columns.keys()
         columns = {**columns, **{name: "double" for name in sorted(further) if name.endswith("_reach")}}
     parts = (_retyped(_scan(spark, folder, each), _stored_types(each), columns, flagged) for each in layouts)
     return reduce(DataFrame.union, parts)
@@ -65,7 +65,7 @@ def _read(
 def _stored_types(layout: Layout) -> dict[str, str]:
     """A value in a folder's name is text, and stands in for a column of that name in the files."""
     types = {**layout.columns, **dict.fromkeys(filter(None, layout.folders), "string")}
-    return {name.lower(): kind for name, kind in types.items()}
+    return {name.lower(): kind for name, kind in types.items() if kind}
 
 
 def _scan(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:

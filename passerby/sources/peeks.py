@@ -52,7 +52,7 @@ def parquet_columns(files: DataFrame, folder: str) -> DataFrame:
     """Add to each ``path`` in ``folder`` what is ``found`` as its column types, in JSON, or its ``fault``.
 
     The types are those that the values are stored in. What a writer has noted about them may be out of date, and is
-    ignored. Columns that hold no single values, such as lists, are left out.
+    ignored. Columns that hold no single values, such as lists, have the type null.
     """
     return _peek(files, folder, _stored_columns, _footers)
 
@@ -134,9 +134,11 @@ def _footers(scan: Callable[..., DataFrame]) -> DataFrame:
 
 def _stored_columns(file: pa.NativeFile) -> str:
     schema = pq.read_metadata(file).schema
-    flat = (each for each in map(schema.column, range(len(schema))) if each.path == each.name)
-    types = {each.name: _spark_type(each) for each in flat if not each.max_repetition_level}
-    return json.dumps({name: kind for name, kind in types.items() if kind}, sort_keys=True)
+    leaves = [schema.column(number) for number in range(len(schema))]
+    flat = (each for each in leaves if each.path == each.name)
+    types = {each.name: None if each.max_repetition_level else _spark_type(each) for each in flat}
+    nested = dict.fromkeys(each.path.partition(".")[0] for each in leaves if each.path != each.name)
+    return json.dumps(nested | types, sort_keys=True)
 
 
 def _spark_type(column: pq.ColumnSchema) -> str | None:

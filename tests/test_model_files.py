@@ -163,6 +163,13 @@ def test_files_that_only_add_or_lack_columns_share_one_scan(spark, tmp_path):
     assert_same_rows(loaded.select("code", "hour", "t9_2_px_reach"), [("10001", 8, None), ("10002", None, 7.0)])
 
 
+def test_a_column_without_single_values_is_null_and_keeps_its_file_out_of_the_shared_scan(spark, tmp_path):
+    for number, reach in enumerate([1.5, [1.5], {"mean": 1.5}, None, datetime.time(12)]):
+        write(tmp_path / f"{number}.parquet", code=[str(number)], reach=[reach])
+    loaded = read_model_files(spark, str(tmp_path), "footfall").select("code", "reach")
+    assert_same_rows(loaded, [("0", 1.5), *((code, None) for code in "1234")])
+
+
 def test_files_are_named_singly_only_where_a_folder_mixes_layouts(spark, tmp_path):
     names = [f"year_month={month}/source_file={file}/{n}" for month in "xyz" for file in ("[a]", "b") for n in "12"]
     as_text = ("year_month=y", "year_month=z/source_file=[a]", "year_month=z/source_file=b/1")
