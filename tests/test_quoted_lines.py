@@ -1,6 +1,7 @@
 """Deliveries whose quoted fields span lines. All names and damaged files here are made up."""
 
 import csv
+import gzip
 import io
 import random
 from pathlib import Path
@@ -8,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from passerby.jobs.clean import clean_folder
+from passerby.jobs.intake import rebuild
 from passerby.operators import csv_records
 from passerby.plans import feeds
 from passerby.sources.feeds import AFFINITY, FOOTFALL
@@ -73,3 +75,50 @@ def test_a_comma_in_a_quoted_header_name_shifts_no_column(spark, tmp_path, multi
     write_csv(tmp_path / "footfall" / "footfall.csv", FOOTFALL, [footfall(users=7)], columns)
     loaded = feeds.load_footfall_csv(spark, str(tmp_path), multiline=multiline)
     assert_same_rows(loaded.select("code", "number_of_users"), [("10001", 7)])
+
+
+@pytest.mark.parametrize(
+    ("field", "shuffled"), [('"Main\nHigh\nStreet"', 4), ("Plain", csv_records.MAX_RECORD_LINES + 1)]
+)
+def test_only_the_lines_at_the_edges_of_a_split_are_shuffled(spark, tmp_path, monkeypatch, field, shuffled):
+    records = [f"{number},{field},x" for number in range(25_000)]
+    (tmp_path / "footfall.csv").write_text("\n".join(["A,B,C", *records]))
+    inbox, counts = FolderInbox.of_feed(spark, FOOTFALL, str(tmp_path), multiline=True), []
+    join = csv_records._join_across_splits
+
+    def count_and_join(lines, separator):
+        counts.append(lines.count())
+        return join(lines, separator)
+
+    monkeypatch.setattr(csv_records, "_join_across_splits", count_and_join)
+    assert [each.line for each in sorted(inbox.lines(inbox.deliveries(FOOTFALL)).collect())] == records
+    assert counts == [shuffled]
+
+
+def test_a_record_may_be_just_as_long_as_the_limit(spark, tmp_path):
+    def read(lines: int) -> list[int]:
+        (tmp_path / "footfall.csv").write_text('A,B\n1,"x"\n2,"' + "\n" * (lines - 1) + 'y"\n3,z\n')
+        inbox = FolderInbox.of_feed(spark, FOOTFALL, str(tmp_path), multiline=True)
+        return [each.line.count("\n") + 1 for each in sorted(inbox.lines(inbox.deliveries(FOOTFALL)).collect())]
+
+    assert read(csv_records.MAX_RECORD_LINES) == [1, csv_records.MAX_RECORD_LINES, 1]
+    with pytest.raises(Exception, match="never ends in footfall.csv"):
+        read(csv_records.MAX_RECORD_LINES + 1)
+
+
+def test_an_archive_may_hold_its_deliveries_gzipped(spark, tmp_path):
+    folder = tmp_path / "archive" / "footfall"
+    write_csv(folder / "plain.csv", FOOTFALL, [footfall(display_name="Main\nStreet", users=n) for n in range(3)])
+    packed = gzip.compress((folder / "plain.csv").read_bytes())
+    for name in ("plain.csv.gz", "packed.csv.gz", "_hidden.csv.gz"):
+        (folder / name).write_bytes(packed)
+    (folder / "short.csv.gz").write_bytes(packed[:-12])
+    (folder / "garbled.csv.gz").write_bytes(packed[:10] + b"\xff" * 20)
+    output = Warehouse(spark, tmp_path / "output")
+
+    report = rebuild(FolderInbox.at(spark, str(folder.parent), multiline=True, any_name=True), output)
+
+    expected = [(name, "Main\nStreet", 3) for name in ("plain.csv", "packed.csv", "_hidden.csv")]
+    assert_same_rows(report.select("source_file", "display_name", "clean_rows"), expected)
+    failed = output.read("footfall_log").where("event = 'failed'").select("source_file")
+    assert_same_rows(failed, [("short.csv",), ("garbled.csv",)])
