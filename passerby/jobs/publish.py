@@ -100,7 +100,10 @@ def _copy(model: Warehouse, draft: _Draft, name: str, versions: _Versions, last:
 def _copy_months(
     model: Warehouse, draft: _Draft, name: str, versions: _Versions, last: Release | None
 ) -> PublishedTable:
-    """A month is unchanged if its files have the same names, sizes and times. Other layouts are copied whole."""
+    """A month is unchanged if its files have the same names, sizes and times. Other layouts are copied whole.
+
+    Rows that lie in month folders were arranged when they were stored, so the task that reads them writes them.
+    """
     in_months = all(map(_is_month, versions))
     versions = versions if in_months else {}
     published = last.tables[name].folders if last else {}
@@ -109,7 +112,8 @@ def _copy_months(
     rows = model.read_retyped(name)
     if len(shared) < len(versions) or not in_months:
         unchanged = [partition_value(_month(folder)) or "" for folder in shared]
-        draft.replace(name, rows.where(~F.coalesce("year_month", F.lit("")).isin(unchanged)), TABLES[name].partitions)
+        changed = rows.where(~F.coalesce("year_month", F.lit("")).isin(unchanged))
+        draft.replace(name, changed, TABLES[name].partitions, is_arranged=in_months)
     months = filter(_is_month, draft.files.names(draft.path(name)))
     copied = {f"{draft.folder(name)}/{month}": versions.get(month) for month in months}
     logger.info("%s: %d months copied, %d shared with the last release", name, len(copied), len(shared))

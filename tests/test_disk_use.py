@@ -7,12 +7,15 @@ import pyarrow.parquet as pq
 from passerby import runtime
 from passerby.jobs.clean import clean_feed
 from passerby.jobs.load import load_feed
+from passerby.jobs.publish import publish
+from passerby.jobs.reexports import ORIGINALS, merge_reexports
+from passerby.jobs.refresh import MODEL_TABLES
 from passerby.sources.feeds import DEMOGRAPHICS, FOOTFALL
 from passerby.sources.inbox import FolderInbox
-from passerby.sources.warehouse import Warehouse
+from passerby.sources.warehouse import CLEAN_TABLES, Warehouse
 from passerby.vocabulary import CLASS_SEGMENTS
 from tests.builders import footfall, profile, write_csv
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 
 
 def test_files_are_loaded_without_a_shuffle(spark, tmp_path, written_plans):
@@ -41,6 +44,35 @@ def test_profiles_are_shuffled_before_they_become_long_rows(spark, folder, tmp_p
         assert pq.ParquetFile(file).read()["hour"].to_pylist() == [7] * rows + [8] * rows + [9] * rows
 
 
+def test_a_model_is_published_without_a_shuffle_and_keeps_its_order(spark, refreshed, tmp_path, written_plans):
+    model = Warehouse(spark, refreshed)
+
+    release = publish(model, str(tmp_path))
+
+    assert len(written_plans) == len(MODEL_TABLES)
+    assert not any(step in plan for plan in written_plans for step in ("Exchange", "Sort"))
+    for name in CLEAN_TABLES:
+        assert_same_rows(release.read(name), rows_of(model.read(name)))
+    files = list(tmp_path.glob("*/table=footfall/*/*/part-*.parquet"))
+    assert files
+    for file in files:
+        rows = pq.ParquetFile(file).read(["is_grand_total", "hour", "code"]).drop_null().to_pylist()
+        keys = [tuple(row.values()) for row in rows]
+        assert keys == sorted(keys)
+
+
+def test_a_corrected_months_originals_are_kept_without_a_shuffle(spark, folder, tmp_path, written_plans):
+    output = Warehouse(spark, tmp_path / "output")
+    clean_feed(Warehouse(spark, folder.put("footfall_raw", [footfall(users=1)])), FOOTFALL, output)
+    write_csv(tmp_path / "in" / "footfall_again.csv", FOOTFALL, [footfall(users=2)])
+
+    merge_reexports(FolderInbox.of_feed(spark, FOOTFALL, str(tmp_path / "in")), output)
+
+    (copy,) = (plan for plan in written_plans if "/footfall.parquet" in plan)
+    assert "Exchange" not in copy
+    assert_same_rows(output.read(ORIGINALS).select("number_of_users"), [(1,)])
+
+
 def test_overlapping_unsorted_writes_leave_the_session_as_it_was(spark):
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     first, second = runtime.unsorted_writes(spark), runtime.unsorted_writes(spark)
