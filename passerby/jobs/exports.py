@@ -60,17 +60,20 @@ def export_pages(model: Model, selections: DataFrame, warehouse: Warehouse) -> D
 def export_campaigns(model: Model, campaigns: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the six tables of the post-campaign report, and return them as read back, by section.
 
-    The bookings are resolved once and the footfall is summed once, so the sections agree.
+    The bookings are resolved once and the footfall is summed once, so the sections agree. If the sums must be shuffled
+    to meet the bookings, four sections share that join.
     """
     booked = Campaigns(campaigns, model.sites(), reused=True)
     model = model.for_months(booked.scope.takes_month)
-    cells = booked.cells(model.footfall(), {**KPIS, **PROFILE_WEIGHTS})
+    measures = {**KPIS, **PROFILE_WEIGHTS}
+    cells = booked.cells(model.footfall(), measures)
+    shared = booked.shared_cells(cells, measures)
     sections = {
-        "ages": lambda: booked.age_profile(cells, model.age_profiles()),
-        "classes": lambda: booked.class_profile(cells, model.demographics()),
+        "ages": lambda: booked.age_profile(shared, model.age_profiles()),
+        "classes": lambda: booked.class_profile(shared, model.demographics()),
         "affinity": lambda: booked.category_affinity(model.affinity()),
-        "summary": lambda: booked.delivery(cells),
-        "sites": lambda: booked.site_delivery(cells),
+        "summary": lambda: booked.delivery(shared),
+        "sites": lambda: booked.site_delivery(shared),
         "days": lambda: booked.daily_delivery(cells),
     }
 

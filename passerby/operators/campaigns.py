@@ -12,12 +12,12 @@ from functools import cached_property, partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passerby.functions.cube import CLOCK_HOUR, DATED, DAY_OR_HOUR_ROW, KNOWN_SITE, kpi_totals, sum_of
+from passerby.functions.cube import CLOCK_HOUR, DAILY, DATED, DAY_OR_HOUR_ROW, KNOWN_SITE, kpi_totals, sum_of
 from passerby.functions.dates import days_seen, month_start
 from passerby.functions.filters import IN_DATE_RANGE, is_set
 from passerby.operators import audience
 from passerby.operators.affinity import OVERALL_AUDIENCE, RATED
-from passerby.operators.joins import HotKeys, join_lookup
+from passerby.operators.joins import SALT, HotKeys, can_broadcast, join_lookup
 from passerby.operators.ranking import with_share
 from passerby.operators.reexports import NAMES_A_SITE_DAY, apply_reexports, corrected_site_days
 from passerby.operators.scope import Scope
@@ -85,6 +85,13 @@ class Campaigns:
         """The fewer cells that suffice without profiles: a campaign that lists no hours needs only day totals."""
         return footfall_cells(self.scope.narrow_to_totals(footfall))
 
+    def shared_cells(self, cells: DataFrame, measures: Iterable[str]) -> DataFrame:
+        """A stand-in for ``cells`` that spares several sections a shuffle each. The daily delivery can't use it.
+
+        Cells that can be broadcast are never shuffled, and stand for themselves.
+        """
+        return cells if can_broadcast(cells) else materialise(self._booked_sums(cells, measures))
+
     def delivery(self, cells: DataFrame) -> DataFrame:
         """Per campaign, the sites booked, the sites and days measured and the three figures delivered."""
         per_site_and_per_month = [["campaign_id", "code"], ["campaign_id", "year_month"]]
@@ -170,13 +177,31 @@ class Campaigns:
 
     def _delivered(self, cells: DataFrame) -> DataFrame:
         """Day totals for the bookings without hours, and the listed hours' exposures for the others."""
-        return self._booked_cells(cells, F.lit([WHOLE_DAY]))
+        return cells.where("is_delivered") if _are_booked(cells) else self._booked_cells(cells, F.lit([WHOLE_DAY]))
 
     def _weights(self, cells: DataFrame, measures: Iterable[str]) -> DataFrame:
         """Each booking's sums per month and hour. Profiles have no day total, so all day means every hour."""
+        if _are_booked(cells):
+            return cells.select(*BY_CAMPAIGN, *_CELL, *measures)
         booked = self._booked_cells(cells, _listed(cells.where("whole_month").select("hour")))
         return booked.groupBy(*BY_CAMPAIGN, *_CELL).agg(*(sum_of(name, name) for name in measures))
 
+    def _booked_sums(self, cells: DataFrame, measures: Iterable[str]) -> DataFrame:
+        """The ``_weights``, marked ``is_delivered`` where they also count towards the delivery.
+
+        A booking meets all hours of its site and month in one task, and is summed there.
+        """
+        months, on = self._months(cells.where("whole_month")), ["code", "year_month", "whole_month"]
+        return (
+            self._join(months, cells, on, fans_out=True)
+            .where(f"whole_month OR {IN_DATE_RANGE}")
+            .where(f"NOT {is_set('hours')} OR ({CLOCK_HOUR} AND array_contains(hours, hour))")
+            .withColumn("is_delivered", F.expr(f"{is_set('hours')} OR {DAILY}"))
+            .groupBy(*BY_CAMPAIGN, *_CELL, "is_delivered", "whole_month", SALT)
+            .agg(F.expr(_DAYS), *(sum_of(name, name) for name in measures))
+            .drop("whole_month", SALT)
+        )
+
     def _booked_cells(self, cells: DataFrame, all_day: Column) -> DataFrame:
         slots = self._slots(cells.where("whole_month"), all_day)
         return self._join(slots, cells, [*_CELL, "whole_month"]).where(f"whole_month OR {IN_DATE_RANGE}")
@@ -199,8 +224,8 @@ class Campaigns:
         hours = f"explode(IF({is_set('hours')}, array_intersect(hours, sequence(0, 23)), _all_day)) AS hour"
         return self._months(measured).withColumn("_all_day", all_day).selectExpr("* EXCEPT (hours, _all_day)", hours)
 
-    def _join(self, booked: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
-        return join_lookup(booked, lookup, on, "inner", BY_CAMPAIGN, self._busy_sites)
+    def _join(self, booked: DataFrame, lookup: DataFrame, on: list[str], fans_out: bool = False) -> DataFrame:
+        return join_lookup(booked, lookup, on, "inner", BY_CAMPAIGN, self._busy_sites, fans_out)
 
 
 def section_rows(sections: Mapping[str, DataFrame]) -> DataFrame:
@@ -245,6 +270,11 @@ def restatement(
     )
 
 
+def _are_booked(cells: DataFrame) -> bool:
+    """Whether these are ``shared_cells`` that have met the bookings already."""
+    return "is_delivered" in cells.columns
+
+
 def _listed(values: DataFrame) -> Column:
     """The distinct months or hours of a column as one array, computed when the plan runs."""
     return values.agg(F.collect_set(values.columns[0])).scalar()
